@@ -1,0 +1,54 @@
+"""Comparing Spark results with each other and with the library's DuckDB statements."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from leadyield.crosscheck import statement
+from leadyield.sources.schemas import SCHEMAS
+
+
+def run_sql(source: str, query: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB query over the raw tables in a folder."""
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
+        cursor = connection.execute(query)
+        return [column[0] for column in cursor.description], cursor.fetchall()
+
+
+def expected_rows(source: str, name: str, columns: str = "*") -> list[tuple]:
+    """Columns of a named statement."""
+    return run_sql(source, f"SELECT {columns} FROM ({statement(name)})")[1]
+
+
+def assert_matches_sql(result: DataFrame, source: str, name: str) -> None:
+    """Assert that a result has the columns and the rows of a named statement."""
+    columns, rows = run_sql(source, statement(name))
+    assert result.columns == columns
+    assert_same_rows(result, rows)
+
+
+def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
+    """Assert equal bags of rows. Floats may differ in their last digits; all else is exact."""
+    actual, expected = _in_order(actual), _in_order(expected)
+    for got, wanted in zip(actual, expected, strict=False):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected)
+
+
+def _in_order(rows: DataFrame | Iterable) -> list[tuple]:
+    def key(row: tuple) -> list:
+        return [(v is None, float(f"{v:.7g}") if isinstance(v, float) else v) for v in row]
+
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
+
+
+def _same(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)
+    return got == wanted
