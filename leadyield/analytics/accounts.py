@@ -56,7 +56,11 @@ def roll_up_accounts(fact: DataFrame) -> DataFrame:
 
 
 def account_rollup(spark: SparkSession, source: str) -> DataFrame:
-    """Total leads, deals, value and cost for each customer account."""
+    """Total leads, deals, value and cost for each customer account.
+
+    The reports count a won deal once for every lead that links to it. Here it counts once, so a
+    restaurant group shows what it is really worth. Gives one row per account.
+    """
     return roll_up_accounts(load_fact(spark, source))
 
 
@@ -76,15 +80,16 @@ def find_families(records: DataFrame) -> DataFrame:
         .agg(F.min("account_id").alias("first_account"), F.count("deal").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    edges = skew_join(memberships, moved_deals, "deal").selectExpr(
+    edges = skew_join(memberships, moved_deals, "deal", unique_right=True).selectExpr(
         "account_id AS a", "first_account AS b"
     )
     linked = connected_components(edges).withColumnRenamed("node", "account_id")
     families = linked.groupBy("component").agg(
         F.min("account_id").alias("family_id"), F.count("*").alias("family_size")
     )
+    members = skew_join(linked, families, "component", unique_right=True)
     accounts = memberships.select("account_id").distinct()
-    return accounts.join(skew_join(linked, families, "component"), "account_id", "left").select(
+    return accounts.join(members, "account_id", "left").select(
         "account_id",
         F.coalesce("family_id", "account_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),
@@ -92,7 +97,11 @@ def find_families(records: DataFrame) -> DataFrame:
 
 
 def account_families(spark: SparkSession, source: str) -> DataFrame:
-    """Find the accounts that belong together because deals have moved between them."""
+    """Find the accounts that belong together because deals have moved between them.
+
+    Such accounts are mostly one business that was entered, sold or merged under several ids. Gives
+    one row per account, with its family named after the smallest id in it.
+    """
     return find_families(
         union_all(
             clean_opportunities(read_source(spark, source, table))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from leadyield.functions import measures
 from leadyield.functions.calendar import day_of, month_number, next_midnight
-from leadyield.functions.measures import VALUE_TOTAL, is_won, percent, ratio, sum_or_zero
+from leadyield.functions.measures import VALUE_TOTAL, is_won, percent, sum_or_zero
 from leadyield.operators.changes import CHANGE_ORDER, is_delete, latest_changes
 from leadyield.operators.rows import fan_out, union_all
-from leadyield.plans.fact import load_fact, load_outcomes
+from leadyield.plans.fact import load_fact, load_journeys
 from leadyield.plans.leads import load_attributed_leads
 from leadyield.plans.staging import load_opportunity_changes
+from leadyield.terms import COHORT
 
-COHORT = ("sales_channel", "sourced_month")
 _PAYMENTS_PER_YEAR = 12
 
 
@@ -30,33 +30,6 @@ def in_cohorts(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("sourced_month").isNotNull())
 
 
-def cost_trend(fact: DataFrame) -> DataFrame:
-    """Cost per lead and per win of each cohort, against the calendar months before it."""
-    months = Window.partitionBy("sales_channel").orderBy(month_number("sourced_month"))
-    month_before, three_months = months.rangeBetween(-1, -1), months.rangeBetween(-2, 0)
-    per_lead = ratio("total_cac", "lead_count")
-    return (
-        in_cohorts(fact)
-        .groupBy(*COHORT)
-        .agg(measures.lead_count(), measures.won_count(), measures.total_cac())
-        .withColumns(
-            {
-                "cac_per_lead": per_lead,
-                "cac_per_win": ratio("total_cac", "won_count"),
-                "cac_per_lead_ratio": ratio(per_lead, F.max(per_lead).over(month_before)),
-                "cac_per_win_3m": ratio(
-                    F.sum("total_cac").over(three_months), F.sum("won_count").over(three_months)
-                ),
-            }
-        )
-    )
-
-
-def monthly_cac_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Track what a lead and a win cost from month to month."""
-    return cost_trend(load_fact(spark, source))
-
-
 def payback_curves(fact: DataFrame, months: int = 24) -> DataFrame:
     """Each cohort's wins and revenue at every age, against what the cohort cost.
 
@@ -83,12 +56,16 @@ def payback_curves(fact: DataFrame, months: int = 24) -> DataFrame:
 
 
 def cohort_payback(spark: SparkSession, source: str) -> DataFrame:
-    """Follow each cohort for two years, to see when its revenue has covered its cost."""
+    """Follow each cohort for two years, to see when its revenue has covered its cost.
+
+    The return rate says whether a channel pays; this says how long the money is tied up. Gives
+    one row per channel, month and age in months.
+    """
     return payback_curves(load_fact(spark, source))
 
 
-def milestones(outcomes: DataFrame) -> DataFrame:
-    """How many of a cohort's rows reach each step having passed all before it, and how many skip."""
+def milestones(journeys: DataFrame) -> DataFrame:
+    """The rows of a cohort that reach each step having passed all before it, and that skip one."""
     steps = {
         "sourced": F.lit(True),
         "contacted": F.coalesce("first_sales_call_ts", "first_text_sent_ts").isNotNull(),
@@ -108,12 +85,16 @@ def milestones(outcomes: DataFrame) -> DataFrame:
         }
         for index, (name, met) in enumerate(steps.items())
     )
-    return in_cohorts(outcomes).groupBy(*COHORT).agg(fan_out(rows))
+    return in_cohorts(journeys).groupBy(*COHORT).agg(fan_out(rows))
 
 
 def milestone_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Show where each cohort's leads drop out between first contact and a win."""
-    return milestones(load_outcomes(spark, source))
+    """Show where each cohort's leads drop out between first contact and a win.
+
+    Gives one row per channel, month and step. Leads that meet a step but missed an earlier one,
+    usually a gap in the CRM, are counted apart as skipped.
+    """
+    return milestones(load_journeys(spark, source))
 
 
 def deal_states_at_age(leads: DataFrame, changes: DataFrame, days: int) -> DataFrame:
@@ -136,26 +117,34 @@ def deal_states_at_age(leads: DataFrame, changes: DataFrame, days: int) -> DataF
         F.when(~is_delete(), F.col("stage_name")).alias("stage_name"),
     )
     daily = changes.select(
-        "opportunity_id", next_midnight("changed_at").alias("day"), *CHANGE_ORDER, state.alias("state")
+        "opportunity_id",
+        next_midnight("changed_at").alias("day"),
+        *CHANGE_ORDER,
+        state.alias("state"),
     )
     timeline = Window.partitionBy("opportunity_id").orderBy("day")
     last_day = changes.agg(F.max(day_of("changed_at"))).scalar()
-    observed = (F.col("day") <= last_day).eqNullSafe(True)
+    observed = F.col("observed")
+    deal_state = F.when(observed, F.coalesce("state.deal_state", F.lit("no_deal")))
     return (
         union_all([checkpoints, latest_changes(daily, ["opportunity_id", "day"])])
         .withColumn("state", F.last("state", ignorenulls=True).over(timeline))
         .where(F.col("lead_count").isNotNull())
-        .withColumn("observed", observed)
+        .withColumn("observed", F.col("day") <= last_day)
         .groupBy(
             *COHORT,
-            F.expr("if(observed, coalesce(state.deal_state, 'no_deal'), 'too_young') AS deal_state"),
-            F.expr("if(observed, state.stage_name, NULL) AS stage_name"),
+            deal_state.otherwise("too_young").alias("deal_state"),
+            F.when(observed, F.col("state.stage_name")).alias("stage_name"),
         )
         .agg(F.sum("lead_count").alias("lead_count"))
     )
 
 
 def stage_at_day_60(spark: SparkSession, source: str) -> DataFrame:
-    """Compare old and young cohorts fairly, by where their deals stood after 60 days."""
+    """Compare old and young cohorts fairly, by where their deals stood after 60 days.
+
+    Gives the number of leads per channel, month, state of the deal and stage. Leads whose 60 days
+    reach beyond the end of the feed count as ``too_young``.
+    """
     leads, changes = load_attributed_leads(spark, source), load_opportunity_changes(spark, source)
     return deal_states_at_age(leads, changes, days=60)

@@ -9,17 +9,16 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions import measures
 from leadyield.functions.measures import is_won, net_return_rate
 from leadyield.operators.rows import repeat_rows, small_table
 from leadyield.plans.fact import load_fact, load_outcomes
+from leadyield.plans.leads import SEGMENT_COLUMNS
 from leadyield.terms import INBOUND, REPORT_PERIOD, Period
 
-MIX_DIMENSIONS = ("location_count_segment", "marketplaces_segment", "online_ordering_segment")
-
 # The inputs of the win model. The labels that are left out are the baseline.
 WIN_MODEL_TERMS = (
     ("sales_channel", INBOUND),
@@ -34,12 +33,12 @@ WIN_MODEL_TERMS = (
 )
 
 BOOTSTRAP_BUCKETS = 1024
-BOOTSTRAP_SAMPLES = 2000
+BOOTSTRAP_SAMPLES = 5000
 
 
 def mix_cells(outcomes: DataFrame) -> pd.DataFrame:
     """Leads and wins per channel and mix of segments: at most 2 x 5 x 3 x 3 rows."""
-    cell = ["sales_channel", *MIX_DIMENSIONS]
+    cell = ["sales_channel", *SEGMENT_COLUMNS]
     counts = outcomes.groupBy(*cell).agg(measures.lead_count(), measures.won_count())
     return counts.toArrow().to_pandas().sort_values(cell, ignore_index=True)
 
@@ -52,12 +51,13 @@ def balance_channels(outcomes: DataFrame, sweeps: int = 20) -> DataFrame:
     cells = mix_cells(outcomes)
     leads, weight = cells.lead_count, pd.Series(1.0, index=cells.index)
     for _ in range(sweeps):
-        for dimension in MIX_DIMENSIONS:
-            wanted = leads.groupby(cells[dimension]).transform("sum")
-            held = (weight * leads).groupby([cells.sales_channel, cells[dimension]]).transform("sum")
+        for segment in (cells[name] for name in SEGMENT_COLUMNS):
+            wanted = leads.groupby(segment).transform("sum")
+            held = (weight * leads).groupby([cells.sales_channel, segment]).transform("sum")
             weight *= wanted / held
+    mass = weight * leads
     sums = (
-        cells.assign(mass=weight * leads, won_mass=weight * cells.won_count, square=weight**2 * leads)
+        cells.assign(mass=mass, won_mass=weight * cells.won_count, square=weight * mass)
         .groupby("sales_channel", as_index=False)
         .sum(numeric_only=True)
     )
@@ -78,7 +78,11 @@ def balance_channels(outcomes: DataFrame, sweeps: int = 20) -> DataFrame:
 def balanced_channel_win_rate(
     spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Compare the channels' win rates as if both worked the same mix of restaurants."""
+    """Compare the channels' win rates as if both worked the same mix of restaurants.
+
+    A channel can look better just because it gets the easier leads. Gives one row per channel,
+    with its plain win rate beside the balanced one.
+    """
     return balance_channels(load_outcomes(spark, source, period))
 
 
@@ -101,7 +105,11 @@ def odds_ratios(outcomes: DataFrame) -> DataFrame:
 
 
 def win_drivers(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Measure how channel, size and tool use each change the odds of a win, all else equal."""
+    """Measure how channel, size and tool use each change the odds of a win, all else equal.
+
+    Gives one odds ratio per trait, against an outbound lead with one location, one marketplace
+    and one ordering tool.
+    """
     return odds_ratios(load_outcomes(spark, source, period))
 
 
@@ -115,46 +123,54 @@ def bootstrap_return_rates(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     A row's bucket is a hash of its values and of its number among equal rows. So equal rows fall
     independently, and the result does not depend on the order or partitioning of the fact.
     """
-
-    @F.pandas_udf("array<double>")
-    def interval(bucket: pd.Series, value: pd.Series, cost: pd.Series) -> list[float]:
-        order = np.argsort(bucket.to_numpy())
-        drawn = np.random.default_rng(0).choice(order, size=(BOOTSTRAP_SAMPLES, len(order)))
-        values, costs = value.to_numpy()[drawn].sum(axis=1), cost.to_numpy()[drawn].sum(axis=1)
-        rates = 100 * (values[costs != 0] / costs[costs != 0] - 1)
-        return np.percentile(rates, [2.5, 97.5]).tolist() if len(rates) else None
-
     value = F.coalesce(F.when(is_won(), F.col("annual_account_value")), F.lit(0)).alias("value")
-    rows = repeat_rows(fact.groupBy(*by, value, "total_cac").count(), "count")
     bucket = F.pmod(F.xxhash64("value", "total_cac", "copy_no"), F.lit(BOOTSTRAP_BUCKETS))
-    as_doubles = (F.col(name).cast("double") for name in ("total_ltv", "total_cac"))
-    buckets = rows.groupBy(*by, bucket.alias("bucket")).agg(
-        measures.lead_count(), F.sum("value").alias("total_ltv"), measures.total_cac()
-    )
-    group = Window.partitionBy(*by)
-    ends = F.when(F.col("total_cac") != 0, F.col("ends"))
+    bucket_sums = F.array(*(F.col(c).cast("double") for c in ("bucket", "total_ltv", "total_cac")))
+    ends = F.when(F.col("total_cac") != 0, _resampled_interval(F.col("buckets")))
     return (
-        buckets.withColumn("ends", interval("bucket", *as_doubles).over(group))
-        .groupBy(*by, "ends")
-        .agg(*(F.sum(name).alias(name) for name in ("lead_count", "total_ltv", "total_cac")))
-        .select(
-            *by,
-            "lead_count",
-            net_return_rate().alias("net_return_rate"),
-            ends[0].alias("rate_low"),
-            ends[1].alias("rate_high"),
+        repeat_rows(fact.groupBy(*by, value, "total_cac").count(), "count")
+        .groupBy(*by, bucket.alias("bucket"))
+        .agg(measures.lead_count(), F.sum("value").alias("total_ltv"), measures.total_cac())
+        .groupBy(*by)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("lead_count", "total_ltv", "total_cac")),
+            F.sort_array(F.collect_list(bucket_sums)).alias("buckets"),
         )
+        .withColumns({"net_return_rate": net_return_rate(), "ends": ends})
+        .withColumns({"rate_low": F.col("ends")[0], "rate_high": F.col("ends")[1]})
+        .select(*by, "lead_count", "net_return_rate", "rate_low", "rate_high")
     )
 
 
 def return_rate_intervals(
     spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Put a 95 percent interval around the return rate of each channel and size band."""
+    """Put a 95 percent interval around the return rate of each channel and size band.
+
+    A few large wins can carry a small segment. Where two intervals overlap widely, the gap between
+    the rates is no reason to move budget.
+    """
     by = ["sales_channel", "location_count_segment"]
     return bootstrap_return_rates(load_fact(spark, source, period), by)
 
 
+def _resampled_interval(buckets: Column) -> Column:
+    """The middle 95 percent of the rate over resamples of an array of [bucket, value, cost]."""
+
+    def ends(sums: np.ndarray) -> list[float] | None:
+        _, value, cost = np.stack(sums).T
+        drawn = np.random.default_rng(0).integers(len(sums), size=(BOOTSTRAP_SAMPLES, len(sums)))
+        values, costs = value[drawn].sum(axis=1), cost[drawn].sum(axis=1)
+        rates = 100 * (values[costs != 0] / costs[costs != 0] - 1)
+        return np.percentile(rates, [2.5, 97.5]).tolist() if len(rates) else None
+
+    @F.pandas_udf("array<double>")
+    def interval(groups: pd.Series) -> pd.Series:
+        return groups.map(ends)
+
+    return interval(buckets)
+
+
 def _fit_logistic(design: np.ndarray, trials: np.ndarray, wins: np.ndarray) -> np.ndarray:
     """Minimise the summed log loss plus half the squared coefficients, by damped Newton steps."""
     coefficients = np.zeros(design.shape[1])

@@ -51,7 +51,10 @@ def cycle_percentiles(outcomes: DataFrame, percents: Sequence[int] = (50, 90, 99
 
 
 def sales_cycle_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """Give exact percentiles of the sales cycle by channel, size band and outcome."""
+    """Give exact percentiles of the sales cycle by channel, size band and outcome.
+
+    They tell how long a cohort needs before its win rate can be judged.
+    """
     return cycle_percentiles(load_outcomes(spark, source))
 
 
@@ -65,6 +68,7 @@ def survival_curves(opportunities: DataFrame, by: str, as_of: date) -> DataFrame
     longest_first = Window.partitionBy(by).orderBy(F.desc("duration_days"))
     shortest_first = Window.partitionBy(by).orderBy("duration_days")
     at_risk = F.sum(F.col("closed_count") + F.col("censored_count")).over(longest_first)
+    still_open = F.product(1 - ratio("closed_count", "at_risk")).over(shortest_first)
     return (
         opportunities.where(created < as_of)
         .withColumn("closed", is_closed() & (F.col("close_date") < as_of).eqNullSafe(True))
@@ -72,12 +76,16 @@ def survival_curves(opportunities: DataFrame, by: str, as_of: date) -> DataFrame
         .agg(F.count_if(closed).alias("closed_count"), F.count_if(~closed).alias("censored_count"))
         .where(F.col("duration_days") >= 0)
         .select(by, "duration_days", at_risk.alias("at_risk"), "closed_count", "censored_count")
-        .withColumn("still_open", F.product(1 - ratio("closed_count", "at_risk")).over(shortest_first))
+        .withColumn("still_open", still_open)
     )
 
 
 def time_to_close_survival(
     spark: SparkSession, source: str, as_of: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Estimate how long deals stay open for each business issue, counting unfinished ones too."""
+    """Estimate how long deals stay open for each business issue, counting unfinished ones too.
+
+    Averaging only the closed deals would make every cycle look short. Gives one row per issue and
+    number of days.
+    """
     return survival_curves(OPPORTUNITIES.load(spark, source), "business_issue_c", as_of)

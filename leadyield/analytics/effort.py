@@ -9,10 +9,9 @@ from leadyield.functions import measures
 from leadyield.functions.measures import COST_TOTAL, is_converted, percent, ratio
 from leadyield.operators.attribution import FIRST_TOUCHES
 from leadyield.operators.rows import top_per_group
-from leadyield.plans.costs import salary_spend
-from leadyield.plans.fact import build_fact, load_outcomes
+from leadyield.plans.fact import load_fact, load_journeys
 from leadyield.plans.leads import load_attributed_leads, with_segments
-from leadyield.plans.staging import LEADS, OPPORTUNITIES, SALARIES
+from leadyield.plans.staging import SALARIES
 from leadyield.terms import DISQUALIFIED, INBOUND, REPORT_PERIOD, Period
 
 # Bands of response delay: the most days that each covers, and its label.
@@ -20,14 +19,14 @@ DELAY_BANDS = ((-1, "before_form"), (0, "0"), (1, "1"), (3, "2-3"), (7, "4-7"))
 LONGEST_DELAY = "8+"
 
 
-def outcomes_by_delay(outcomes: DataFrame) -> DataFrame:
-    """Funnel counts of inbound rows by month and by the days from the form to the first response."""
+def outcomes_by_delay(journeys: DataFrame) -> DataFrame:
+    """Funnel counts of inbound rows by month and by the days from form to first response."""
     delay = F.datediff(F.least(*FIRST_TOUCHES).cast("date"), "form_submission_date")
     band = F.when(delay.isNull(), "never")
     for most_days, label in DELAY_BANDS:
         band = band.when(delay <= most_days, label)
     return (
-        outcomes.where(F.col("sales_channel") == INBOUND)
+        journeys.where(F.col("sales_channel") == INBOUND)
         .groupBy("sourced_month", band.otherwise(LONGEST_DELAY).alias("delay_band"))
         .agg(
             measures.lead_count(),
@@ -40,8 +39,11 @@ def outcomes_by_delay(outcomes: DataFrame) -> DataFrame:
 
 
 def speed_to_lead(spark: SparkSession, source: str) -> DataFrame:
-    """Show whether answering an inbound form sooner leads to more connections and wins."""
-    return outcomes_by_delay(load_outcomes(spark, source))
+    """Show whether answering an inbound form sooner leads to more connections and wins.
+
+    Gives one row per month and band of delay, from which a response target can be set.
+    """
+    return outcomes_by_delay(load_journeys(spark, source))
 
 
 def response_curve(fact: DataFrame) -> DataFrame:
@@ -76,10 +78,12 @@ def response_curve(fact: DataFrame) -> DataFrame:
 def effort_response_curve(
     spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Show how wins and salary cost grow with sales touches, and where more stop paying."""
-    leads, opportunities = LEADS.load(spark, source), OPPORTUNITIES.load(spark, source)
-    salaries = salary_spend(SALARIES.load(spark, source))
-    return response_curve(build_fact(leads, opportunities, salaries, period))
+    """Show how wins and salary cost grow with sales touches, and where more stop paying.
+
+    Gives one row per channel and number of touches. Past the point where the share of salary grows
+    faster than the share of wins, effort is better spent on fresh leads.
+    """
+    return response_curve(load_fact(spark, source, period, expenses=[SALARIES]))
 
 
 def call_lists(leads: DataFrame, size: int) -> DataFrame:
@@ -93,10 +97,14 @@ def call_lists(leads: DataFrame, size: int) -> DataFrame:
         .agg(F.max(value).alias(value))
         .where(F.col("lead_id").isNotNull() & F.col(value).isNotNull())
     )
-    ranked = top_per_group(candidates, call_list, [F.desc(value), F.asc("lead_id")], size, "lead_rank")
+    order = [F.desc(value), F.asc("lead_id")]
+    ranked = top_per_group(candidates, call_list, order, size, "lead_rank")
     return ranked.select(*call_list, "lead_rank", "lead_id", value)
 
 
 def top_open_leads(spark: SparkSession, source: str, size: int = 25) -> DataFrame:
-    """Make call lists of the most valuable open leads in each channel and segment."""
+    """Make call lists of the most valuable open leads in each channel and segment.
+
+    A lead is open if it has no deal and is neither converted nor disqualified.
+    """
     return call_lists(with_segments(load_attributed_leads(spark, source)), size)

@@ -34,7 +34,10 @@ def return_by_item(fact: DataFrame, bridge: Bridge) -> DataFrame:
 
 
 def cuisine_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Show which cuisines earn back what their leads cost, in each channel."""
+    """Show which cuisines earn back what their leads cost, in each channel.
+
+    A lead counts in full under each of its cuisines, so the rows add up to more than the channel.
+    """
     return return_by_item(load_fact(spark, source, period), CUISINES)
 
 
@@ -58,7 +61,10 @@ def credit_by_item(fact: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:
 
 
 def platform_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Credit marketplaces and ordering tools with shares that add up to each channel's totals."""
+    """Credit marketplaces and ordering tools with shares that add up to each channel's totals.
+
+    Gives one row per channel and named platform, which shows whose customers are worth winning.
+    """
     return credit_by_item(load_fact(spark, source, period), [MARKETPLACES, ORDERING_TOOLS])
 
 
@@ -86,8 +92,13 @@ def reprice(fact: DataFrame, price_lists: Sequence[tuple[int, int, int]]) -> Dat
     )
 
 
-def return_by_pricing(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Show which segments would pay back under other take rates, fees and lifetimes."""
+def return_by_pricing(
+    spark: SparkSession, source: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """Show which segments would pay back under other take rates, fees and lifetimes.
+
+    Gives one row per channel, size band and each of 27 price lists, the standard one among them.
+    """
     price_lists = list(product(TAKE_PERCENTS, MONTHLY_FEES, LIFETIME_MONTHS))
     return reprice(load_fact(spark, source, period), price_lists)
 
@@ -121,5 +132,9 @@ def return_by_decile(fact: DataFrame) -> DataFrame:
 def value_decile_return(
     spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Compare wins, cost and return across the deciles of predicted sales."""
+    """Compare wins, cost and return across the deciles of predicted sales.
+
+    It shows below which predicted size a lead is not worth acquiring. Leads without a prediction
+    have a null decile.
+    """
     return return_by_decile(load_fact(spark, source, period))

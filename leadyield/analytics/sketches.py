@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadyield.analytics.cohorts import COHORT, in_cohorts
+from leadyield.analytics.cohorts import in_cohorts
 from leadyield.functions.measures import COST_TOTAL
 from leadyield.operators.rows import fan_out
 from leadyield.plans.bridges import MARKETPLACES, ORDERING_TOOLS, Bridge
 from leadyield.plans.fact import load_fact, load_outcomes
 from leadyield.plans.staging import LEADS
 from leadyield.session import shuffle_partitions
+from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, open_warehouse
+from leadyield.terms import COHORT
 
 REACH_TABLE = "reach_sketches"
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -23,6 +25,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 SKETCH_SIZE_LOG2 = 14
 # The rank of an estimated quantile is off by at most one part in this number.
 QUANTILE_ACCURACY = 2000
+# A double keeps 15 digits, which is six decimals of an amount below this.
+_EXACT_DOUBLES_BELOW = 1e9
 
 
 def reach_sketches(outcomes: DataFrame) -> DataFrame:
@@ -51,38 +55,52 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_reach(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Estimate the distinct leads and accounts that each channel reached, monthly and to date."""
+    """Estimate the distinct leads and accounts that each channel reached, monthly and to date.
+
+    Distinct counts do not add up over months, but sketches do. They are stored in
+    ``reach_sketches``, from which any other span can be answered without reading the fact again.
+    """
     sketches = reach_sketches(load_outcomes(spark, source))
     return estimate_reach(open_warehouse(spark, target).replace(REACH_TABLE, sketches))
 
 
 def estimate_quantiles(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Quantiles of money columns per channel and month.
+    """Quantiles of money columns per channel and month. Each is one of the values.
 
-    Each is one of the values, which the summary keeps to 15 significant digits.
+    Spark's summary holds doubles, which lose digits of an amount of a billion or more. Only if a
+    quantile is that large is the fact read a second time, to look the amount up.
     """
     fractions = list(QUANTILES.values())
     summaries = (
         {
             "measure": F.lit(name),
             "value_count": F.count(name),
-            "values": F.percentile_approx(name, fractions, QUANTILE_ACCURACY).cast(
-                f"array<{COST_TOTAL}>"
-            ),
+            "points": F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY),
         }
         for name in columns
     )
-    quantiles = (F.col("values")[place].alias(name) for place, name in enumerate(QUANTILES))
-    return (
+    estimates = materialize(
         fact.groupBy(*COHORT)
         .agg(fan_out(summaries))
-        .where(F.col("value_count") > 0)
-        .select(*COHORT, "measure", "value_count", *quantiles)
+        .select(*COHORT, "measure", "value_count", F.posexplode("points").alias("place", "point"))
     )
+    value = F.col("point").cast(COST_TOTAL)
+    inexact = estimates.select("measure", "point").where(F.abs("point") >= _EXACT_DOUBLES_BELOW)
+    if not inexact.isEmpty():
+        keys = ["measure", "point", "cohort"]
+        estimates = estimates.withColumn("cohort", F.struct(*COHORT))
+        estimates = estimates.join(_amounts_at(fact, columns, inexact), keys, "left")
+        value = F.coalesce("amount", value)
+    quantiles = (F.max(F.when(F.col("place") == n, value)).alias(q) for n, q in enumerate(QUANTILES))
+    return estimates.groupBy(*COHORT, "measure", "value_count").agg(*quantiles)
 
 
 def approx_cost_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how widely cost and annual value vary between the leads of a channel and month."""
+    """Estimate how widely cost and annual value vary between the leads of a channel and month.
+
+    Both are long-tailed, so their means say little about a typical lead. Gives the quartiles and
+    the 95th percentile per channel, month and measure.
+    """
     return estimate_quantiles(load_fact(spark, source), ["total_cac", "annual_account_value"])
 
 
@@ -126,10 +144,26 @@ def estimate_overlap(leads: DataFrame) -> DataFrame:
 
 
 def approx_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how many leads each marketplace shares with each ordering tool."""
+    """Estimate how many leads each marketplace shares with each ordering tool.
+
+    Gives one row per marketplace and tool, to size a campaign that aims at users of both.
+    """
     return estimate_overlap(LEADS.load(spark, source))
 
 
+def _amounts_at(fact: DataFrame, columns: Sequence[str], points: DataFrame) -> DataFrame:
+    """For each cohort, an exact ``amount`` behind those doubles that are among ``points``."""
+    amounts = fan_out({"measure": F.lit(c), "amount": F.col(c).cast(COST_TOTAL)} for c in columns)
+    return (
+        fact.select(F.struct(*COHORT).alias("cohort"), amounts)
+        .withColumn("point", F.col("amount").cast("double"))
+        .where(F.abs("point") >= _EXACT_DOUBLES_BELOW)
+        .groupBy("measure", "point", "cohort")
+        .agg(F.max("amount").alias("amount"))
+        .join(points, ["measure", "point"], "left_semi")
+    )
+
+
 def _hashed(column: str) -> Column:
     """An id as a number, because the sketches would skip an empty text. Null stays null."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import day_of, next_midnight, seconds_between
 from leadyield.functions.measures import is_closed, ratio
-from leadyield.operators.markov import absorption_chances
 from leadyield.operators.rows import fan_out
 from leadyield.plans.history import STAGE_CHANGE, stage_spells
 from leadyield.plans.staging import load_opportunity_changes
-from leadyield.terms import LOST, WON
 
 STALE_AFTER_DAYS = 30
 _SECONDS_PER_HOUR = 3600
@@ -35,17 +33,11 @@ def count_moves(spells: DataFrame) -> DataFrame:
 
 
 def stage_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count the moves between stages, and the time that deals wait before each."""
-    return count_moves(stage_spells(load_opportunity_changes(spark, source)))
-
+    """Count the moves between stages, and the time that deals wait before each.
 
-def stage_win_probability(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how likely a deal in each stage is to end won or lost, if it moves as others did."""
-    moves = stage_transitions(spark, source).selectExpr(
-        "from_stage AS origin", "to_stage AS destination", "move_count AS weight"
-    )
-    ends = {"win_probability": WON, "loss_probability": LOST}
-    return absorption_chances(moves.dropna(), ends).withColumnRenamed("state", "stage_name")
+    Gives one row per pair of stages, which shows where deals stall and where they fall back.
+    """
+    return count_moves(stage_spells(load_opportunity_changes(spark, source)))
 
 
 def daily_stock(spells: DataFrame, last_day: Column) -> DataFrame:
@@ -82,7 +74,10 @@ def daily_stock(spells: DataFrame, last_day: Column) -> DataFrame:
 
 
 def open_deals_by_day(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild the daily number of open deals per stage, and of those stuck there for a month."""
+    """Rebuild the daily number of open deals per stage, and of those stuck there for a month.
+
+    Gives one row per day and stage, as if a snapshot had been taken at every midnight.
+    """
     changes = load_opportunity_changes(spark, source)
     day_after_feed = changes.agg(F.date_add(F.max(day_of("changed_at")), 1)).scalar()
     return daily_stock(stage_spells(changes), day_after_feed)

@@ -19,6 +19,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def midnight(day: date) -> Column:
+    """The moment at which a day starts."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def next_midnight(column: str) -> Column:
     """The day that starts at the first midnight at or after a timestamp."""
     day = day_of(column)
@@ -33,5 +38,6 @@ def seconds_between(start: Column, end: Column) -> Column:
 def in_months(column: str, months: Collection[date | None]) -> Column:
     """Whether a month column holds one of ``months``, among which None is the null month."""
     month = F.col(column)
-    known = month.isin([value for value in months if value is not None])
+    # Passed as text, because PySpark cannot hand over a date before the year 1000.
+    known = month.isin([F.lit(value.isoformat()).cast("date") for value in months if value])
     return known | month.isNull() if None in months else known

@@ -16,15 +16,20 @@ def row_digest(columns: Sequence[str]) -> Column:
 
 
 def row_hash(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of a row, as a decimal so that hashes can be summed without overflow.
+    """A 64-bit hash of a row.
 
     Spark's hash skips nulls, so the null flags are hashed too. Otherwise a value that moved to a
     neighbouring empty column would go unnoticed.
     """
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in columns)
-    return F.expr(f"CAST(xxhash64({values}) AS DECIMAL(20, 0))")
+    return F.expr(f"xxhash64({values})")
+
+
+def sum_hashes(hashes: Column) -> Column:
+    """Aggregate: the sum of 64-bit hashes, as a decimal so that it cannot overflow."""
+    return F.sum(hashes.cast("decimal(20,0)"))
 
 
 def bag_hash(columns: Sequence[str]) -> Column:
-    """An aggregate that is equal for equal bags of rows, whatever their order."""
-    return F.sum(row_hash(columns))
+    """Aggregate: a value that is equal for equal bags of rows, whatever their order."""
+    return sum_hashes(row_hash(columns))

@@ -1,10 +1,13 @@
 """Expressions for list texts such as ``['Pizza', 'Wings']``.
 
 The texts are not JSON and are not parsed as such: they are cut at every comma, even inside quotes.
+No expression here takes a lambda, because Spark interprets those instead of compiling them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +32,21 @@ def count_pieces(text: Column) -> Column:
 
 def distinct_items(text: Column) -> Column:
     """The distinct items that a list names; an empty array for a null or empty list."""
-    bare = F.trim(_without_marks(F.coalesce(text, F.lit(""))))
-    return F.array_remove(F.array_distinct(F.split(bare, " *, *")), "")
+    return F.array_remove(F.array_distinct(_trimmed_pieces(text)), "")
+
+
+def tagged_items(lists: Mapping[str, Column]) -> Column:
+    """The sorted, distinct items of several lists, each written as ``<list name>:<item>``."""
+    tagged_texts = (
+        F.concat(F.lit(f"{name}:"), F.array_join(_trimmed_pieces(text), f",{name}:"))
+        for name, text in lists.items()
+    )
+    without_item = F.lit([f"{name}:" for name in lists])
+    return F.sort_array(F.array_except(list_pieces(F.concat_ws(",", *tagged_texts)), without_item))
+
+
+def _trimmed_pieces(text: Column) -> Column:
+    return F.split(F.trim(_without_marks(F.coalesce(text, F.lit("")))), " *, *")
 
 
 def _without_marks(text: Column) -> Column:

@@ -50,6 +50,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_as_double(part) * 100, _as_double(whole))
 
 
+def exact_product(count: str, other_count: str) -> Column:
+    """The product of two count columns, as a decimal so that it cannot overflow."""
+    return F.col(count).cast("decimal(19,0)") * F.col(other_count)
+
+
 def lead_count() -> Column:
     """Aggregate: the number of rows."""
     return F.count("*").alias("lead_count")

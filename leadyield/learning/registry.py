@@ -22,7 +22,6 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> Pipelin
     """
     stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
     model.save(warehouse.root.path(f"_models/{name}/draft/{stamp}"))
-    warehouse.root.create(f"_models/{name}/saved")
     warehouse.root.move(f"_models/{name}/draft/{stamp}", f"_models/{name}/saved/{stamp}")
     return load_model(warehouse, name)
 

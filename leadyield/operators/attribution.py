@@ -12,6 +12,13 @@ from pyspark.sql import functions as F
 from leadyield.functions.calendar import day_of
 from leadyield.terms import INBOUND, OUTBOUND
 
+# The kinds of touch, and the staged column that says when the first of each happened.
+TOUCH_TIMES = {
+    "form": "form_submission_date",
+    "call": "first_sales_call_ts",
+    "text": "first_text_sent_ts",
+    "meeting": "first_meeting_booked_ts",
+}
 FIRST_TOUCHES = ("first_sales_call_ts", "first_text_sent_ts")
 TOUCH_COUNTS = ("sales_call_count", "sales_text_count", "sales_email_count")
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadyield.operators.rows import last_per_group
 from leadyield.operators.skew import skew_join
 from leadyield.terms import DELETE
 
@@ -28,14 +29,8 @@ def is_delete() -> Column:
 
 
 def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last change of each key.
-
-    This is an aggregate rather than a window, so a record that changes all the time is reduced to
-    one row per partition before the shuffle.
-    """
-    rest = F.struct(*(name for name in changes.columns if name not in keys))
-    latest = changes.groupBy(*keys).agg(F.max_by(rest, change_position()).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+    """The last change of each key, which is the one that decides what its record looks like."""
+    return last_per_group(changes, keys, CHANGE_ORDER)
 
 
 def replace_records(rows: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:

@@ -1,23 +1,27 @@
 """Connected components by repeated contraction.
 
-In each pass every node joins the neighbour with the lowest hash, and the joined nodes become one.
-The hash is drawn anew for each pass, so the graph shrinks by a constant factor on average whatever
-its shape: a chain of n nodes takes about log n passes. See Boegeholz, Brand and Todor,
-"In-database connected component analysis" (2020).
+Each pass gives the nodes a fresh random rank. Every task then looks at its edges one Arrow batch
+at a time, each node joins the first-ranked node that a batch connects it to, and the joined nodes
+become one. Even batches of a single edge shrink the graph by a constant factor on average,
+whatever its shape, so a chain of n nodes takes about log n passes at worst. See Boegeholz, Brand
+and Todor, "In-database connected component analysis" (2020).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadyield.operators.rows import fan_out
 from leadyield.operators.skew import skew_join
 from leadyield.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of the undirected edges (``a``, ``b``) a ``component``.
+    """Give each ``node`` of the undirected edges between texts ``a`` and ``b`` a ``component``.
 
     A component is named after one of its nodes. Nodes that link only to themselves are left out.
     Each pass is stored, so a lost executor costs at most that pass.
@@ -30,7 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_proper_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
     if not passes:
         return edges.toDF("node", "component")
-    # Going backwards, every join is with a smaller table than the one before it.
+    # Going backwards, each pass is looked up in the smaller one that came after it.
     final = passes.pop()
     while passes:
         final = materialize(_follow(passes.pop(), "leader", final))
@@ -43,18 +47,31 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the ``leader`` that ranks first among itself and its neighbours."""
+    """Each node with the first-ranked ``leader`` that any batch of edges connects it to."""
 
-    def rank(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+    def offer_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ends = {"node": np.r_[batch.a, batch.b], "rank": np.r_[batch.rank_a, batch.rank_b]}
+            nodes = pd.DataFrame(ends).drop_duplicates().sort_values("rank", ignore_index=True)
+            a, b = (pd.Index(nodes["node"]).get_indexer(end) for end in (batch.a, batch.b))
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            leaders = nodes.iloc[root].reset_index(drop=True)
+            yield nodes.assign(rank=leaders["rank"], leader=leaders["node"])
 
-    first = F.least(rank("a"), rank("b"))
-    offers = edges.select(fan_out({"node": F.col(end), "offer": first} for end in ("a", "b")))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    return (
+        edges.withColumns({f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+        .mapInPandas(offer_leaders, "node string, rank long, leader string")
+        .groupBy("node")
+        .agg(F.min_by("leader", "rank").alias("leader"))
+    )
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    followed = skew_join(rows, lookup, column, "left")
+    followed = skew_join(rows, lookup, column, "left", unique_right=True)
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

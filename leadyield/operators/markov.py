@@ -65,7 +65,7 @@ def _walk(moves: DataFrame, ends: Mapping[str, str]) -> DataFrame:
     live = moves.where(~F.col("origin").isin(list(ends.values())))
     outflow = live.groupBy("origin").agg(F.sum("weight").alias("outflow"))
     steps = materialize(
-        skew_join(live, outflow, "origin").selectExpr(
+        skew_join(live, outflow, "origin", unique_right=True).selectExpr(
             "origin", "destination AS state", "weight / outflow AS chance"
         )
     )
@@ -76,7 +76,7 @@ def _walk(moves: DataFrame, ends: Mapping[str, str]) -> DataFrame:
     moving = F.greatest(F.lit(0.0), *latest.values()) > _TOLERANCE
     while not chances.where(moving).isEmpty():
         arrived = {name: F.col("chance") * F.col(latest[name]) for name in ends}
-        one_further = skew_join(steps, chances, "state").select(
+        one_further = skew_join(steps, chances, "state", unique_right=True).select(
             F.col("origin").alias("state"),
             *(arrived[name].alias(column) for name in ends for column in (name, latest[name])),
         )

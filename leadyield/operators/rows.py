@@ -44,6 +44,17 @@ def repeat_rows(rows: DataFrame, copies: str, number: str = "copy_no") -> DataFr
     )
 
 
+def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each group that has the greatest values in the columns ``order``.
+
+    This is an aggregate rather than a window, so a large group is reduced to one row per
+    partition before the shuffle.
+    """
+    rest = F.struct(*(name for name in rows.columns if name not in keys))
+    last = rows.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_last"))
+    return last.select(*keys, "_last.*")
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], size: int, rank: str
 ) -> DataFrame:

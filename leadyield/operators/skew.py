@@ -62,44 +62,68 @@ def slice_number(slices: Column | int) -> Column:
     return F.spark_partition_id() % slices
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str, how: JoinType = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: JoinType = "inner",
+    *,
+    unique_right: bool = False,
+) -> DataFrame:
     """Equi-join on one column, with the result of ``left.join(right, on, how)``.
 
     A right side that passes the size check is broadcast. Otherwise rows with a null key, which
-    match nothing, go around the shuffle, and the hot keys of either side are salted.
+    match nothing, go around the shuffle, and the hot keys of either side are salted. Pass
+    ``unique_right`` if the right side has one row per key; it is then not searched for hot keys.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on, how)
-    if how in ("left_semi", "left_anti"):
-        right = right.select(on).distinct()
+    if how in ("left_semi", "left_anti") and not unique_right:
+        right, unique_right = right.select(on).distinct(), True
     has_key = F.col(on).isNotNull()
-    joined = _salted_join(left.where(has_key), right.where(has_key), on, how)
+    join = _salted_join if unique_right else _grid_join
+    joined = join(left.where(has_key), right.where(has_key), on, how)
     if how in ("left", "left_anti"):
         return union_all([joined, left.where(~has_key)])
     return joined
 
 
 def _salted_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> DataFrame:
-    """Join each hot key as a grid, in which every left slice meets every right slice once."""
-    grid = (
+    """Cut the hot keys of the left side into slices, and send their right row to each slice."""
+    hot = F.broadcast(hot_keys(left, [on], "_slices"))
+    dealt = left.join(hot, on, "left").withColumn("_slice", _own_slice("_slices"))
+    copied = right.join(hot, on, "left").withColumn("_slice", _every_slice("_slices"))
+    return dealt.join(copied.drop("_slices"), [on, "_slice"], how).drop("_slices", "_slice")
+
+
+def _grid_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> DataFrame:
+    """Cut the hot keys of both sides, so that every left slice meets every right slice once."""
+    grid = F.broadcast(
         union_all([hot_keys(left, [on], "_left_slices"), hot_keys(right, [on], "_right_slices")])
         .groupBy(on)
         .agg(*(F.max(name).alias(name) for name in ("_left_slices", "_right_slices")))
     )
-
-    def place(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_count, other_count = (F.coalesce(f"{side}_slices", F.lit(1)) for side in (own, other))
-        return (
-            rows.join(F.broadcast(grid), on, "left")
-            .withColumn(f"{own}_slice", slice_number(own_count))
-            .withColumn(f"{other}_slice", F.explode(F.sequence(F.lit(0), other_count - 1)))
-        )
-
-    placed_right = place(right, "_right", "_left").drop("_left_slices", "_right_slices")
-    joined = place(left, "_left", "_right").join(
-        placed_right.withColumn("_matched", F.lit(True)), [on, "_left_slice", "_right_slice"], how
+    placed_left = (
+        left.join(grid, on, "left")
+        .withColumn("_left_slice", _own_slice("_left_slices"))
+        .withColumn("_right_slice", _every_slice("_right_slices"))
+    )
+    placed_right = (
+        right.join(grid, on, "left")
+        .withColumns({"_right_slice": _own_slice("_right_slices"), "_matched": F.lit(True)})
+        .withColumn("_left_slice", _every_slice("_left_slices"))
+        .drop("_left_slices", "_right_slices")
     )
+    joined = placed_left.join(placed_right, [on, "_left_slice", "_right_slice"], how)
     if how == "left":
         # A key that is hot on the right has matches, even if one of its slices came out empty.
         joined = joined.where(F.col("_matched") | F.col("_right_slices").isNull())
     return joined.drop("_left_slices", "_right_slices", "_left_slice", "_right_slice", "_matched")
+
+
+def _own_slice(slices: str) -> Column:
+    return slice_number(F.coalesce(slices, F.lit(1)))
+
+
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))

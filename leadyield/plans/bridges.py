@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.lists import distinct_items
+from leadyield.functions.lists import distinct_items, tagged_items
 from leadyield.operators.lists import add_surrogate_key, explode_list
 from leadyield.plans.staging import LEADS
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
@@ -57,23 +57,28 @@ BRIDGES = (CUISINES, MARKETPLACES, ORDERING_TOOLS)
 
 def lead_tags() -> Column:
     """The sorted, distinct items of a lead's three lists, as tags such as ``cuisine:Pizza``."""
-
-    def tags(bridge: Bridge) -> Column:
-        return F.transform(bridge.items(), lambda item: F.concat(F.lit(f"{bridge.kind}:"), item))
-
-    return F.sort_array(F.concat(*map(tags, BRIDGES)))
+    return tagged_items({bridge.kind: F.col(bridge.list_column) for bridge in BRIDGES})
 
 
 def lead_cuisines(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the bridge from leads to their cuisines."""
+    """Rebuild the bridge from leads to their cuisines, so that reports can filter by cuisine.
+
+    Replaces ``lead_cuisines_stg`` and gives its rows, one per lead and list item.
+    """
     return CUISINES.rebuild(open_warehouse(spark, target), source)
 
 
 def lead_marketplaces(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the bridge from leads to the delivery marketplaces they use."""
+    """Rebuild the bridge from leads to the delivery marketplaces they use.
+
+    Replaces ``lead_marketplaces_stg`` and gives its rows, one per lead and list item.
+    """
     return MARKETPLACES.rebuild(open_warehouse(spark, target), source)
 
 
 def lead_online_ordering(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the bridge from leads to the online ordering tools they use."""
+    """Rebuild the bridge from leads to the online ordering tools they use.
+
+    Replaces ``lead_online_ordering_stg`` and gives its rows, one per lead and list item.
+    """
     return ORDERING_TOOLS.rebuild(open_warehouse(spark, target), source)

@@ -1,13 +1,11 @@
-"""The three lines of acquisition spend, and how each reaches the leads of its month.
+"""Acquisition cost: how the spend of a month reaches the leads that were sourced in it.
 
 Spend that finds no lead to carry it stays unallocated; ``spend_reconciliation`` reports it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators.allocation import (
@@ -17,66 +15,20 @@ from leadyield.operators.allocation import (
     allocate_evenly,
     total_acquisition_cost,
 )
-from leadyield.operators.rows import fan_out, union_all
 from leadyield.plans.leads import load_attributed_leads
+from leadyield.plans.spend import (
+    ADVERTISING_LINE,
+    COST_LINES,
+    INBOUND_SALARY,
+    OUTBOUND_SALARY,
+    CostLine,
+    load_spend,
+)
 from leadyield.plans.staging import ADVERTISING, SALARIES
-from leadyield.terms import INBOUND, OUTBOUND
-
-
-@dataclass(frozen=True)
-class CostLine:
-    """A kind of monthly spend, carried by one channel's leads: by ``weight``, or else evenly."""
-
-    name: str
-    channel: str
-    weight: str | None
-
-    @property
-    def share(self) -> str:
-        """The column that holds a lead's share."""
-        return f"{self.name}_cac"
-
-    @property
-    def carriers(self) -> Column:
-        """Whether a lead carries this cost."""
-        return F.col("sales_channel") == self.channel
 
-
-ADVERTISING_LINE = CostLine("advertising", INBOUND, None)
-INBOUND_SALARY = CostLine("inbound_salary", INBOUND, "activity_score")
-OUTBOUND_SALARY = CostLine("outbound_salary", OUTBOUND, "activity_score")
-COST_LINES = (ADVERTISING_LINE, INBOUND_SALARY, OUTBOUND_SALARY)
 COST_COLUMNS = (*(line.share for line in COST_LINES), "total_cac")
 
 
-def carrying_channel() -> Column:
-    """The channel whose leads carry the ``cost_line`` of a spend row."""
-    return F.coalesce(*(F.when(F.col("cost_line") == c.name, c.channel) for c in COST_LINES))
-
-
-def advertising_spend(advertising: DataFrame) -> DataFrame:
-    """Staged advertising as spend rows: ``month``, ``cost_line``, ``currency``, ``amount``."""
-    entry = _spend_entry(ADVERTISING_LINE, "currency", "advertising_amount")
-    return advertising.select("month", fan_out([entry]))
-
-
-def salary_spend(salaries: DataFrame) -> DataFrame:
-    """Staged salaries as spend rows, one for each team."""
-    inbound = _spend_entry(INBOUND_SALARY, "inbound_currency", "inbound_amount")
-    outbound = _spend_entry(OUTBOUND_SALARY, "outbound_currency", "outbound_amount")
-    return salaries.select("month", fan_out([inbound, outbound]))
-
-
-def all_spend(advertising: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Both staged expense tables as spend rows. Rows of one month and line add up."""
-    return union_all([advertising_spend(advertising), salary_spend(salaries)])
-
-
-def load_spend(spark: SparkSession, source: str) -> DataFrame:
-    """The spend rows of a source."""
-    return all_spend(ADVERTISING.load(spark, source), SALARIES.load(spark, source))
-
-
 def with_costs(leads: DataFrame, spend: DataFrame) -> DataFrame:
     """Add each attributed lead's share of the three cost lines, and their sum ``total_cac``.
 
@@ -89,37 +41,43 @@ def with_costs(leads: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def allocate_advertising(spark: SparkSession, source: str) -> DataFrame:
-    """Share each month's advertising equally among the inbound leads it brought."""
+    """Share each month's advertising equally among the inbound leads it brought.
+
+    Gives one row per inbound lead, with ``month_leads`` so that the share can be checked by hand.
+    """
     line = ADVERTISING_LINE
     leads = load_attributed_leads(spark, source).where(line.carriers)
-    spend = _by_line(advertising_spend(ADVERTISING.load(spark, source)))
+    spend = _by_line(load_spend(spark, source, [ADVERTISING]))
     shared = allocate_evenly(leads, spend, "sourced_month", line.name, line.share)
     month_leads = F.col(f"{line.share}_divisor").alias("month_leads")
     return shared.select("lead_id", "sourced_month", month_leads, line.share)
 
 
 def allocate_inbound_salary(spark: SparkSession, source: str) -> DataFrame:
-    """Share the inbound team's monthly pay among inbound leads by their sales activity."""
+    """Share the inbound team's monthly pay among inbound leads by their sales activity.
+
+    Gives one row per inbound lead, with its own score and the ``month_score`` of all of them.
+    """
     return _allocate_salary(spark, source, INBOUND_SALARY)
 
 
 def allocate_outbound_salary(spark: SparkSession, source: str) -> DataFrame:
-    """Share the outbound team's monthly pay among outbound leads by their sales activity."""
+    """Share the outbound team's monthly pay among outbound leads by their sales activity.
+
+    Gives one row per outbound lead. One that was not both called and texted has no month, and so
+    costs nothing.
+    """
     return _allocate_salary(spark, source, OUTBOUND_SALARY)
 
 
 def _allocate_salary(spark: SparkSession, source: str, line: CostLine) -> DataFrame:
     leads = load_attributed_leads(spark, source).where(line.carriers)
-    spend = _by_line(salary_spend(SALARIES.load(spark, source)))
+    spend = _by_line(load_spend(spark, source, [SALARIES]))
     shared = allocate_by_weight(leads, spend, "sourced_month", line.name, line.share, line.weight)
     month_score = F.col(f"{line.share}_divisor").alias("month_score")
     return shared.select("lead_id", "sourced_month", line.weight, month_score, line.share)
 
 
-def _spend_entry(line: CostLine, currency: str, amount: str) -> dict[str, Column]:
-    return {"cost_line": F.lit(line.name), "currency": F.col(currency), "amount": F.col(amount)}
-
-
 def _by_line(spend: DataFrame) -> DataFrame:
     """Spend rows with one amount column per cost line, keyed like the leads."""
     amounts = (f"if(cost_line = '{line.name}', amount, NULL) AS {line.name}" for line in COST_LINES)

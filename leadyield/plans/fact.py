@@ -7,20 +7,28 @@ several conflicting versions repeats its lead, with the lead's whole cost on eac
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadyield.functions.calendar import in_months
 from leadyield.operators.keys import duplicate_keys
 from leadyield.operators.skew import skew_join
-from leadyield.plans.costs import COST_COLUMNS, load_spend, with_costs
+from leadyield.plans.costs import COST_COLUMNS, with_costs
 from leadyield.plans.leads import STANDARD_RULES, LeadRules, with_attribution, with_segments
-from leadyield.plans.staging import LEADS, OPPORTUNITIES
-from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
+from leadyield.plans.spend import EXPENSE_TABLES, current_spend, load_spend
+from leadyield.plans.staging import LEADS, OPPORTUNITIES, StagedTable, stage_tables
+from leadyield.session import run_together
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
 from leadyield.terms import FACT_TABLE, Period
 
 log = logging.getLogger(__name__)
 
+REPEATED_LEADS_TABLE = "repeated_leads"
+
 DEAL_COLUMNS = (
     "opportunity_id",
     "stage_name",
@@ -95,41 +103,97 @@ def build_fact(
     return with_deals(with_segments(described, rules), opportunities)
 
 
-def load_fact(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
-    """The fact, computed from a source. Spark reads only the columns that the caller uses."""
-    leads, opportunities = LEADS.load(spark, source), OPPORTUNITIES.load(spark, source)
-    return build_fact(leads, opportunities, load_spend(spark, source), period)
+def load_inputs(
+    spark: SparkSession, source: str, expenses: Sequence[StagedTable] = EXPENSE_TABLES
+) -> list[DataFrame]:
+    """The staged leads, staged opportunities and spend rows of a source, listed side by side."""
+    loads = (LEADS.load, OPPORTUNITIES.load, partial(load_spend, expenses=expenses))
+    return run_together(spark, (partial(load, spark, source) for load in loads))
+
+
+def load_fact(
+    spark: SparkSession,
+    source: str,
+    period: Period | None = None,
+    expenses: Sequence[StagedTable] = EXPENSE_TABLES,
+) -> DataFrame:
+    """The fact of a source: as stored in a mart, or else computed with the given ``expenses``.
+
+    Either way Spark reads only the columns that the caller goes on to use.
+    """
+    if mart := source_mart(spark, source):
+        fact = mart.read(FACT_TABLE)
+        return fact.where(period.condition) if period else fact
+    return build_fact(*load_inputs(spark, source, expenses), period)
 
 
 def load_outcomes(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
     """The fact without its costs, for which no expense table is needed."""
-    return build_fact(LEADS.load(spark, source), OPPORTUNITIES.load(spark, source), None, period)
+    if source_mart(spark, source):
+        return load_fact(spark, source, period).drop(*COST_COLUMNS)
+    return load_journeys(spark, source, period)
+
+
+def load_journeys(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+    """The outcomes with the times of all touches and of the demo, which the stored fact lacks."""
+    loads = (partial(table.load, spark, source) for table in (LEADS, OPPORTUNITIES))
+    return build_fact(*run_together(spark, loads), None, period)
+
+
+def current_fact(
+    warehouse: Warehouse, source: str, months: Collection[date | None] | None = None
+) -> DataFrame:
+    """The fact of all months, or of some, from the warehouse's staged tables as they are now.
+
+    Tables that the warehouse lacks are staged from the source.
+    """
+    reads = (LEADS.current, OPPORTUNITIES.current, current_spend)
+    leads, opportunities, spend = run_together(
+        warehouse.spark, (partial(read, warehouse, source) for read in reads)
+    )
+    if months is not None:
+        chosen = with_attribution(leads).where(in_months("sourced_month", months))
+        leads = chosen.selectExpr(*leads.columns)
+    return build_fact(leads, opportunities, spend).selectExpr(*FACT_COLUMNS)
 
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace the stored fact, one folder per month, and return it as read back."""
-    rows = fact.selectExpr(*FACT_COLUMNS)
-    return warehouse.replace(FACT_TABLE, rows, month_column="sourced_month", tag=tag)
-
-
-def warn_of_repeated_leads(fact: DataFrame) -> int:
-    """Log how many lead ids have several fact rows, and return that number."""
-    repeats = duplicate_keys(fact, "lead_id")
-    count, worst = repeats.agg(F.count("*"), F.max(F.struct("row_count", "lead_id"))).first()
-    if count:
-        log.warning(
-            "%d lead ids have several rows in %s, most of all %r with %d; "
-            "the job fact_duplicate_leads lists them",
-            count,
-            FACT_TABLE,
-            worst.lead_id,
-            worst.row_count,
-        )
-    return count
+    return warehouse.replace(FACT_TABLE, fact, month_column="sourced_month", tag=tag)
+
+
+def stored_fact(warehouse: Warehouse, source: str) -> DataFrame:
+    """The stored fact, which is built first if the warehouse has none."""
+    if warehouse.version(FACT_TABLE):
+        return warehouse.read(FACT_TABLE)
+    return store_fact(warehouse, current_fact(warehouse, source))
+
+
+def rebuild_months(warehouse: Warehouse, source: str, months: Collection[date | None]) -> DataFrame:
+    """Rebuild some months of the stored fact in one step, and return the whole fact.
+
+    A month is the smallest unit that can be rebuilt: one lead changes the cost of all the others.
+    """
+    if not months:
+        return warehouse.read(FACT_TABLE)
+    return warehouse.replace_months(FACT_TABLE, current_fact(warehouse, source, months), months)
+
+
+def report_repeated_leads(warehouse: Warehouse) -> None:
+    """Store the lead ids that have several rows in the stored fact, and warn if there are any."""
+    repeated = duplicate_keys(warehouse.read(FACT_TABLE), "lead_id")
+    if count := warehouse.replace(REPEATED_LEADS_TABLE, repeated, key="lead_id").count():
+        log.warning("%d lead ids repeat in %s; see %s", count, FACT_TABLE, REPEATED_LEADS_TABLE)
 
 
 def lead_opportunity_fact(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the fact: each lead with channel, month, segments, outcome, value and cost."""
-    stored = store_fact(open_warehouse(spark, target), load_fact(spark, source))
-    warn_of_repeated_leads(stored)
-    return stored
+    """Rebuild the fact: each lead with channel, month, segments, outcome, value and cost.
+
+    Stages the four raw tables, replaces ``f_lead_opportunity`` and gives its rows. Lead ids with
+    several rows do not fail the job; they are logged and listed in ``repeated_leads``.
+    """
+    warehouse = open_warehouse(spark, target)
+    stage_tables(warehouse, source)
+    fact = store_fact(warehouse, current_fact(warehouse, source))
+    report_repeated_leads(warehouse)
+    return fact

@@ -9,6 +9,7 @@ from leadyield.operators.changes import CHANGE_ORDER, is_delete
 from leadyield.operators.ordered import OrderedGroups, following, group_sum, previous, running_sum
 from leadyield.plans.staging import load_opportunity_changes
 from leadyield.sources.warehouse import Target, open_warehouse
+from leadyield.terms import DELETE
 
 HISTORY_TABLE = "opportunity_stage_history"
 STAGE_CHANGE = "stage_change"
@@ -40,7 +41,8 @@ def stage_spells(changes: DataFrame) -> DataFrame:
         )
     )
     end_position = F.coalesce("end.position", F.col("length") + 1)
-    ended_by = F.when(F.col("end.state.deleted"), "delete").when(F.col("end").isNotNull(), STAGE_CHANGE)
+    end = F.col("end")
+    ended_by = F.when(end["state"]["deleted"], DELETE).when(end.isNotNull(), STAGE_CHANGE)
     return turns.rows.where(~deleted).select(
         "opportunity_id",
         F.col("spell_no").cast("int"),
@@ -54,6 +56,10 @@ def stage_spells(changes: DataFrame) -> DataFrame:
 
 
 def opportunity_stage_history(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the table of the periods that each deal spent in each stage."""
+    """Rebuild the table of the periods that each deal spent in each stage.
+
+    The snapshot only knows where a deal stands now; this says where it stood at any time. Replaces
+    ``opportunity_stage_history`` and gives its rows, one per deal and spell.
+    """
     spells = stage_spells(load_opportunity_changes(spark, source))
     return open_warehouse(spark, target).replace(HISTORY_TABLE, spells.drop("next_stage"))

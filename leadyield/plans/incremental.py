@@ -2,62 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.calendar import in_months
-from leadyield.functions.hashing import row_hash
+from leadyield.functions.hashing import row_hash, sum_hashes
 from leadyield.functions.measures import COST_TOTAL
 from leadyield.operators.changes import apply_changes, latest_changes, replace_records
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import skew_join
+from leadyield.operators.skew import fits_broadcast, skew_join
 from leadyield.plans.bridges import BRIDGES, Bridge
-from leadyield.plans.costs import COST_COLUMNS, load_spend
-from leadyield.plans.fact import FACT_COLUMNS, build_fact, store_fact
+from leadyield.plans.costs import COST_COLUMNS
+from leadyield.plans.fact import FACT_COLUMNS, build_fact, load_inputs, rebuild_months, stored_fact
 from leadyield.plans.leads import with_attribution
-from leadyield.plans.merges import merge_lead_changes
-from leadyield.plans.spend import current_spend
-from leadyield.plans.staging import LEADS, OPPORTUNITIES, load_lead_changes
+from leadyield.plans.merges import apply_lead_feed
+from leadyield.plans.staging import load_lead_changes
 from leadyield.session import run_together
 from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
-from leadyield.terms import FACT_TABLE
-
-
-def current_fact(
-    warehouse: Warehouse, source: str, months: Collection[date | None] | None = None
-) -> DataFrame:
-    """The fact of all months, or of some, from the warehouse's staged tables as they are now.
-
-    Tables that the warehouse lacks are staged from the source.
-    """
-    leads = LEADS.current(warehouse, source)
-    if months is not None:
-        chosen = with_attribution(leads).where(in_months("sourced_month", months))
-        leads = chosen.selectExpr(*leads.columns)
-    opportunities = OPPORTUNITIES.current(warehouse, source)
-    return build_fact(leads, opportunities, current_spend(warehouse, source))
-
-
-def stored_fact(warehouse: Warehouse, source: str) -> DataFrame:
-    """The stored fact, which is built first if the warehouse has none."""
-    if warehouse.version(FACT_TABLE):
-        return warehouse.read(FACT_TABLE)
-    return store_fact(warehouse, current_fact(warehouse, source))
-
-
-def rebuild_months(warehouse: Warehouse, source: str, months: Collection[date | None]) -> DataFrame:
-    """Rebuild some months of the stored fact in one step, and return the whole fact.
-
-    A month is the smallest unit that can be rebuilt: one lead changes the cost of all the others.
-    """
-    if not months:
-        return warehouse.read(FACT_TABLE)
-    rows = current_fact(warehouse, source, months).selectExpr(*FACT_COLUMNS)
-    return warehouse.replace_months(FACT_TABLE, rows, months)
 
 
 def touched_months(fact: DataFrame, leads: DataFrame, changed: DataFrame) -> list[date | None]:
@@ -72,12 +36,13 @@ def touched_months(fact: DataFrame, leads: DataFrame, changed: DataFrame) -> lis
 def refresh_changed_months(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Apply the lead changes to the stored fact, rewriting only the months they touch.
 
-    The old months are looked up in the fact itself, so a run that stopped after merging the leads
-    can simply be repeated.
+    The result equals a full rebuild, while the files of all other months stay as they are. The old
+    months are looked up in the fact itself, so a run that stopped after merging the leads can
+    simply be repeated. Gives the whole fact afterwards.
     """
     warehouse = open_warehouse(spark, target)
     fact = stored_fact(warehouse, source)
-    leads = merge_lead_changes(spark, source, warehouse)
+    leads = apply_lead_feed(warehouse, source)
     months = touched_months(fact, leads, load_lead_changes(spark, source))
     return rebuild_months(warehouse, source, months)
 
@@ -103,14 +68,19 @@ def sync_bridge(
 
 
 def sync_lead_bridges(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Apply the lead changes to the three bridges, and list the rows that came and went."""
+    """Apply the lead changes to the three stored bridges, and list the rows that came and went.
+
+    Only the lists of changed leads are split and hashed again. Gives one row per bridge row whose
+    number of copies changed, which is what a system that mirrors the bridges needs to follow.
+    """
     warehouse = open_warehouse(spark, target)
     unbuilt = [bridge for bridge in BRIDGES if not warehouse.version(bridge.name)]
-    run_together(spark, lambda bridge: bridge.rebuild(warehouse, source), unbuilt)
+    run_together(spark, (partial(bridge.rebuild, warehouse, source) for bridge in unbuilt))
     ids = load_lead_changes(spark, source).select("lead_id")
-    merged = merge_lead_changes(spark, source, warehouse)
-    leads = skew_join(merged, ids, "lead_id", "left_semi")
-    return union_all(run_together(spark, lambda b: sync_bridge(warehouse, b, ids, leads), BRIDGES))
+    lists = apply_lead_feed(warehouse, source).select("lead_id", *(b.list_column for b in BRIDGES))
+    leads = materialize(skew_join(lists, ids, "lead_id", "left_semi"))
+    syncs = (partial(sync_bridge, warehouse, bridge, ids, leads) for bridge in BRIDGES)
+    return union_all(run_together(spark, syncs))
 
 
 def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -120,40 +90,46 @@ def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
     shuffle, and an id with any number of rows is folded before it.
     """
     content = [name for name in FACT_COLUMNS if name not in COST_COLUMNS]
-    sides = union_all(
-        fact.select(
+    facts = {"before": before, "after": after}
+    hashed = union_all(
+        fact.withColumn(f"content_{side}", row_hash(content)).select(
             "lead_id",
-            "total_cac",
-            F.lit(sign).alias("sign"),
-            (row_hash(content) * sign).alias("content_hash"),
-            (row_hash(FACT_COLUMNS) * sign).alias("full_hash"),
+            F.col("total_cac").alias(f"cac_{side}"),
+            f"content_{side}",
+            row_hash([f"content_{side}", *COST_COLUMNS]).alias(f"whole_{side}"),
         )
-        for sign, fact in ((-1, before), (1, after))
-    )
-    is_before, cost = F.col("sign") < 0, F.col("total_cac")
-    compared = sides.groupBy("lead_id").agg(
-        F.count_if(is_before).alias("rows_before"),
-        F.count_if(~is_before).alias("rows_after"),
-        F.sum(F.when(is_before, cost)).cast(COST_TOTAL).alias("cac_before"),
-        F.sum(F.when(~is_before, cost)).cast(COST_TOTAL).alias("cac_after"),
-        (F.sum("content_hash") != 0).alias("content_differs"),
-        (F.sum("full_hash") != 0).alias("differs"),
+        for side, fact in facts.items()
     )
+
+    def differs(part: str) -> Column:
+        old, new = (sum_hashes(F.col(f"{part}_{side}")) for side in facts)
+        return ~old.eqNullSafe(new)
+
+    rows = {side: F.count(f"content_{side}") for side in facts}
     kind = (
-        F.when(F.col("rows_before") == 0, "added")
-        .when(F.col("rows_after") == 0, "removed")
-        .when(F.col("content_differs"), "edited")
-        .otherwise("recosted")
+        F.when(rows["before"] == 0, "added")
+        .when(rows["after"] == 0, "removed")
+        .when(differs("content"), "edited")
+        .when(differs("whole"), "recosted")
     )
-    return compared.where("differs").select(
-        "lead_id", kind.alias("change_kind"), "rows_before", "rows_after", "cac_before", "cac_after"
+    compared = hashed.groupBy("lead_id").agg(
+        kind.alias("change_kind"),
+        *(rows[side].alias(f"rows_{side}") for side in facts),
+        *(F.sum(f"cac_{side}").cast(COST_TOTAL).alias(f"cac_{side}") for side in facts),
     )
+    return compared.where(F.col("change_kind").isNotNull())
 
 
 def fact_refresh_diff(spark: SparkSession, source: str) -> DataFrame:
-    """Show what the lead changes do to the fact, telling edited leads from merely recosted ones."""
-    leads, opportunities = LEADS.load(spark, source), OPPORTUNITIES.load(spark, source)
-    spend = load_spend(spark, source)
+    """Show what the lead changes do to the fact, telling edited leads from merely recosted ones.
+
+    One new lead moves the cost of every other lead of its month, so a plain diff would bury the
+    real edits. Gives one row per lead id that differs, and stores nothing.
+    """
+    leads, opportunities, spend = load_inputs(spark, source)
     latest = materialize(latest_changes(load_lead_changes(spark, source), ["lead_id"]))
     merged = apply_changes(leads, latest, "lead_id")
+    if not fits_broadcast(latest.select("lead_id")):
+        # The fact reads its leads several times, and should not repeat a shuffled merge.
+        merged = materialize(merged)
     return compare_facts(*(build_fact(rows, opportunities, spend) for rows in (leads, merged)))

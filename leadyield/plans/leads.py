@@ -26,6 +26,7 @@ COUNT_SEGMENTS = {
     "marketplaces_count": "marketplaces_segment",
     "online_ordering_count": "online_ordering_segment",
 }
+SEGMENT_COLUMNS = ("location_count_segment", *COUNT_SEGMENTS.values())
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,11 @@ def load_attributed_leads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def attribute_leads(spark: SparkSession, source: str) -> DataFrame:
-    """Give every lead its channel, first outbound touch, sourced month and activity score."""
+    """Give every lead its channel, first outbound touch, sourced month and activity score.
+
+    These decide which month's spend a lead carries and how much of it. A lead is inbound if it
+    filled in the web form, and is sourced on the day of the form or else of its first touch.
+    """
     return load_attributed_leads(spark, source).select(
         "lead_id",
         "sales_channel",
@@ -85,7 +90,11 @@ def attribute_leads(spark: SparkSession, source: str) -> DataFrame:
 
 
 def segment_leads(spark: SparkSession, source: str) -> DataFrame:
-    """Give every lead its list counts, its segments and what it would pay in a year."""
+    """Give every lead its list counts, its segments and what it would pay in a year.
+
+    The segments, by number of locations, marketplaces and ordering tools, are the ones by which
+    the reports are cut.
+    """
     return with_segments(LEADS.load(spark, source)).select(
         "lead_id",
         "marketplaces_count",

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from leadyield.functions.calendar import day_of, month_number
 from leadyield.operators.ordered import OrderedGroups, running_sum
 from leadyield.operators.rows import fan_out, repeat_rows, union_all
-from leadyield.plans.costs import COST_LINES, carrying_channel, load_spend, salary_spend
 from leadyield.plans.leads import load_attributed_leads
+from leadyield.plans.spend import COST_LINES, carrying_channel, load_spend
 from leadyield.plans.staging import SALARIES
 from leadyield.sources.scratch import materialize
 
@@ -30,9 +30,10 @@ def share_in_cents(leads: DataFrame, spend: DataFrame) -> DataFrame:
     claims = _claims(leads)
     cutoffs = materialize(_cutoff_ids(claims, materialize(_cutoff_weights(claims, spend))))
     place, cutoff = _place_in_line("weight", "lead_id"), _place_in_line("cut_weight", "cut_id")
+    on_cut = (F.col("weight") == F.col("cut_weight")) & F.col("lead_id").eqNullSafe(F.col("cut_id"))
     clear = (
         claims.join(F.broadcast(cutoffs), _POOL)
-        .where((F.col("weight") != F.col("cut_weight")) | ~F.col("lead_id").eqNullSafe(F.col("cut_id")))
+        .where(~on_cut)
         .withColumn("gets_cent", place < cutoff)
     )
     # Claims at the cutoff are identical, yet only some get a cent: they are written from a count.
@@ -45,11 +46,16 @@ def share_in_cents(leads: DataFrame, spend: DataFrame) -> DataFrame:
     )
     cents = _whole_cents("weight") + F.col("gets_cent").cast("int")
     amount = (cents / 100).cast("decimal(38,2)").alias("amount")
-    return union_all(rows.select("lead_id", *_POOL, "weight", amount) for rows in (clear, at_cutoff))
+    columns = ["lead_id", *_POOL, "weight", amount]
+    return union_all([clear.select(*columns), at_cutoff.select(*columns)])
 
 
 def allocate_to_the_cent(spark: SparkSession, source: str) -> DataFrame:
-    """Share monthly spend among leads in whole cents that add up to the ledger exactly."""
+    """Share monthly spend among leads in whole cents that add up to the ledger exactly.
+
+    The fact's shares have six decimals, which finance cannot book. Gives one row per lead and cost
+    line that it carries.
+    """
     return share_in_cents(load_attributed_leads(spark, source), load_spend(spark, source))
 
 
@@ -62,10 +68,11 @@ def months_worked(leads: DataFrame) -> DataFrame:
     first, last, month = F.col("sourced_date"), F.col("last_day"), F.col("work_month")
     days = F.datediff(F.least(last, F.last_day(month)), F.greatest(first, month)) + 1
     weight = F.col("activity_score").cast("double") * days / (F.datediff(last, first) + 1)
+    ages = F.sequence(F.lit(0), month_number(last) - month_number(first))
     return (
         leads.where(first.isNotNull() & (F.col("activity_score") > 0))
         .withColumn("last_day", F.greatest(first, day_of("last_sales_activity_ts")))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), month_number(last) - month_number(first))))
+        .withColumn("age", F.explode(ages))
         .withColumn("work_month", F.add_months("sourced_month", F.col("age")))
         .select(
             "lead_id",
@@ -95,8 +102,12 @@ def share_by_days_worked(leads: DataFrame, salaries: DataFrame) -> DataFrame:
 
 
 def allocate_salary_by_days_worked(spark: SparkSession, source: str) -> DataFrame:
-    """Charge salaries to leads in all the months they were worked, not just the first."""
-    spend = salary_spend(SALARIES.load(spark, source))
+    """Charge salaries to leads in all the months they were worked, not just the first.
+
+    The standard rule makes a month's new leads pay for work that went into older ones. Gives one
+    row per lead and month worked.
+    """
+    spend = load_spend(spark, source, [SALARIES])
     return share_by_days_worked(load_attributed_leads(spark, source), spend)
 
 

@@ -21,7 +21,11 @@ def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def load_lead_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Load lead export files into typed rows, and quarantine the lines that are broken."""
+    """Load lead export files into typed rows, and quarantine the lines that are broken.
+
+    Good lines are added to ``exported_leads``, whose rows the job gives. Broken ones go to
+    ``exported_lines_set_aside`` with the reason. Lines that were loaded before are passed over.
+    """
     warehouse = open_warehouse(spark, target)
     load_lines(warehouse, read_source(spark, source, "lead_export_lines"))
     return warehouse.read(LOADED_LEADS_TABLE)

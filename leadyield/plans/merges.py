@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.operators.changes import CHANGE_ORDER, apply_changes, latest_changes
+from leadyield.functions.calendar import midnight
+from leadyield.operators.changes import apply_changes, change_position, latest_changes
 from leadyield.operators.skew import skew_join
 from leadyield.plans.staging import (
     LEADS,
@@ -16,119 +17,77 @@ from leadyield.plans.staging import (
     load_lead_changes,
     load_opportunity_changes,
 )
-from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.terms import SNAPSHOT_DATE
 
-LOSING_VERSIONS_TABLE = "opportunities_set_aside"
+LAST_CHANGE = "last_change_id"
 
 
-def merge_changes(warehouse: Warehouse, table: StagedTable, changes: DataFrame) -> DataFrame:
-    """Apply a batch of cleaned changes to a stored table, and return it as read back.
+def merge_changes(
+    warehouse: Warehouse, table: StagedTable, rows: DataFrame, changes: DataFrame
+) -> DataFrame:
+    """Store a table's ``rows`` with a batch of cleaned changes applied, and read them back.
 
-    The side table ``<table>_applied`` remembers the place of every applied change, deletes
-    included. So an older change that comes in a later batch neither overwrites a record nor
-    revives it. That table is written first and a change may be applied twice, so after a crash
-    it is enough to run the batch again.
+    The side table ``<table>_applied`` keeps every applied change, deletes included. So an older
+    change that comes in a later batch neither overwrites a record nor revives it. That table is
+    written first and a change may be applied twice, so after a crash it is enough to run the batch
+    again.
 
-    If the table has a column ``last_change_id``, it receives the id of the deciding change.
+    If the rows have a column ``last_change_id``, it receives the id of the deciding change.
     """
     key, applied_table = table.key, f"{table.name}_applied"
-    contenders = changes.withColumn("last_change_id", F.col("change_id"))
+    deciding = latest_changes(changes, [key])
     if warehouse.version(applied_table):
-        winners = _not_outdated(contenders, warehouse.read(applied_table), key)
-    else:
-        winners = latest_changes(contenders, [key])
-    winners = materialize(winners)
-    warehouse.append(applied_table, winners.select(key, *CHANGE_ORDER))
-    return table.store(warehouse, apply_changes(warehouse.read(table.name), winners, key))
+        applied = skew_join(warehouse.read(applied_table), changes.select(key), key, "left_semi")
+        deciding = _not_outdated(deciding, applied, key)
+    deciding = warehouse.append(applied_table, deciding).withColumn(LAST_CHANGE, F.col("change_id"))
+    return table.store(warehouse, apply_changes(rows, deciding, key))
+
+
+def apply_lead_feed(warehouse: Warehouse, source: str) -> DataFrame:
+    """Merge the source's lead changes into the warehouse's staged leads, and read them back."""
+    changes = load_lead_changes(warehouse.spark, source)
+    return merge_changes(warehouse, LEADS, LEADS.current(warehouse, source), changes)
 
 
 def merge_lead_changes(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Insert, update and delete staged leads as the change feed says."""
+    """Insert, update and delete staged leads as the change feed says.
+
+    The latest change of a lead id replaces all its rows, and running the job again changes
+    nothing. The leads are staged first if the target has none. Gives the whole table afterwards.
+    """
     warehouse = open_warehouse(spark, target)
     if not warehouse.version(LEADS.name):
         LEADS.rebuild(warehouse, source)
-    return merge_changes(warehouse, LEADS, load_lead_changes(spark, source))
+    return apply_lead_feed(warehouse, source)
 
 
 def merge_opportunity_changes(
     spark: SparkSession, source: str, target: Target = None, cut: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Merge the opportunity feed in two batches, published before and from ``cut``.
+    """Merge the opportunity feed into the staged opportunities, batch by batch.
 
-    The result is the same wherever the batches are cut.
+    The changes published before ``cut`` are one batch and the rest another. A late change never
+    undoes a newer one, so the result is the same wherever they are cut. Gives the whole table
+    afterwards, with the ``last_change_id`` behind each row.
     """
     warehouse = open_warehouse(spark, target)
-    staged = OPPORTUNITIES.current(warehouse, source)
-    if "last_change_id" not in staged.columns:
-        OPPORTUNITIES.store(warehouse, staged.withColumn("last_change_id", F.lit(None).cast("long")))
+    rows = OPPORTUNITIES.current(warehouse, source)
+    if LAST_CHANGE not in rows.columns:
+        unchanged = rows.withColumn(LAST_CHANGE, F.lit(None).cast("long"))
+        rows = OPPORTUNITIES.store(warehouse, unchanged)
     changes = load_opportunity_changes(spark, source)
-    early = F.col("published_at") < F.lit(str(cut)).cast("timestamp_ntz")
-    merge_changes(warehouse, OPPORTUNITIES, changes.where(early))
-    return merge_changes(warehouse, OPPORTUNITIES, changes.where(~early))
-
+    early = F.col("published_at") < midnight(cut)
+    for in_batch in (early, ~early):
+        rows = merge_changes(warehouse, OPPORTUNITIES, rows, changes.where(in_batch))
+    return rows
 
-def newest_versions(opportunities: DataFrame) -> DataFrame:
-    """One whole row per opportunity id, with the ``version_count`` of rows it was chosen from.
 
-    The row with the latest call wins, then the one with the latest close date. The other columns
-    break the remaining ties, so the choice does not depend on the order of the rows.
-    """
-    newest = (
-        opportunities.where(F.col("opportunity_id").isNotNull())
-        .groupBy("opportunity_id")
-        .agg(
-            F.max(F.struct(*_precedence(opportunities))).alias("_row"),
-            F.count("*").alias("version_count"),
-        )
-    )
-    unpacked = newest.select("opportunity_id", "_row.*", "version_count")
-    return unpacked.select(*opportunities.columns, "version_count")
-
-
-def losing_versions(opportunities: DataFrame, newest: DataFrame) -> DataFrame:
-    """The staged rows that :func:`newest_versions` left out, each with the ``reason``."""
-    row = F.struct(*_precedence(opportunities))
-    contested = newest.where(F.col("version_count") > 1).select("opportunity_id", row.alias("_won"))
-    reason = F.when(F.col("opportunity_id").isNull(), "no_id").when(row != F.col("_won"), "outdated")
+def _not_outdated(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """Those of the latest changes for whose key no later one has been applied already."""
+    known = applied.groupBy(key).agg(F.max(change_position()).alias("_applied"))
     return (
-        skew_join(opportunities, contested, "opportunity_id", "left")
-        .select(*opportunities.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def resolve_opportunity_conflicts(
-    spark: SparkSession, source: str, target: Target = None
-) -> DataFrame:
-    """Keep one version of each opportunity, so that no lead and no cost is repeated.
-
-    The other versions and the rows without an id are stored in ``opportunities_set_aside``.
-    """
-    warehouse = open_warehouse(spark, target)
-    staged = OPPORTUNITIES.load(spark, source)
-    newest = warehouse.replace("opportunities_resolved", newest_versions(staged), key="opportunity_id")
-    warehouse.replace(LOSING_VERSIONS_TABLE, losing_versions(staged, newest))
-    return newest
-
-
-def _not_outdated(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """The latest change of each key, unless a later one has been applied already."""
-    position = F.struct(*CHANGE_ORDER)
-    known = (
-        skew_join(applied, changes.select(key), key, "left_semi")
-        .groupBy(key)
-        .agg(F.max(position).alias("_applied"))
-    )
-    return (
-        latest_changes(changes, [key])
-        .join(known, key, "left")
-        .where(F.col("_applied").isNull() | (position >= F.col("_applied")))
+        latest.join(known, key, "left")
+        .where(F.col("_applied").isNull() | (change_position() >= F.col("_applied")))
         .drop("_applied")
     )
-
-
-def _precedence(opportunities: DataFrame) -> list[str]:
-    leading = ["last_sales_call_ts", "close_date"]
-    return leading + [c for c in opportunities.columns if c not in (*leading, "opportunity_id")]

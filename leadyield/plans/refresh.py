@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators.rows import union_all
-from leadyield.plans.bridges import BRIDGES, Bridge
-from leadyield.plans.costs import all_spend
-from leadyield.plans.fact import build_fact, store_fact, warn_of_repeated_leads
+from leadyield.plans.bridges import BRIDGES
+from leadyield.plans.fact import current_fact, report_repeated_leads, store_fact
 from leadyield.plans.reports import VIEWS, publish_views
-from leadyield.plans.staging import STAGED_TABLES, StagedTable
+from leadyield.plans.staging import LEADS, STAGED_TABLES, stage_tables
 from leadyield.session import run_together
 from leadyield.sources.schemas import MART_SOURCES
 from leadyield.sources.tables import source_fingerprint
@@ -29,49 +28,52 @@ def build_mart(warehouse: Warehouse, source: str, resume: bool = False) -> list[
     run finished from the very same source are kept, so a restart only does what is missing.
     """
     spark = warehouse.spark
-    # Taken before the tables are listed: if the source changes in between, a restart rebuilds.
+    # Taken before the tables are read: if the source changes in between, a restart rebuilds.
     tag = source_fingerprint(spark, source, MART_SOURCES)
-    staged = {table: table.load(spark, source) for table in STAGED_TABLES}
     kept = [name for name in MART_TABLES if resume and warehouse.has_tag(name, tag)]
-
-    def missing(tables: Sequence[StagedTable | Bridge]) -> list[StagedTable | Bridge]:
-        return [table for table in tables if table.name not in kept]
-
-    run_together(spark, lambda t: t.store(warehouse, staged[t], tag), missing(STAGED_TABLES))
-    leads, opportunities, advertising, salaries = (warehouse.read(t.name) for t in STAGED_TABLES)
+    stage_tables(warehouse, source, [t for t in STAGED_TABLES if t.name not in kept], tag)
     if FACT_TABLE not in kept:
-        fact = build_fact(leads, opportunities, all_spend(advertising, salaries))
-        store_fact(warehouse, fact, tag)
-    run_together(spark, lambda bridge: bridge.store(warehouse, leads, tag), missing(BRIDGES))
+        store_fact(warehouse, current_fact(warehouse, source), tag)
+    leads = warehouse.read(LEADS.name)
+    bridges = [partial(b.store, warehouse, leads, tag) for b in BRIDGES if b.name not in kept]
+    run_together(spark, [*bridges, partial(report_repeated_leads, warehouse)])
     publish_views(warehouse)
-    warn_of_repeated_leads(warehouse.read(FACT_TABLE))
     return kept
 
 
 def describe_mart(warehouse: Warehouse) -> DataFrame:
-    """The number of rows and columns of each table and view, as a reader finds them."""
-    objects = [(name, "table", warehouse.read(name)) for name in MART_TABLES]
-    objects += [(name, "view", warehouse.database.read(name)) for name in VIEWS]
-    return union_all(
-        rows.selectExpr(
-            f"'{name}' AS object_name",
-            f"'{kind}' AS object_kind",
-            "count(*) AS row_count",
-            f"{len(rows.columns)} AS column_count",
+    """The number of rows and columns of each table and view, as a SQL user finds them."""
+    kinds = dict.fromkeys(MART_TABLES, "table") | dict.fromkeys(VIEWS, "view")
+
+    def describe(name: str) -> DataFrame:
+        rows = warehouse.database.read(name)
+        return rows.agg(
+            F.lit(name).alias("object_name"),
+            F.lit(kinds[name]).alias("object_kind"),
+            F.count("*").alias("row_count"),
+            F.lit(len(rows.columns)).alias("column_count"),
         )
-        for name, kind, rows in objects
-    )
+
+    return union_all(map(describe, kinds))
 
 
 def refresh_mart(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the whole mart from the raw tables, and give the size of each table and view."""
+    """Rebuild the whole mart from the raw tables. This is the job to schedule.
+
+    It checks all raw schemas, then replaces the four staged tables, the fact and the three
+    bridges, and publishes the four report views. Gives the size of each table and view.
+    """
     warehouse = open_warehouse(spark, target)
     build_mart(warehouse, source)
     return describe_mart(warehouse)
 
 
 def finish_refresh(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Complete a refresh that was interrupted. ``reused`` marks the tables it had finished."""
+    """Complete a refresh that was interrupted, building only the tables that are missing.
+
+    Nothing is reused if the source has changed since. Gives what ``refresh_mart`` gives, with
+    ``reused`` marking the tables that were finished already.
+    """
     warehouse = open_warehouse(spark, target)
     kept = build_mart(warehouse, source, resume=True)
     return describe_mart(warehouse).withColumn("reused", F.col("object_name").isin(kept))

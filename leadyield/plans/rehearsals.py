@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators.rows import union_all
-from leadyield.plans.fact import store_fact
-from leadyield.plans.incremental import current_fact
-from leadyield.plans.merges import merge_changes
+from leadyield.plans.fact import current_fact, store_fact
+from leadyield.plans.merges import apply_lead_feed
 from leadyield.plans.refresh import build_mart, finish_refresh
 from leadyield.plans.reports import VIEWS
-from leadyield.plans.staging import LEADS, load_lead_changes
 from leadyield.sources.scratch import materialize, scratch_path
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from leadyield.terms import FACT_TABLE
@@ -53,12 +51,13 @@ def resume_refresh(spark: SparkSession, source: str) -> DataFrame:
 def views_after_refresh(spark: SparkSession, source: str) -> DataFrame:
     """Preview the lead changes: read the published reports before and after they are applied.
 
-    The views are published once. Only the tables under them are replaced.
+    The views are published once, in a scratch mart, and only the tables under them are replaced.
+    Gives every row of the four views twice, with ``reading`` set to ``before`` or ``after``.
     """
     warehouse = open_warehouse(spark, None)
     build_mart(warehouse, source)
     before = materialize(read_views(warehouse, "before"))
-    merge_changes(warehouse, LEADS, load_lead_changes(spark, source))
+    apply_lead_feed(warehouse, source)
     store_fact(warehouse, current_fact(warehouse, source))
     return before.unionByName(read_views(warehouse, "after"))
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators import funnel
 from leadyield.operators.funnel import FUNNEL_COUNTS, MEASURE_MASKS, SEGMENT_DIMENSIONS, Report
 from leadyield.operators.rows import fan_out
-from leadyield.plans.fact import load_fact, load_outcomes
+from leadyield.plans.fact import load_fact, load_outcomes, stored_fact
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.terms import FACT_TABLE, INBOUND, OUTBOUND, REPORT_PERIOD, Period
 
@@ -23,36 +25,51 @@ VIEWS = {
 _SEGMENT_KEY = ("sales_channel", "dimension", "segment")
 
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Put the stored tables and the report views into the catalog."""
+def publish_views(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
+    """Put the stored tables, and report views over the stored fact, into the catalog."""
     warehouse.publish()
     database = warehouse.database
-    for name, report in VIEWS.items():
-        database.publish_view(name, report.sql(database.qualified(FACT_TABLE)))
+    for name in views:
+        database.publish_view(name, VIEWS[name].sql(database.qualified(FACT_TABLE)))
 
 
 def channel_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Publish the main report: how inbound and outbound convert, cost and pay back."""
+    """Publish the main report: how inbound and outbound convert, cost and pay back.
+
+    Gives the rows of the view ``channel_return_v``, one per channel, as aligned text.
+    """
     return _published(spark, source, target, "channel_return_v")
 
 
 def location_count_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Publish funnel and return of inbound leads by their number of locations."""
+    """Publish funnel and return of inbound leads by their number of locations.
+
+    Gives the rows of the view ``location_count_return_v``, one per size band.
+    """
     return _published(spark, source, target, "location_count_return_v")
 
 
 def marketplaces_count_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Publish funnel and return of inbound leads by how many marketplaces they use."""
+    """Publish funnel and return of inbound leads by how many marketplaces they use.
+
+    Gives the rows of the view ``marketplaces_count_return_v``, one per number and one for unknown.
+    """
     return _published(spark, source, target, "marketplaces_count_return_v")
 
 
 def online_ordering_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Publish funnel and return of inbound leads by how many ordering tools they use."""
+    """Publish funnel and return of inbound leads by how many ordering tools they use.
+
+    Gives the rows of the view ``online_ordering_return_v``: one tool, several, or no list at all.
+    """
     return _published(spark, source, target, "online_ordering_return_v")
 
 
 def monthly_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Report funnel and return by channel and month, with every count and total shown."""
+    """Report funnel and return by channel and month, to see the trend behind the totals.
+
+    It also shows the counts and the won value from which the standard measures are derived.
+    """
     report = Report("sourced_month", measures=tuple(MEASURE_MASKS), period=period)
     return report.of(load_fact(spark, source, period))
 
@@ -60,30 +77,45 @@ def monthly_return(spark: SparkSession, source: str, period: Period = REPORT_PER
 def referral_source_return(
     spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 ) -> DataFrame:
-    """Report funnel and return by channel and by where prospects heard of the product."""
+    """Report funnel and return by channel and by where prospects heard of the product.
+
+    Only deals record that answer, so all leads without a deal are in the row for a null answer.
+    """
     report = Report("how_did_you_hear_about_us_c", period=period)
     return report.of(load_fact(spark, source, period))
 
 
 def outbound_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Report funnel and return of outbound leads by their number of locations."""
+    """Report funnel and return of outbound leads by their number of locations.
+
+    It is the counterpart of ``location_count_return``, and shows which sizes are worth calling.
+    """
     report = Report("location_count_segment", OUTBOUND, period=period)
     return report.of(load_fact(spark, source, period))
 
 
 def funnel_cells(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Aggregate the fact to the cells from which all reports are rolled up."""
+    """Aggregate the fact to the cells from which all reports are rolled up.
+
+    Gives one row per channel, stage and combination of the five report dimensions.
+    """
     return funnel.funnel_cells(load_fact(spark, source, period), period)
 
 
 def funnel_rates(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Give funnel counts and rates as numbers, for every segment of every report dimension."""
+    """Give funnel counts and rates as numbers, for charts and further sums.
+
+    Gives one row per channel, report dimension and segment of that dimension.
+    """
     cells = funnel.count_cells(load_outcomes(spark, source, period), period)
     return funnel.funnel_rates(_under_each_dimension(cells), _SEGMENT_KEY)
 
 
 def segment_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Give value, cost and return as numbers, for every segment of every report dimension."""
+    """Give value, cost and return as numbers, for charts and further sums.
+
+    Gives one row per channel, report dimension and segment of that dimension.
+    """
     cells = funnel_cells(spark, source, period)
     return funnel.segment_return(_under_each_dimension(cells), _SEGMENT_KEY)
 
@@ -108,15 +140,16 @@ def return_cube(spark: SparkSession, source: str, period: Period = REPORT_PERIOD
 def _published(spark: SparkSession, source: str, target: Target, view: str) -> DataFrame:
     """Publish a report view and read it.
 
-    With a target it is a catalog view over the fact stored there. Without one it is a view of
-    this session, computed straight from the source.
+    With a target it is a catalog view over the fact stored there, which is built first if need
+    be. Without one it is a view of this session over the source's fact.
     """
     if target is None:
         report = VIEWS[view].of(load_fact(spark, source, VIEWS[view].period))
         report.createOrReplaceTempView(view)
         return report
     warehouse = open_warehouse(spark, target)
-    publish_views(warehouse)
+    stored_fact(warehouse, source)
+    publish_views(warehouse, [view])
     return warehouse.database.read(view)
 
 

@@ -6,34 +6,61 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions.measures import COST_TOTAL, sum_or_zero
-from leadyield.operators.rows import union_all
-from leadyield.plans.incremental import rebuild_months, stored_fact
-from leadyield.plans.spend import (
-    counting_revisions,
-    current_spend,
-    judge_revisions,
-    revise_spend,
-    store_spend,
-)
+from leadyield.functions.parsing import parse_money, parse_month
+from leadyield.operators.cleaning import clean_amounts, extract_currency, normalize_months
+from leadyield.operators.rows import last_per_group, union_all
+from leadyield.plans.fact import rebuild_months, stored_fact
+from leadyield.plans.spend import COST_LINES, current_spend, store_spend
 from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Target, open_warehouse
+from leadyield.terms import COHORT
 
 REJECTED_REVISIONS_TABLE = "expense_revisions_set_aside"
 
 
+def judge_revisions(revisions: DataFrame) -> DataFrame:
+    """Add ``reason`` to raw revisions: why one does not count, or null if it does."""
+    known_line = F.col("cost_line").isin([line.name for line in COST_LINES])
+    reason = (
+        F.when(parse_month(F.col("month")).isNull(), "unreadable_month")
+        .when(parse_money(F.col("amount")).isNull(), "unreadable_amount")
+        .when(~known_line.eqNullSafe(True), "unknown_cost_line")
+    )
+    return revisions.withColumn("reason", reason)
+
+
+def counting_revisions(judged: DataFrame) -> DataFrame:
+    """The judged revisions that count, as spend rows that keep their id and time."""
+    counting = judged.where(F.col("reason").isNull()).drop("reason")
+    counting = extract_currency(normalize_months(counting, ["month"]), {"amount": "currency"})
+    return clean_amounts(counting, ["amount"])
+
+
+def revise_spend(spend: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Put the latest revision of a month and cost line in the place of all its spend rows.
+
+    The result keeps each revision's time and id. So it can be revised again, and an older revision
+    that arrives later does not win.
+    """
+    pool = ["month", "cost_line"]
+    rows = union_all([spend, revisions])
+    is_revision = F.col("revision_id").isNotNull()
+    latest = last_per_group(rows.where(is_revision), pool, ["revised_at", "revision_id"])
+    return union_all([rows.join(latest, pool, "left_anti"), latest])
+
+
 def cost_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The acquisition cost of each channel and month in two facts, and its change."""
-    cohort = ["sales_channel", "sourced_month"]
+    sides = {"cac_before": before, "cac_after": after}
     costs = union_all(
-        fact.select(*cohort, F.col("total_cac").alias(side))
-        for side, fact in (("cac_before", before), ("cac_after", after))
+        fact.select(*COHORT, F.col("total_cac").alias(side)) for side, fact in sides.items()
     )
     return (
         costs.where(F.col("sourced_month").isNotNull())
-        .groupBy(*cohort)
+        .groupBy(*COHORT)
         .agg(
             F.count("cac_after").alias("fact_rows"),
-            *(sum_or_zero(side).cast(COST_TOTAL).alias(side) for side in ("cac_before", "cac_after")),
+            *(sum_or_zero(side).cast(COST_TOTAL).alias(side) for side in sides),
         )
         .withColumn("cac_change", F.col("cac_after") - F.col("cac_before"))
     )
@@ -42,15 +69,16 @@ def cost_movement(before: DataFrame, after: DataFrame) -> DataFrame:
 def restate_expenses(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Apply finance's corrections to the stored fact, and show how each month's cost moves.
 
-    Only the revised months are rewritten. Revisions that cannot be read are stored, with the
-    reason, in ``expense_revisions_set_aside``.
+    The revised spend is stored in ``monthly_spend``, and only the revised months of the fact are
+    rewritten. Revisions that cannot be read go to ``expense_revisions_set_aside`` with the reason.
+    Gives one row per channel and month, with its cost before and after.
     """
     warehouse = open_warehouse(spark, target)
-    raw = read_source(spark, source, "expense_revisions")
+    judged = judge_revisions(read_source(spark, source, "expense_revisions"))
     before = stored_fact(warehouse, source)
-    rejected = judge_revisions(raw).where(F.col("reason").isNotNull())
+    rejected = judged.where(F.col("reason").isNotNull())
     warehouse.replace(REJECTED_REVISIONS_TABLE, rejected, key="revision_id")
-    revisions = counting_revisions(raw)
+    revisions = counting_revisions(judged)
     store_spend(warehouse, revise_spend(current_spend(warehouse, source), revisions))
     months = [row.month for row in revisions.select("month").distinct().collect()]
     return cost_movement(before, rebuild_months(warehouse, source, months))

@@ -1,69 +1,104 @@
-"""The monthly spend that a stored mart works with, including finance's later corrections."""
+"""The three lines of acquisition spend, and the monthly amounts behind them.
+
+Both expense tables are turned into *spend rows* of one shape: ``month``, ``cost_line``,
+``currency`` and ``amount``. Rows of one month and line add up, whatever their currency.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.parsing import parse_money, parse_month
-from leadyield.operators.rows import union_all
-from leadyield.plans.costs import COST_LINES, all_spend
-from leadyield.plans.staging import ADVERTISING, SALARIES
-from leadyield.sources.warehouse import Warehouse
+from leadyield.operators.rows import fan_out, union_all
+from leadyield.plans.staging import ADVERTISING, SALARIES, StagedTable
+from leadyield.sources.warehouse import Warehouse, source_mart
+from leadyield.terms import INBOUND, OUTBOUND
 
 SPEND_TABLE = "monthly_spend"
 
 
-def judge_revisions(revisions: DataFrame) -> DataFrame:
-    """Add ``reason`` to raw revisions: why one does not count, or null if it does."""
-    known_line = F.col("cost_line").isin([line.name for line in COST_LINES])
-    reason = (
-        F.when(parse_month(F.col("month")).isNull(), "unreadable_month")
-        .when(parse_money(F.col("amount")).isNull(), "unreadable_amount")
-        .when(~known_line.eqNullSafe(True), "unknown_cost_line")
-    )
-    return revisions.withColumn("reason", reason)
+@dataclass(frozen=True)
+class CostLine:
+    """A kind of monthly spend, carried by one channel's leads: by ``weight``, or else evenly."""
 
+    name: str
+    channel: str
+    weight: str | None
 
-def counting_revisions(revisions: DataFrame) -> DataFrame:
-    """The raw revisions that count, with their month and amount read."""
-    parsed = {"month": parse_month(F.col("month")), "amount": parse_money(F.col("amount"))}
-    counting = judge_revisions(revisions).where(F.col("reason").isNull())
-    return counting.drop("reason").withColumns(parsed)
+    @property
+    def share(self) -> str:
+        """The column that holds a lead's share."""
+        return f"{self.name}_cac"
 
+    @property
+    def carriers(self) -> Column:
+        """Whether a lead carries this cost."""
+        return F.col("sales_channel") == self.channel
 
-def revise_spend(spend: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One row per month and cost line: its latest revision, or else the sum of its spend rows.
 
-    The result keeps the revision's time and id. So it can be revised again, and an older revision
-    that arrives later does not win.
-    """
-    revision = F.when(F.col("revised_at").isNotNull(), F.struct("revised_at", "revision_id", "amount"))
-    totals = (
-        union_all([spend, revisions])
-        .where(F.col("month").isNotNull())
-        .groupBy("month", "cost_line")
-        .agg(F.max(revision).alias("latest"), F.sum("amount").alias("booked"))
-    )
-    amount = F.coalesce("latest.amount", "booked").cast("decimal(28,2)").alias("amount")
-    return totals.select("month", "cost_line", amount, "latest.revised_at", "latest.revision_id")
+ADVERTISING_LINE = CostLine("advertising", INBOUND, None)
+INBOUND_SALARY = CostLine("inbound_salary", INBOUND, "activity_score")
+OUTBOUND_SALARY = CostLine("outbound_salary", OUTBOUND, "activity_score")
+COST_LINES = (ADVERTISING_LINE, INBOUND_SALARY, OUTBOUND_SALARY)
 
+# The currency and amount columns in which each staged expense table books its cost lines.
+_BOOKINGS = {
+    ADVERTISING: {ADVERTISING_LINE: ("currency", "advertising_amount")},
+    SALARIES: {
+        INBOUND_SALARY: ("inbound_currency", "inbound_amount"),
+        OUTBOUND_SALARY: ("outbound_currency", "outbound_amount"),
+    },
+}
+EXPENSE_TABLES = tuple(_BOOKINGS)
 
-def current_spend(warehouse: Warehouse, source: str) -> DataFrame:
-    """The stored, revised spend if it is up to date, else the spend of the staged expenses.
 
-    Restaging an expense table, as a full refresh does, outdates the revised spend.
-    """
-    if warehouse.has_tag(SPEND_TABLE, _expense_versions(warehouse)):
+def carrying_channel() -> Column:
+    """The channel whose leads carry the ``cost_line`` of a spend row."""
+    return F.coalesce(*(F.when(F.col("cost_line") == c.name, c.channel) for c in COST_LINES))
+
+
+def spend_rows(expenses: Mapping[StagedTable, DataFrame]) -> DataFrame:
+    """The spend rows of staged expense tables."""
+
+    def booked(table: StagedTable) -> Column:
+        return fan_out(
+            {"cost_line": F.lit(line.name), "currency": F.col(currency), "amount": F.col(amount)}
+            for line, (currency, amount) in _BOOKINGS[table].items()
+        )
+
+    return union_all(rows.select("month", booked(table)) for table, rows in expenses.items())
+
+
+def load_spend(
+    spark: SparkSession, source: str, expenses: Sequence[StagedTable] = EXPENSE_TABLES
+) -> DataFrame:
+    """The spend rows of a source's expense tables. Those of a mart include its revisions."""
+    mart = source_mart(spark, source)
+    if mart and _is_revised(mart):
+        lines = [line.name for table in expenses for line in _BOOKINGS[table]]
+        return mart.read(SPEND_TABLE).where(F.col("cost_line").isin(lines))
+    return spend_rows({table: table.load(spark, source) for table in expenses})
+
+
+def current_spend(warehouse: Warehouse, source: str) -> DataFrame:
+    """The warehouse's revised spend, or else that of its expense tables, or else the source's."""
+    if _is_revised(warehouse):
         return warehouse.read(SPEND_TABLE)
-    return all_spend(ADVERTISING.current(warehouse, source), SALARIES.current(warehouse, source))
+    return spend_rows({table: table.current(warehouse, source) for table in EXPENSE_TABLES})
 
 
 def store_spend(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
-    """Store revised spend, so that :func:`current_spend` gives it from now on."""
+    """Store revised spend. It holds until an expense table is staged anew, as in a full refresh."""
     return warehouse.replace(SPEND_TABLE, spend, tag=_expense_versions(warehouse))
 
 
+def _is_revised(warehouse: Warehouse) -> bool:
+    return warehouse.has_tag(SPEND_TABLE, _expense_versions(warehouse))
+
+
 def _expense_versions(warehouse: Warehouse) -> str:
-    versions = (warehouse.version(table.name) for table in (ADVERTISING, SALARIES))
+    versions = (warehouse.version(table.name) for table in EXPENSE_TABLES)
     return "expenses-" + "-".join(str(version.number if version else 0) for version in versions)

@@ -6,8 +6,9 @@ Text that cannot be read becomes null, so one bad value never stops a refresh. T
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,9 @@ from leadyield.operators.cleaning import (
     repair_dates,
     standardize_columns,
 )
+from leadyield.session import run_together
 from leadyield.sources.tables import read_source
-from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
 from leadyield.terms import ADVERTISING_TABLE, LEADS_TABLE, OPPORTUNITIES_TABLE, SALARIES_TABLE
 
 # Raw column names and the names they have once staged.
@@ -90,7 +92,9 @@ class StagedTable:
     clean: Callable[[DataFrame], DataFrame]
 
     def load(self, spark: SparkSession, source: str) -> DataFrame:
-        """The staged rows, computed from the source without storing them."""
+        """The staged rows of a source, without storing them."""
+        if mart := source_mart(spark, source):
+            return mart.read(self.name)
         return self.clean(read_source(spark, source, self.raw_name))
 
     def store(self, warehouse: Warehouse, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -127,21 +131,46 @@ def load_opportunity_changes(spark: SparkSession, source: str) -> DataFrame:
     return clean_opportunities(read_source(spark, source, "opportunity_changes"))
 
 
+def stage_tables(
+    warehouse: Warehouse,
+    source: str,
+    tables: Sequence[StagedTable] = STAGED_TABLES,
+    tag: str | None = None,
+) -> None:
+    """Replace several staged tables side by side. Nothing is written unless all schemas pass."""
+    spark = warehouse.spark
+    loaded = run_together(spark, (partial(table.load, spark, source) for table in tables))
+    staged = zip(tables, loaded, strict=True)
+    run_together(spark, (partial(table.store, warehouse, rows, tag) for table, rows in staged))
+
+
 def stage_leads(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the staged leads: trimmed ids and lists, repaired dates, money as numbers."""
+    """Rebuild the staged leads: trimmed ids and lists, repaired dates, money as numbers.
+
+    Replaces ``leads_stg`` and gives its rows. Every raw row stays, even with a null or repeated id.
+    """
     return LEADS.rebuild(open_warehouse(spark, target), source)
 
 
 def stage_opportunities(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the staged opportunities: trimmed ids, repaired dates, no identical rows."""
+    """Rebuild the staged opportunities: trimmed ids, repaired dates, no identical rows.
+
+    Replaces ``opportunities_stg`` and gives its rows. Rows that share an id but differ all stay.
+    """
     return OPPORTUNITIES.rebuild(open_warehouse(spark, target), source)
 
 
 def stage_advertising(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the staged advertising spend: a month, a currency and an amount per row."""
+    """Rebuild the staged advertising spend: a month, a currency and an amount per row.
+
+    Replaces ``expenses_advertising_stg`` and gives its rows.
+    """
     return ADVERTISING.rebuild(open_warehouse(spark, target), source)
 
 
 def stage_salaries(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
-    """Rebuild the staged salaries: a currency and an amount per month and sales team."""
+    """Rebuild the staged salaries: a currency and an amount per month and sales team.
+
+    Replaces ``expenses_salary_commissions_stg`` and gives its rows.
+    """
     return SALARIES.rebuild(open_warehouse(spark, target), source)

@@ -10,10 +10,9 @@ from leadyield.functions import measures
 from leadyield.operators.funnel import funnel_cells
 from leadyield.operators.rows import fan_out, union_all
 from leadyield.plans.bridges import BRIDGES
-from leadyield.plans.costs import load_spend
-from leadyield.plans.fact import build_fact
+from leadyield.plans.fact import build_fact, load_inputs
 from leadyield.plans.leads import LeadRules, with_segments
-from leadyield.plans.staging import LEADS, OPPORTUNITIES
+from leadyield.plans.staging import LEADS
 from leadyield.terms import REPORT_PERIOD, Period
 
 SEGMENTED_DIMENSIONS = ("marketplaces", "online_ordering", "location_count")
@@ -27,7 +26,7 @@ def corrected_channel_return(
     The standard rules drop outbound leads that were only called or only texted, and forgive the
     cost of wins whose value is unknown. Here those leads count and unknown values are 0.
     """
-    inputs = LEADS.load(spark, source), OPPORTUNITIES.load(spark, source), load_spend(spark, source)
+    inputs = load_inputs(spark, source)
     corrected = (
         build_fact(*inputs, period, LeadRules(one_sided_touches=True))
         .groupBy("sales_channel")
@@ -65,7 +64,11 @@ def segment_shifts(leads: DataFrame, rules: LeadRules) -> DataFrame:
 
 
 def corrected_segment_shift(spark: SparkSession, source: str) -> DataFrame:
-    """Count the leads that change segment once lists and unknown sizes are read properly."""
+    """Count the leads that change segment once lists and unknown sizes are read properly.
+
+    The standard rules count an empty list as one tool, and put a lead of unknown size among the
+    largest. Gives one row per dimension, standard segment and corrected segment.
+    """
     rules = LeadRules(clean_items=True, unknown_size_label="Unknown")
     return segment_shifts(LEADS.load(spark, source), rules)
 
@@ -76,7 +79,7 @@ def item_variants(leads: DataFrame) -> DataFrame:
     Items are counted first, so folding and ranking see each spelling once, not each mention.
     """
     mentions = union_all(
-        bridge.build(leads).select(F.lit(bridge.kind).alias("list_kind"), F.col(bridge.kind).alias("item"))
+        bridge.build(leads).selectExpr(f"'{bridge.kind}' AS list_kind", f"{bridge.kind} AS item")
         for bridge in BRIDGES
     )
     by_use = Window.partitionBy("list_kind", "folded_item").orderBy(F.desc("mention_count"), "item")
@@ -91,7 +94,11 @@ def item_variants(leads: DataFrame) -> DataFrame:
 
 
 def list_item_variants(spark: SparkSession, source: str) -> DataFrame:
-    """Map the spellings of each cuisine, marketplace and ordering tool to the commonest one."""
+    """Map the spellings of each cuisine, marketplace and ordering tool to the commonest one.
+
+    Reports compare items exactly, so ``Pizza`` and ``pizza`` are two cuisines to them. Gives one
+    row per spelling, as a lookup table for cleaning the CRM.
+    """
     return item_variants(LEADS.load(spark, source))
 
 

@@ -32,15 +32,23 @@ _LINK = "converted_opportunity_id"
 
 
 def fact_duplicate_leads(spark: SparkSession, source: str) -> DataFrame:
-    """List the lead ids with several fact rows, from repeated leads or conflicting deals."""
+    """List the lead ids with several fact rows, from repeated leads or conflicting deals.
+
+    Every extra row counts a lead and its cost once more. No rows mean that the grain holds.
+    """
     return duplicate_keys(load_outcomes(spark, source), "lead_id")
 
 
 def audit_primary_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Test the declared key of every staged table and bridge for nulls and repeats."""
+    """Test the declared key of every staged table and bridge for nulls and repeats.
+
+    The keys are recorded but not enforced, so this is the only place where a broken one shows.
+    Gives one row per table.
+    """
     tables = {table.name: (table.load(spark, source), table.key) for table in STAGED_TABLES}
     leads, _ = tables[LEADS.name]
-    return audit_keys(tables | {bridge.name: (bridge.build(leads), bridge.key) for bridge in BRIDGES})
+    bridges = {bridge.name: (bridge.build(leads), bridge.key) for bridge in BRIDGES}
+    return audit_keys(tables | bridges)
 
 
 def link_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -49,7 +57,10 @@ def link_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
 
 
 def link_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List missing, dangling and shared links, and deals that conflict or have no lead."""
+    """List missing, dangling and shared links, and deals that conflict or have no lead.
+
+    Each of these makes the fact lose a win or count one twice. Gives one row per issue and record.
+    """
     return link_issues(LEADS.load(spark, source), OPPORTUNITIES.load(spark, source))
 
 
@@ -64,13 +75,17 @@ def timeline_faults(rows: DataFrame, key: str, rules: Mapping[str, tuple[str, st
 
 
 def timeline_audit(spark: SparkSession, source: str) -> DataFrame:
-    """List the leads and deals whose dates are out of order."""
+    """List the leads and deals whose dates are out of order.
+
+    That includes inbound leads that were called before their form, which outbound arguably found.
+    Gives one row per record and broken rule.
+    """
     checks = ((LEADS, LEAD_TIMELINE_RULES), (OPPORTUNITIES, OPPORTUNITY_TIMELINE_RULES))
     return union_all(timeline_faults(t.load(spark, source), t.key, rules) for t, rules in checks)
 
 
 def _lead_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
-    known = opportunities.select(F.col("opportunity_id").alias(_LINK)).distinct()
+    known = opportunities.selectExpr(f"opportunity_id AS {_LINK}", "true AS deal_exists").distinct()
     linked = F.col(_LINK).isNotNull()
     issues = {
         "converted_without_link": is_converted() & ~linked,
@@ -79,7 +94,7 @@ def _lead_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     }
     found = fan_out({"issue": F.when(applies, name)} for name, applies in issues.items())
     offending = (
-        skew_join(leads, known.withColumn("deal_exists", F.lit(True)), _LINK, "left")
+        skew_join(leads, known, _LINK, "left", unique_right=True)
         .select(found, F.col("lead_id").alias("record_id"))
         .where(F.col("issue").isNotNull())
     )

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from leadyield.functions import measures
 from leadyield.functions.measures import COST_TOTAL, sum_or_zero
 from leadyield.operators.rows import fan_out, union_all
-from leadyield.plans.costs import COST_LINES, load_spend, with_costs
-from leadyield.plans.fact import load_fact
+from leadyield.plans.costs import with_costs
+from leadyield.plans.fact import build_fact, load_inputs
 from leadyield.plans.leads import load_attributed_leads
+from leadyield.plans.spend import COST_LINES, load_spend
 from leadyield.terms import REPORT_PERIOD, Period
 
 # The currency that every amount is taken to be in.
@@ -66,12 +67,20 @@ def reconcile_spend(leads: DataFrame, spend: DataFrame) -> DataFrame:
 
 
 def spend_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Show how much of each month's spend reached leads, and why the rest did not."""
+    """Show how much of each month's spend reached leads, and why the rest did not.
+
+    Spend that no lead carries is missing from every report, which flatters the return. Gives one
+    row per month and cost line, and marks those that mix in another currency.
+    """
     return reconcile_spend(load_attributed_leads(spark, source), load_spend(spark, source))
 
 
 def report_coverage(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    """Count the leads, wins and money inside the reports, and those left out for each reason."""
+    """Count the leads, wins and money inside the reports, and those left out for each reason.
+
+    A lead is left out if it was sourced outside the period, or has no month at all because it was
+    only called, only texted or never touched.
+    """
     month = F.col("sourced_month")
     coverage = (
         F.when(month < period.start, "before_period")
@@ -82,7 +91,7 @@ def report_coverage(spark: SparkSession, source: str, period: Period = REPORT_PE
         .otherwise("untouched")
     )
     return (
-        load_fact(spark, source)
+        build_fact(*load_inputs(spark, source))
         .groupBy("sales_channel", coverage.alias("coverage"))
         .agg(*measures.return_totals())
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,11 @@ def profile_columns(rows: DataFrame, table: str) -> DataFrame:
 
 
 def validate_sources(spark: SparkSession, source: str) -> DataFrame:
-    """Check the raw tables against their declared schemas, and profile each of their columns."""
+    """Check the raw tables against their declared schemas, and profile each of their columns.
+
+    Fails on a missing or mistyped column. Otherwise gives one row per column, in which a jump in
+    nulls or blanks shows a broken export before it reaches the mart.
+    """
     return union_all(profile_columns(read_source(spark, source, t), t) for t in MART_SOURCES)
 
 
@@ -81,9 +87,10 @@ def quarantine_bad_values(
     def set_aside(table: str) -> DataFrame:
         rows = unreadable_rows(read_source(spark, source, table), table)
         stored = warehouse.replace(f"{table}_quarantine", rows)
-        return stored.select(F.lit(table).alias("table_name"), "column_name", "raw_value", "value_kind")
+        table_name = F.lit(table).alias("table_name")
+        return stored.select(table_name, "column_name", "raw_value", "value_kind")
 
-    values = union_all(run_together(spark, set_aside, list(PARSED_COLUMNS)))
+    values = union_all(run_together(spark, (partial(set_aside, name) for name in PARSED_COLUMNS)))
     if strict and (bad := values.first()):
         raise UnreadableValueError(
             f"{bad.table_name}.{bad.column_name} holds {bad.raw_value!r}, which is no "

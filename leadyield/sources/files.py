@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import posixpath
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -20,24 +22,30 @@ class Folder:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.location}/{relative}"
 
+    def exists(self, relative: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._hadoop_path(relative))
+
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
-        folder = self._hadoop_path(relative)
-        if not self._system.exists(folder):
+        if not self.exists(relative):
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(folder))
+        listing = self._system.listStatus(self._hadoop_path(relative))
+        names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def create(self, relative: str) -> None:
-        """Create a subfolder and its parents, unless they exist."""
-        self._system.mkdirs(self._hadoop_path(relative))
+    def count_files(self, relative: str) -> int:
+        """The number of files in a subfolder, at any depth."""
+        return self._system.getContentSummary(self._hadoop_path(relative)).getFileCount()
 
     def move(self, old: str, new: str) -> None:
-        """Rename a file or folder; fail rather than replace something."""
-        target = self._hadoop_path(new)
-        if self._system.exists(target):
+        """Rename a file or folder, creating the new parent; fail rather than replace something."""
+        if self.exists(new):
             raise FileExistsError(self.path(new))
-        if not self._system.rename(self._hadoop_path(old), target):
+        parent = posixpath.dirname(new)
+        if not self.exists(parent):
+            self._system.mkdirs(self._hadoop_path(parent))
+        if not self._system.rename(self._hadoop_path(old), self._hadoop_path(new)):
             raise OSError(f"could not move {self.path(old)} to {self.path(new)}")
 
     def read_text(self, relative: str) -> str:
@@ -50,7 +58,7 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small file that appears whole or not at all; fail if it exists."""
-        draft = f"{relative.rpartition('/')[0]}/_{uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(relative), f"_{uuid4().hex}")
         stream = self._system.create(self._hadoop_path(draft), False)
         try:
             stream.write(text.encode())
@@ -58,5 +66,5 @@ class Folder:
             stream.close()
         self.move(draft, relative)
 
-    def _hadoop_path(self, relative: str):
+    def _hadoop_path(self, relative: str) -> JavaObject:
         return self._new_path(self.path(relative))

@@ -1,7 +1,11 @@
-"""Reading raw tables from a folder or from the catalog.
+"""Reading the raw tables.
 
-A *source* is either a folder that holds ``<table>.parquet`` files or folders, or the text
-``catalog:<database>``.
+Every job takes a *source*, which is one of:
+
+* a folder that holds the raw tables as ``<table>.parquet`` files or folders;
+* ``catalog:<database>``, a database of Spark's catalog that holds the raw tables;
+* ``mart:<folder>``, a mart that has been built already. It has no raw tables, but jobs that start
+  from the staged tables or the fact read them there instead of computing them again.
 """
 
 from __future__ import annotations
@@ -9,13 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadyield.functions.hashing import bag_hash
-from leadyield.operators.rows import union_all
 from leadyield.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
+MART_PREFIX = "mart:"
 
 
 class SchemaError(ValueError):
@@ -57,9 +60,10 @@ def source_fingerprint(spark: SparkSession, source: str, tables: Sequence[str])
         paths = [_path(source, table) for table in tables]
         listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         parts = [listing.select("path", "length", "modificationTime")]
-    hashes = union_all(part.agg(bag_hash(part.columns).alias("hash")) for part in parts)
-    return str(hashes.agg(F.sum("hash")).first()[0])
+    return "/".join(str(part.agg(bag_hash(part.columns)).first()[0]) for part in parts)
 
 
 def _path(source: str, table: str) -> str:
+    if source.startswith(MART_PREFIX):
+        raise ValueError(f"this job reads the raw table {table}, which a mart does not hold")
     return f"{source.rstrip('/')}/{table}.parquet"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import re
 from collections.abc import Collection
 from datetime import date
@@ -24,6 +25,9 @@ from pyspark.sql.types import StructType
 from leadyield.sources.catalog import WRITE_COLUMN, Database, month_folder
 from leadyield.sources.files import Folder
 from leadyield.sources.scratch import scratch_path
+from leadyield.sources.tables import MART_PREFIX
+
+log = logging.getLogger(__name__)
 
 
 @dataclasses.dataclass(frozen=True)
@@ -64,13 +68,21 @@ class Warehouse:
         self.root = Folder(spark, root)
         name = database or re.sub(r"[^A-Za-z0-9]", "_", self.root.location.rpartition("/")[2])
         self.database = Database(spark, name, self.root.location)
+        self._last_seen: dict[str, int] = {}
 
     def version(self, table: str) -> TableVersion | None:
         """The current version of a table, or None if no write to it has finished."""
-        names = self.root.names(f"{table}/_versions")
-        if not names:
+        # A stream adds a version with every batch, so the versions are listed only once.
+        if table not in self._last_seen:
+            names = self.root.names(f"{table}/_versions")
+            self._last_seen[table] = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._last_seen[table]
+        while self.root.exists(_version_file(table, number + 1)):
+            number += 1
+        self._last_seen[table] = number
+        if number == 0:
             return None
-        return TableVersion(**json.loads(self.root.read_text(f"{table}/_versions/{names[-1]}")))
+        return TableVersion(**json.loads(self.root.read_text(_version_file(table, number))))
 
     def tables(self) -> list[str]:
         """The names of the tables that can be read."""
@@ -98,7 +110,8 @@ class Warehouse:
         """Replace a table in full and return it as read back. ``rows`` may read the table."""
         number = _next_number(self.version(table))
         folders = self.write_files(table, rows, month_column)
-        self._commit(table, TableVersion(number, rows.schema.json(), folders, key, month_column, tag))
+        new = TableVersion(number, rows.schema.json(), folders, key, month_column, tag)
+        self._commit(table, new)
         return self._scan(table, rows.schema, folders.values())
 
     def replace_months(
@@ -139,6 +152,19 @@ class Warehouse:
         self._commit(table, TableVersion(_next_number(old), rows.schema.json(), folders, key))
         return self._scan(table, rows.schema, [folder])
 
+    def compact(self, table: str) -> None:
+        """Rewrite the many small parts of an appended table as one, in files of an even size.
+
+        The last part stays apart, because a stream may still replay that batch.
+        """
+        old = self._require(table)
+        if old.month_column or len(old.folders) <= 2:
+            return
+        *settled, last = old.folders
+        rows = self._scan(table, old.schema, [old.folders[part] for part in settled])
+        folders = self.write_files(table, rows.hint("rebalance"), None) | {last: old.folders[last]}
+        self._commit(table, dataclasses.replace(old, number=old.number + 1, folders=folders))
+
     def write_files(self, table: str, rows: DataFrame, month_column: str | None) -> dict[str, str]:
         """Write rows to a new folder that no reader knows yet, and return its parts by name."""
         folder = f"{WRITE_COLUMN}={uuid4().hex}"
@@ -178,7 +204,8 @@ class Warehouse:
 
     def _commit(self, table: str, version: TableVersion) -> None:
         text = json.dumps(dataclasses.asdict(version), indent=2)
-        self.root.write_text(f"{table}/_versions/{version.number:010d}.json", text)
+        self.root.write_text(_version_file(table, version.number), text)
+        log.info("stored version %d of %s", version.number, self.root.path(table))
         if self.database.exists():
             self._register(table, version)
 
@@ -203,6 +230,17 @@ def open_warehouse(spark: SparkSession, target: Target) -> Warehouse:
     return Warehouse(spark, target or scratch_path(spark, "mart"))
 
 
+def source_mart(spark: SparkSession, source: str) -> Warehouse | None:
+    """The warehouse that a ``mart:<folder>`` source names, or None for a source of raw tables."""
+    if source.startswith(MART_PREFIX):
+        return Warehouse(spark, source.removeprefix(MART_PREFIX))
+    return None
+
+
+def _version_file(table: str, number: int) -> str:
+    return f"{table}/_versions/{number:010d}.json"
+
+
 def _next_number(version: TableVersion | None) -> int:
     return version.number + 1 if version else 1
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ from leadyield.streaming.job import StreamJob
 LOAD_LOG_TABLE = "export_load_log"
 OUTCOMES_TABLE = "lead_outcomes"
 
-# A stream cannot know its hot keys ahead, so every key's state is spread over this many slices.
-# The number is part of the checkpoint: pick it for the cluster before a job first starts.
-DEFAULT_STATE_SLICES = 8
+# A stream cannot know its hot keys ahead, so the state of any key may spread over this many slices.
+# A key occupies only the slices that its rows land in, so ordinary keys pay nothing for the rest.
+STATE_SLICES = 4096
 
 
 def lead_staging_job(warehouse: Warehouse) -> StreamJob:
@@ -37,77 +39,92 @@ def lead_staging_job(warehouse: Warehouse) -> StreamJob:
 
 
 def stream_stage_leads(spark: SparkSession, source: str) -> DataFrame:
-    """Stage leads and build their bridges as a stream, and give the staged table."""
+    """Stage leads and build their bridges as a stream, and give the staged table.
+
+    The four tables end up as a full refresh would leave them, without waiting for one.
+    """
     warehouse = open_warehouse(spark, None)
     lead_staging_job(warehouse).backfill(source)
     return warehouse.read(LEADS.name)
 
 
-def first_copies(stream: DataFrame, slices: int) -> DataFrame:
+def first_copies(stream: DataFrame) -> DataFrame:
     """Pass each distinct row of a stream once, however far apart its copies arrive.
 
     The state holds digests, not rows. Copies are first thinned out in separate slices, so that a
     flood of one row does not all go to one task.
     """
-    marks = {"_digest": row_digest(stream.columns), "_slice": slice_number(slices)}
+    marks = {"_digest": row_digest(stream.columns), "_slice": slice_number(STATE_SLICES)}
     thinned = stream.withColumns(marks).dropDuplicates(list(marks))
     return thinned.dropDuplicates(["_digest"]).drop(*marks)
 
 
-def opportunity_staging_job(warehouse: Warehouse, slices: int = DEFAULT_STATE_SLICES) -> StreamJob:
+def opportunity_staging_job(warehouse: Warehouse) -> StreamJob:
     """Append arriving opportunities to the staged table, unless an identical row came before."""
     return StreamJob(
         "opportunity_staging",
         warehouse,
         ("opportunities",),
-        lambda raw: first_copies(clean_opportunities(raw), slices),
+        lambda raw: first_copies(clean_opportunities(raw)),
         _append_opportunities,
         large_state=True,
     )
 
 
 def stream_stage_opportunities(spark: SparkSession, source: str) -> DataFrame:
-    """Stage opportunities as a stream, and give the staged table."""
+    """Stage opportunities as a stream, and give the staged table.
+
+    A copy of an earlier row is dropped however long after it the copy arrives.
+    """
     warehouse = open_warehouse(spark, None)
     opportunity_staging_job(warehouse).backfill(source)
     return warehouse.read(OPPORTUNITIES.name)
 
 
-def pair_outcomes(raw_leads: DataFrame, raw_opportunities: DataFrame, slices: int) -> DataFrame:
-    """Join a stream of leads with a stream of their deals, whichever side arrives first.
+def sliced_join(rows: DataFrame, lookup: DataFrame, on: str, slice_column: str) -> DataFrame:
+    """Inner join of two streams, in which any number of ``rows`` may share a key.
 
-    Each deal waits in every slice and each lead in one, which spreads a deal with many leads.
+    A plain join would keep all rows of a key in the state of one task. Here the rows wait in
+    slices, each slice asks once for each of its keys, and the lookup rows go only where asked for.
+    ``rows`` is read twice, so a row's slice must come out the same each time.
     """
-    leads = with_segments(with_attribution(clean_leads(raw_leads))).select(
-        "lead_id",
-        F.col("converted_opportunity_id").alias("opportunity_id"),
-        "sales_channel",
-        "sourced_month",
-        "annual_account_value",
+    has_key = F.col(on).isNotNull()
+    waiting = rows.where(has_key)
+    answers = waiting.select(on, slice_column).distinct().join(lookup.where(has_key), on)
+    return waiting.join(answers, [on, slice_column]).drop(slice_column)
+
+
+def pair_outcomes(raw_leads: DataFrame, raw_opportunities: DataFrame) -> DataFrame:
+    """Join a file stream of leads with a stream of their deals, whichever side arrives first."""
+    origin = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    sliced = raw_leads.withColumn("slice", F.pmod(origin, F.lit(STATE_SLICES)))
+    described = ["sales_channel", "sourced_month", "annual_account_value"]
+    leads = with_segments(with_attribution(clean_leads(sliced))).select(
+        "lead_id", F.col("converted_opportunity_id").alias("opportunity_id"), *described, "slice"
     )
-    has_id = F.col("opportunity_id").isNotNull()
     outcome = ["stage_name", "account_id", "close_date"]
-    deals = first_copies(clean_opportunities(raw_opportunities).where(has_id), slices).select(
-        "opportunity_id", *outcome, F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice")
-    )
-    waiting = leads.where(has_id).withColumn("slice", slice_number(slices))
-    return waiting.join(deals, ["opportunity_id", "slice"]).select(*leads.columns, *outcome)
+    deals = first_copies(clean_opportunities(raw_opportunities)).select("opportunity_id", *outcome)
+    pairs = sliced_join(leads, deals, "opportunity_id", "slice")
+    return pairs.select("lead_id", "opportunity_id", *described, *outcome)
 
 
-def lead_outcomes_job(warehouse: Warehouse, slices: int = DEFAULT_STATE_SLICES) -> StreamJob:
+def lead_outcomes_job(warehouse: Warehouse) -> StreamJob:
     """Append each pair of a converted lead and its deal as soon as both have arrived."""
     return StreamJob(
         "lead_outcomes",
         warehouse,
         ("leads", "opportunities"),
-        lambda leads, opportunities: pair_outcomes(leads, opportunities, slices),
+        pair_outcomes,
         _append_outcomes,
         large_state=True,
     )
 
 
 def stream_lead_outcomes(spark: SparkSession, source: str) -> DataFrame:
-    """Pair leads with their deals as two streams, and give all pairs."""
+    """Pair leads with their deals as two streams, so that a win shows as soon as both are known.
+
+    Gives the rows of ``lead_outcomes``, one per converted lead and version of its deal.
+    """
     warehouse = open_warehouse(spark, None)
     lead_outcomes_job(warehouse).backfill(source)
     return warehouse.read(OUTCOMES_TABLE)
@@ -119,7 +136,10 @@ def export_loading_job(warehouse: Warehouse) -> StreamJob:
 
 
 def stream_lead_exports(spark: SparkSession, source: str) -> DataFrame:
-    """Load lead exports as a stream, and give each file's count of lines by outcome."""
+    """Load lead exports as a stream, and give each file's count of lines by outcome.
+
+    The log also names a file's first broken line, which is where to look when an export fails.
+    """
     warehouse = open_warehouse(spark, None)
     export_loading_job(warehouse).backfill(source)
     return warehouse.read(LOAD_LOG_TABLE)
@@ -131,7 +151,7 @@ def _append_leads(warehouse: Warehouse, leads: DataFrame, batch: str) -> None:
     def extend(bridge: Bridge) -> None:
         warehouse.append(bridge.name, bridge.build(staged), batch=batch, key=bridge.key)
 
-    run_together(warehouse.spark, extend, BRIDGES)
+    run_together(warehouse.spark, (partial(extend, bridge) for bridge in BRIDGES))
 
 
 def _append_opportunities(warehouse: Warehouse, opportunities: DataFrame, batch: str) -> None:

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,19 @@ from leadyield.sources.warehouse import Warehouse
 
 DEFAULT_FILES_PER_BATCH = 1000
 
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 # State that grows with the data lives on disk, and only its changes are uploaded after a batch.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the stored rows would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This format keeps a join's state in one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # A backfill lands a table in three deliveries, and restarts the job between these two runs.
@@ -64,10 +71,13 @@ class StreamJob:
         it stops when it has processed those that are there.
         """
         spark = self.warehouse.spark
+        options = {
+            "maxFilesPerTrigger": files_per_batch,
+            "maxFileAge": _ANY_FILE_AGE,
+            "recursiveFileLookup": True,
+        }
         streams = (
-            spark.readStream.schema(SCHEMAS[table])
-            .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-            .parquet(f"{landing}/{table}")
+            spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{landing}/{table}")
             for table in self.tables
         )
         writer = (
@@ -88,25 +98,22 @@ class StreamJob:
         """
         spark = self.warehouse.spark
         folder = Folder(spark, scratch_path(spark, "deliveries"))
-        file_counts = run_together(spark, lambda t: _pack(spark, source, t, folder), self.tables)
-        files_per_batch = max(math.ceil(max(file_counts) / _DELIVERIES), 1)
+        packs = (partial(_pack, spark, source, table, folder) for table in self.tables)
+        files_per_batch = min(max(run_together(spark, packs)), DEFAULT_FILES_PER_BATCH)
         for deliveries in _BACKFILL_RUNS:
-            for table in self.tables:
-                _land(folder, table, deliveries)
+            for name in (f"{table}/delivery={no}" for table in self.tables for no in deliveries):
+                if folder.exists(f"packed/{name}"):
+                    folder.move(f"packed/{name}", f"landing/{name}")
             self.start(folder.path("landing"), files_per_batch).awaitTermination()
 
 
 def _pack(spark: SparkSession, source: str, table: str, folder: Folder) -> int:
-    """Deal a table's rows out to the deliveries in turn, and return the number of files."""
-    delivery = F.monotonically_increasing_id() % _DELIVERIES
-    rows = read_source(spark, source, table).withColumn("delivery", delivery)
-    rows.write.partitionBy("delivery").parquet(folder.path(f"packed/{table}"))
-    packed = folder.names(f"packed/{table}")
-    return sum(len(folder.names(f"packed/{table}/{name}")) for name in packed)
-
-
-def _land(folder: Folder, table: str, deliveries: tuple[int, ...]) -> None:
-    folder.create(f"landing/{table}")
-    due = {f"delivery={number}" for number in deliveries}
-    for name in due.intersection(folder.names(f"packed/{table}")):
-        folder.move(f"packed/{table}/{name}", f"landing/{table}/{name}")
+    """Deal a table's rows out to the deliveries in turn, and return the files in the first."""
+    rows = read_source(spark, source, table)
+    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
+    dealt.write.partitionBy("delivery").parquet(folder.path(f"packed/{table}"))
+    first = f"packed/{table}/delivery=0"
+    if not folder.exists(first):
+        # Even an empty table needs one file, or no batch would run and no table be created.
+        rows.limit(0).write.parquet(folder.path(first))
+    return folder.count_files(first)

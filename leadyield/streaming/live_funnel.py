@@ -18,11 +18,11 @@ from leadyield.plans.leads import with_attribution
 from leadyield.plans.staging import LEADS, clean_leads
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
+from leadyield.terms import COHORT
 
 FUNNEL_TABLE = "live_funnel"
 LEDGER_TABLE = "live_funnel_ledger"
 
-_COHORT = ("sales_channel", "sourced_month")
 _COUNTS = ("lead_count", "connected_count", "converted_count", "month_score")
 _OPENING = "opening"
 
@@ -35,9 +35,9 @@ def open_ledger(warehouse: Warehouse, leads: DataFrame) -> None:
         "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
         "CAST(NULL AS BIGINT) AS change_id",
     )
-    entries = _sum_counts(_contributions(unchanged), "lead_id", *CHANGE_ORDER, *_COHORT)
+    entries = _sum_counts(_contributions(unchanged), "lead_id", *CHANGE_ORDER, *COHORT)
     opening = _record(warehouse, entries, _OPENING)
-    warehouse.replace(FUNNEL_TABLE, _sum_counts(opening, *_COHORT), tag=_OPENING)
+    warehouse.replace(FUNNEL_TABLE, _sum_counts(opening, *COHORT), tag=_OPENING)
 
 
 def post_changes(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
@@ -46,7 +46,7 @@ def post_changes(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
         return
     new = _record(warehouse, latest_changes(_contributions(changes), ["lead_id"]), batch)
     entries = skew_join(warehouse.read(LEDGER_TABLE), new.select("lead_id"), "lead_id", "left_semi")
-    counts = _sum_counts(union_all([warehouse.read(FUNNEL_TABLE), _moves(entries, batch)]), *_COHORT)
+    counts = _sum_counts(union_all([warehouse.read(FUNNEL_TABLE), _moves(entries, batch)]), *COHORT)
     warehouse.replace(FUNNEL_TABLE, counts.where(F.col("lead_count") > 0), tag=batch)
 
 
@@ -58,7 +58,10 @@ def live_funnel_job(warehouse: Warehouse, source: str) -> StreamJob:
 
 
 def stream_live_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """Apply the lead changes as a stream, and give the funnel counts of each channel and month."""
+    """Apply the lead changes as a stream, and give the funnel counts of each channel and month.
+
+    A lead that is deleted or moves to another month takes back what it had added.
+    """
     warehouse = open_warehouse(spark, None)
     live_funnel_job(warehouse, source).backfill(source)
     return warehouse.read(FUNNEL_TABLE)
@@ -72,7 +75,7 @@ def _contributions(changes: DataFrame) -> DataFrame:
         F.when(is_delete(), 0).otherwise(value.cast("long")).alias(name)
         for name, value in zip(_COUNTS, values, strict=True)
     )
-    return with_attribution(changes).select("lead_id", *CHANGE_ORDER, *_COHORT, *counts)
+    return with_attribution(changes).select("lead_id", *CHANGE_ORDER, *COHORT, *counts)
 
 
 def _moves(entries: DataFrame, batch: str) -> DataFrame:
@@ -89,7 +92,7 @@ def _moves(entries: DataFrame, batch: str) -> DataFrame:
     return (
         entries.withColumn("sign", sign)
         .where(F.col("sign").isNotNull())
-        .select(*_COHORT, *((F.col(name) * F.col("sign")).alias(name) for name in _COUNTS))
+        .select(*COHORT, *((F.col(name) * F.col("sign")).alias(name) for name in _COUNTS))
     )
 
 

@@ -2,13 +2,13 @@
 
 The job does not keep the changes. It keeps each deal's *bursts*: stretches of changes without a
 long silence between them. A late change can extend or merge bursts but never split one, so the
-bursts are all it needs. Bursts and flags are stored by month, and a batch rewrites only the
-months in which something moved.
+bursts are all it needs. Each stored burst has the flag ``stalled``. They are stored by month, and
+a batch rewrites only the months in which something moved.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
 
-FLAGS_TABLE = "stalled_deals"
 BURSTS_TABLE = "deal_bursts"
 # A deal is stalled after a silence longer than this. It must be a day or more.
 MAX_SILENCE = timedelta(days=14)
 
 _KEY = "opportunity_id"
 _MONTH = "quiet_month"
+_ENDED = "last.changed_at"
 
 
 def daily_bursts(changes: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     The windows see at most a few rows per deal and day, however often the deal changes.
     """
     in_order = Window.partitionBy(_KEY).orderBy("began", "last")
-    heard_until = F.max("last.changed_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    heard_until = F.max(_ENDED).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         bursts.withColumn("after_silence", _is_long(heard_until, F.col("began")))
         .withColumn("burst_no", F.count_if("after_silence").over(in_order))
@@ -57,43 +57,44 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
             "began",
             "last",
             F.lead("began").over(in_order).alias("resumed_at"),
-            F.trunc(day_of("last.changed_at"), "month").alias(_MONTH),
+            F.trunc(day_of(_ENDED), "month").alias(_MONTH),
         )
     )
 
 
-def stall_flags(bursts: DataFrame, clock: Column) -> DataFrame:
-    """The bursts that left a deal open, and after which it resumed late or is still silent."""
-    silent = F.col("resumed_at").isNotNull() | _is_long(F.col("last.changed_at"), clock)
-    return bursts.where(F.col("last.is_open") & silent).selectExpr(
-        "last.change_id", _KEY, "last.stage_name", "last.changed_at AS quiet_since", "resumed_at", _MONTH
-    )
+def flag_bursts(bursts: DataFrame, clock: Column) -> DataFrame:
+    """Set ``stalled`` on bursts that left a deal open, and after which it was silent too long."""
+    silent = F.col("resumed_at").isNotNull() | _is_long(F.col(_ENDED), clock)
+    return bursts.withColumn("stalled", F.col("last.is_open") & silent)
 
 
 def update_flags(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
-    """Add, correct and withdraw the stored flags after a batch of cleaned changes.
-
-    The bursts are committed last. If the job fails before that, the replayed batch starts from
-    the same bursts and writes the same flags.
-    """
+    """Add, correct and withdraw the stored flags after a batch of cleaned changes."""
     if warehouse.has_tag(BURSTS_TABLE, batch):
         return
-    arrived = materialize(daily_bursts(changes))
+    arrived = daily_bursts(changes)
     if not warehouse.version(BURSTS_TABLE):
-        bursts = merge_bursts(arrived)
-        warehouse.replace(FLAGS_TABLE, stall_flags(bursts, _clock(arrived)), month_column=_MONTH)
-        warehouse.replace(BURSTS_TABLE, bursts, month_column=_MONTH, tag=batch)
+        flagged = flag_bursts(merge_bursts(arrived), _latest(changes, "changed_at"))
+        warehouse.replace(BURSTS_TABLE, flagged, month_column=_MONTH, tag=batch)
         return
-    stored = warehouse.read(BURSTS_TABLE)
-    old = skew_join(stored, arrived.select(_KEY), _KEY, "left_semi")
+    stored = warehouse.read(BURSTS_TABLE).drop("stalled")
+    deals = changes.select(_KEY)
+    old = skew_join(stored, deals, _KEY, "left_semi")
     new = materialize(merge_bursts(union_all([old, arrived])))
     # As the clock moves on, deals that were recently active can stall without being in the batch.
-    recent = stored.where(~_is_long(F.col("last.changed_at"), _clock(stored)))
+    recent = stored.where(~_is_long(F.col(_ENDED), _latest(stored, _ENDED)))
     moved = union_all(rows.select(_MONTH) for rows in (old, new, recent))
     months = [row[_MONTH] for row in moved.distinct().collect()]
-    bursts = replace_records(stored.where(in_months(_MONTH, months)), new, new, _KEY)
-    warehouse.replace_months(FLAGS_TABLE, stall_flags(bursts, _clock(bursts)), months)
-    warehouse.replace_months(BURSTS_TABLE, bursts, months, tag=batch)
+    bursts = replace_records(stored.where(in_months(_MONTH, months)), deals, new, _KEY)
+    clock = _latest(union_all([stored, new]), _ENDED)
+    warehouse.replace_months(BURSTS_TABLE, flag_bursts(bursts, clock), months, tag=batch)
+
+
+def stalled_deals(warehouse: Warehouse) -> DataFrame:
+    """The stored flags: each change after which an open deal was silent for too long."""
+    flagged = warehouse.read(BURSTS_TABLE).where("stalled")
+    quiet_since = F.col(_ENDED).alias("quiet_since")
+    return flagged.select("last.change_id", _KEY, "last.stage_name", quiet_since, "resumed_at")
 
 
 def stalled_deals_job(warehouse: Warehouse) -> StreamJob:
@@ -103,15 +104,18 @@ def stalled_deals_job(warehouse: Warehouse) -> StreamJob:
 
 
 def stream_stalled_deals(spark: SparkSession, source: str) -> DataFrame:
-    """Follow the deal changes as a stream, and give each silence of over 14 days in an open deal."""
+    """Follow the deal changes as a stream, and flag open deals that go quiet for over 14 days.
+
+    Gives one row per silence. Those without ``resumed_at`` still last, and need a follow-up.
+    """
     warehouse = open_warehouse(spark, None)
     stalled_deals_job(warehouse).backfill(source)
-    return warehouse.read(FLAGS_TABLE).drop(_MONTH)
+    return stalled_deals(warehouse)
 
 
-def _clock(bursts: DataFrame) -> Column:
-    """The feed's own time, which is that of its latest change."""
-    return bursts.agg(F.max("last.changed_at")).scalar()
+def _latest(rows: DataFrame, time: str) -> Column:
+    """The latest of the times in a table. The feed's latest change serves as its clock."""
+    return rows.agg(F.max(time)).scalar()
 
 
 def _is_long(since: Column, until: Column) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from leadyield.functions import measures
 from leadyield.functions.calendar import day_of
 from leadyield.functions.measures import ratio
+from leadyield.operators.attribution import TOUCH_TIMES
 from leadyield.operators.rows import fan_out, union_all
-from leadyield.plans.costs import ADVERTISING_LINE, carrying_channel
 from leadyield.plans.leads import with_attribution
-from leadyield.plans.spend import current_spend
+from leadyield.plans.spend import ADVERTISING_LINE, carrying_channel, current_spend
 from leadyield.plans.staging import clean_leads
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
@@ -19,13 +19,6 @@ from leadyield.streaming.job import StreamJob
 UNIT_COSTS_TABLE = "monthly_unit_costs"
 WEEKLY_TOUCHES_TABLE = "weekly_touches"
 
-# The kinds of touch, and the staged column that says when each happened.
-TOUCH_TIMES = {
-    "form": "form_submission_date",
-    "call": "first_sales_call_ts",
-    "text": "first_text_sent_ts",
-    "meeting": "first_meeting_booked_ts",
-}
 WINDOW_DAYS = 7
 
 
@@ -72,7 +65,10 @@ def unit_costs_job(warehouse: Warehouse, source: str) -> StreamJob:
 
 
 def stream_monthly_unit_costs(spark: SparkSession, source: str) -> DataFrame:
-    """Total leads as a stream, and give each month's cost per lead and per sales touch."""
+    """Total leads as a stream, and give each month's cost per lead and per sales touch.
+
+    Every arriving lead lowers the unit costs of its month, however late it comes.
+    """
     warehouse = open_warehouse(spark, None)
     unit_costs_job(warehouse, source).backfill(source)
     return warehouse.read(UNIT_COSTS_TABLE)
@@ -110,7 +106,10 @@ def weekly_touches_job(warehouse: Warehouse) -> StreamJob:
 
 
 def stream_weekly_touches(spark: SparkSession, source: str) -> DataFrame:
-    """Count forms, first calls, first texts and meetings as a stream, in sliding weeks."""
+    """Count forms, first calls, first texts and meetings as a stream, in sliding weeks.
+
+    Whole weeks even out the weekend dip. Gives one row per first day, channel and kind of touch.
+    """
     warehouse = open_warehouse(spark, None)
     weekly_touches_job(warehouse).backfill(source)
     return warehouse.read(WEEKLY_TOUCHES_TABLE)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 # Sales channels.
@@ -17,6 +17,9 @@ WON = "Closed Won"
 LOST = "Closed Lost"
 DELETE = "delete"
 
+# A cohort is the leads that one channel sourced in one month.
+COHORT = ("sales_channel", "sourced_month")
+
 # Stored tables of the mart.
 LEADS_TABLE = "leads_stg"
 OPPORTUNITIES_TABLE = "opportunities_stg"
@@ -35,6 +38,16 @@ class Period:
     start: date
     end: date
 
+    def __post_init__(self) -> None:
+        if self.start >= self.end:
+            raise ValueError(f"a period must end after it starts, not {self.start} to {self.end}")
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read ``2024-01:2024-06`` as the months from January through June."""
+        first, last = (date.fromisoformat(f"{month}-01") for month in text.split(":"))
+        return cls(first, (last + timedelta(days=31)).replace(day=1))
+
     @property
     def condition(self) -> str:
         """The period as a SQL condition, usable in ``DataFrame.where`` and in views."""
