@@ -91,7 +91,8 @@ def estimate_quantiles(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
         estimates = estimates.withColumn("cohort", F.struct(*COHORT))
         estimates = estimates.join(_amounts_at(fact, columns, inexact), keys, "left")
         value = F.coalesce("amount", value)
-    quantiles = (F.max(F.when(F.col("place") == n, value)).alias(q) for n, q in enumerate(QUANTILES))
+    place = F.col("place")
+    quantiles = (F.max(F.when(place == n, value)).alias(name) for n, name in enumerate(QUANTILES))
     return estimates.groupBy(*COHORT, "measure", "value_count").agg(*quantiles)
 
 

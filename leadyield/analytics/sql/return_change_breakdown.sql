@@ -1,4 +1,4 @@
--- The change in net return on the month before, as the steps between five what-if returns.
+-- The change in net return from the old month "o" to the new month "n", one factor at a time.
 -- uses: wide_fact
 WITH
     totals AS (
@@ -15,29 +15,17 @@ WITH
             if(won_count = 0, 0, total_ltv::DOUBLE / won_count) AS worth,
             total_cac::DOUBLE / lead_count AS cost
         FROM totals
-    ),
-    steps AS (
-        SELECT
-            n.sales_channel,
-            n.sourced_month,
-            n.net_return,
-            n.net_return - o.net_return AS return_change,
-            [
-                o.lead_count * (o.win_rate * o.worth - o.cost),
-                n.lead_count * (o.win_rate * o.worth - o.cost),
-                n.lead_count * (n.win_rate * o.worth - o.cost),
-                n.lead_count * (n.win_rate * n.worth - o.cost),
-                n.lead_count * (n.win_rate * n.worth - n.cost)
-            ] AS what_if
-        FROM factors n
-        JOIN factors o
-            ON o.sales_channel = n.sales_channel
-            AND date_diff('month', o.sourced_month, n.sourced_month) = 1
     )
 SELECT
-    * EXCLUDE (what_if),
-    what_if[2] - what_if[1] AS volume_effect,
-    what_if[3] - what_if[2] AS win_rate_effect,
-    what_if[4] - what_if[3] AS value_effect,
-    what_if[5] - what_if[4] AS cost_effect
-FROM steps
+    n.sales_channel,
+    n.sourced_month,
+    n.net_return,
+    n.net_return - o.net_return AS return_change,
+    (n.lead_count - o.lead_count) * o.net_return::DOUBLE / o.lead_count AS volume_effect,
+    n.lead_count * (n.win_rate - o.win_rate) * o.worth AS win_rate_effect,
+    n.won_count * (n.worth - o.worth) AS value_effect,
+    n.lead_count * (o.cost - n.cost) AS cost_effect
+FROM factors n
+JOIN factors o
+    ON o.sales_channel = n.sales_channel
+    AND date_diff('month', o.sourced_month, n.sourced_month) = 1

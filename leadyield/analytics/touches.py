@@ -48,7 +48,9 @@ def credit_touches(journeys: DataFrame) -> DataFrame:
     )
 
 
-def touch_attribution(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def touch_attribution(
+    spark: SparkSession, source: str, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Credit won value to the form, the call, the text and the meeting that led up to it.
 
     The standard rule gives a whole win to inbound as soon as there is a form, even if a call came

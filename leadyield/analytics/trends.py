@@ -59,7 +59,8 @@ def explain_return_changes(fact: DataFrame) -> DataFrame:
     win_rate = ratio("won_count", "lead_count")
     value = F.zeroifnull(ratio("total_ltv", "won_count"))
     cost = ratio("total_cac", "lead_count")
-    old_leads, old_win_rate, old_value, old_cost = map(_month_before, (leads, win_rate, value, cost))
+    old_leads, old_win_rate = _month_before(leads), _month_before(win_rate)
+    old_value, old_cost = _month_before(value), _month_before(cost)
     net_return = (F.col("total_ltv") - F.col("total_cac")).cast(COST_TOTAL)
     return (
         in_cohorts(fact)

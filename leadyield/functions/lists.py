@@ -32,21 +32,21 @@ def count_pieces(text: Column) -> Column:
 
 def distinct_items(text: Column) -> Column:
     """The distinct items that a list names; an empty array for a null or empty list."""
-    return F.array_remove(F.array_distinct(_trimmed_pieces(text)), "")
+    return F.array_remove(F.array_distinct(list_pieces(_tidied(text, ","))), "")
 
 
 def tagged_items(lists: Mapping[str, Column]) -> Column:
     """The sorted, distinct items of several lists, each written as ``<list name>:<item>``."""
     tagged_texts = (
-        F.concat(F.lit(f"{name}:"), F.array_join(_trimmed_pieces(text), f",{name}:"))
-        for name, text in lists.items()
+        F.concat(F.lit(f"{name}:"), _tidied(text, f",{name}:")) for name, text in lists.items()
     )
     without_item = F.lit([f"{name}:" for name in lists])
     return F.sort_array(F.array_except(list_pieces(F.concat_ws(",", *tagged_texts)), without_item))
 
 
-def _trimmed_pieces(text: Column) -> Column:
-    return F.split(F.trim(_without_marks(F.coalesce(text, F.lit("")))), " *, *")
+def _tidied(text: Column, separator: str) -> Column:
+    """The trimmed items of a list, empty ones included, with ``separator`` between them."""
+    return F.regexp_replace(F.trim(_without_marks(F.coalesce(text, F.lit("")))), " *, *", separator)
 
 
 def _without_marks(text: Column) -> Column:

@@ -28,7 +28,7 @@ def parse_month(text: Column) -> Column:
 
 
 def parse_money(text: Column) -> Column:
-    """Read ``US$ 55 779,40`` as 55779.40, rounding half up to cents.
+    """Read ``US$ 12 480,75`` as 12480.75, rounding half up to cents.
 
     Only digits and the decimal comma count. Signs and points are dropped like any other
     character, so ``-1.234,5`` is 1234.50.

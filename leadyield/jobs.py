@@ -25,7 +25,7 @@ from leadyield.analytics import (
     touches,
     trends,
 )
-from leadyield.learning import clusters, imputation, notes, propensity
+from leadyield.learning import clusters, imputation, notes, propensity, topics
 from leadyield.plans import (
     bridges,
     conflicts,
@@ -157,7 +157,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         propensity.win_propensity,
         imputation.impute_predicted_sales,
         notes.classify_lost_reasons,
-        notes.lost_note_topics,
+        topics.lost_note_topics,
         clusters.cluster_leads,
     ),
     "Streams, run over whole tables": (

@@ -54,10 +54,9 @@ def allocate(rows: DataFrame, costs: DataFrame, on: str, splits: Sequence[Split]
     """
     if dict(rows.dtypes)[on] != "date":
         raise TypeError(f"{on} must be a date column, which is what bounds the broadcast")
-    shares = {s.out: F.coalesce(s.if_eligible(_share(s)), F.lit(0)).cast(SHARE_TYPE) for s in splits}
     return (
         rows.join(F.broadcast(_month_totals(rows, costs, on, splits)), on, "left")
-        .withColumns(shares)
+        .withColumns({split.out: _share(split) for split in splits})
         .drop(*(_pool(split) for split in splits))
     )
 
@@ -113,7 +112,8 @@ def _month_totals(rows: DataFrame, costs: DataFrame, on: str, splits: Sequence[S
 
 def _share(split: Split) -> Column:
     pool = F.col(_pool(split))
-    return F.try_divide(pool * F.col(split.weight), split.divisor) if split.weight else pool
+    share = F.try_divide(pool * F.col(split.weight), split.divisor) if split.weight else pool
+    return F.coalesce(split.if_eligible(share), F.lit(0)).cast(SHARE_TYPE)
 
 
 def _pool(split: Split) -> str:

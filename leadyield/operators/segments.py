@@ -26,7 +26,7 @@ LARGEST_BAND = "100+"
 
 
 def segment_by_count(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Label counts as ``1``, ``>1`` or ``None``. ``columns`` maps each count to its label column."""
+    """Label counts as ``1``, ``>1`` or ``None``. ``columns`` maps each count to its label."""
     return rows.withColumns(
         {
             out: F.when(F.col(count) == 1, "1").when(F.col(count) > 1, ">1").otherwise("None")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadyield.sources.exports import accepted_leads, judge_lines, rejected_lines
-from leadyield.sources.scratch import cached
 from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 
@@ -15,9 +14,9 @@ REJECTED_LINES_TABLE = "exported_lines_set_aside"
 
 def load_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Add export lines to the loaded leads or the quarantine, unless they are there already."""
-    with cached(judge_lines(lines)) as judged:
-        _add_new_lines(warehouse, LOADED_LEADS_TABLE, accepted_leads(judged))
-        _add_new_lines(warehouse, REJECTED_LINES_TABLE, rejected_lines(judged))
+    judged = judge_lines(lines)
+    _add_new_lines(warehouse, LOADED_LEADS_TABLE, accepted_leads(judged))
+    _add_new_lines(warehouse, REJECTED_LINES_TABLE, rejected_lines(judged))
 
 
 def load_lead_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:

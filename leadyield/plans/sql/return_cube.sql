@@ -14,3 +14,4 @@ GROUP BY CUBE (
     sales_channel, sourced_month, location_count_segment, how_did_you_hear_about_us_c,
     marketplaces_count, online_ordering_segment
 )
+HAVING count(*) > 0

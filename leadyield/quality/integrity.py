@@ -52,8 +52,8 @@ def audit_primary_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def link_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """The offending rows per ``issue`` and ``record_id``, for both ends of the lead-to-deal link."""
-    return union_all([_lead_issues(leads, opportunities), _opportunity_issues(leads, opportunities)])
+    """The offending rows per ``issue`` and ``record_id``, at both ends of the lead-deal link."""
+    return union_all(find(leads, opportunities) for find in (_lead_issues, _opportunity_issues))
 
 
 def link_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -109,10 +109,10 @@ def _opportunity_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame
             opportunities.selectExpr("opportunity_id AS record_id", "1 AS version"),
         ]
     )
-    links, versions = F.col("links"), F.col("versions")
+    links, versions, has_id = F.col("links"), F.col("versions"), F.col("record_id").isNotNull()
     counts: dict[str, Column] = {
         "orphan_opportunity": F.when(links == 0, versions),
-        "conflicting_opportunity": F.when(F.col("record_id").isNotNull() & (versions > 1), versions),
+        "conflicting_opportunity": F.when(has_id & (versions > 1), versions),
         "shared_opportunity": F.when((versions > 0) & (links > 1), links),
     }
     found = fan_out({"issue": F.lit(name), "row_count": count} for name, count in counts.items())

@@ -20,7 +20,9 @@ WITH
                     'closed_lost_notes_c',
                     NULL
                 ),
-                if(s.business_issue_c IS DISTINCT FROM f.business_issue_c, 'business_issue_c', NULL),
+                if(
+                    s.business_issue_c IS DISTINCT FROM f.business_issue_c, 'business_issue_c', NULL
+                ),
                 if(
                     s.how_did_you_hear_about_us_c IS DISTINCT FROM f.how_did_you_hear_about_us_c,
                     'how_did_you_hear_about_us_c',

@@ -1,19 +1,19 @@
 """Reading the lines of exported lead CSV files against the declared lead schema.
 
-Spark's CSV reader repairs stray quotes and accepts loose numbers and times, which would load a
-damaged line as wrong data. Lines are therefore matched against the exact export format.
+Spark's CSV reader repairs stray quotes, accepts loose numbers and times, and drops some control
+characters, which would load a line as wrong data. So a line is matched against the exact export
+format instead, and only one that fits is cut into its fields.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructField
 
-from leadyield.sources.schemas import FLAG, INTEGER, LEADS, MOMENT
+from leadyield.sources.schemas import FLAG, INTEGER, LEADS, MOMENT, TEXT
 
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
@@ -23,44 +23,40 @@ OUTCOMES = (SKIPPED, BAD_SHAPE, BAD_VALUE, ACCEPTED)
 
 # A field is quoted, with inner quotes doubled, or holds neither quote nor comma. The possessive
 # quantifiers keep the match linear and off the call stack, however long the field.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD}){{{len(LEADS) - 1}}}\z"
-
-# The text form that a field of each type must have.
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
+_TEXT_OF_FIELD = f'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
+
+# The real days of the Gregorian calendar.
+_DAY_OF_ANY_YEAR = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_FOURFOLD = r"(?:0[48]|[2468][048]|[13579][26])"
+_DAY = rf"(?:(?!0000)\d{{4}}-(?:{_DAY_OF_ANY_YEAR})|(?:\d\d{_FOURFOLD}|{_FOURFOLD}00)-02-29)"
+
+# The text form that a value of each type must have.
 _VALUE_FORMS = {
-    INTEGER: r"-?[0-9]{1,18}",
-    MOMENT: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]",
+    INTEGER: r"-?\d{1,18}",
+    MOMENT: rf"{_DAY} (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
     FLAG: r"(?i:true|false)",
 }
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``outcome`` and the raw lead columns, which count if it was accepted.
+    """Add each line's ``outcome``.
 
     Empty lines and headers are skipped. A line is rejected as ``bad_shape`` if its fields cannot
     be told apart or are too few or many, and as ``bad_value`` if one does not fit its type.
     """
     line = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    texts = {name: _unquote(F.col("_fields")[place]) for place, name in enumerate(LEADS.names)}
-    values = {
-        field.name: _typed(F.col(field.name), field.dataType)
-        for field in LEADS
-        if field.dataType in _VALUE_FORMS
-    }
-    misfit = reduce(or_, (F.col(name).isNotNull() & value.isNull() for name, value in values.items()))
     outcome = (
         F.when((line == "") | line.startswith("lead_id,"), SKIPPED)
-        .when(F.col("_fields").isNull(), BAD_SHAPE)
-        .when(misfit, BAD_VALUE)
-        .otherwise(ACCEPTED)
-    )
-    return (
-        lines.withColumn("_fields", F.when(line.rlike(_LINE), fields))
-        .withColumns(texts)
-        .withColumns({**values, "outcome": outcome})
-        .drop("_fields")
+        .when(line.rlike(_line_form(field.dataType for field in LEADS)), ACCEPTED)
+        .when(line.rlike(_line_form(TEXT for _ in LEADS)), BAD_VALUE)
+        .otherwise(BAD_SHAPE)
     )
+    return lines.withColumn("outcome", outcome)
 
 
 def is_rejected() -> Column:
@@ -69,8 +65,11 @@ def is_rejected() -> Column:
 
 
 def accepted_leads(judged: DataFrame) -> DataFrame:
-    """The raw leads of the accepted lines, with the line and file they came from."""
-    return judged.where(F.col("outcome") == ACCEPTED).select("line_id", "file_name", *LEADS.names)
+    """The raw leads of the accepted lines, with their line and file. An empty field is null."""
+    texts = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_TEXT_OF_FIELD))
+    values = (_value(F.col("texts")[place], field) for place, field in enumerate(LEADS))
+    accepted = judged.where(F.col("outcome") == ACCEPTED)
+    return accepted.withColumn("texts", texts).select("line_id", "file_name", *values)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -79,10 +78,18 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(is_rejected()).select("line_id", "file_name", "line_text", reason)
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _value(text: Column, field: StructField) -> Column:
+    unescaped = F.replace(text, F.lit('""'), F.lit('"')) if field.dataType == TEXT else text
+    return F.when(text != "", unescaped.cast(field.dataType)).alias(field.name)
+
+
+def _line_form(types: Iterable[DataType]) -> str:
+    """The pattern of a whole line whose fields have these types."""
+    return rf"\A{','.join(map(_field_form, types))}\z"
 
 
-def _typed(text: Column, data_type: DataType) -> Column:
-    return F.when(text.rlike(rf"\A{_VALUE_FORMS[data_type]}\z"), text.try_cast(data_type))
+def _field_form(data_type: DataType) -> str:
+    if data_type == TEXT:
+        return _ANY_FIELD
+    value = _VALUE_FORMS[data_type]
+    return f'(?:{value}|"(?:{value})?")?+'

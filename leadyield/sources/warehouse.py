@@ -172,9 +172,8 @@ class Warehouse:
         if month_column is None:
             rows.write.parquet(path)
             return {folder: folder}
-        # Rebalancing splits a large month over many tasks and merges small ones, which keeps the
-        # files at an even size however the rows are spread.
-        rows.hint("rebalance", month_column).write.partitionBy(month_column).parquet(path)
+        # Every task writes its own part of each month, so the rows are not shuffled for this.
+        rows.write.partitionBy(month_column).parquet(path)
         return {month: f"{folder}/{month}" for month in self.root.names(f"{table}/{folder}")}
 
     def publish(self) -> None:

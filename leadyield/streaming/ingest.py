@@ -21,7 +21,6 @@ from leadyield.sources.exports import (
     judge_lines,
     rejected_lines,
 )
-from leadyield.sources.scratch import cached
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
 
@@ -162,16 +161,19 @@ def _append_outcomes(warehouse: Warehouse, pairs: DataFrame, batch: str) -> None
     warehouse.append(OUTCOMES_TABLE, pairs, batch=batch)
 
 
-def _load_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
-    with cached(lines) as judged:
-        warehouse.append(LOADED_LEADS_TABLE, accepted_leads(judged), batch=batch, key="line_id")
-        warehouse.append(REJECTED_LINES_TABLE, rejected_lines(judged), batch=batch, key="line_id")
-        if not warehouse.has_tag(LOAD_LOG_TABLE, batch):
-            log = _extended_log(warehouse, judged)
-            warehouse.replace(LOAD_LOG_TABLE, log, key="file_name", tag=batch)
+def _load_lines(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
+    append = partial(warehouse.append, batch=batch, key="line_id")
+    writes = [
+        partial(append, LOADED_LEADS_TABLE, accepted_leads(judged)),
+        partial(append, REJECTED_LINES_TABLE, rejected_lines(judged)),
+        partial(_extend_log, warehouse, judged, batch),
+    ]
+    run_together(warehouse.spark, writes)
 
 
-def _extended_log(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
+def _extend_log(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
+    if warehouse.has_tag(LOAD_LOG_TABLE, batch):
+        return
     counted = {"line_count": F.lit(True)} | {f"{o}_count": F.col("outcome") == o for o in OUTCOMES}
     entries = judged.select(
         "file_name",
@@ -180,7 +182,8 @@ def _extended_log(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
     )
     if warehouse.version(LOAD_LOG_TABLE):
         entries = entries.unionByName(warehouse.read(LOAD_LOG_TABLE))
-    return entries.groupBy("file_name").agg(
+    log = entries.groupBy("file_name").agg(
         *(F.sum(name).alias(name) for name in counted),
         F.min("first_bad_line_id").alias("first_bad_line_id"),
     )
+    warehouse.replace(LOAD_LOG_TABLE, log, key="file_name", tag=batch)
