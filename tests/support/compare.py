@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import namedtuple
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -16,14 +18,17 @@ def run_sql(source: str, query: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the raw tables in a folder."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{source}/{table}.parquet'")
+            path = Path(source, f"{table}.parquet")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
         cursor = connection.execute(query)
         return [column[0] for column in cursor.description], cursor.fetchall()
 
 
-def expected_rows(source: str, name: str, columns: str = "*") -> list[tuple]:
-    """Columns of a named statement."""
-    return run_sql(source, f"SELECT {columns} FROM ({statement(name)})")[1]
+def sql_rows(source: str, name: str, columns: str = "*", where: str = "true") -> list[tuple]:
+    """The rows of a named statement, as named tuples."""
+    names, rows = run_sql(source, f"SELECT {columns} FROM ({statement(name)}) WHERE {where}")
+    return list(map(namedtuple("Expected", names)._make, rows))
 
 
 def assert_matches_sql(result: DataFrame, source: str, name: str) -> None:
