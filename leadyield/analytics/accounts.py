@@ -29,7 +29,7 @@ def roll_up_accounts(fact: DataFrame) -> DataFrame:
         "fact_rows": F.count("*"),
         "inbound_rows": F.count_if(F.col("sales_channel") == INBOUND),
         "won": F.max(is_won()),
-        "won_value": F.max(F.when(is_won(), F.col("annual_account_value"))),
+        "won_value": F.max(measures.won_value()),
         "won_date": F.min(F.when(is_won(), F.col("close_date"))),
         "total_cac": F.sum("total_cac"),
         "sourced_month": F.min("sourced_month"),

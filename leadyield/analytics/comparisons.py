@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions import measures
-from leadyield.functions.measures import is_won, net_return_rate
+from leadyield.functions.measures import net_return_rate, won_value
 from leadyield.operators.rows import repeat_rows, small_table
 from leadyield.plans.fact import load_fact, load_outcomes
 from leadyield.plans.leads import SEGMENT_COLUMNS
@@ -123,7 +123,7 @@ def bootstrap_return_rates(fact: DataFrame, by: Sequence[str]) -> DataFrame:
     A row's bucket is a hash of its values and of its number among equal rows. So equal rows fall
     independently, and the result does not depend on the order or partitioning of the fact.
     """
-    value = F.coalesce(F.when(is_won(), F.col("annual_account_value")), F.lit(0)).alias("value")
+    value = F.coalesce(won_value(), F.lit(0)).alias("value")
     bucket = F.pmod(F.xxhash64("value", "total_cac", "copy_no"), F.lit(BOOTSTRAP_BUCKETS))
     bucket_sums = F.array(*(F.col(c).cast("double") for c in ("bucket", "total_ltv", "total_cac")))
     ends = F.when(F.col("total_cac") != 0, _resampled_interval(F.col("buckets")))

@@ -47,7 +47,7 @@ def credit_by_item(fact: DataFrame, bridges: Sequence[Bridge]) -> DataFrame:
     credited = {
         "lead_credit": F.lit(1),
         "won_credit": is_won(),
-        "ltv_credit": F.when(is_won(), F.col("annual_account_value")),
+        "ltv_credit": measures.won_value(),
         "cac_credit": F.col("total_cac"),
     }
     lists = fan_out({"list_kind": F.lit(b.kind), "items": b.items()} for b in bridges)

@@ -30,6 +30,11 @@ def is_converted() -> Column:
     return F.col("status").eqNullSafe(CONVERTED)
 
 
+def won_value() -> Column:
+    """The annual value of a row whose deal is won; null for any other row."""
+    return F.when(is_won(), F.col("annual_account_value"))
+
+
 def account_value(monthly_sales: Column, pricing: Pricing = STANDARD_PRICING) -> Column:
     """What a customer with the given monthly sales pays over the pricing's lifetime."""
     return (monthly_sales * F.lit(pricing.take_rate) + pricing.monthly_fee) * pricing.months
@@ -67,8 +72,7 @@ def won_count() -> Column:
 
 def total_ltv() -> Column:
     """Aggregate: the annual value of the won rows, with unknown values counting as 0."""
-    won_value = F.when(is_won(), F.col("annual_account_value"))
-    return sum_or_zero(won_value).cast(VALUE_TOTAL).alias("total_ltv")
+    return sum_or_zero(won_value()).cast(VALUE_TOTAL).alias("total_ltv")
 
 
 def total_cac(name: str = "total_cac") -> Column:

@@ -30,6 +30,7 @@ from leadyield.plans import (
     bridges,
     conflicts,
     costs,
+    diffs,
     fact,
     history,
     incremental,
@@ -68,8 +69,10 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         merges.merge_lead_changes,
         merges.merge_opportunity_changes,
         incremental.refresh_changed_months,
+        incremental.refresh_changed_deals,
+        incremental.admit_exported_leads,
         incremental.sync_lead_bridges,
-        incremental.fact_refresh_diff,
+        diffs.fact_refresh_diff,
         restatement.restate_expenses,
         conflicts.resolve_lead_conflicts,
         conflicts.resolve_opportunity_conflicts,

@@ -88,6 +88,18 @@ def skew_join(
     return joined
 
 
+def without_keys(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch whose ``key`` does not occur in a table that may be far larger.
+
+    Spark cannot broadcast the left side of an anti join. So a small batch first picks its own keys
+    out of the table, which spares the table a shuffle.
+    """
+    known = table.select(key)
+    if fits_broadcast(batch.select(key)):
+        known = known.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return skew_join(batch, known, key, "left_anti")
+
+
 def _salted_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> DataFrame:
     """Cut the hot keys of the left side into slices, and send their right row to each slice."""
     hot = F.broadcast(hot_keys(left, [on], "_slices"))

@@ -23,7 +23,7 @@ from leadyield.plans.spend import EXPENSE_TABLES, current_spend, load_spend
 from leadyield.plans.staging import LEADS, OPPORTUNITIES, StagedTable, stage_tables
 from leadyield.session import run_together
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
-from leadyield.terms import FACT_TABLE, Period
+from leadyield.terms import DEAL_LINK, FACT_TABLE, Period
 
 log = logging.getLogger(__name__)
 
@@ -78,9 +78,8 @@ def with_deals(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     Most leads have no link and a franchise-wide deal can have a great many, so both need the care
     that :func:`skew_join` takes.
     """
-    link = "converted_opportunity_id"
-    deals = opportunities.select(F.col("opportunity_id").alias(link), *DEAL_COLUMNS, "demo_ts")
-    return skew_join(leads, deals, link, "left")
+    deals = opportunities.select(F.col("opportunity_id").alias(DEAL_LINK), *DEAL_COLUMNS, "demo_ts")
+    return skew_join(leads, deals, DEAL_LINK, "left")
 
 
 def build_fact(

@@ -1,36 +1,39 @@
-"""Carrying lead changes through to the fact and the bridges without a full refresh."""
+"""Carrying changes and new leads through to the fact and the bridges without a full refresh."""
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.hashing import row_hash, sum_hashes
-from leadyield.functions.measures import COST_TOTAL
-from leadyield.operators.changes import apply_changes, latest_changes, replace_records
+from leadyield.functions.measures import VALUE_TOTAL, is_won, won_value
+from leadyield.operators.changes import replace_records
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import fits_broadcast, skew_join
+from leadyield.operators.skew import skew_join, without_keys
 from leadyield.plans.bridges import BRIDGES, Bridge
-from leadyield.plans.costs import COST_COLUMNS
-from leadyield.plans.fact import FACT_COLUMNS, build_fact, load_inputs, rebuild_months, stored_fact
+from leadyield.plans.diffs import compare_cohorts
+from leadyield.plans.fact import rebuild_months, stored_fact
 from leadyield.plans.leads import with_attribution
-from leadyield.plans.merges import apply_lead_feed
-from leadyield.plans.staging import load_lead_changes
+from leadyield.plans.loading import load_lead_exports
+from leadyield.plans.merges import add_unknown_leads, apply_lead_feed, merge_changes
+from leadyield.plans.staging import (
+    OPPORTUNITIES,
+    clean_leads,
+    load_lead_changes,
+    load_opportunity_changes,
+)
 from leadyield.session import run_together
 from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
+from leadyield.terms import DEAL_LINK
 
 
-def touched_months(fact: DataFrame, leads: DataFrame, changed: DataFrame) -> list[date | None]:
-    """The months that hold a ``changed`` lead id in the old fact or among the new staged leads."""
-    placed = union_all(
-        rows.select("lead_id", "sourced_month") for rows in (fact, with_attribution(leads))
-    )
-    touched = skew_join(placed, changed.select("lead_id"), "lead_id", "left_semi")
-    return [row.sourced_month for row in touched.select("sourced_month").distinct().collect()]
+def months_holding(rows: DataFrame, keys: DataFrame, key: str) -> list[date | None]:
+    """The sourced months of those rows whose ``key`` occurs in ``keys``. Null is a month."""
+    holding = skew_join(rows.select(key, "sourced_month"), keys.select(key), key, "left_semi")
+    return [row.sourced_month for row in holding.select("sourced_month").distinct().collect()]
 
 
 def refresh_changed_months(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
@@ -41,12 +44,45 @@ def refresh_changed_months(spark: SparkSession, source: str, target: Target = No
     simply be repeated. Gives the whole fact afterwards.
     """
     warehouse = open_warehouse(spark, target)
-    fact = stored_fact(warehouse, source)
-    leads = apply_lead_feed(warehouse, source)
-    months = touched_months(fact, leads, load_lead_changes(spark, source))
+    old = stored_fact(warehouse, source)
+    new = with_attribution(apply_lead_feed(warehouse, source))
+    placed = union_all(rows.select("lead_id", "sourced_month") for rows in (old, new))
+    months = months_holding(placed, load_lead_changes(spark, source), "lead_id")
     return rebuild_months(warehouse, source, months)
 
 
+def refresh_changed_deals(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+    """Apply the deal changes to the stored fact, and show how each month's wins move.
+
+    A deal closes long after its lead was sourced, so old months keep changing. Only the months
+    with a lead that links to a changed deal are rewritten. Gives one row per channel and month.
+    """
+    warehouse = open_warehouse(spark, target)
+    before = stored_fact(warehouse, source)
+    changes = load_opportunity_changes(spark, source)
+    merge_changes(warehouse, OPPORTUNITIES, OPPORTUNITIES.current(warehouse, source), changes)
+    links = changes.select(F.col(OPPORTUNITIES.key).alias(DEAL_LINK))
+    after = rebuild_months(warehouse, source, months_holding(before, links, DEAL_LINK))
+    wins, value = is_won().cast("int"), won_value().cast(VALUE_TOTAL)
+    return compare_cohorts(before, after, wins=wins, ltv=value)
+
+
+def admit_exported_leads(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+    """Load the lead exports and add the leads that the mart does not know yet.
+
+    An export never overwrites the CRM, and never revives a lead that the feed has deleted. The new
+    leads join the staged table and the fact, where they take their share of their month's spend.
+    Gives the fact rows of each channel and month before and after.
+    """
+    warehouse = open_warehouse(spark, target)
+    before = stored_fact(warehouse, source)
+    exported = clean_leads(load_lead_exports(spark, source, warehouse))
+    leads = with_attribution(add_unknown_leads(warehouse, source, exported))
+    unlisted = without_keys(exported, before, "lead_id")
+    after = rebuild_months(warehouse, source, months_holding(leads, unlisted, "lead_id"))
+    return compare_cohorts(before, after, rows=F.lit(1))
+
+
 def sync_bridge(
     warehouse: Warehouse, bridge: Bridge, changed_ids: DataFrame, changed_leads: DataFrame
 ) -> DataFrame:
@@ -81,55 +117,3 @@ def sync_lead_bridges(spark: SparkSession, source: str, target: Target = None) -
     leads = materialize(skew_join(lists, ids, "lead_id", "left_semi"))
     syncs = (partial(sync_bridge, warehouse, bridge, ids, leads) for bridge in BRIDGES)
     return union_all(run_together(spark, syncs))
-
-
-def compare_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The lead ids whose fact rows differ, as ``added``, ``removed``, ``edited`` or ``recosted``.
-
-    The rows of an id are compared through the sum of their 64-bit hashes. That takes one narrow
-    shuffle, and an id with any number of rows is folded before it.
-    """
-    content = [name for name in FACT_COLUMNS if name not in COST_COLUMNS]
-    facts = {"before": before, "after": after}
-    hashed = union_all(
-        fact.withColumn(f"content_{side}", row_hash(content)).select(
-            "lead_id",
-            F.col("total_cac").alias(f"cac_{side}"),
-            f"content_{side}",
-            row_hash([f"content_{side}", *COST_COLUMNS]).alias(f"whole_{side}"),
-        )
-        for side, fact in facts.items()
-    )
-
-    def differs(part: str) -> Column:
-        old, new = (sum_hashes(F.col(f"{part}_{side}")) for side in facts)
-        return ~old.eqNullSafe(new)
-
-    rows = {side: F.count(f"content_{side}") for side in facts}
-    kind = (
-        F.when(rows["before"] == 0, "added")
-        .when(rows["after"] == 0, "removed")
-        .when(differs("content"), "edited")
-        .when(differs("whole"), "recosted")
-    )
-    compared = hashed.groupBy("lead_id").agg(
-        kind.alias("change_kind"),
-        *(rows[side].alias(f"rows_{side}") for side in facts),
-        *(F.sum(f"cac_{side}").cast(COST_TOTAL).alias(f"cac_{side}") for side in facts),
-    )
-    return compared.where(F.col("change_kind").isNotNull())
-
-
-def fact_refresh_diff(spark: SparkSession, source: str) -> DataFrame:
-    """Show what the lead changes do to the fact, telling edited leads from merely recosted ones.
-
-    One new lead moves the cost of every other lead of its month, so a plain diff would bury the
-    real edits. Gives one row per lead id that differs, and stores nothing.
-    """
-    leads, opportunities, spend = load_inputs(spark, source)
-    latest = materialize(latest_changes(load_lead_changes(spark, source), ["lead_id"]))
-    merged = apply_changes(leads, latest, "lead_id")
-    if not fits_broadcast(latest.select("lead_id")):
-        # The fact reads its leads several times, and should not repeat a shuffled merge.
-        merged = materialize(merged)
-    return compare_facts(*(build_fact(rows, opportunities, spend) for rows in (leads, merged)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadyield.operators.skew import without_keys
 from leadyield.sources.exports import accepted_leads, judge_lines, rejected_lines
 from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
@@ -32,5 +33,5 @@ def load_lead_exports(spark: SparkSession, source: str, target: Target = None) -
 
 def _add_new_lines(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     if warehouse.version(table):
-        rows = rows.join(warehouse.read(table), "line_id", "left_anti")
+        rows = without_keys(rows, warehouse.read(table), "line_id")
     warehouse.append(table, rows, key="line_id")

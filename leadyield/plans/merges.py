@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import midnight
 from leadyield.operators.changes import apply_changes, change_position, latest_changes
-from leadyield.operators.skew import skew_join
+from leadyield.operators.rows import last_per_group, union_all
+from leadyield.operators.skew import skew_join, without_keys
 from leadyield.plans.staging import (
     LEADS,
     OPPORTUNITIES,
@@ -35,7 +36,7 @@ def merge_changes(
 
     If the rows have a column ``last_change_id``, it receives the id of the deciding change.
     """
-    key, applied_table = table.key, f"{table.name}_applied"
+    key, applied_table = table.key, _applied_table(table)
     deciding = latest_changes(changes, [key])
     if warehouse.version(applied_table):
         applied = skew_join(warehouse.read(applied_table), changes.select(key), key, "left_semi")
@@ -50,6 +51,21 @@ def apply_lead_feed(warehouse: Warehouse, source: str) -> DataFrame:
     return merge_changes(warehouse, LEADS, LEADS.current(warehouse, source), changes)
 
 
+def add_unknown_leads(warehouse: Warehouse, source: str, exported: DataFrame) -> DataFrame:
+    """Append to the staged leads those cleaned export rows whose id the mart has never seen.
+
+    An id's last line counts, and rows without an id are left out. Returns the whole table.
+    """
+    key, staged = LEADS.key, LEADS.stored(warehouse, source)
+    seen = [staged]
+    if warehouse.version(_applied_table(LEADS)):
+        seen.append(warehouse.read(_applied_table(LEADS)))
+    offered = last_per_group(exported.where(F.col(key) != ""), [key], ["line_id"])
+    unknown = without_keys(offered, union_all(rows.select(key) for rows in seen), key)
+    warehouse.append(LEADS.name, unknown.select(*staged.columns), key=key)
+    return warehouse.read(LEADS.name)
+
+
 def merge_lead_changes(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Insert, update and delete staged leads as the change feed says.
 
@@ -57,9 +73,8 @@ def merge_lead_changes(spark: SparkSession, source: str, target: Target = None)
     nothing. The leads are staged first if the target has none. Gives the whole table afterwards.
     """
     warehouse = open_warehouse(spark, target)
-    if not warehouse.version(LEADS.name):
-        LEADS.rebuild(warehouse, source)
-    return apply_lead_feed(warehouse, source)
+    changes = load_lead_changes(spark, source)
+    return merge_changes(warehouse, LEADS, LEADS.stored(warehouse, source), changes)
 
 
 def merge_opportunity_changes(
@@ -83,6 +98,10 @@ def merge_opportunity_changes(
     return rows
 
 
+def _applied_table(table: StagedTable) -> str:
+    return f"{table.name}_applied"
+
+
 def _not_outdated(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     """Those of the latest changes for whose key no later one has been applied already."""
     known = applied.groupBy(key).agg(F.max(change_position()).alias("_applied"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.measures import COST_TOTAL, sum_or_zero
+from leadyield.functions.measures import COST_TOTAL
 from leadyield.functions.parsing import parse_money, parse_month
 from leadyield.operators.cleaning import clean_amounts, extract_currency, normalize_months
 from leadyield.operators.rows import last_per_group, union_all
+from leadyield.plans.diffs import compare_cohorts
 from leadyield.plans.fact import rebuild_months, stored_fact
 from leadyield.plans.spend import COST_LINES, current_spend, store_spend
 from leadyield.sources.tables import read_source
@@ -51,18 +52,13 @@ def revise_spend(spend: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def cost_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The acquisition cost of each channel and month in two facts, and its change."""
-    sides = {"cac_before": before, "cac_after": after}
-    costs = union_all(
-        fact.select(*COHORT, F.col("total_cac").alias(side)) for side, fact in sides.items()
-    )
-    return (
-        costs.where(F.col("sourced_month").isNotNull())
-        .groupBy(*COHORT)
-        .agg(
-            F.count("cac_after").alias("fact_rows"),
-            *(sum_or_zero(side).cast(COST_TOTAL).alias(side) for side in sides),
-        )
-        .withColumn("cac_change", F.col("cac_after") - F.col("cac_before"))
+    costs = compare_cohorts(before, after, rows=F.lit(1), cac=F.col("total_cac").cast(COST_TOTAL))
+    return costs.where(F.col("sourced_month").isNotNull()).select(
+        *COHORT,
+        F.col("rows_after").alias("fact_rows"),
+        "cac_before",
+        "cac_after",
+        (F.col("cac_after") - F.col("cac_before")).alias("cac_change"),
     )
 
 

@@ -105,6 +105,12 @@ class StagedTable:
         """Replace the stored table from the source, and return it as read back."""
         return self.store(warehouse, self.load(warehouse.spark, source))
 
+    def stored(self, warehouse: Warehouse, source: str) -> DataFrame:
+        """The stored table, which is built from the source first if the warehouse has none."""
+        if warehouse.version(self.name):
+            return warehouse.read(self.name)
+        return self.rebuild(warehouse, source)
+
     def current(self, warehouse: Warehouse, source: str) -> DataFrame:
         """The stored table if the warehouse has it, else the rows staged from the source."""
         if warehouse.version(self.name):

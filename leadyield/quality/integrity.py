@@ -15,6 +15,7 @@ from leadyield.operators.skew import skew_join
 from leadyield.plans.bridges import BRIDGES
 from leadyield.plans.fact import load_outcomes
 from leadyield.plans.staging import LEADS, OPPORTUNITIES, STAGED_TABLES
+from leadyield.terms import DEAL_LINK
 
 # Each rule is broken if its first column falls on an earlier day than its second.
 LEAD_TIMELINE_RULES = {
@@ -28,8 +29,6 @@ OPPORTUNITY_TIMELINE_RULES = {
     "closed_before_demo_set": ("close_date", "demo_set_date"),
 }
 
-_LINK = "converted_opportunity_id"
-
 
 def fact_duplicate_leads(spark: SparkSession, source: str) -> DataFrame:
     """List the lead ids with several fact rows, from repeated leads or conflicting deals.
@@ -85,8 +84,9 @@ def timeline_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _lead_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
-    known = opportunities.selectExpr(f"opportunity_id AS {_LINK}", "true AS deal_exists").distinct()
-    linked = F.col(_LINK).isNotNull()
+    deal_ids = opportunities.select(F.col("opportunity_id").alias(DEAL_LINK)).distinct()
+    known = deal_ids.withColumn("deal_exists", F.lit(True))
+    linked = F.col(DEAL_LINK).isNotNull()
     issues = {
         "converted_without_link": is_converted() & ~linked,
         "link_without_status": linked & ~is_converted(),
@@ -94,7 +94,7 @@ def _lead_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     }
     found = fan_out({"issue": F.when(applies, name)} for name, applies in issues.items())
     offending = (
-        skew_join(leads, known, _LINK, "left", unique_right=True)
+        skew_join(leads, known, DEAL_LINK, "left", unique_right=True)
         .select(found, F.col("lead_id").alias("record_id"))
         .where(F.col("issue").isNotNull())
     )
@@ -105,7 +105,7 @@ def _opportunity_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame
     """Stacking and counting both tables by deal id finds all three issues without a join."""
     mentions = union_all(
         [
-            leads.where(F.col(_LINK).isNotNull()).selectExpr(f"{_LINK} AS record_id", "1 AS link"),
+            leads.selectExpr(f"{DEAL_LINK} AS record_id", "1 AS link").dropna(),
             opportunities.selectExpr("opportunity_id AS record_id", "1 AS version"),
         ]
     )

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression makes wide plans slow to build.
@@ -31,7 +33,7 @@ def create_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager

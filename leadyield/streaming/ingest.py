@@ -22,7 +22,7 @@ from leadyield.sources.exports import (
     rejected_lines,
 )
 from leadyield.sources.warehouse import Warehouse, open_warehouse
-from leadyield.streaming.job import StreamJob
+from leadyield.streaming.job import LARGE_STATE, StreamJob
 
 LOAD_LOG_TABLE = "export_load_log"
 OUTCOMES_TABLE = "lead_outcomes"
@@ -66,7 +66,7 @@ def opportunity_staging_job(warehouse: Warehouse) -> StreamJob:
         ("opportunities",),
         lambda raw: first_copies(clean_opportunities(raw)),
         _append_opportunities,
-        large_state=True,
+        settings=LARGE_STATE,
     )
 
 
@@ -115,7 +115,7 @@ def lead_outcomes_job(warehouse: Warehouse) -> StreamJob:
         ("leads", "opportunities"),
         pair_outcomes,
         _append_outcomes,
-        large_state=True,
+        settings=LARGE_STATE,
     )
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import dataclasses
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadyield.session import configured, run_together
+from leadyield.session import SHUFFLE_PARTITIONS, configured, run_together, shuffle_partitions
 from leadyield.sources.files import Folder
 from leadyield.sources.schemas import SCHEMAS
 from leadyield.sources.scratch import scratch_path
@@ -22,8 +22,11 @@ DEFAULT_FILES_PER_BATCH = 1000
 # By default Spark passes over a file that is a week older than the newest one it has seen.
 _ANY_FILE_AGE = "36500d"
 
+# Every state partition writes a file per batch, so totals that the calendar bounds get only a few.
+SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
+
 # State that grows with the data lives on disk, and only its changes are uploaded after a batch.
-_LARGE_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -39,7 +42,7 @@ _BACKFILL_RUNS = ((0, 1), (2,))
 _DELIVERIES = sum(map(len, _BACKFILL_RUNS))
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StreamJob:
     """A streaming query from landing raw files to the tables of a warehouse.
 
@@ -51,7 +54,7 @@ class StreamJob:
         store: Stores a batch of that stream. It also gets the batch's name, which is the same
             when Spark replays the batch after a failure, and must then change nothing.
         output_mode: ``append`` if a batch holds new rows, ``complete`` if it holds all totals.
-        large_state: Whether ``transform`` keeps state that grows with the data.
+        settings: Session settings for the query, such as ``SMALL_STATE`` or ``LARGE_STATE``.
     """
 
     name: str
@@ -60,7 +63,7 @@ class StreamJob:
     transform: Callable[..., DataFrame]
     store: Callable[[Warehouse, DataFrame, str], None]
     output_mode: str = "append"
-    large_state: bool = False
+    settings: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
     def start(
         self, landing: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
@@ -87,7 +90,7 @@ class StreamJob:
             .option("checkpointLocation", self.warehouse.root.path(f"_checkpoints/{self.name}"))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with configured(spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
+        with configured(spark, self.settings):
             return writer.start()
 
     def backfill(self, source: str) -> None:
@@ -99,12 +102,17 @@ class StreamJob:
         spark = self.warehouse.spark
         folder = Folder(spark, scratch_path(spark, "deliveries"))
         packs = (partial(_pack, spark, source, table, folder) for table in self.tables)
-        files_per_batch = min(max(run_together(spark, packs)), DEFAULT_FILES_PER_BATCH)
+        files = max(run_together(spark, packs))
+        # Spark never merges state partitions, so a small table must not be given too many.
+        useful = max(files * _DELIVERIES, spark.sparkContext.defaultParallelism)
+        partitions = {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}
+        job = dataclasses.replace(self, settings={**partitions, **self.settings})
         for deliveries in _BACKFILL_RUNS:
             for name in (f"{table}/delivery={no}" for table in self.tables for no in deliveries):
                 if folder.exists(f"packed/{name}"):
                     folder.move(f"packed/{name}", f"landing/{name}")
-            self.start(folder.path("landing"), files_per_batch).awaitTermination()
+            query = job.start(folder.path("landing"), min(files, DEFAULT_FILES_PER_BATCH))
+            query.awaitTermination()
 
 
 def _pack(spark: SparkSession, source: str, table: str, folder: Folder) -> int:

@@ -14,7 +14,7 @@ from leadyield.plans.leads import with_attribution
 from leadyield.plans.spend import ADVERTISING_LINE, carrying_channel, current_spend
 from leadyield.plans.staging import clean_leads
 from leadyield.sources.warehouse import Warehouse, open_warehouse
-from leadyield.streaming.job import StreamJob
+from leadyield.streaming.job import SMALL_STATE, StreamJob
 
 UNIT_COSTS_TABLE = "monthly_unit_costs"
 WEEKLY_TOUCHES_TABLE = "weekly_touches"
@@ -61,7 +61,9 @@ def unit_costs_job(warehouse: Warehouse, source: str) -> StreamJob:
     def store(target: Warehouse, effort: DataFrame, batch: str) -> None:
         target.replace(UNIT_COSTS_TABLE, unit_costs(effort, spend), tag=batch)
 
-    return StreamJob("unit_costs", warehouse, ("leads",), monthly_effort, store, "complete")
+    return StreamJob(
+        "unit_costs", warehouse, ("leads",), monthly_effort, store, "complete", SMALL_STATE
+    )
 
 
 def stream_monthly_unit_costs(spark: SparkSession, source: str) -> DataFrame:
@@ -102,7 +104,9 @@ def weekly_touches_job(warehouse: Warehouse) -> StreamJob:
     def store(target: Warehouse, daily: DataFrame, batch: str) -> None:
         target.replace(WEEKLY_TOUCHES_TABLE, sliding_weeks(daily), tag=batch)
 
-    return StreamJob("weekly_touches", warehouse, ("leads",), daily_touches, store, "complete")
+    return StreamJob(
+        "weekly_touches", warehouse, ("leads",), daily_touches, store, "complete", SMALL_STATE
+    )
 
 
 def stream_weekly_touches(spark: SparkSession, source: str) -> DataFrame:

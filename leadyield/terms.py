@@ -17,6 +17,9 @@ WON = "Closed Won"
 LOST = "Closed Lost"
 DELETE = "delete"
 
+# The column in which a lead names the deal that it became.
+DEAL_LINK = "converted_opportunity_id"
+
 # A cohort is the leads that one channel sourced in one month.
 COHORT = ("sales_channel", "sourced_month")
 

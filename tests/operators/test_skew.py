@@ -1,7 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadyield.operators.skew import SLICE_ROWS_SETTING, fits_broadcast, hot_keys, skew_join
+from leadyield.operators.skew import (
+    SLICE_ROWS_SETTING,
+    fits_broadcast,
+    hot_keys,
+    skew_join,
+    without_keys,
+)
 from tests.support.compare import assert_same_rows
 from tests.support.sessions import LARGE_DATA_SETTINGS, session_with
 from tests.support.tables import frame
@@ -45,6 +51,12 @@ def test_a_unique_right_side_gives_the_rows_of_a_plain_join(large_data_spark, ho
     assert_same_rows(joined, left.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("session", ["spark", "large_data_spark"])
+def test_a_batch_without_known_keys_is_its_anti_join(request, session):
+    batch, table = sides(request.getfixturevalue(session))
+    assert_same_rows(without_keys(batch, table, "key"), batch.join(table, "key", "left_anti"))
+
+
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_identical_rows_of_a_hot_key_are_spread_over_many_tasks(spark, hot_side):
     many_tasks = {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "100"}

@@ -8,8 +8,14 @@ from leadyield.analytics.trends import monthly_cac_trend
 from leadyield.plans.bridges import BRIDGES
 from leadyield.plans.conflicts import resolve_lead_conflicts, resolve_opportunity_conflicts
 from leadyield.plans.costs import allocate_advertising
+from leadyield.plans.diffs import fact_refresh_diff
 from leadyield.plans.fact import lead_opportunity_fact, stored_fact
-from leadyield.plans.incremental import fact_refresh_diff, refresh_changed_months, sync_lead_bridges
+from leadyield.plans.incremental import (
+    admit_exported_leads,
+    refresh_changed_deals,
+    refresh_changed_months,
+    sync_lead_bridges,
+)
 from leadyield.plans.merges import merge_lead_changes, merge_opportunity_changes
 from leadyield.plans.restatement import REJECTED_REVISIONS_TABLE, restate_expenses
 from leadyield.plans.staging import LEADS
@@ -80,6 +86,31 @@ def test_a_month_refresh_that_stopped_after_the_merge_can_be_repeated(spark, war
     assert_matches_sql(fact, source, "refresh_changed_months")
 
 
+def test_a_deal_change_rewrites_only_the_month_of_its_lead(spark, warehouse, tmp_path):
+    feed = [change(1, "2024-10-02", opportunity("O9", "Closed Won"))]
+    source = write_source(tmp_path / "raw", **example_tables(), opportunity_changes=feed)
+    old_files = set(stored_fact(warehouse, source).inputFiles())
+    moved = refresh_changed_deals(spark, source, warehouse).where("wins_after != wins_before")
+    assert moved.collect() == [("Inbound", date(2024, 7, 1), 0, 1, 0, 0)]
+    (new_file,) = set(stored_fact(warehouse, source).inputFiles()) - old_files
+    assert "sourced_month=2024-07-01" in new_file
+
+
+def test_exports_add_new_leads_once_and_touch_no_others(spark, warehouse, source, tmp_path):
+    refresh_changed_months(spark, source, warehouse)
+    exported = [("L1", "02"), ("L7", "02"), (" ", "02"), ("L8", "05"), ("L8 ", "02")]
+    lines = [
+        {"line_id": no, "file_name": "a.csv", "line_text": f"{name},,2024-{month}-20" + "," * 16}
+        for no, (name, month) in enumerate(exported)
+    ]
+    next_day = write_source(tmp_path / "next_day", **example_tables(), lead_export_lines=lines)
+    for grown in ([("Inbound", date(2024, 2, 1), 1, 2)], []):
+        months = admit_exported_leads(spark, next_day, warehouse)
+        assert months.where("rows_after != rows_before").collect() == grown
+    shares = costs(stored_fact(warehouse, source))
+    assert shares["L3"] == shares["L8"] == 300
+
+
 def test_synced_bridges_equal_rebuilt_ones(spark, warehouse, source):
     moves = sync_lead_bridges(spark, source, warehouse).select("lead_id", "item", "row_delta")
     assert_same_rows(moves, [("L2", None, -1), ("L2", "C", 1)])
