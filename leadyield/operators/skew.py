@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators.rows import union_all
-from leadyield.session import shuffle_partitions
+from leadyield.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
 # A key with more rows than this setting allows is hot, and is cut into slices of about this size.
 SLICE_ROWS_SETTING = "spark.leadyield.sliceRows"
@@ -23,14 +23,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The estimate starts from file sizes and does not see rows multiply in an ``explode``, so
-    materialize such a result before asking.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    """Whether a table's estimated size is within the session's limit for broadcasts."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def max_slices(spark: SparkSession) -> int:

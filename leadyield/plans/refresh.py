@@ -36,8 +36,10 @@ def build_mart(warehouse: Warehouse, source: str, resume: bool = False) -> list[
         store_fact(warehouse, current_fact(warehouse, source), tag)
     leads = warehouse.read(LEADS.name)
     bridges = [partial(b.store, warehouse, leads, tag) for b in BRIDGES if b.name not in kept]
-    run_together(spark, [*bridges, partial(report_repeated_leads, warehouse)])
-    publish_views(warehouse)
+    on_the_fact = [partial(step, warehouse) for step in (report_repeated_leads, publish_views)]
+    # From here on each table is named as it is stored, so the views need not wait for the bridges.
+    warehouse.publish()
+    run_together(spark, [*bridges, *on_the_fact])
     return kept
 
 
@@ -54,7 +56,7 @@ def describe_mart(warehouse: Warehouse) -> DataFrame:
             F.lit(len(rows.columns)).alias("column_count"),
         )
 
-    return union_all(map(describe, kinds))
+    return union_all(run_together(warehouse.spark, (partial(describe, name) for name in kinds)))
 
 
 def refresh_mart(spark: SparkSession, source: str, target: Target = None) -> DataFrame:

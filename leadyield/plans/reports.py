@@ -26,9 +26,10 @@ _SEGMENT_KEY = ("sales_channel", "dimension", "segment")
 
 
 def publish_views(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
-    """Put the stored tables, and report views over the stored fact, into the catalog."""
-    warehouse.publish()
+    """Put report views over the stored fact into the catalog, and the tables if need be."""
     database = warehouse.database
+    if not database.exists():
+        warehouse.publish()
     for name in views:
         database.publish_view(name, VIEWS[name].sql(database.qualified(FACT_TABLE)))
 

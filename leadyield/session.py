@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line behind every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh compiles more classes than the default cache holds, and later steps reuse them.
+    "spark.sql.codegen.cache.maxEntries": "3000",
 }
 
 
@@ -36,6 +38,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if it is off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of a table, which costs no job.
+
+    It starts from file sizes and does not see rows multiply in an ``explode``, so materialize
+    such a result before asking.
+    """
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the old values back."""

@@ -13,13 +13,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from leadyield.functions.hashing import bag_hash
+from leadyield.session import estimated_bytes
 from leadyield.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 MART_PREFIX = "mart:"
 
+# A smaller table is not worth a shuffle, and a larger one has row groups enough.
+_SPREADABLE_BYTES = range(16 << 20, 4 << 30)
+
 
 class SchemaError(ValueError):
     """A raw table lacks a declared column or holds it with another type."""
@@ -31,7 +36,22 @@ def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
         rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
         rows = spark.read.parquet(_path(source, table))
-    return check_schema(rows, table)
+    return spread_out(check_schema(rows, table))
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal a table out to all cores if one task would otherwise read over a quarter of it.
+
+    A Parquet row group cannot be split, and export tools often write just one. Any other table is
+    returned as it is, without a shuffle. The check reads no column.
+    """
+    if estimated_bytes(rows) not in _SPREADABLE_BYTES:
+        return rows
+    loads = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if len(loads) >= cores or max(loads, default=0) * 4 <= sum(loads):
+        return rows
+    return rows.repartition(cores)
 
 
 def check_schema(rows: DataFrame, table: str) -> DataFrame:

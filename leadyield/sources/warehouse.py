@@ -17,11 +17,13 @@ import logging
 import re
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from leadyield.session import run_together
 from leadyield.sources.catalog import WRITE_COLUMN, Database, month_folder
 from leadyield.sources.files import Folder
 from leadyield.sources.scratch import scratch_path
@@ -179,8 +181,8 @@ class Warehouse:
     def publish(self) -> None:
         """Give every table its name in the catalog. Later writes keep the names current."""
         self.database.create()
-        for table in self.tables():
-            self._register(table, self._require(table))
+        names = (partial(self._register, table, self._require(table)) for table in self.tables())
+        run_together(self.spark, names)
 
     def unused_folders(self, table: str) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to clear away."""

@@ -1,5 +1,8 @@
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +10,13 @@ from leadyield.plans.reports import channel_return
 from leadyield.session import configured, run_together
 from leadyield.sources.schemas import LEADS, MART_SOURCES
 from leadyield.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
-from leadyield.sources.tables import SchemaError, check_schema, read_source, source_fingerprint
+from leadyield.sources.tables import (
+    SchemaError,
+    check_schema,
+    read_source,
+    source_fingerprint,
+    spread_out,
+)
 from tests.support.compare import assert_matches_sql
 from tests.support.sessions import session_with
 from tests.support.tables import lead, write_source
@@ -29,6 +38,17 @@ def test_extra_and_reordered_columns_do_no_harm(spark, empty_source):
     assert check_schema(leads.select(F.lit(1), *LEADS.names[::-1]), "leads").columns == LEADS.names
 
 
+@pytest.mark.parametrize(("row_groups", "is_shuffled"), [(1, True), (30, False)])
+def test_only_a_file_that_cannot_be_split_is_dealt_out(spark, tmp_path, row_groups, is_shuffled):
+    noise = pa.table({"value": np.random.default_rng(0).random(2_400_000)})
+    pq.write_table(noise, tmp_path / "noise", row_group_size=len(noise) // row_groups)
+    rows = spark.read.parquet(str(tmp_path / "noise"))
+    spread = spread_out(rows)
+    loads = [task["count"] for task in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert (spread is not rows) == is_shuffled
+    assert sum(loads) == len(noise) > 3 * max(loads)
+
+
 def test_a_catalog_database_serves_as_a_source(spark, sample_source):
     database = f"raw_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")

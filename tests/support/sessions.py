@@ -24,12 +24,11 @@ def local_session(folder: Path) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "3",
-        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
-    spark = create_session("local[*]", settings)
+    spark = create_session("local[8]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     if not spark.conf.get(CHECKPOINT_SETTING, None):
         spark.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
