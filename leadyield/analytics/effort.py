@@ -43,7 +43,7 @@ def speed_to_lead(spark: SparkSession, source: str) -> DataFrame:
 
     Gives one row per month and band of delay, from which a response target can be set.
     """
-    return outcomes_by_delay(load_journeys(spark, source))
+    return outcomes_by_delay(load_journeys(spark, source, channel=INBOUND))
 
 
 def response_curve(fact: DataFrame) -> DataFrame:

@@ -1,8 +1,13 @@
-"""Estimates from summaries of a fixed size, which take one pass and next to no shuffle."""
+"""Estimates from sketches: summaries of a fixed size that take one pass and can be merged.
+
+Every input partition makes one sketch per group. They are merged in two steps, first by slice and
+then by group, so that no task has to take in the sketches of a whole large table.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from pyspark.sql import functions as F
 from leadyield.analytics.cohorts import in_cohorts
 from leadyield.functions.measures import COST_TOTAL
 from leadyield.operators.rows import fan_out
+from leadyield.operators.skew import slice_number
 from leadyield.plans.bridges import MARKETPLACES, ORDERING_TOOLS, Bridge
 from leadyield.plans.fact import load_fact, load_outcomes
 from leadyield.plans.staging import LEADS
@@ -23,8 +29,8 @@ QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 # Sketches hold 2^14 entries, which gives distinct counts a standard error of about 0.8 percent.
 SKETCH_SIZE_LOG2 = 14
-# The rank of an estimated quantile is off by at most one part in this number.
-QUANTILE_ACCURACY = 2000
+# With this size, the rank of an estimated quantile is off by less than 0.1 percent.
+QUANTILE_SKETCH_SIZE = 4096
 # A double keeps 15 digits, which is six decimals of an amount below this.
 _EXACT_DOUBLES_BELOW = 1e9
 
@@ -33,12 +39,17 @@ def reach_sketches(outcomes: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the lead ids and the account ids of each cohort."""
     return (
         in_cohorts(outcomes)
-        .groupBy(*COHORT)
+        .groupBy(*COHORT, _merge_slice(outcomes))
         .agg(
             F.count("*").alias("fact_rows"),
             F.hll_sketch_agg(_hashed("lead_id"), SKETCH_SIZE_LOG2).alias("leads"),
             F.hll_sketch_agg(_hashed("account_id"), SKETCH_SIZE_LOG2).alias("accounts"),
         )
+        .groupBy(*COHORT)
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            *(F.hll_union_agg(name).alias(name) for name in ("leads", "accounts")),
+        )
     )
 
 
@@ -65,35 +76,25 @@ def approx_distinct_reach(spark: SparkSession, source: str, target: Target = Non
 
 
 def estimate_quantiles(fact: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Quantiles of money columns per channel and month. Each is one of the values.
+    """Quantiles of money columns per channel and month, by KLL sketches. Each is a true value.
 
-    Spark's summary holds doubles, which lose digits of an amount of a billion or more. Only if a
+    The sketches hold doubles, which lose digits of an amount of a billion or more. Only if a
     quantile is that large is the fact read a second time, to look the amount up.
     """
-    fractions = list(QUANTILES.values())
-    summaries = (
-        {
-            "measure": F.lit(name),
-            "value_count": F.count(name),
-            "points": F.percentile_approx(F.col(name).cast("double"), fractions, QUANTILE_ACCURACY),
-        }
-        for name in columns
-    )
-    estimates = materialize(
-        fact.groupBy(*COHORT)
-        .agg(fan_out(summaries))
-        .select(*COHORT, "measure", "value_count", F.posexplode("points").alias("place", "point"))
-    )
-    value = F.col("point").cast(COST_TOTAL)
-    inexact = estimates.select("measure", "point").where(F.abs("point") >= _EXACT_DOUBLES_BELOW)
-    if not inexact.isEmpty():
-        keys = ["measure", "point", "cohort"]
-        estimates = estimates.withColumn("cohort", F.struct(*COHORT))
-        estimates = estimates.join(_amounts_at(fact, columns, inexact), keys, "left")
+    measured = ({"measure": F.lit(name), "amount": F.col(name)} for name in columns)
+    amounts = fact.select(*COHORT, fan_out(measured))
+    amounts = amounts.withColumn("point", F.col("amount").cast("double"))
+    group = [*COHORT, "measure"]
+    estimates = materialize(_quantile_points(amounts, group))
+    value, is_inexact = F.col("point").cast(COST_TOTAL), F.abs("point") >= _EXACT_DOUBLES_BELOW
+    if not estimates.where(is_inexact).isEmpty():
+        spot = F.struct(*group, "point").alias("spot")
+        exact = amounts.where(is_inexact).groupBy(spot).agg(F.max("amount").alias("amount"))
+        estimates = estimates.select("*", spot).join(exact, "spot", "left")
         value = F.coalesce("amount", value)
     place = F.col("place")
     quantiles = (F.max(F.when(place == n, value)).alias(name) for n, name in enumerate(QUANTILES))
-    return estimates.groupBy(*COHORT, "measure", "value_count").agg(*quantiles)
+    return estimates.groupBy(*group, "value_count").agg(*quantiles)
 
 
 def approx_cost_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
@@ -107,12 +108,13 @@ def approx_cost_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 def audience_sketches(leads: DataFrame, bridge: Bridge) -> DataFrame:
     """A theta sketch, named ``<kind>_audience``, of the lead ids that list each item."""
-    audience = F.theta_sketch_agg("id", SKETCH_SIZE_LOG2).alias(f"{bridge.kind}_audience")
     return (
         leads.where(F.col("lead_id").isNotNull())
         .select(_hashed("lead_id").alias("id"), F.explode(bridge.items()).alias(bridge.kind))
+        .groupBy(bridge.kind, _merge_slice(leads))
+        .agg(F.theta_sketch_agg("id", SKETCH_SIZE_LOG2).alias("part"))
         .groupBy(bridge.kind)
-        .agg(audience)
+        .agg(F.theta_union_agg("part", SKETCH_SIZE_LOG2).alias(f"{bridge.kind}_audience"))
     )
 
 
@@ -123,7 +125,7 @@ def estimate_overlap(leads: DataFrame) -> DataFrame:
     per shuffle partition, and each sketch is sent to the tiles of its row or column. Leads are
     never paired, and nothing is broadcast.
     """
-    side = max(1, int(shuffle_partitions(leads.sparkSession) ** 0.5))
+    side = isqrt(shuffle_partitions(leads.sparkSession))
 
     def tiled(bridge: Bridge, own_axis: str, other_axis: str) -> DataFrame:
         return audience_sketches(leads, bridge).select(
@@ -152,19 +154,27 @@ def approx_audience_overlap(spark: SparkSession, source: str) -> DataFrame:
     return estimate_overlap(LEADS.load(spark, source))
 
 
-def _amounts_at(fact: DataFrame, columns: Sequence[str], points: DataFrame) -> DataFrame:
-    """For each cohort, an exact ``amount`` behind those doubles that are among ``points``."""
-    amounts = fan_out({"measure": F.lit(c), "amount": F.col(c).cast(COST_TOTAL)} for c in columns)
+def _quantile_points(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """One row per group and ``place`` in ``QUANTILES``, with that quantile of ``point``."""
+    points = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
     return (
-        fact.select(F.struct(*COHORT).alias("cohort"), amounts)
-        .withColumn("point", F.col("amount").cast("double"))
-        .where(F.abs("point") >= _EXACT_DOUBLES_BELOW)
-        .groupBy("measure", "point", "cohort")
-        .agg(F.max("amount").alias("amount"))
-        .join(points, ["measure", "point"], "left_semi")
+        rows.where(F.col("point").isNotNull())
+        .groupBy(*group, _merge_slice(rows))
+        .agg(F.kll_sketch_agg_double("point", QUANTILE_SKETCH_SIZE).alias("part"))
+        .groupBy(*group)
+        .agg(F.kll_merge_agg_double("part", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .select(
+            *group,
+            F.kll_sketch_get_n_double("sketch").alias("value_count"),
+            F.posexplode(points).alias("place", "point"),
+        )
     )
 
 
+def _merge_slice(rows: DataFrame) -> Column:
+    return slice_number(isqrt(shuffle_partitions(rows.sparkSession)))
+
+
 def _hashed(column: str) -> Column:
     """An id as a number, because the sketches would skip an empty text. Null stays null."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -87,16 +87,16 @@ def build_fact(
     opportunities: DataFrame,
     spend: DataFrame | None,
     period: Period | None = None,
+    *,
+    channel: str | None = None,
     rules: LeadRules = STANDARD_RULES,
 ) -> DataFrame:
     """The fact rows of staged leads, with the other staged lead columns still attached.
 
-    Without ``spend`` the cost columns are left out. ``period`` limits the work to its months,
-    which changes no row because costs are shared within a month.
+    Without ``spend`` the cost columns are left out. ``period`` and ``channel`` limit the work from
+    the start, which changes no row because costs are shared within a channel and month.
     """
-    described = with_attribution(leads, rules)
-    if period:
-        described = described.where(period.condition)
+    described = _within(with_attribution(leads, rules), period, channel)
     if spend is not None:
         described = with_costs(described, spend)
     return with_deals(with_segments(described, rules), opportunities)
@@ -114,6 +114,8 @@ def load_fact(
     spark: SparkSession,
     source: str,
     period: Period | None = None,
+    *,
+    channel: str | None = None,
     expenses: Sequence[StagedTable] = EXPENSE_TABLES,
 ) -> DataFrame:
     """The fact of a source: as stored in a mart, or else computed with the given ``expenses``.
@@ -121,9 +123,8 @@ def load_fact(
     Either way Spark reads only the columns that the caller goes on to use.
     """
     if mart := source_mart(spark, source):
-        fact = mart.read(FACT_TABLE)
-        return fact.where(period.condition) if period else fact
-    return build_fact(*load_inputs(spark, source, expenses), period)
+        return _within(mart.read(FACT_TABLE), period, channel)
+    return build_fact(*load_inputs(spark, source, expenses), period, channel=channel)
 
 
 def load_outcomes(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
@@ -133,10 +134,12 @@ def load_outcomes(spark: SparkSession, source: str, period: Period | None = None
     return load_journeys(spark, source, period)
 
 
-def load_journeys(spark: SparkSession, source: str, period: Period | None = None) -> DataFrame:
+def load_journeys(
+    spark: SparkSession, source: str, period: Period | None = None, *, channel: str | None = None
+) -> DataFrame:
     """The outcomes with the times of all touches and of the demo, which the stored fact lacks."""
     loads = (partial(table.load, spark, source) for table in (LEADS, OPPORTUNITIES))
-    return build_fact(*run_together(spark, loads), None, period)
+    return build_fact(*run_together(spark, loads), None, period, channel=channel)
 
 
 def current_fact(
@@ -196,3 +199,9 @@ def lead_opportunity_fact(spark: SparkSession, source: str, target: Target = Non
     fact = store_fact(warehouse, current_fact(warehouse, source))
     report_repeated_leads(warehouse)
     return fact
+
+
+def _within(rows: DataFrame, period: Period | None, channel: str | None) -> DataFrame:
+    if period:
+        rows = rows.where(period.condition)
+    return rows.where(F.col("sales_channel") == channel) if channel else rows

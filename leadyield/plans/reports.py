@@ -25,6 +25,11 @@ VIEWS = {
 _SEGMENT_KEY = ("sales_channel", "dimension", "segment")
 
 
+def run_report(spark: SparkSession, source: str, report: Report) -> DataFrame:
+    """A formatted report over a source, of whose fact it reads just its own period and channel."""
+    return report.of(load_fact(spark, source, report.period, channel=report.channel))
+
+
 def publish_views(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
     """Put report views over the stored fact into the catalog, and the tables if need be."""
     database = warehouse.database
@@ -72,7 +77,7 @@ def monthly_return(spark: SparkSession, source: str, period: Period = REPORT_PER
     It also shows the counts and the won value from which the standard measures are derived.
     """
     report = Report("sourced_month", measures=tuple(MEASURE_MASKS), period=period)
-    return report.of(load_fact(spark, source, period))
+    return run_report(spark, source, report)
 
 
 def referral_source_return(
@@ -83,7 +88,7 @@ def referral_source_return(
     Only deals record that answer, so all leads without a deal are in the row for a null answer.
     """
     report = Report("how_did_you_hear_about_us_c", period=period)
-    return report.of(load_fact(spark, source, period))
+    return run_report(spark, source, report)
 
 
 def outbound_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -92,7 +97,7 @@ def outbound_return(spark: SparkSession, source: str, period: Period = REPORT_PE
     It is the counterpart of ``location_count_return``, and shows which sizes are worth calling.
     """
     report = Report("location_count_segment", OUTBOUND, period=period)
-    return report.of(load_fact(spark, source, period))
+    return run_report(spark, source, report)
 
 
 def funnel_cells(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -145,7 +150,7 @@ def _published(spark: SparkSession, source: str, target: Target, view: str) -> D
     be. Without one it is a view of this session over the source's fact.
     """
     if target is None:
-        report = VIEWS[view].of(load_fact(spark, source, VIEWS[view].period))
+        report = run_report(spark, source, VIEWS[view])
         report.createOrReplaceTempView(view)
         return report
     warehouse = open_warehouse(spark, target)

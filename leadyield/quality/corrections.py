@@ -28,7 +28,7 @@ def corrected_channel_return(
     """
     inputs = load_inputs(spark, source)
     corrected = (
-        build_fact(*inputs, period, LeadRules(one_sided_touches=True))
+        build_fact(*inputs, period, rules=LeadRules(one_sided_touches=True))
         .groupBy("sales_channel")
         .agg(*measures.return_totals())
         .withColumn("total_return", F.col("total_ltv") - F.col("total_cac"))

@@ -96,12 +96,15 @@ def test_sketches_stay_close_when_they_are_full(spark):
         "make_date(2024, 1 + int(id >= 60000), 1) AS sourced_month",
         "if(id % 150000 < 100000, 'M', NULL) AS marketplaces_used_json",
         "if(id % 150000 >= 70000, 'T', NULL) AS online_ordering_used_json",
+        "CAST(id AS DECIMAL(24, 6)) AS total_cac",
     )
     reach = sorted(sketches.estimate_reach(sketches.reach_sketches(leads)).collect())
     assert reach[0][2:] == approx((60_000, 60_000, 60_000, 60_000), rel=0.03)
     assert reach[1][2:] == approx((240_000, 150_000, 90_000, 90_000), rel=0.03)
     overlap = sketches.estimate_overlap(leads).first()
     assert overlap[2:] == approx((100_000, 80_000, 30_000), rel=0.04)
+    february = max(sketches.estimate_quantiles(leads, ["total_cac"]).collect())
+    assert february[3:] == approx((240_000, 120_000, 180_000, 240_000, 288_000), abs=480)
 
 
 def test_a_quantile_too_long_for_a_double_is_still_one_of_the_values(spark, tmp_path):
