@@ -10,6 +10,7 @@ from leadyield.functions.text import ascii_lower
 # The English month abbreviations used in labels such as "Mar-24".
 MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+# The exact forms of a date text and of a month label.
 _DATE_FORM = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MONTH_FORM = rf"(?i)\A({'|'.join(MONTH_NAMES)})-[0-9]{{2}}\z"
 

@@ -163,7 +163,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         topics.lost_note_topics,
         clusters.cluster_leads,
     ),
-    "Streams, run over whole tables": (
+    "Stream backfills": (
         ingest.stream_stage_leads,
         ingest.stream_stage_opportunities,
         ingest.stream_lead_exports,

@@ -19,6 +19,7 @@ TOUCH_TIMES = {
     "text": "first_text_sent_ts",
     "meeting": "first_meeting_booked_ts",
 }
+# The touches that can source an outbound lead, and the counts that make up the activity score.
 FIRST_TOUCHES = ("first_sales_call_ts", "first_text_sent_ts")
 TOUCH_COUNTS = ("sales_call_count", "sales_text_count", "sales_email_count")
 

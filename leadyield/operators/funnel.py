@@ -26,6 +26,7 @@ from leadyield.functions.formatting import (
 from leadyield.functions.measures import COST_TOTAL, VALUE_TOTAL, percent
 from leadyield.terms import CONVERTED, LOST, REPORT_PERIOD, WON, Period
 
+# The columns by which reports can be cut. With channel and stage they make up a cell.
 SEGMENT_DIMENSIONS = (
     "sourced_month",
     "location_count_segment",
@@ -71,6 +72,7 @@ MEASURE_MASKS = {
     "total_return": MONEY,
     "return_rate": WIDE_RATE,
 }
+# The measures of the standard reports, in column order.
 STANDARD_MEASURES = (
     "lead_total_count",
     "lead_connected_rate",

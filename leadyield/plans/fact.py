@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 REPEATED_LEADS_TABLE = "repeated_leads"
 
+# The columns that the fact takes from a lead's deal.
 DEAL_COLUMNS = (
     "opportunity_id",
     "stage_name",

@@ -17,6 +17,7 @@ from leadyield.operators.segments import segment_by_count, segment_by_range, val
 from leadyield.plans.staging import LEADS
 from leadyield.terms import STANDARD_PRICING, Pricing
 
+# The count column of each list, and the segment column of each count that has one.
 LIST_COUNTS = {
     "marketplaces_used_json": "marketplaces_count",
     "online_ordering_used_json": "online_ordering_count",

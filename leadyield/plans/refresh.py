@@ -16,16 +16,19 @@ from leadyield.session import run_together
 from leadyield.sources.schemas import MART_SOURCES
 from leadyield.sources.tables import source_fingerprint
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
-from leadyield.terms import FACT_TABLE
+from leadyield.terms import FACT_TABLE, REPORT_PERIOD, Period
 
 MART_TABLES = (*(table.name for table in (*STAGED_TABLES, *BRIDGES)), FACT_TABLE)
 
 
-def build_mart(warehouse: Warehouse, source: str, resume: bool = False) -> list[str]:
+def build_mart(
+    warehouse: Warehouse, source: str, period: Period = REPORT_PERIOD, resume: bool = False
+) -> list[str]:
     """Rebuild all tables and publish the views. Returns the names of the tables it could keep.
 
-    Each table is tagged with a fingerprint of the source. With ``resume``, tables that an earlier
-    run finished from the very same source are kept, so a restart only does what is missing.
+    The tables hold all months; ``period`` is what the views report on. Each table is tagged with a
+    fingerprint of the source. With ``resume``, tables that an earlier run finished from the very
+    same source are kept, so a restart only does what is missing.
     """
     spark = warehouse.spark
     # Taken before the tables are read: if the source changes in between, a restart rebuilds.
@@ -36,10 +39,10 @@ def build_mart(warehouse: Warehouse, source: str, resume: bool = False) -> list[
         store_fact(warehouse, current_fact(warehouse, source), tag)
     leads = warehouse.read(LEADS.name)
     bridges = [partial(b.store, warehouse, leads, tag) for b in BRIDGES if b.name not in kept]
-    on_the_fact = [partial(step, warehouse) for step in (report_repeated_leads, publish_views)]
+    audit = partial(report_repeated_leads, warehouse)
     # From here on each table is named as it is stored, so the views need not wait for the bridges.
     warehouse.publish()
-    run_together(spark, [*bridges, *on_the_fact])
+    run_together(spark, [*bridges, audit, partial(publish_views, warehouse, period)])
     return kept
 
 
@@ -59,23 +62,27 @@ def describe_mart(warehouse: Warehouse) -> DataFrame:
     return union_all(run_together(warehouse.spark, (partial(describe, name) for name in kinds)))
 
 
-def refresh_mart(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def refresh_mart(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Rebuild the whole mart from the raw tables. This is the job to schedule.
 
     It checks all raw schemas, then replaces the four staged tables, the fact and the three
     bridges, and publishes the four report views. Gives the size of each table and view.
     """
     warehouse = open_warehouse(spark, target)
-    build_mart(warehouse, source)
+    build_mart(warehouse, source, period)
     return describe_mart(warehouse)
 
 
-def finish_refresh(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def finish_refresh(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Complete a refresh that was interrupted, building only the tables that are missing.
 
     Nothing is reused if the source has changed since. Gives what ``refresh_mart`` gives, with
     ``reused`` marking the tables that were finished already.
     """
     warehouse = open_warehouse(spark, target)
-    kept = build_mart(warehouse, source, resume=True)
+    kept = build_mart(warehouse, source, period, resume=True)
     return describe_mart(warehouse).withColumn("reused", F.col("object_name").isin(kept))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,45 +31,56 @@ def run_report(spark: SparkSession, source: str, report: Report) -> DataFrame:
     return report.of(load_fact(spark, source, report.period, channel=report.channel))
 
 
-def publish_views(warehouse: Warehouse, views: Collection[str] = tuple(VIEWS)) -> None:
+def publish_views(
+    warehouse: Warehouse, period: Period = REPORT_PERIOD, views: Collection[str] = tuple(VIEWS)
+) -> None:
     """Put report views over the stored fact into the catalog, and the tables if need be."""
     database = warehouse.database
     if not database.exists():
         warehouse.publish()
     for name in views:
-        database.publish_view(name, VIEWS[name].sql(database.qualified(FACT_TABLE)))
+        report = replace(VIEWS[name], period=period)
+        database.publish_view(name, report.sql(database.qualified(FACT_TABLE)))
 
 
-def channel_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def channel_return(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Publish the main report: how inbound and outbound convert, cost and pay back.
 
     Gives the rows of the view ``channel_return_v``, one per channel, as aligned text.
     """
-    return _published(spark, source, target, "channel_return_v")
+    return _published(spark, source, target, period, "channel_return_v")
 
 
-def location_count_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def location_count_return(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Publish funnel and return of inbound leads by their number of locations.
 
     Gives the rows of the view ``location_count_return_v``, one per size band.
     """
-    return _published(spark, source, target, "location_count_return_v")
+    return _published(spark, source, target, period, "location_count_return_v")
 
 
-def marketplaces_count_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def marketplaces_count_return(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Publish funnel and return of inbound leads by how many marketplaces they use.
 
     Gives the rows of the view ``marketplaces_count_return_v``, one per number and one for unknown.
     """
-    return _published(spark, source, target, "marketplaces_count_return_v")
+    return _published(spark, source, target, period, "marketplaces_count_return_v")
 
 
-def online_ordering_return(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
+def online_ordering_return(
+    spark: SparkSession, source: str, target: Target = None, period: Period = REPORT_PERIOD
+) -> DataFrame:
     """Publish funnel and return of inbound leads by how many ordering tools they use.
 
     Gives the rows of the view ``online_ordering_return_v``: one tool, several, or no list at all.
     """
-    return _published(spark, source, target, "online_ordering_return_v")
+    return _published(spark, source, target, period, "online_ordering_return_v")
 
 
 def monthly_return(spark: SparkSession, source: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -143,19 +155,21 @@ def return_cube(spark: SparkSession, source: str, period: Period = REPORT_PERIOD
     )
 
 
-def _published(spark: SparkSession, source: str, target: Target, view: str) -> DataFrame:
+def _published(
+    spark: SparkSession, source: str, target: Target, period: Period, view: str
+) -> DataFrame:
     """Publish a report view and read it.
 
     With a target it is a catalog view over the fact stored there, which is built first if need
     be. Without one it is a view of this session over the source's fact.
     """
     if target is None:
-        report = run_report(spark, source, VIEWS[view])
+        report = run_report(spark, source, replace(VIEWS[view], period=period))
         report.createOrReplaceTempView(view)
         return report
     warehouse = open_warehouse(spark, target)
     stored_fact(warehouse, source)
-    publish_views(warehouse, [view])
+    publish_views(warehouse, period, [view])
     return warehouse.database.read(view)
 
 

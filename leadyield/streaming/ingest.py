@@ -21,7 +21,7 @@ from leadyield.sources.exports import (
     judge_lines,
     rejected_lines,
 )
-from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import LARGE_STATE, StreamJob
 
 LOAD_LOG_TABLE = "export_load_log"
@@ -37,12 +37,12 @@ def lead_staging_job(warehouse: Warehouse) -> StreamJob:
     return StreamJob("lead_staging", warehouse, ("leads",), clean_leads, _append_leads)
 
 
-def stream_stage_leads(spark: SparkSession, source: str) -> DataFrame:
+def stream_stage_leads(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Stage leads and build their bridges as a stream, and give the staged table.
 
     The four tables end up as a full refresh would leave them, without waiting for one.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     lead_staging_job(warehouse).backfill(source)
     return warehouse.read(LEADS.name)
 
@@ -70,12 +70,14 @@ def opportunity_staging_job(warehouse: Warehouse) -> StreamJob:
     )
 
 
-def stream_stage_opportunities(spark: SparkSession, source: str) -> DataFrame:
+def stream_stage_opportunities(
+    spark: SparkSession, source: str, target: Target = None
+) -> DataFrame:
     """Stage opportunities as a stream, and give the staged table.
 
     A copy of an earlier row is dropped however long after it the copy arrives.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     opportunity_staging_job(warehouse).backfill(source)
     return warehouse.read(OPPORTUNITIES.name)
 
@@ -119,12 +121,12 @@ def lead_outcomes_job(warehouse: Warehouse) -> StreamJob:
     )
 
 
-def stream_lead_outcomes(spark: SparkSession, source: str) -> DataFrame:
+def stream_lead_outcomes(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Pair leads with their deals as two streams, so that a win shows as soon as both are known.
 
     Gives the rows of ``lead_outcomes``, one per converted lead and version of its deal.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     lead_outcomes_job(warehouse).backfill(source)
     return warehouse.read(OUTCOMES_TABLE)
 
@@ -134,12 +136,12 @@ def export_loading_job(warehouse: Warehouse) -> StreamJob:
     return StreamJob("export_loading", warehouse, ("lead_export_lines",), judge_lines, _load_lines)
 
 
-def stream_lead_exports(spark: SparkSession, source: str) -> DataFrame:
+def stream_lead_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Load lead exports as a stream, and give each file's count of lines by outcome.
 
     The log also names a file's first broken line, which is where to look when an export fails.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     export_loading_job(warehouse).backfill(source)
     return warehouse.read(LOAD_LOG_TABLE)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Callable, Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,6 @@ from pyspark.sql.streaming import StreamingQuery
 from leadyield.session import SHUFFLE_PARTITIONS, configured, run_together, shuffle_partitions
 from leadyield.sources.files import Folder
 from leadyield.sources.schemas import SCHEMAS
-from leadyield.sources.scratch import scratch_path
 from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Warehouse
 
@@ -94,13 +94,14 @@ class StreamJob:
             return writer.start()
 
     def backfill(self, source: str) -> None:
-        """Feed the whole tables of a source through the job.
+        """Feed the whole tables of a source through the job, before it starts on new files.
 
         They are landed as several deliveries. The job is stopped midway and resumed from its
         checkpoint, as a scheduled job would be, so a backfill also proves that it can restart.
+        The deliveries are made once per warehouse: calling this again only finishes what is left.
         """
         spark = self.warehouse.spark
-        folder = Folder(spark, scratch_path(spark, "deliveries"))
+        folder = Folder(spark, self.warehouse.root.path(f"_deliveries/{self.name}"))
         packs = (partial(_pack, spark, source, table, folder) for table in self.tables)
         files = max(run_together(spark, packs))
         # Spark never merges state partitions, so a small table must not be given too many.
@@ -116,12 +117,14 @@ class StreamJob:
 
 
 def _pack(spark: SparkSession, source: str, table: str, folder: Folder) -> int:
-    """Deal a table's rows out to the deliveries in turn, and return the files in the first."""
-    rows = read_source(spark, source, table)
-    dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
-    dealt.write.partitionBy("delivery").parquet(folder.path(f"packed/{table}"))
-    first = f"packed/{table}/delivery=0"
-    if not folder.exists(first):
-        # Even an empty table needs one file, or no batch would run and no table be created.
-        rows.limit(0).write.parquet(folder.path(first))
-    return folder.count_files(first)
+    """Deal a table's rows out to the deliveries, unless done before. Counts the first's files."""
+    first = f"{table}/delivery=0"
+    if not folder.exists(f"packed/{table}"):
+        rows, draft = read_source(spark, source, table), f"draft_{uuid4().hex}"
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
+        dealt.write.partitionBy("delivery").parquet(folder.path(f"{draft}/{table}"))
+        if not folder.exists(f"{draft}/{first}"):
+            # Even an empty table needs one file, or no batch would run and no table be created.
+            rows.limit(0).write.parquet(folder.path(f"{draft}/{first}"))
+        folder.move(f"{draft}/{table}", f"packed/{table}")
+    return sum(folder.count_files(f"{place}/{first}") for place in ("packed", "landing"))

@@ -16,7 +16,7 @@ from leadyield.operators.rows import union_all
 from leadyield.operators.skew import skew_join
 from leadyield.plans.leads import with_attribution
 from leadyield.plans.staging import LEADS, clean_leads
-from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
 from leadyield.terms import COHORT
 
@@ -57,12 +57,12 @@ def live_funnel_job(warehouse: Warehouse, source: str) -> StreamJob:
     return StreamJob("live_funnel", warehouse, ("lead_changes",), clean_leads, post_changes)
 
 
-def stream_live_funnel(spark: SparkSession, source: str) -> DataFrame:
+def stream_live_funnel(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Apply the lead changes as a stream, and give the funnel counts of each channel and month.
 
     A lead that is deleted or moves to another month takes back what it had added.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     live_funnel_job(warehouse, source).backfill(source)
     return warehouse.read(FUNNEL_TABLE)
 

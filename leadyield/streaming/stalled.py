@@ -20,7 +20,7 @@ from leadyield.operators.rows import union_all
 from leadyield.operators.skew import skew_join
 from leadyield.plans.staging import clean_opportunities
 from leadyield.sources.scratch import materialize
-from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
 
 BURSTS_TABLE = "deal_bursts"
@@ -103,12 +103,12 @@ def stalled_deals_job(warehouse: Warehouse) -> StreamJob:
     return StreamJob("stalled_deals", warehouse, tables, clean_opportunities, update_flags)
 
 
-def stream_stalled_deals(spark: SparkSession, source: str) -> DataFrame:
+def stream_stalled_deals(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Follow the deal changes as a stream, and flag open deals that go quiet for over 14 days.
 
     Gives one row per silence. Those without ``resumed_at`` still last, and need a follow-up.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     stalled_deals_job(warehouse).backfill(source)
     return stalled_deals(warehouse)
 

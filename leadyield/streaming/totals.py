@@ -13,7 +13,7 @@ from leadyield.operators.rows import fan_out, union_all
 from leadyield.plans.leads import with_attribution
 from leadyield.plans.spend import ADVERTISING_LINE, carrying_channel, current_spend
 from leadyield.plans.staging import clean_leads
-from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import SMALL_STATE, StreamJob
 
 UNIT_COSTS_TABLE = "monthly_unit_costs"
@@ -66,12 +66,12 @@ def unit_costs_job(warehouse: Warehouse, source: str) -> StreamJob:
     )
 
 
-def stream_monthly_unit_costs(spark: SparkSession, source: str) -> DataFrame:
+def stream_monthly_unit_costs(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Total leads as a stream, and give each month's cost per lead and per sales touch.
 
     Every arriving lead lowers the unit costs of its month, however late it comes.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     unit_costs_job(warehouse, source).backfill(source)
     return warehouse.read(UNIT_COSTS_TABLE)
 
@@ -109,11 +109,11 @@ def weekly_touches_job(warehouse: Warehouse) -> StreamJob:
     )
 
 
-def stream_weekly_touches(spark: SparkSession, source: str) -> DataFrame:
+def stream_weekly_touches(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Count forms, first calls, first texts and meetings as a stream, in sliding weeks.
 
     Whole weeks even out the weekend dip. Gives one row per first day, channel and kind of touch.
     """
-    warehouse = open_warehouse(spark, None)
+    warehouse = open_warehouse(spark, target)
     weekly_touches_job(warehouse).backfill(source)
     return warehouse.read(WEEKLY_TOUCHES_TABLE)

@@ -66,5 +66,6 @@ class Pricing:
     months: int
 
 
+# The months that reports cover, and the price list by which leads are valued, by default.
 REPORT_PERIOD = Period(date(2024, 1, 1), date(2024, 7, 1))
 STANDARD_PRICING = Pricing(take_rate=Decimal("0.05"), monthly_fee=500, months=12)

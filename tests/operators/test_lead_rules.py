@@ -1,4 +1,4 @@
-"""The row-by-row operators: cleaning, lists, attribution and segments."""
+"""The row-by-row operators: cleaning, lists, attribution and segments. All rows are made up."""
 
 from datetime import date
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Changing a stored mart: merges, month rebuilds, restated spend and resolved conflicts."""
+"""Changing a stored mart: merges, month rebuilds, restated spend and resolved conflicts.
+
+All rows, the unreadable revision included, are made up for the tests.
+"""
 
 from datetime import date
 

@@ -93,6 +93,13 @@ def test_reports_cover_the_period_they_are_given(spark, example_source):
     assert [row.sourced_month for row in report.collect()] == [FEBRUARY, JULY]
 
 
+def test_a_view_can_be_published_for_another_period(spark, example_source, warehouse):
+    reports.channel_return(spark, example_source, warehouse, Period.parse("2024-07:2024-07"))
+    assert [row[:2] for row in unpadded(warehouse.database.read("channel_return_v"))] == [
+        ["Inbound", "1"]
+    ]
+
+
 def test_a_lead_that_was_only_called_counts_once_corrected(spark, example_source):
     columns = ["sales_channel", "standard_lead_count", "lead_count", "total_return"]
     corrected = corrected_channel_return(spark, example_source).select(*columns)

@@ -86,6 +86,21 @@ def test_a_replayed_batch_changes_no_flags(warehouse, deliver, odd_source):
     assert_matches_sql(stalled.stalled_deals(warehouse), odd_source, "stream_stalled_deals")
 
 
+def test_a_backfill_counts_once_and_the_stream_carries_on(spark, warehouse, deliver, tmp_path):
+    deals = [opportunity(name) for name in "abcd"]
+    source = write_source(tmp_path / "raw", opportunities=deals, leads=[lead("L1", deal="a")])
+    for _ in range(2):
+        assert ingest.stream_lead_outcomes(spark, source, warehouse).count() == 1
+    deliver(ingest.lead_outcomes_job(warehouse), leads=[lead("L2", deal="d")], opportunities=deals)
+    pairs = warehouse.read(ingest.OUTCOMES_TABLE).select("lead_id", "opportunity_id")
+    assert_same_rows(pairs, [("L1", "a"), ("L2", "d")])
+
+
+def test_a_backfill_runs_in_several_batches(spark, warehouse, example_source):
+    ingest.stream_stage_leads(spark, example_source, warehouse)
+    assert list(warehouse.version("leads_stg").folders) == [f"lead_staging-{n}" for n in range(3)]
+
+
 def test_a_file_counts_however_old_it_is(warehouse, deliver):
     job = ingest.lead_staging_job(warehouse)
     deliver(job, leads=[lead("fresh")])
