@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.functions.lists import count_pieces, distinct_items, list_pieces, piece_item
@@ -19,9 +19,14 @@ def explode_list(rows: DataFrame, key: str, column: str, out: str) -> DataFrame:
     return pieces.withColumn(out, piece_item(F.col("piece")))
 
 
+def natural_key(key: str, piece: str) -> Column:
+    """The text that identifies a list row: ``key`` and the trimmed ``piece``; null if either is."""
+    return F.concat(key, F.trim(piece))
+
+
 def add_surrogate_key(rows: DataFrame, key: str, piece: str, out: str) -> DataFrame:
-    """Add the hex SHA-256 of ``key`` followed by the trimmed ``piece``; null for a null key."""
-    return rows.withColumn(out, F.sha2(F.concat(key, F.trim(piece)), 256))
+    """Add the hex SHA-256 of each row's :func:`natural_key`."""
+    return rows.withColumn(out, F.sha2(natural_key(key, piece), 256))
 
 
 def count_list_items(

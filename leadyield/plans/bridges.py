@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions.lists import distinct_items, tagged_items
-from leadyield.operators.lists import add_surrogate_key, explode_list
+from leadyield.operators.lists import add_surrogate_key, explode_list, natural_key
 from leadyield.plans.staging import LEADS
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 
@@ -40,6 +40,11 @@ class Bridge:
         keyed = add_surrogate_key(pieces, "lead_id", "piece", self.key)
         return keyed.select(self.key, "lead_id", self.kind)
 
+    def unhashed_keys(self, leads: DataFrame) -> DataFrame:
+        """The texts behind the keys. They repeat just when the keys do, and are far shorter."""
+        pieces = explode_list(leads, "lead_id", self.list_column, self.kind)
+        return pieces.select(natural_key("lead_id", "piece").alias(self.key))
+
     def store(self, warehouse: Warehouse, leads: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace the stored bridge with that of ``leads``, and return it as read back."""
         return warehouse.replace(self.name, self.build(leads), key=self.key, tag=tag)

@@ -46,7 +46,7 @@ def audit_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """
     tables = {table.name: (table.load(spark, source), table.key) for table in STAGED_TABLES}
     leads, _ = tables[LEADS.name]
-    bridges = {bridge.name: (bridge.build(leads), bridge.key) for bridge in BRIDGES}
+    bridges = {bridge.name: (bridge.unhashed_keys(leads), bridge.key) for bridge in BRIDGES}
     return audit_keys(tables | bridges)
 
 
