@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from leadyield.jobs import JOB_GROUPS, JOBS, STREAMS
 from leadyield.session import create_session
 from leadyield.sources.warehouse import Warehouse
-from leadyield.streaming.job import DEFAULT_FILES_PER_BATCH
+from leadyield.streaming.inputs import DEFAULT_FILES_PER_BATCH
 from leadyield.terms import Period
 
 _SOURCE_HELP = "a folder of raw tables, catalog:<database>, or mart:<folder>"

@@ -34,12 +34,6 @@ class Folder:
         names = (status.getPath().getName() for status in listing)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def count_files(self, relative: str) -> int:
-        """The number of files in a subfolder, at any depth; 0 if it does not exist."""
-        if not self.exists(relative):
-            return 0
-        return self._system.getContentSummary(self._hadoop_path(relative)).getFileCount()
-
     def move(self, old: str, new: str) -> None:
         """Rename a file or folder, creating the new parent; fail rather than replace something."""
         if self.exists(new):

@@ -35,7 +35,7 @@ def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}")
     else:
-        rows = spark.read.parquet(_path(source, table))
+        rows = spark.read.parquet(table_path(source, table))
     return spread_out(check_schema(rows, table))
 
 
@@ -77,13 +77,14 @@ def source_fingerprint(spark: SparkSession, source: str, tables: Sequence[str])
     if source.startswith(CATALOG_PREFIX):
         parts = [read_source(spark, source, table) for table in tables]
     else:
-        paths = [_path(source, table) for table in tables]
+        paths = [table_path(source, table) for table in tables]
         listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
         parts = [listing.select("path", "length", "modificationTime")]
     return "/".join(str(part.agg(bag_hash(part.columns)).first()[0]) for part in parts)
 
 
-def _path(source: str, table: str) -> str:
+def table_path(source: str, table: str) -> str:
+    """Where a source folder holds a raw table."""
     if source.startswith(MART_PREFIX):
         raise ValueError(f"this job reads the raw table {table}, which a mart does not hold")
     return f"{source.rstrip('/')}/{table}.parquet"

@@ -1,26 +1,18 @@
-"""What all streaming jobs share: file sources, checkpoints, and backfill from stored tables."""
+"""What all streaming jobs share: checkpoints, state settings, and backfill from whole tables."""
 
 from __future__ import annotations
 
-import dataclasses
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from leadyield.session import SHUFFLE_PARTITIONS, configured, run_together, shuffle_partitions
 from leadyield.sources.files import Folder
-from leadyield.sources.schemas import SCHEMAS
-from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Warehouse
-
-DEFAULT_FILES_PER_BATCH = 1000
-
-# By default Spark passes over a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
+from leadyield.streaming.inputs import DEFAULT_FILES_PER_BATCH, FileInput, in_several_files
 
 # Every state partition writes a file per batch, so totals that the calendar bounds get only a few.
 SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
@@ -37,12 +29,8 @@ LARGE_STATE = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
-# A backfill lands a table in three deliveries, and restarts the job between these two runs.
-_BACKFILL_RUNS = ((0, 1), (2,))
-_DELIVERIES = sum(map(len, _BACKFILL_RUNS))
-
 
-@dataclasses.dataclass(frozen=True)
+@dataclass(frozen=True)
 class StreamJob:
     """A streaming query from landing raw files to the tables of a warehouse.
 
@@ -63,7 +51,7 @@ class StreamJob:
     transform: Callable[..., DataFrame]
     store: Callable[[Warehouse, DataFrame, str], None]
     output_mode: str = "append"
-    settings: Mapping[str, str] = dataclasses.field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(
         self, landing: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
@@ -73,58 +61,50 @@ class StreamJob:
         With an interval such as ``"1 minute"`` the query keeps looking for new files. Without one
         it stops when it has processed those that are there.
         """
+        inputs = [FileInput(table, f"{landing}/{table}", files_per_batch) for table in self.tables]
+        return self._start(inputs, every)
+
+    def backfill(self, source: str) -> None:
+        """Feed the whole tables of a source through the job, in several batches.
+
+        The job is stopped after its first file and then resumed from its checkpoint, so a job that
+        cannot restart fails at once rather than hours in. Calling this again finishes what is left.
+        """
+        spark = self.warehouse.spark
+        copies = Folder(spark, self.warehouse.root.path(f"_inputs/{self.name}"))
+        splits = (partial(in_several_files, spark, source, table, copies) for table in self.tables)
+        first_files, all_files, file_count = [], [], 0
+        for table, folder in zip(self.tables, run_together(spark, splits), strict=True):
+            names = folder.names()
+            per_batch = min(max(len(names) // 2, 1), DEFAULT_FILES_PER_BATCH)
+            first_files.append(FileInput(table, folder.location, only=names[0]))
+            all_files.append(FileInput(table, folder.location, per_batch))
+            file_count += len(names)
+        job = self._sized_for(file_count)
+        # An unfinished batch of an earlier run must be replayed with all its files in view.
+        if not self.warehouse.root.exists(self._checkpoint):
+            job._start(first_files).awaitTermination()
+        job._start(all_files).awaitTermination()
+
+    @property
+    def _checkpoint(self) -> str:
+        return f"_checkpoints/{self.name}"
+
+    def _sized_for(self, file_count: int) -> StreamJob:
+        """Spark never merges state partitions, so a small input must not be given too many."""
+        spark = self.warehouse.spark
+        useful = max(file_count, spark.sparkContext.defaultParallelism)
+        partitions = {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}
+        return replace(self, settings={**partitions, **self.settings})
+
+    def _start(self, inputs: Sequence[FileInput], every: str | None = None) -> StreamingQuery:
         spark = self.warehouse.spark
-        options = {
-            "maxFilesPerTrigger": files_per_batch,
-            "maxFileAge": _ANY_FILE_AGE,
-            "recursiveFileLookup": True,
-        }
-        streams = (
-            spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{landing}/{table}")
-            for table in self.tables
-        )
         writer = (
-            self.transform(*streams)
+            self.transform(*(files.read(spark) for files in inputs))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda rows, no: self.store(self.warehouse, rows, f"{self.name}-{no}"))
-            .option("checkpointLocation", self.warehouse.root.path(f"_checkpoints/{self.name}"))
+            .option("checkpointLocation", self.warehouse.root.path(self._checkpoint))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
         with configured(spark, self.settings):
             return writer.start()
-
-    def backfill(self, source: str) -> None:
-        """Feed the whole tables of a source through the job, before it starts on new files.
-
-        They are landed as several deliveries. The job is stopped midway and resumed from its
-        checkpoint, as a scheduled job would be, so a backfill also proves that it can restart.
-        The deliveries are made once per warehouse: calling this again only finishes what is left.
-        """
-        spark = self.warehouse.spark
-        folder = Folder(spark, self.warehouse.root.path(f"_deliveries/{self.name}"))
-        packs = (partial(_pack, spark, source, table, folder) for table in self.tables)
-        files = max(run_together(spark, packs))
-        # Spark never merges state partitions, so a small table must not be given too many.
-        useful = max(files * _DELIVERIES, spark.sparkContext.defaultParallelism)
-        partitions = {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}
-        job = dataclasses.replace(self, settings={**partitions, **self.settings})
-        for deliveries in _BACKFILL_RUNS:
-            for name in (f"{table}/delivery={no}" for table in self.tables for no in deliveries):
-                if folder.exists(f"packed/{name}"):
-                    folder.move(f"packed/{name}", f"landing/{name}")
-            query = job.start(folder.path("landing"), min(files, DEFAULT_FILES_PER_BATCH))
-            query.awaitTermination()
-
-
-def _pack(spark: SparkSession, source: str, table: str, folder: Folder) -> int:
-    """Deal a table's rows out to the deliveries, unless done before. Counts the first's files."""
-    first = f"{table}/delivery=0"
-    if not folder.exists(f"packed/{table}"):
-        rows, draft = read_source(spark, source, table), f"draft_{uuid4().hex}"
-        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % _DELIVERIES)
-        dealt.write.partitionBy("delivery").parquet(folder.path(f"{draft}/{table}"))
-        if not folder.exists(f"{draft}/{first}"):
-            # Even an empty table needs one file, or no batch would run and no table be created.
-            rows.limit(0).write.parquet(folder.path(f"{draft}/{first}"))
-        folder.move(f"{draft}/{table}", f"packed/{table}")
-    return sum(folder.count_files(f"{place}/{first}") for place in ("packed", "landing"))

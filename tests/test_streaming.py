@@ -96,9 +96,28 @@ def test_a_backfill_counts_once_and_the_stream_carries_on(spark, warehouse, deli
     assert_same_rows(pairs, [("L1", "a"), ("L2", "d")])
 
 
-def test_a_backfill_runs_in_several_batches(spark, warehouse, example_source):
-    ingest.stream_stage_leads(spark, example_source, warehouse)
+@pytest.mark.parametrize(("source", "copied"), [("example_source", ["leads"]), ("odd_source", [])])
+def test_a_backfill_takes_several_batches_and_copies_only_a_single_file(
+    request, spark, warehouse, source, copied
+):
+    ingest.stream_stage_leads(spark, request.getfixturevalue(source), warehouse)
     assert list(warehouse.version("leads_stg").folders) == [f"lead_staging-{n}" for n in range(3)]
+    assert warehouse.root.names("_inputs/lead_staging") == copied
+
+
+@pytest.mark.parametrize("fatal_batch", ["lead_staging-0", "lead_staging-1"])
+def test_an_interrupted_backfill_loses_no_row(warehouse, odd_source, fatal_batch):
+    job = ingest.lead_staging_job(warehouse)
+
+    def store_or_die(target, rows, batch):
+        if batch == fatal_batch:
+            raise OSError("power cut")
+        job.store(target, rows, batch)
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        dataclasses.replace(job, store=store_or_die).backfill(odd_source)
+    job.backfill(odd_source)
+    assert_matches_sql(warehouse.read("leads_stg"), odd_source, "stage_leads")
 
 
 def test_a_file_counts_however_old_it_is(warehouse, deliver):
