@@ -77,15 +77,15 @@ def update_flags(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
         flagged = flag_bursts(merge_bursts(arrived), _latest(changes, "changed_at"))
         warehouse.replace(BURSTS_TABLE, flagged, month_column=_MONTH, tag=batch)
         return
-    stored = warehouse.read(BURSTS_TABLE).drop("stalled")
-    deals = changes.select(_KEY)
-    old = skew_join(stored, deals, _KEY, "left_semi")
+    stored = warehouse.read(BURSTS_TABLE)
+    old = skew_join(stored, changes.select(_KEY), _KEY, "left_semi")
     new = materialize(merge_bursts(union_all([old, arrived])))
-    # As the clock moves on, deals that were recently active can stall without being in the batch.
-    recent = stored.where(~_is_long(F.col(_ENDED), _latest(stored, _ENDED)))
-    moved = union_all(rows.select(_MONTH) for rows in (old, new, recent))
+    # As the clock moves on, open deals can stall without being in the batch.
+    active = stored.where(F.col("last.is_open") & ~F.col("stalled"))
+    moved = union_all(rows.select(_MONTH) for rows in (old, new, active))
     months = [row[_MONTH] for row in moved.distinct().collect()]
-    bursts = replace_records(stored.where(in_months(_MONTH, months)), deals, new, _KEY)
+    rewritten = stored.where(in_months(_MONTH, months)).drop("stalled")
+    bursts = replace_records(rewritten, new, new, _KEY)
     clock = _latest(union_all([stored, new]), _ENDED)
     warehouse.replace_months(BURSTS_TABLE, flag_bursts(bursts, clock), months, tag=batch)
 
