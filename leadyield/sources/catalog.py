@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ WRITE_COLUMN = "write_id"
 # How Spark spells a null in the name of a partition folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# The value of each partition column, as text.
+Partition = dict[str, str | None]
+
 
 def month_folder(column: str, month: date | None) -> str:
     """The name of the partition folder in which Spark stores a month."""
@@ -61,7 +65,6 @@ class Database:
     def point_table(
         self,
         table: str,
-        version: int,
         schema: StructType,
         folders: Collection[str],
         month_column: str | None,
@@ -69,35 +72,48 @@ class Database:
     ) -> None:
         """Make the name ``table`` show the given folders, in one step.
 
-        A catalog cannot move several partitions at once. So each version becomes an external
-        table of its own, and the plain name is a view that is switched over when that is ready.
-        The version before stays for readers that are just looking it up.
+        A catalog cannot swap several partitions at once. So folders are only ever added to an
+        external table, and the plain name is a view that picks the current ones out of it. There
+        is one such table for each set of columns that the stored table has had.
         """
-        files = self.qualified(f"{table}__v{version}")
+        definition = schema.toNullable().toDDL()
+        files = self.qualified(f"{table}__files_{crc32(definition.encode()):08x}")
         partition_columns = ", ".join(filter(None, [WRITE_COLUMN, month_column]))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files} "
-            f"({schema.toNullable().toDDL()}, {WRITE_COLUMN} STRING) USING parquet "
-            f"PARTITIONED BY ({partition_columns}) LOCATION {_literal(f'{self.location}/{table}')}"
+            f"CREATE TABLE IF NOT EXISTS {files} ({definition}, {WRITE_COLUMN} STRING) "
+            f"USING parquet PARTITIONED BY ({partition_columns}) "
+            f"LOCATION {_literal(f'{self.location}/{table}')}"
         )
-        if folders:
-            partitions = " ".join(f"PARTITION ({_partition_values(path)})" for path in folders)
-            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {partitions}")
+        current = "false"
+        if partitions := [_partition_values(folder) for folder in folders]:
+            additions = " ".join(map(_partition_clause, partitions))
+            self.spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {additions}")
+            current = _one_of(partitions, partition_columns)
         columns = ", ".join(f"`{name}`" for name in schema.names)
-        self.publish_view(table, f"SELECT {columns} FROM {files}", key)
-        if version > 2:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{table}__v{version - 2}')}")
+        self.publish_view(table, f"SELECT {columns} FROM {files} WHERE {current}", key)
 
     @property
     def _description(self) -> str:
         return f"Tables stored under {self.location}"
 
 
-def _partition_values(folder: str) -> str:
+def _partition_values(folder: str) -> Partition:
     pairs = (level.split("=") for level in folder.split("/"))
-    return ", ".join(
-        f"{column} = {'NULL' if value == NULL_PARTITION else _literal(value)}"
-        for column, value in pairs
+    return {column: None if value == NULL_PARTITION else value for column, value in pairs}
+
+
+def _partition_clause(partition: Partition) -> str:
+    values = (f"{name} = {_literal(text) if text else 'NULL'}" for name, text in partition.items())
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _one_of(partitions: Collection[Partition], columns: str) -> str:
+    """A condition that just these partitions meet. A metastore can prune by its first half."""
+    writes = sorted({_literal(partition[WRITE_COLUMN]) for partition in partitions})
+    paths = (_literal("/".join(filter(None, partition.values()))) for partition in partitions)
+    return (
+        f"{WRITE_COLUMN} IN ({', '.join(writes)}) "
+        f"AND concat_ws('/', {columns}) IN ({', '.join(paths)})"
     )
 
 

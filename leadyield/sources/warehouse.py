@@ -211,14 +211,8 @@ class Warehouse:
             self._register(table, version)
 
     def _register(self, table: str, version: TableVersion) -> None:
-        self.database.point_table(
-            table,
-            version.number,
-            version.schema,
-            version.folders.values(),
-            version.month_column,
-            version.key,
-        )
+        folders = version.folders.values()
+        self.database.point_table(table, version.schema, folders, version.month_column, version.key)
 
 
 Target = Warehouse | str | None

@@ -1,4 +1,6 @@
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -100,6 +102,23 @@ def test_published_names_follow_later_writes(spark, warehouse):
     assert dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["declared_key"] == "id"
 
 
+def test_a_published_name_follows_a_change_of_columns(spark, warehouse):
+    warehouse.publish()
+    for columns in (["id"], ["id", "'new' AS note"], ["id + 1 AS id"]):
+        stored = warehouse.replace("numbers", spark.range(2).selectExpr(*columns))
+        assert_same_rows(warehouse.database.read("numbers"), stored)
+
+
+def test_a_published_name_never_opens_replaced_files(spark, warehouse):
+    warehouse.publish()
+    rows = monthly(spark, (JANUARY, 1), (None, 2))
+    old = warehouse.replace("monthly", rows, month_column="month")
+    new = warehouse.replace_months("monthly", monthly(spark, (JANUARY, 3)), [JANUARY])
+    (replaced,) = set(old.inputFiles()) - set(new.inputFiles())
+    Path(urlparse(replaced).path).write_text("made-up damage that would fail any read")
+    assert_same_rows(warehouse.database.read("monthly"), [(JANUARY, 3), (None, 2)])
+
+
 def test_a_database_of_other_tables_is_not_taken_over(spark, warehouse, tmp_path):
     warehouse.publish()
     with pytest.raises(ValueError, match="in use for other tables"):
