@@ -33,9 +33,14 @@ def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_group(changes, keys, CHANGE_ORDER)
 
 
-def replace_records(rows: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
-    """Drop all rows whose ``key`` occurs in ``keys``, and add ``new_rows``."""
-    kept = skew_join(rows, keys.select(key), key, "left_anti")
+def replace_records(
+    rows: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str, *, unique_keys: bool = False
+) -> DataFrame:
+    """Drop all rows whose ``key`` occurs in ``keys``, and add ``new_rows``.
+
+    Pass ``unique_keys`` if no key occurs twice in ``keys``, which saves them a shuffle.
+    """
+    kept = skew_join(rows, keys.select(key), key, "left_anti", unique_right=unique_keys)
     return new_rows.select(*rows.columns).unionByName(kept)
 
 
@@ -44,4 +49,4 @@ def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
 
     A change removes every row of its key and, unless it is a delete, stands in their place.
     """
-    return replace_records(rows, latest, latest.where(~is_delete()), key)
+    return replace_records(rows, latest, latest.where(~is_delete()), key, unique_keys=True)

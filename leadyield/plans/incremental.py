@@ -86,14 +86,14 @@ def admit_exported_leads(spark: SparkSession, source: str, target: Target = None
 def sync_bridge(
     warehouse: Warehouse, bridge: Bridge, changed_ids: DataFrame, changed_leads: DataFrame
 ) -> DataFrame:
-    """Replace the bridge rows of ``changed_ids`` with those of ``changed_leads``.
+    """Replace the bridge rows of the distinct ``changed_ids`` with those of ``changed_leads``.
 
     Returns the net difference, as the ``row_delta`` in copies of each bridge row.
     """
     stored, new = warehouse.read(bridge.name), bridge.build(changed_leads)
-    synced = replace_records(stored, changed_ids, new, "lead_id")
+    synced = replace_records(stored, changed_ids, new, "lead_id", unique_keys=True)
     warehouse.replace(bridge.name, synced, key=bridge.key)
-    old = skew_join(stored, changed_ids, "lead_id", "left_semi")
+    old = skew_join(stored, changed_ids, "lead_id", "left_semi", unique_right=True)
     return (
         union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         .groupBy(F.col(bridge.key).alias("bridge_id"), "lead_id", F.col(bridge.kind).alias("item"))
@@ -112,8 +112,8 @@ def sync_lead_bridges(spark: SparkSession, source: str, target: Target = None) -
     warehouse = open_warehouse(spark, target)
     unbuilt = [bridge for bridge in BRIDGES if not warehouse.version(bridge.name)]
     run_together(spark, (partial(bridge.rebuild, warehouse, source) for bridge in unbuilt))
-    ids = load_lead_changes(spark, source).select("lead_id")
+    ids = materialize(load_lead_changes(spark, source).select("lead_id").distinct())
     lists = apply_lead_feed(warehouse, source).select("lead_id", *(b.list_column for b in BRIDGES))
-    leads = materialize(skew_join(lists, ids, "lead_id", "left_semi"))
+    leads = materialize(skew_join(lists, ids, "lead_id", "left_semi", unique_right=True))
     syncs = (partial(sync_bridge, warehouse, bridge, ids, leads) for bridge in BRIDGES)
     return union_all(run_together(spark, syncs))
