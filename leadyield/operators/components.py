@@ -9,16 +9,21 @@ and Todor, "In-database connected component analysis" (2020).
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.operators.skew import skew_join
 from leadyield.sources.scratch import materialize
 
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges between texts ``a`` and ``b`` a ``component``.
@@ -41,6 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return final.select("node", F.col("leader").alias("component"))
 
 
+def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the least one that the edges of one task connect each to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return edges.where(F.col("a") != F.col("b")).select(*ordered).distinct()
@@ -54,12 +69,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
             ends = {"node": np.r_[batch.a, batch.b], "rank": np.r_[batch.rank_a, batch.rank_b]}
             nodes = pd.DataFrame(ends).drop_duplicates().sort_values("rank", ignore_index=True)
             a, b = (pd.Index(nodes["node"]).get_indexer(end) for end in (batch.a, batch.b))
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaders = nodes.iloc[root].reset_index(drop=True)
+            leaders = nodes.iloc[local_roots(len(nodes), a, b)].reset_index(drop=True)
             yield nodes.assign(rank=leaders["rank"], leader=leaders["node"])
 
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import Literal
 
@@ -20,6 +21,9 @@ DEFAULT_SLICE_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+Names = Sequence[str] | None
+
+_UNSTABLE_TYPES = r"\b(map|variant|float|double)\b"
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -34,26 +38,16 @@ def max_slices(spark: SparkSession) -> int:
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], slices: str = "slices") -> DataFrame:
     """The keys that are too large for one task, each with the number of slices it needs."""
-    spark = rows.sparkSession
-    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    needed = F.least(F.ceil(F.col("_rows") / slice_rows), F.lit(max_slices(spark))).cast("int")
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > slice_rows)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, needed.alias(slices))
-    )
+    return _hot_among(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, slices)
 
 
-def slice_number(slices: Column | int) -> Column:
-    """Deal rows out to ``slices`` slices by the partition they come from.
+def slice_number(slices: Column | int, spread_by: Sequence[str] = ()) -> Column:
+    """Deal rows out to ``slices`` slices by their partition and a hash of some of their columns.
 
-    Unlike a hash of the row this also parts identical rows, and unlike a random number it comes
-    out the same when a lost task is run again.
+    The hash parts the rows of one partition, and the partition parts identical rows. Unlike a
+    random number, both come out the same when a lost task is run again.
     """
-    return F.spark_partition_id() % slices
+    return F.pmod(F.hash(F.lit(0), *spread_by).cast("long") + F.spark_partition_id(), slices)
 
 
 def skew_join(
@@ -63,23 +57,29 @@ def skew_join(
     how: JoinType = "inner",
     *,
     unique_right: bool = False,
+    spread_by: Names = None,
+    left_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on one column, with the result of ``left.join(right, on, how)``.
 
-    A right side that passes the size check is broadcast. Otherwise rows with a null key, which
-    match nothing, go around the shuffle, and the hot keys of either side are salted. Pass
-    ``unique_right`` if the right side has one row per key; it is then not searched for hot keys.
+    A right side that passes the size check is broadcast. Otherwise the hot keys of either side are
+    salted, and so are null keys, which match nothing.
+
+    Args:
+        unique_right: The right side has one row per key, and is not searched for hot keys.
+        spread_by: The columns, of either side, that go into the salt. By default all do, so name a
+            few if Spark should be free to prune the rest.
+        left_counts: The left side's keys and their numbers of rows, where they are known already.
     """
     if fits_broadcast(right):
         return left.join(F.broadcast(right), on, how)
     if how in ("left_semi", "left_anti") and not unique_right:
         right, unique_right = right.select(on).distinct(), True
     has_key = F.col(on).isNotNull()
+    counts = left.groupBy(on).count() if left_counts is None else left_counts
+    hot = _hot_among(counts.toDF(on, "_rows").where(has_key), [on], "_left_slices")
     join = _salted_join if unique_right else _grid_join
-    joined = join(left.where(has_key), right.where(has_key), on, how)
-    if how in ("left", "left_anti"):
-        return union_all([joined, left.where(~has_key)])
-    return joined
+    return join(left, right.where(has_key), on, how, hot, spread_by)
 
 
 def without_keys(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
@@ -94,29 +94,47 @@ def without_keys(batch: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return skew_join(batch, known, key, "left_anti")
 
 
-def _salted_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> DataFrame:
+def _hot_among(counts: DataFrame, keys: Sequence[str], slices: str) -> DataFrame:
+    spark = counts.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    needed = F.least(F.ceil(F.col("_rows") / slice_rows), F.lit(max_slices(spark)))
+    return (
+        counts.where(F.col("_rows") > slice_rows)
+        .orderBy(F.desc("_rows"), *keys)
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, needed.alias(slices))
+    )
+
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: str, how: JoinType, hot: DataFrame, spread_by: Names
+) -> DataFrame:
     """Cut the hot keys of the left side into slices, and send their right row to each slice."""
-    hot = F.broadcast(hot_keys(left, [on], "_slices"))
-    dealt = left.join(hot, on, "left").withColumn("_slice", _own_slice("_slices"))
-    copied = right.join(hot, on, "left").withColumn("_slice", _every_slice("_slices"))
-    return dealt.join(copied.drop("_slices"), [on, "_slice"], how).drop("_slices", "_slice")
+    hot = F.broadcast(hot)
+    dealt = left.join(hot, on, "left").withColumn("_slice", _left_slice(left, on, spread_by))
+    copied = right.join(hot, on, "left").withColumn("_slice", _every_slice("_left_slices"))
+    joined = dealt.join(copied.drop("_left_slices"), [on, "_slice"], how)
+    return joined.drop("_left_slices", "_slice")
 
 
-def _grid_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> DataFrame:
+def _grid_join(
+    left: DataFrame, right: DataFrame, on: str, how: JoinType, hot: DataFrame, spread_by: Names
+) -> DataFrame:
     """Cut the hot keys of both sides, so that every left slice meets every right slice once."""
     grid = F.broadcast(
-        union_all([hot_keys(left, [on], "_left_slices"), hot_keys(right, [on], "_right_slices")])
+        union_all([hot, hot_keys(right, [on], "_right_slices")])
         .groupBy(on)
         .agg(*(F.max(name).alias(name) for name in ("_left_slices", "_right_slices")))
     )
     placed_left = (
         left.join(grid, on, "left")
-        .withColumn("_left_slice", _own_slice("_left_slices"))
+        .withColumn("_left_slice", _left_slice(left, on, spread_by))
         .withColumn("_right_slice", _every_slice("_right_slices"))
     )
+    right_slice = _own_slice(F.col("_right_slices"), _salt_columns(right, spread_by))
     placed_right = (
         right.join(grid, on, "left")
-        .withColumns({"_right_slice": _own_slice("_right_slices"), "_matched": F.lit(True)})
+        .withColumns({"_right_slice": right_slice, "_matched": F.lit(True)})
         .withColumn("_left_slice", _every_slice("_left_slices"))
         .drop("_left_slices", "_right_slices")
     )
@@ -127,8 +145,19 @@ def _grid_join(left: DataFrame, right: DataFrame, on: str, how: JoinType) -> Dat
     return joined.drop("_left_slices", "_right_slices", "_left_slice", "_right_slice", "_matched")
 
 
-def _own_slice(slices: str) -> Column:
-    return slice_number(F.coalesce(slices, F.lit(1)))
+def _salt_columns(rows: DataFrame, spread_by: Names) -> list[str]:
+    """Leaves out what cannot be hashed, and floats, whose last digits may differ in a retry."""
+    stable = (name for name, kind in rows.dtypes if not re.search(_UNSTABLE_TYPES, kind))
+    return [name for name in stable if spread_by is None or name in spread_by]
+
+
+def _left_slice(left: DataFrame, on: str, spread_by: Names) -> Column:
+    slices = F.when(F.isnull(on), max_slices(left.sparkSession)).otherwise(F.col("_left_slices"))
+    return _own_slice(slices, _salt_columns(left, spread_by))
+
+
+def _own_slice(slices: Column, spread_by: Sequence[str]) -> Column:
+    return F.when(slices.isNull(), 0).otherwise(slice_number(slices, spread_by))
 
 
 def _every_slice(slices: str) -> Column:
