@@ -15,8 +15,9 @@ from leadyield.llm.words import Ragged
 
 _WORDS_PER_CALL = 256
 
-# A word of letters and closing signs. Any other word is all ``rest``.
-_PLAIN_WORD = r"(?s)^(?:(?P<letters>\pL+)(?P<signs>[!#$%&)*,.:;?]*)|(?P<rest>.*))$"
+# A word of letters and closing signs; any other word is all ``rest``. The last letter must be from
+# Latin-1, since others can be normalized into a letter and a mark, which then joins the signs.
+_PLAIN_WORD = r"(?s)^(?:(?P<letters>\pL*[A-Za-zÀ-ÖØ-öø-ÿ])(?P<signs>[!#$%&)*,.:;?]*)|(?P<rest>.*))$"
 
 # Shows whether case, white space or the sign after a word changes how a tokenizer cuts it.
 _PROBE = "The  Quick,\tbrown\nFOX's (den): 12,5!? Été... a#b c$% d&* e); f.\r\n ünï;"
