@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.analytics.cohorts import in_cohorts
@@ -10,14 +10,19 @@ from leadyield.analytics.stages import stage_transitions
 from leadyield.functions import measures
 from leadyield.functions.measures import is_closed, net_return_rate, percent, sum_or_zero
 from leadyield.operators.markov import absorption_chances
+from leadyield.operators.rows import union_all
 from leadyield.plans.fact import load_fact
+from leadyield.sources.scratch import materialize
 from leadyield.terms import COHORT, LOST, WON
 
 
-def closing_chances(transitions: DataFrame) -> DataFrame:
-    """Each stage's chances of ending won and lost, if deals go on moving as ``transitions`` say."""
-    moves = transitions.selectExpr(
-        "from_stage AS origin", "to_stage AS destination", "move_count AS weight"
+def closing_chances(transitions: DataFrame, chain: Column) -> DataFrame:
+    """Each stage's chances of ending won and lost, if deals go on moving as ``transitions`` say.
+
+    Transitions with the same text in ``chain`` belong together.
+    """
+    moves = transitions.withColumn("chain", chain).selectExpr(
+        "chain", "from_stage AS origin", "to_stage AS destination", "move_count AS weight"
     )
     ends = {"win_probability": WON, "loss_probability": LOST}
     return absorption_chances(moves.dropna(), ends).withColumnRenamed("state", "stage_name")
@@ -29,31 +34,45 @@ def stage_win_probability(spark: SparkSession, source: str) -> DataFrame:
     Gives one row per stage. Deals that have not closed yet also inform it, through the moves they
     have made so far.
     """
-    return closing_chances(stage_transitions(spark, source))
+    return closing_chances(stage_transitions(spark, source), F.lit("")).drop("chain")
+
+
+def open_deals(fact: DataFrame) -> DataFrame:
+    """One row per deal of which no version is closed, however many leads link to it.
+
+    The deal gets the value and the cohort of its most valuable lead; of equals, the latest.
+    """
+    best = F.max(F.struct("annual_account_value", "sourced_month", "sales_channel", "stage_name"))
+    return (
+        fact.where(F.col("opportunity_id").isNotNull())
+        .groupBy("opportunity_id")
+        .agg(best.alias("best"), F.bool_or(is_closed()).alias("closed"))
+        .where(~F.col("closed"))
+        .select("best.*")
+    )
 
 
 def forecast_cohorts(fact: DataFrame, chances: DataFrame) -> DataFrame:
     """Each cohort's wins and return so far, and as expected once its open deals have closed.
 
-    An open deal counts with the ``win_probability`` that ``chances`` has for its stage. Deals in
-    a stage without one add nothing, and are counted in ``unrated_count``.
+    An open deal counts once, with the ``win_probability`` that ``chances`` has for its stage.
+    Deals in a stage without one add nothing, and are counted in ``unrated_count``.
     """
-    is_open = F.col("opportunity_id").isNotNull() & ~is_closed()
     chance, open_count = F.col("win_probability"), F.col("open_count")
     expected_return = F.col("expected_ltv") - F.col("total_cac")
-    return (
-        in_cohorts(fact)
+    so_far = in_cohorts(fact).groupBy(*COHORT).agg(*measures.return_totals())
+    pending = (
+        open_deals(in_cohorts(fact))
         .groupBy(*COHORT, "stage_name")
-        .agg(
-            *measures.return_totals(),
-            F.count_if(is_open).alias("open_count"),
-            F.sum(F.when(is_open, F.col("annual_account_value"))).alias("open_value"),
-        )
+        .agg(F.count("*").alias("open_count"), F.sum("annual_account_value").alias("open_value"))
         .join(chances, "stage_name", "left")
+    )
+    return (
+        union_all([so_far, pending])
         .groupBy(*COHORT)
         .agg(
             F.sum("won_count").alias("won_count"),
-            F.sum(open_count).alias("open_count"),
+            sum_or_zero(open_count).alias("open_count"),
             sum_or_zero(F.when(chance.isNull(), open_count)).alias("unrated_count"),
             (F.sum("won_count") + sum_or_zero(open_count * chance)).alias("expected_wins"),
             F.sum("total_ltv").alias("total_ltv"),
@@ -71,4 +90,6 @@ def open_deal_forecast(spark: SparkSession, source: str) -> DataFrame:
     A young cohort carries all its cost but few of its wins yet, so the reports understate it.
     Gives one row per channel and month, with the figures so far beside the expected ones.
     """
-    return forecast_cohorts(load_fact(spark, source), stage_win_probability(spark, source))
+    needed = (*COHORT, "opportunity_id", "stage_name", "annual_account_value", "total_cac")
+    fact = materialize(load_fact(spark, source).select(*needed))
+    return forecast_cohorts(fact, stage_win_probability(spark, source))

@@ -1,88 +1,124 @@
-"""Where a random walk over weighted moves comes to rest."""
+"""Where a random walk over weighted moves comes to rest.
+
+States are eliminated block by block. A task works out through which of a block's states a walk
+leaves it, however long it circles there, and joins then replace every move into the block with the
+moves out of it. The number of rounds follows from the number of states alone. Nothing is ever
+subtracted (Grassmann, Taksar and Heyman, 1985), so long loops cost no precision, and an end that
+cannot be reached gets exactly 0.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadyield.operators.rows import small_table, union_all
+from leadyield.functions.measures import sum_or_zero
+from leadyield.operators.rows import union_all
 from leadyield.operators.skew import skew_join
 from leadyield.sources.scratch import materialize
 
-# Up to this many distinct moves, the chain is small enough to collect and solve as equations.
-MAX_LOCAL_MOVES = 1_000
-_TOLERANCE = 1e-12
+# About how many states one task eliminates at a time.
+BLOCK_STATES = 500
+
+_NEVER = -1
 
 
 def absorption_chances(
-    moves: DataFrame, ends: Mapping[str, str], max_local_moves: int = MAX_LOCAL_MOVES
+    moves: DataFrame, ends: Mapping[str, str], block_states: int = BLOCK_STATES
 ) -> DataFrame:
-    """For every ``state``, the chance that a walk from it stops at each of the ``ends``.
+    """For every ``chain`` and ``state``, the chance that a walk stops at each of the ``ends``.
 
-    ``moves`` has one row per text ``origin`` and ``destination``, with a positive ``weight``.
-    ``ends`` maps each output column to its state. A walk also stops where no move leads on, and a
-    chance is exactly 0 if its end cannot be reached.
+    ``moves`` has the texts ``chain``, ``origin`` and ``destination``, and a positive ``weight``.
+    Chains are independent, and are solved side by side. ``ends`` maps each output column to its
+    state. A walk also stops where no move leads on. The chances add up to at most 1.
     """
-    moves = materialize(moves.select("origin", "destination", "weight"))
-    few = moves.take(max_local_moves + 1)
-    if len(few) > max_local_moves:
-        return _walk(moves, ends)
-    states = sorted({state for move in few for state in (move.origin, move.destination)})
-    chances = _solve(states, few, list(ends.values()))
-    schema = ", ".join(["state string", *(f"{name} double" for name in ends)])
-    columns = {"state": states, **dict(zip(ends, chances, strict=True))}
-    return small_table(moves.sparkSession, columns, schema)
-
-
-def _solve(states: Sequence[str], moves: Sequence[Row], ends: Sequence[str]) -> list[np.ndarray]:
-    index = {state: place for place, state in enumerate(states)}
-    step = np.zeros((len(states), len(states)))
-    for move in moves:
-        if move.origin not in ends:
-            step[index[move.origin], index[move.destination]] = move.weight
-    outflow = step.sum(axis=1, keepdims=True)
-    np.divide(step, outflow, out=step, where=outflow > 0)
-
-    def chances_of(end: str) -> np.ndarray:
-        # Leaving out the states that cannot reach the end keeps closed loops out of the equations.
-        at_end = np.array([state == end for state in states], dtype=bool)
-        reaches = at_end
-        while ((wider := reaches | (step @ reaches > 0)) != reaches).any():
-            reaches = wider
-        chances = np.zeros(len(states))
-        equations = np.eye(reaches.sum()) - step[np.ix_(reaches, reaches)]
-        chances[reaches] = np.linalg.solve(equations, at_end[reaches].astype(float))
-        return np.where(at_end, 1.0, chances.clip(0, 1))
-
-    return [chances_of(end) for end in ends]
-
-
-def _walk(moves: DataFrame, ends: Mapping[str, str]) -> DataFrame:
-    """Add up the chances of stopping after 0, 1, 2, ... moves until they no longer matter."""
-    live = moves.where(~F.col("origin").isin(list(ends.values())))
-    outflow = live.groupBy("origin").agg(F.sum("weight").alias("outflow"))
-    steps = materialize(
-        skew_join(live, outflow, "origin", unique_right=True).selectExpr(
-            "origin", "destination AS state", "weight / outflow AS chance"
-        )
+    moves, final = materialize(moves), list(ends.values())
+    states = moves.select("chain", F.explode(F.array("origin", "destination")).alias("state"))
+    states = states.distinct()
+    (most,) = states.groupBy("chain").count().agg(F.max("count")).first()
+    blocks = math.ceil((most or 0) / block_states)
+
+    def node(state: str) -> Column:
+        block = F.when(F.col(state).isin(final), _NEVER).otherwise(F.pmod(F.hash(state), blocks))
+        return _node(F.col(state), block).alias(state)
+
+    steps = moves.where(~F.col("origin").isin(final))
+    steps = steps.select(node("origin"), node("destination"), F.col("weight").cast("double"))
+    for block in range(blocks):
+        steps = _eliminate(steps, block)
+
+    reached = steps.selectExpr("origin.chain", "origin.state", "destination.state AS at", "weight")
+    staying = states.withColumns({"at": F.col("state"), "weight": F.lit(1.0)})
+    chances, rest = [], F.lit(1.0)
+    for name, end in ends.items():
+        chance = F.least(sum_or_zero(F.when(F.col("at") == end, F.col("weight"))), rest)
+        chances.append(chance.alias(name))
+        rest -= chance
+    return union_all([reached, staying]).groupBy("chain", "state").agg(*chances)
+
+
+def _node(state: Column, block: Column) -> Column:
+    return F.struct("chain", state.alias("state"), block.alias("block"))
+
+
+def _eliminate(steps: DataFrame, block: int) -> DataFrame:
+    """Steps with the same outcomes, of which none leads to a state of the block that goes on."""
+    own = F.col("origin.block") == block
+    exits = steps.where(own & (F.col("destination.block") != block))
+    solved = materialize(_follow(_ways_out(steps.where(own), block), exits))
+    others = steps.where(~own)
+    return solved if others.isEmpty() else materialize(solved.union(_follow(others, solved)))
+
+
+def _follow(steps: DataFrame, further: DataFrame) -> DataFrame:
+    """Prolong each step with the further ones from its destination, if there are any."""
+    further = further.toDF("destination", "beyond", "factor")
+    joined = skew_join(steps, further, "destination", "left")
+    weight = F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight")
+    reached = F.coalesce("beyond", "destination").alias("destination")
+    return joined.groupBy("origin", reached).agg(weight)
+
+
+def _ways_out(steps: DataFrame, block: int) -> DataFrame:
+    """From each state of a block to the one that a walk leaves it by, per unit of leaving weight.
+
+    A walk that never leaves goes to the null state.
+    """
+
+    def solve(moves: pd.DataFrame) -> pd.DataFrame:
+        places, states = pd.factorize(pd.concat([moves["origin"], moves["destination"]]), sort=True)
+        size, (origins, targets) = len(states), np.split(places, 2)
+        # The columns are the states, the ways out through each of them, and never leaving.
+        flow = np.zeros((size, 2 * size + 1))
+        flow[origins, np.where(targets < 0, size + origins, targets)] = moves["weight"]
+        leaving = np.append(flow[:, size:].diagonal(), 1.0)
+        for state in range(size):
+            flow[state, state] = 0
+            flow[state, -1] += not flow[state].any()
+            flow[state] /= flow[state].sum()
+            senders = np.flatnonzero(flow[:, state])
+            flow[senders] += np.outer(flow[senders, state], flow[state])
+            flow[senders, state] = 0
+        starts, ways = np.nonzero(flow[:, size:])
+        columns = {
+            "origin": states[starts],
+            "destination": np.append(states, None)[ways],
+            "weight": flow[starts, size + ways] / leaving[ways],
+        }
+        return pd.DataFrame(columns).assign(chain=moves["chain"].iloc[0])
+
+    inside = F.when(F.col("destination.block") == block, F.col("destination.state"))
+    ends = (_node(F.col(name), F.lit(block)).alias(name) for name in ("origin", "destination"))
+    return (
+        steps.groupBy("origin.chain", "origin.state", inside)
+        .agg(F.sum("weight"))
+        .toDF("chain", "origin", "destination", "weight")
+        .groupBy("chain")
+        .applyInPandas(solve, "origin string, destination string, weight double, chain string")
+        .select(*ends, "weight")
     )
-    states = moves.select(F.explode(F.array("origin", "destination")).alias("state")).distinct()
-    latest = {name: f"latest_{name}" for name in ends}
-    at_end = {name: (F.col("state") == end).cast("double") for name, end in ends.items()}
-    chances = materialize(states.withColumns(at_end | {latest[n]: at_end[n] for n in ends}))
-    moving = F.greatest(F.lit(0.0), *latest.values()) > _TOLERANCE
-    while not chances.where(moving).isEmpty():
-        arrived = {name: F.col("chance") * F.col(latest[name]) for name in ends}
-        one_further = skew_join(steps, chances, "state", unique_right=True).select(
-            F.col("origin").alias("state"),
-            *(arrived[name].alias(column) for name in ends for column in (name, latest[name])),
-        )
-        chances = materialize(
-            union_all([chances.select("state", *ends), one_further])
-            .groupBy("state")
-            .agg(*(F.sum(column).alias(column) for column in (*ends, *latest.values())))
-        )
-    return chances.select("state", *ends)

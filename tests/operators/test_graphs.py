@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from leadyield.operators import markov
 from leadyield.operators.components import connected_components
 from leadyield.operators.markov import absorption_chances
 from tests.support.brute_force import grouped
@@ -36,7 +37,7 @@ def test_loops_and_half_edges_connect_nothing(spark):
 
 def chances(spark, moves, **options):
     table = frame(spark, "origin string, destination string, weight long", moves)
-    return absorption_chances(table, ENDS, **options)
+    return absorption_chances(table.selectExpr("'' AS chain", "*"), ENDS, **options).drop("chain")
 
 
 def test_a_fair_walk_wins_in_proportion_to_how_far_it_has_come(spark):
@@ -45,10 +46,25 @@ def test_a_fair_walk_wins_in_proportion_to_how_far_it_has_come(spark):
     assert_same_rows(chances(spark, moves), [(s, n / 4, 1 - n / 4) for n, s in enumerate(line)])
 
 
-@pytest.mark.parametrize("max_local_moves", [1000, 0], ids=["solved", "walked on Spark"])
-def test_dead_ends_and_closed_loops_reach_neither_end(spark, max_local_moves):
+@pytest.mark.parametrize("block_states", [500, 2])
+def test_dead_ends_and_closed_loops_reach_neither_end(spark, block_states):
     moves = [("open", "won", 2000), ("open", "dead end", 1000), ("open", "loop", 1000)]
     moves += [("open", "open", 1), ("loop", "loop", 5), ("won", "lost", 9)]
     stuck = [("dead end", 0, 0), ("loop", 0, 0)]
-    found = chances(spark, moves, max_local_moves=max_local_moves)
+    found = chances(spark, moves, block_states=block_states)
     assert_same_rows(found, [("open", 0.5, 0), ("won", 1, 0), ("lost", 0, 1), *stuck])
+
+
+def test_a_loop_that_is_hardly_ever_left_is_left_in_the_end(spark):
+    moves = [("a", "b", 10**15), ("b", "a", 99), ("a", "won", 1)]
+    assert sorted(chances(spark, moves).collect()) == [("a", 1, 0), ("b", 1, 0), ("won", 1, 0)]
+
+
+def test_a_long_looping_chain_takes_a_few_rounds(spark, monkeypatch):
+    stored, materialize = [], markov.materialize
+    monkeypatch.setattr(markov, "materialize", lambda rows: stored.append(1) or materialize(rows))
+    line = ["lost", *map(str, range(1199)), "won"]
+    moves = [(*step, 1) for path in (line, line[::-1]) for step in pairwise(path)]
+    expected = [(state, n / 1200, 1 - n / 1200) for n, state in enumerate(line)]
+    assert_same_rows(chances(spark, moves), expected)
+    assert len(stored) < 10
