@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from leadyield.operators.itemsets import frequent_sets
-from leadyield.operators.similarity import SHORT_SET, nearest_sets
+from leadyield.operators.similarity import SHORT_SET, banded_candidates, nearest_sets
 from tests.support.brute_force import jaccard
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
@@ -31,15 +31,17 @@ def test_every_frequent_set_is_found_with_its_sums(request, session):
     assert_same_rows(frequent_sets(table, "leads", 8, also_sum=["wins"]), expected)
 
 
-def nearest(spark, queries, library):
-    def table(sets):
-        return frame(spark, "id int, tags array<string>", list(enumerate(map(sorted, sets))))
+def table(spark, sets):
+    return frame(spark, "id int, tags array<string>", list(enumerate(map(sorted, sets))))
+
 
-    return {row.id: row for row in nearest_sets(table(queries), table(library)).collect()}
+def nearest(spark, queries, library):
+    found = nearest_sets(table(spark, queries), table(spark, library))
+    return {row.id: row for row in found.collect()}
 
 
 @pytest.mark.parametrize("session", SESSIONS)
-def test_the_nearest_set_is_exact_for_short_long_and_mixed_pairs(request, session):
+def test_the_nearest_set_is_exact_for_short_pairs_and_close_for_others(request, session):
     draw, tags = Random(9), [f"tag{n}" for n in range(70)]
     library = [frozenset(draw.sample(tags, size)) for size in range(1, 3 * SHORT_SET)]
 
@@ -50,14 +52,34 @@ def test_the_nearest_set_is_exact_for_short_long_and_mixed_pairs(request, sessio
     queries = [blurred(original) for original in library * 8]
     found = nearest(request.getfixturevalue(session), queries, library)
     best = {n: max(jaccard(query, other) for other in library) for n, query in enumerate(queries)}
-    assert {n: row.similarity for n, row in found.items()} == {
-        n: similarity for n, similarity in best.items() if similarity >= 0.5
-    }
     pairs = {n: (queries[n], library[row.match_id]) for n, row in found.items()}
-    assert all(jaccard(*pair) == best[n] for n, pair in pairs.items())
+    assert all(0.5 <= jaccard(*pair) == found[n].similarity for n, pair in pairs.items())
+    reached = Counter({n: row.similarity for n, row in found.items()})
+    assert all(reached[n] >= most - 0.1 for n, most in best.items() if most >= 0.6)
+    for n, query in enumerate(queries):
+        short = max(jaccard(query, other) for other in library if len(other) <= SHORT_SET)
+        assert len(query) > SHORT_SET or short < 0.5 or reached[n] >= short
     assert len({(len(a) > SHORT_SET, len(b) > SHORT_SET) for a, b in pairs.values()}) == 4
 
 
 def test_a_set_of_thousands_of_tags_is_matched_at_exactly_one_half(spark):
     tags = [f"tag{n}" for n in range(6000)]
     assert nearest(spark, [tags], [tags[:2999], tags[3000:]]) == {0: (0, 1, 0.5)}
+
+
+def test_a_long_set_finds_its_best_match_in_a_crowd_of_close_ones(spark):
+    draw, tags = Random(3), [f"tag{n}" for n in range(28)]
+    queries, library = ([frozenset(draw.sample(tags, 14)) for _ in range(n)] for n in (200, 2000))
+    found = nearest(spark, queries, library)
+    gaps = [max(jaccard(queries[n], s) for s in library) - found[n].similarity for n in range(200)]
+    assert sum(gap <= 0.1 for gap in gaps) >= 180
+
+
+def test_twice_the_long_sets_give_about_twice_the_candidates(spark):
+    draw, tags = Random(4), [f"tag{n}" for n in range(214)]
+
+    def candidates(count):
+        sides = (table(spark, [draw.sample(tags, 14) for _ in range(count)]) for _ in range(2))
+        return banded_candidates(*sides).count()
+
+    assert candidates(4000) < 2.6 * candidates(2000)
