@@ -19,31 +19,37 @@ _Z_95 = 1.96
 def credit_touches(journeys: DataFrame) -> DataFrame:
     """The value of the won rows per channel and kind of touch, under three rules of credit.
 
-    All of a win goes to its first touch, all to its last, or equal parts to each. Touches at the
-    same moment are ordered by name. Each rule's credits add up to the channel's won value.
+    All of a win goes to its first touch, all to its last, or equal parts to each kind it had. The
+    touches are the form, the first text, the first meeting, and the first and the last call, up to
+    the day of closing. Emails do not count, as the CRM does not say when the first was sent.
+
+    Touches at the same moment are ordered by name. A win without any goes to the kind ``none``, so
+    each rule's credits add up to the channel's won value.
     """
-    touches = (
-        F.when(
-            F.col(time).isNotNull(),
-            F.struct(F.col(time).cast("timestamp_ntz").alias("at"), F.lit(kind).alias("kind")),
-        )
-        for kind, time in TOUCH_TIMES.items()
-    )
-    value, place, count = F.col("annual_account_value"), F.col("place"), F.array_size("touches")
+
+    def touch(kind: str, time: str) -> Column:
+        in_time = day_of(time) <= F.coalesce("close_date", day_of(time))
+        moment = F.col(time).cast("timestamp_ntz")
+        return F.when(in_time, F.struct(moment.alias("at"), F.lit(kind).alias("kind")))
+
+    touches = (touch(*known) for known in (*TOUCH_TIMES.items(), ("call", "last_sales_call_ts")))
+    in_order = F.sort_array(F.array_compact(F.array(*touches)))["kind"]
+    value, path, kind = F.col("annual_account_value"), F.col("path"), F.col("touch_kind")
 
     def credit(applies: Column) -> Column:
         return sum_or_zero(F.when(applies, value)).cast(VALUE_TOTAL)
 
     return (
         journeys.where(is_won())
-        .withColumn("touches", F.sort_array(F.array_compact(F.array(*touches))))
-        .select("*", F.posexplode("touches").alias("place", "touch"))
-        .groupBy("sales_channel", F.col("touch.kind").alias("touch_kind"))
+        .withColumn("path", in_order)
+        .withColumn("path", F.when(F.array_size(path) > 0, path).otherwise(F.lit(["none"])))
+        .withColumn("touch_kind", F.explode(F.array_distinct(path)))
+        .groupBy("sales_channel", "touch_kind")
         .agg(
             F.count("*").alias("touched_wins"),
-            credit(place == 0).alias("first_touch_ltv"),
-            credit(place == count - 1).alias("last_touch_ltv"),
-            sum_or_zero(ratio(value, count)).alias("equal_share_ltv"),
+            credit(kind == F.element_at(path, 1)).alias("first_touch_ltv"),
+            credit(kind == F.element_at(path, -1)).alias("last_touch_ltv"),
+            sum_or_zero(ratio(value, F.size(F.array_distinct(path)))).alias("equal_share_ltv"),
         )
     )
 
