@@ -28,11 +28,11 @@ def newest_versions(rows: DataFrame, key: str, newest_by: Sequence[str]) -> Data
     )
 
 
-def losing_versions(rows: DataFrame, key: str, newest: DataFrame) -> DataFrame:
+def losing_versions(rows: DataFrame, key: str, newest: DataFrame, has_key: Column) -> DataFrame:
     """The rows that differ from their key's row in ``newest`` or have no key, with the reason."""
     row = _ranked_row(rows, key, newest_by=())
     contested = newest.where(F.col("version_count") > 1).select(key, row.alias("_winner"))
-    reason = F.when(F.col(key).isNull(), "no_id").when(row != F.col("_winner"), "outdated")
+    reason = F.when(~has_key, "no_id").when(row != F.col("_winner"), "outdated")
     return (
         skew_join(rows, contested, key, "left", unique_right=True)
         .select(*rows.columns, reason.alias("reason"))

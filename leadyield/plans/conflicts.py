@@ -6,7 +6,7 @@ of the others, and a deal in two versions repeats its lead with the lead's whole
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.operators.funnel import Report
@@ -25,9 +25,15 @@ NEWEST_BY = {
 }
 
 
+def has_id(table: StagedTable) -> Column:
+    """Whether a row names its record. A blank lead id does not, but leads link to blank deals."""
+    key = F.col(table.key)
+    return key.isNotNull() & (key != "") if table == LEADS else key.isNotNull()
+
+
 def newest_records(table: StagedTable, rows: DataFrame) -> DataFrame:
     """The newest of a staged table's rows for each id, with its ``version_count``."""
-    return newest_versions(rows, table.key, NEWEST_BY[table])
+    return newest_versions(rows.where(has_id(table)), table.key, NEWEST_BY[table])
 
 
 def resolve_opportunity_conflicts(
@@ -58,10 +64,10 @@ def deduplicated_channel_return(
     """Give the channel report, as numbers, with each lead and each deal in one version only.
 
     Set beside ``channel_return`` it shows how much of the standard figures is owed to broken keys.
-    Leads without an id cannot be told apart, so they all stay.
+    Leads with a null or blank id cannot be told apart, so they all stay.
     """
     leads, opportunities, spend = load_inputs(spark, source)
-    without_id = leads.where(F.col(LEADS.key).isNull())
+    without_id = leads.where(~has_id(LEADS))
     unique_leads = materialize(union_all([newest_records(LEADS, leads), without_id]))
     fact = build_fact(unique_leads, newest_records(OPPORTUNITIES, opportunities), spend, period)
     return Report(period=period).of(fact, formatted=False)
@@ -71,5 +77,6 @@ def _resolve(warehouse: Warehouse, source: str, table: StagedTable) -> DataFrame
     staged = table.current(warehouse, source)
     newest = newest_records(table, staged)
     newest = warehouse.replace(f"{table.raw_name}_resolved", newest, key=table.key)
-    warehouse.replace(f"{table.raw_name}_set_aside", losing_versions(staged, table.key, newest))
+    losers = losing_versions(staged, table.key, newest, has_id(table))
+    warehouse.replace(f"{table.raw_name}_set_aside", losers)
     return newest

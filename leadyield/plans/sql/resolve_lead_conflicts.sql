@@ -2,7 +2,7 @@
 -- uses: stage_leads
 SELECT *, count(*) OVER (PARTITION BY lead_id) AS version_count
 FROM stage_leads
-WHERE lead_id IS NOT NULL
+WHERE lead_id <> ''
 QUALIFY row_number() OVER (
     PARTITION BY lead_id
     ORDER BY

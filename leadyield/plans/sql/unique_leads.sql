@@ -2,4 +2,4 @@
 -- uses: resolve_lead_conflicts, stage_leads
 SELECT * EXCLUDE (version_count) FROM resolve_lead_conflicts
 UNION ALL
-SELECT * FROM stage_leads WHERE lead_id IS NULL
+SELECT * FROM stage_leads WHERE coalesce(lead_id, '') = ''

@@ -9,7 +9,11 @@ import pytest
 
 from leadyield.analytics.trends import monthly_cac_trend
 from leadyield.plans.bridges import BRIDGES
-from leadyield.plans.conflicts import resolve_lead_conflicts, resolve_opportunity_conflicts
+from leadyield.plans.conflicts import (
+    deduplicated_channel_return,
+    resolve_lead_conflicts,
+    resolve_opportunity_conflicts,
+)
 from leadyield.plans.costs import allocate_advertising
 from leadyield.plans.diffs import fact_refresh_diff
 from leadyield.plans.fact import lead_opportunity_fact, stored_fact
@@ -172,3 +176,18 @@ def test_exact_copies_of_a_lead_are_counted_but_not_set_aside(spark, warehouse,
     (kept,) = resolve_lead_conflicts(spark, source, warehouse).collect()
     assert (kept.status, kept.version_count) == ("Converted", 3)
     assert warehouse.read("leads_set_aside")["status", "reason"].collect() == [("New", "outdated")]
+
+
+def test_leads_with_blank_ids_are_not_versions_of_one_lead(spark, warehouse, tmp_path):
+    leads = [lead(name, "2024-01-05") for name in ("", " ", None)]
+    source = write_source(
+        tmp_path / "raw",
+        leads=leads + [lead("L1", "2024-01-05", "O1", predicted_sales="0")] * 2,
+        opportunities=[opportunity("O1", "Closed Won", close_date="2024-02-01"), opportunity("O1")],
+        expenses_advertising=[{"month": "Jan-24", "advertising": "1 000"}],
+    )
+    report = deduplicated_channel_return(spark, source)
+    figures = report.select("lead_total_count", "won_count", "total_cac", "total_return")
+    assert figures.collect() == [(4, 1, 1000, 5000)]
+    assert resolve_lead_conflicts(spark, source, warehouse).count() == 1
+    assert warehouse.read("leads_set_aside").select("reason").collect() == [("no_id",)] * 3
