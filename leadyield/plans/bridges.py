@@ -47,7 +47,14 @@ class Bridge:
 
     def store(self, warehouse: Warehouse, leads: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace the stored bridge with that of ``leads``, and return it as read back."""
-        return warehouse.replace(self.name, self.build(leads), key=self.key, tag=tag)
+        return self.store_rows(warehouse, self.build(leads), tag)
+
+    def store_rows(
+        self, warehouse: Warehouse, rows: DataFrame, tag: str | None = None
+    ) -> DataFrame:
+        """Store rows as the bridge of the warehouse's staged leads, as those are now."""
+        marks = {LEADS.name: warehouse.number(LEADS.name)}
+        return warehouse.replace(self.name, rows, key=self.key, tag=tag, marks=marks)
 
     def rebuild(self, warehouse: Warehouse, source: str) -> DataFrame:
         """Replace the stored bridge so that it matches the warehouse's staged leads."""

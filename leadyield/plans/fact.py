@@ -19,8 +19,8 @@ from leadyield.operators.keys import duplicate_keys
 from leadyield.operators.skew import skew_join
 from leadyield.plans.costs import COST_COLUMNS, with_costs
 from leadyield.plans.leads import STANDARD_RULES, LeadRules, with_attribution, with_segments
-from leadyield.plans.spend import EXPENSE_TABLES, current_spend, load_spend
-from leadyield.plans.staging import LEADS, OPPORTUNITIES, StagedTable, stage_tables
+from leadyield.plans.spend import EXPENSE_TABLES, SPEND_TABLE, current_spend, load_spend
+from leadyield.plans.staging import LEADS, OPPORTUNITIES, STAGED_TABLES, StagedTable, stage_tables
 from leadyield.session import run_together
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
 from leadyield.terms import DEAL_LINK, FACT_TABLE, Period
@@ -42,6 +42,9 @@ DEAL_COLUMNS = (
     "close_date",
 )
 
+# What tells the leads of one deal, and its versions, apart, at little cost to a report.
+_SALT = ("form_submission_date", "first_sales_call_ts", "predicted_sales_amount", "created_ts")
+
 # The columns of the stored fact, in order.
 FACT_COLUMNS = (
     "lead_id",
@@ -80,7 +83,7 @@ def with_deals(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
     that :func:`skew_join` takes.
     """
     deals = opportunities.select(F.col("opportunity_id").alias(DEAL_LINK), *DEAL_COLUMNS, "demo_ts")
-    return skew_join(leads, deals, DEAL_LINK, "left")
+    return skew_join(leads, deals, DEAL_LINK, "left", spread_by=_SALT)
 
 
 def build_fact(
@@ -162,7 +165,8 @@ def current_fact(
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, tag: str | None = None) -> DataFrame:
     """Replace the stored fact, one folder per month, and return it as read back."""
-    return warehouse.replace(FACT_TABLE, fact, month_column="sourced_month", tag=tag)
+    marks = _input_versions(warehouse)
+    return warehouse.replace(FACT_TABLE, fact, month_column="sourced_month", tag=tag, marks=marks)
 
 
 def stored_fact(warehouse: Warehouse, source: str) -> DataFrame:
@@ -176,16 +180,20 @@ def rebuild_months(warehouse: Warehouse, source: str, months: Collection[date |
     """Rebuild some months of the stored fact in one step, and return the whole fact.
 
     A month is the smallest unit that can be rebuilt: one lead changes the cost of all the others.
+    The fact then counts as up to date, so ``months`` must be all in which it was behind.
     """
     if not months:
         return warehouse.read(FACT_TABLE)
-    return warehouse.replace_months(FACT_TABLE, current_fact(warehouse, source, months), months)
+    rows = current_fact(warehouse, source, months)
+    return warehouse.replace_months(FACT_TABLE, rows, months, _input_versions(warehouse))
 
 
 def report_repeated_leads(warehouse: Warehouse) -> None:
     """Store the lead ids that have several rows in the stored fact, and warn if there are any."""
     repeated = duplicate_keys(warehouse.read(FACT_TABLE), "lead_id")
-    if count := warehouse.replace(REPEATED_LEADS_TABLE, repeated, key="lead_id").count():
+    marks = {FACT_TABLE: warehouse.number(FACT_TABLE)}
+    stored = warehouse.replace(REPEATED_LEADS_TABLE, repeated, key="lead_id", marks=marks)
+    if count := stored.count():
         log.warning("%d lead ids repeat in %s; see %s", count, FACT_TABLE, REPEATED_LEADS_TABLE)
 
 
@@ -202,6 +210,11 @@ def lead_opportunity_fact(spark: SparkSession, source: str, target: Target = Non
     return fact
 
 
+def _input_versions(warehouse: Warehouse) -> dict[str, int]:
+    names = (*(table.name for table in STAGED_TABLES), SPEND_TABLE)
+    return {name: warehouse.number(name) for name in names}
+
+
 def _within(rows: DataFrame, period: Period | None, channel: str | None) -> DataFrame:
     if period:
         rows = rows.where(period.condition)

@@ -1,7 +1,13 @@
-"""Carrying changes and new leads through to the fact and the bridges without a full refresh."""
+"""Carrying changes and new leads through to the fact and the bridges without a full refresh.
+
+Each of these tables is marked with the versions of the tables that it was built from, and catches
+up on just what has changed since. It does not matter which job made those changes, nor whether
+that job got to its end.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -12,22 +18,24 @@ from leadyield.functions.measures import VALUE_TOTAL, is_won, won_value
 from leadyield.operators.changes import replace_records
 from leadyield.operators.rows import union_all
 from leadyield.operators.skew import skew_join, without_keys
+from leadyield.plans.applied import AppliedChanges
 from leadyield.plans.bridges import BRIDGES, Bridge
 from leadyield.plans.diffs import compare_cohorts
-from leadyield.plans.fact import rebuild_months, stored_fact
+from leadyield.plans.fact import current_fact, rebuild_months, store_fact, stored_fact
 from leadyield.plans.leads import with_attribution
 from leadyield.plans.loading import load_lead_exports
 from leadyield.plans.merges import add_unknown_leads, apply_lead_feed, merge_changes
+from leadyield.plans.spend import SPEND_TABLE, revised_months
 from leadyield.plans.staging import (
+    LEADS,
     OPPORTUNITIES,
+    STAGED_TABLES,
     clean_leads,
-    load_lead_changes,
     load_opportunity_changes,
 )
 from leadyield.session import run_together
-from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
-from leadyield.terms import DEAL_LINK
+from leadyield.terms import DEAL_LINK, FACT_TABLE
 
 
 def months_holding(rows: DataFrame, keys: DataFrame, key: str) -> list[date | None]:
@@ -36,19 +44,44 @@ def months_holding(rows: DataFrame, keys: DataFrame, key: str) -> list[date | No
     return [row.sourced_month for row in holding.select("sourced_month").distinct().collect()]
 
 
+def stale_months(warehouse: Warehouse) -> set[date | None] | None:
+    """The months in which the stored fact is behind; None if one of its inputs was rebuilt."""
+    built_from, fact = Counter(warehouse.marks(FACT_TABLE)), warehouse.read(FACT_TABLE)
+    if any(AppliedChanges(warehouse, t).base > built_from[t.name] for t in STAGED_TABLES):
+        return None
+    leads, deals = (
+        AppliedChanges(warehouse, table).keys_since(built_from[table.name])
+        for table in (LEADS, OPPORTUNITIES)
+    )
+    months = set(revised_months(warehouse, built_from[SPEND_TABLE]))
+    if leads is not None:
+        now = with_attribution(warehouse.read(LEADS.name))
+        placed = union_all(rows.select(LEADS.key, "sourced_month") for rows in (fact, now))
+        months.update(months_holding(placed, leads, LEADS.key))
+    if deals is not None:
+        months.update(months_holding(fact, deals.toDF(DEAL_LINK), DEAL_LINK))
+    return months
+
+
+def catch_up_fact(warehouse: Warehouse, source: str) -> DataFrame:
+    """Make the stored fact equal to a full rebuild, writing as few months as that takes."""
+    months = stale_months(warehouse)
+    if months is None:
+        return store_fact(warehouse, current_fact(warehouse, source))
+    return rebuild_months(warehouse, source, months)
+
+
 def refresh_changed_months(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Apply the lead changes to the stored fact, rewriting only the months they touch.
 
-    The result equals a full rebuild, while the files of all other months stay as they are. The old
-    months are looked up in the fact itself, so a run that stopped after merging the leads can
-    simply be repeated. Gives the whole fact afterwards.
+    The result equals a full rebuild, while the files of all other months stay as they are. A run
+    that stopped can simply be repeated, and one with nothing new writes nothing. Gives the whole
+    fact afterwards.
     """
     warehouse = open_warehouse(spark, target)
-    old = stored_fact(warehouse, source)
-    new = with_attribution(apply_lead_feed(warehouse, source))
-    placed = union_all(rows.select("lead_id", "sourced_month") for rows in (old, new))
-    months = months_holding(placed, load_lead_changes(spark, source), "lead_id")
-    return rebuild_months(warehouse, source, months)
+    stored_fact(warehouse, source)
+    apply_lead_feed(warehouse, source)
+    return catch_up_fact(warehouse, source)
 
 
 def refresh_changed_deals(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
@@ -59,10 +92,8 @@ def refresh_changed_deals(spark: SparkSession, source: str, target: Target = Non
     """
     warehouse = open_warehouse(spark, target)
     before = stored_fact(warehouse, source)
-    changes = load_opportunity_changes(spark, source)
-    merge_changes(warehouse, OPPORTUNITIES, OPPORTUNITIES.current(warehouse, source), changes)
-    links = changes.select(F.col(OPPORTUNITIES.key).alias(DEAL_LINK))
-    after = rebuild_months(warehouse, source, months_holding(before, links, DEAL_LINK))
+    merge_changes(warehouse, OPPORTUNITIES, source, load_opportunity_changes(spark, source))
+    after = catch_up_fact(warehouse, source)
     wins, value = is_won().cast("int"), won_value().cast(VALUE_TOTAL)
     return compare_cohorts(before, after, wins=wins, ltv=value)
 
@@ -71,29 +102,38 @@ def admit_exported_leads(spark: SparkSession, source: str, target: Target = None
     """Load the lead exports and add the leads that the mart does not know yet.
 
     An export never overwrites the CRM, and never revives a lead that the feed has deleted. The new
-    leads join the staged table and the fact, where they take their share of their month's spend.
-    Gives the fact rows of each channel and month before and after.
+    leads join the staged table, the stored bridges and the fact, where they take their share of
+    their month's spend. Gives the fact rows of each channel and month before and after.
     """
     warehouse = open_warehouse(spark, target)
+    LEADS.stored(warehouse, source)
     before = stored_fact(warehouse, source)
-    exported = clean_leads(load_lead_exports(spark, source, warehouse))
-    leads = with_attribution(add_unknown_leads(warehouse, source, exported))
-    unlisted = without_keys(exported, before, "lead_id")
-    after = rebuild_months(warehouse, source, months_holding(leads, unlisted, "lead_id"))
-    return compare_cohorts(before, after, rows=F.lit(1))
+    add_unknown_leads(warehouse, source, clean_leads(load_lead_exports(spark, source, warehouse)))
+    catch_up_bridges(warehouse)
+    return compare_cohorts(before, catch_up_fact(warehouse, source), rows=F.lit(1))
+
+
+def catch_up_bridges(warehouse: Warehouse) -> list[DataFrame]:
+    """Run :func:`sync_bridge` for every bridge that is stored, side by side."""
+    stored = [bridge for bridge in BRIDGES if warehouse.version(bridge.name)]
+    return run_together(warehouse.spark, (partial(sync_bridge, warehouse, b) for b in stored))
 
 
-def sync_bridge(
-    warehouse: Warehouse, bridge: Bridge, changed_ids: DataFrame, changed_leads: DataFrame
-) -> DataFrame:
-    """Replace the bridge rows of the distinct ``changed_ids`` with those of ``changed_leads``.
+def sync_bridge(warehouse: Warehouse, bridge: Bridge) -> DataFrame:
+    """Replace the stored bridge rows of the leads that have changed since they were built.
 
     Returns the net difference, as the ``row_delta`` in copies of each bridge row.
     """
-    stored, new = warehouse.read(bridge.name), bridge.build(changed_leads)
-    synced = replace_records(stored, changed_ids, new, "lead_id", unique_keys=True)
-    warehouse.replace(bridge.name, synced, key=bridge.key)
-    old = skew_join(stored, changed_ids, "lead_id", "left_semi", unique_right=True)
+    stored, applied = warehouse.read(bridge.name), AppliedChanges(warehouse, LEADS)
+    built_from = warehouse.marks(bridge.name).get(LEADS.name, 0)
+    old = new = stored.limit(0)
+    if applied.base > built_from:
+        old, new = stored, bridge.store(warehouse, warehouse.read(LEADS.name))
+    elif (ids := applied.keys_since(built_from)) is not None:
+        lists = warehouse.read(LEADS.name).select("lead_id", bridge.list_column)
+        old = skew_join(stored, ids, "lead_id", "left_semi", unique_right=True)
+        new = bridge.build(skew_join(lists, ids, "lead_id", "left_semi", unique_right=True))
+        bridge.store_rows(warehouse, replace_records(stored, ids, new, "lead_id", unique_keys=True))
     return (
         union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         .groupBy(F.col(bridge.key).alias("bridge_id"), "lead_id", F.col(bridge.kind).alias("item"))
@@ -112,8 +152,5 @@ def sync_lead_bridges(spark: SparkSession, source: str, target: Target = None) -
     warehouse = open_warehouse(spark, target)
     unbuilt = [bridge for bridge in BRIDGES if not warehouse.version(bridge.name)]
     run_together(spark, (partial(bridge.rebuild, warehouse, source) for bridge in unbuilt))
-    ids = materialize(load_lead_changes(spark, source).select("lead_id").distinct())
-    lists = apply_lead_feed(warehouse, source).select("lead_id", *(b.list_column for b in BRIDGES))
-    leads = materialize(skew_join(lists, ids, "lead_id", "left_semi", unique_right=True))
-    syncs = (partial(sync_bridge, warehouse, bridge, ids, leads) for bridge in BRIDGES)
-    return union_all(run_together(spark, syncs))
+    apply_lead_feed(warehouse, source)
+    return union_all(catch_up_bridges(warehouse))

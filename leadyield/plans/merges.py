@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import midnight
-from leadyield.operators.changes import apply_changes, change_position, latest_changes
+from leadyield.operators.changes import CHANGE_ORDER, apply_changes, latest_changes
 from leadyield.operators.rows import last_per_group, union_all
 from leadyield.operators.skew import skew_join, without_keys
+from leadyield.plans.applied import AppliedChanges
 from leadyield.plans.staging import (
     LEADS,
     OPPORTUNITIES,
@@ -18,52 +19,49 @@ from leadyield.plans.staging import (
     load_lead_changes,
     load_opportunity_changes,
 )
+from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.terms import SNAPSHOT_DATE
 
-LAST_CHANGE = "last_change_id"
-
 
 def merge_changes(
-    warehouse: Warehouse, table: StagedTable, rows: DataFrame, changes: DataFrame
+    warehouse: Warehouse, table: StagedTable, source: str, changes: DataFrame
 ) -> DataFrame:
-    """Store a table's ``rows`` with a batch of cleaned changes applied, and read them back.
-
-    The side table ``<table>_applied`` keeps every applied change, deletes included. So an older
-    change that comes in a later batch neither overwrites a record nor revives it. That table is
-    written first and a change may be applied twice, so after a crash it is enough to run the batch
-    again.
+    """Apply cleaned changes to a staged table, and return its rows afterwards.
 
-    If the rows have a column ``last_change_id``, it receives the id of the deciding change.
+    Only a change that is later than what its key holds counts. So a late change neither overwrites
+    a record nor revives it, and a replayed batch is recognised from three columns and writes
+    nothing. After a crash it is enough to run the batch again.
     """
-    key, applied_table = table.key, _applied_table(table)
-    deciding = latest_changes(changes, [key])
-    if warehouse.version(applied_table):
-        applied = skew_join(warehouse.read(applied_table), changes.select(key), key, "left_semi")
-        deciding = _not_outdated(deciding, applied, key)
-    deciding = warehouse.append(applied_table, deciding).withColumn(LAST_CHANGE, F.col("change_id"))
-    return table.store(warehouse, apply_changes(rows, deciding, key))
+    rows, applied = table.current(warehouse, source), AppliedChanges(warehouse, table)
+
+    def pending(feed: DataFrame) -> DataFrame:
+        return applied.not_yet_applied(latest_changes(feed, [table.key]))
+
+    if pending(changes.select(table.key, *CHANGE_ORDER)).isEmpty():
+        return rows
+    deciding = materialize(pending(changes))
+    merged = apply_changes(rows, deciding, table.key)
+    return warehouse.replace(table.name, merged, key=table.key, marks=applied.record(deciding))
 
 
 def apply_lead_feed(warehouse: Warehouse, source: str) -> DataFrame:
     """Merge the source's lead changes into the warehouse's staged leads, and read them back."""
-    changes = load_lead_changes(warehouse.spark, source)
-    return merge_changes(warehouse, LEADS, LEADS.current(warehouse, source), changes)
+    return merge_changes(warehouse, LEADS, source, load_lead_changes(warehouse.spark, source))
 
 
-def add_unknown_leads(warehouse: Warehouse, source: str, exported: DataFrame) -> DataFrame:
+def add_unknown_leads(warehouse: Warehouse, source: str, exported: DataFrame) -> None:
     """Append to the staged leads those cleaned export rows whose id the mart has never seen.
 
-    An id's last line counts, and rows without an id are left out. Returns the whole table.
+    An id's last line counts, and rows without an id are left out.
     """
     key, staged = LEADS.key, LEADS.stored(warehouse, source)
-    seen = [staged]
-    if warehouse.version(_applied_table(LEADS)):
-        seen.append(warehouse.read(_applied_table(LEADS)))
+    applied = AppliedChanges(warehouse, LEADS)
+    seen = union_all(rows.select(key) for rows in (staged, applied.latest()))
     offered = last_per_group(exported.where(F.col(key) != ""), [key], ["line_id"])
-    unknown = without_keys(offered, union_all(rows.select(key) for rows in seen), key)
-    warehouse.append(LEADS.name, unknown.select(*staged.columns), key=key)
-    return warehouse.read(LEADS.name)
+    unknown = materialize(without_keys(offered, seen, key).select(*staged.columns))
+    if not unknown.isEmpty():
+        warehouse.append(LEADS.name, unknown, key=key, marks=applied.record(unknown))
 
 
 def merge_lead_changes(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
@@ -73,8 +71,8 @@ def merge_lead_changes(spark: SparkSession, source: str, target: Target = None)
     nothing. The leads are staged first if the target has none. Gives the whole table afterwards.
     """
     warehouse = open_warehouse(spark, target)
-    changes = load_lead_changes(spark, source)
-    return merge_changes(warehouse, LEADS, LEADS.stored(warehouse, source), changes)
+    LEADS.stored(warehouse, source)
+    return apply_lead_feed(warehouse, source)
 
 
 def merge_opportunity_changes(
@@ -87,26 +85,11 @@ def merge_opportunity_changes(
     afterwards, with the ``last_change_id`` behind each row.
     """
     warehouse = open_warehouse(spark, target)
-    rows = OPPORTUNITIES.current(warehouse, source)
-    if LAST_CHANGE not in rows.columns:
-        unchanged = rows.withColumn(LAST_CHANGE, F.lit(None).cast("long"))
-        rows = OPPORTUNITIES.store(warehouse, unchanged)
+    rows = OPPORTUNITIES.stored(warehouse, source)
     changes = load_opportunity_changes(spark, source)
     early = F.col("published_at") < midnight(cut)
     for in_batch in (early, ~early):
-        rows = merge_changes(warehouse, OPPORTUNITIES, rows, changes.where(in_batch))
-    return rows
-
-
-def _applied_table(table: StagedTable) -> str:
-    return f"{table.name}_applied"
-
-
-def _not_outdated(latest: DataFrame, applied: DataFrame, key: str) -> DataFrame:
-    """Those of the latest changes for whose key no later one has been applied already."""
-    known = applied.groupBy(key).agg(F.max(change_position()).alias("_applied"))
-    return (
-        latest.join(known, key, "left")
-        .where(F.col("_applied").isNull() | (change_position() >= F.col("_applied")))
-        .drop("_applied")
-    )
+        rows = merge_changes(warehouse, OPPORTUNITIES, source, changes.where(in_batch))
+    applied = AppliedChanges(warehouse, OPPORTUNITIES).latest()
+    last_changes = applied.select(OPPORTUNITIES.key, F.col("change_id").alias("last_change_id"))
+    return skew_join(rows, last_changes, OPPORTUNITIES.key, "left", unique_right=True)

@@ -12,7 +12,7 @@ from leadyield.operators import funnel
 from leadyield.operators.funnel import FUNNEL_COUNTS, MEASURE_MASKS, SEGMENT_DIMENSIONS, Report
 from leadyield.operators.rows import fan_out
 from leadyield.plans.fact import load_fact, load_outcomes, stored_fact
-from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
 from leadyield.terms import FACT_TABLE, INBOUND, OUTBOUND, REPORT_PERIOD, Period
 
 # The reports that the mart publishes, by view name.
@@ -161,12 +161,19 @@ def _published(
     """Publish a report view and read it.
 
     With a target it is a catalog view over the fact stored there, which is built first if need
-    be. Without one it is a view of this session over the source's fact.
+    be. Without one it is a view of this session over the source's fact. A mart's fact is read by
+    its catalog name, so that the view shows later writes.
     """
     if target is None:
-        report = run_report(spark, source, replace(VIEWS[view], period=period))
-        report.createOrReplaceTempView(view)
-        return report
+        report = replace(VIEWS[view], period=period)
+        if mart := source_mart(spark, source):
+            mart.publish()
+            query = report.sql(mart.database.qualified(FACT_TABLE))
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {query}")
+            return spark.table(view)
+        rows = run_report(spark, source, report)
+        rows.createOrReplaceTempView(view)
+        return rows
     warehouse = open_warehouse(spark, target)
     stored_fact(warehouse, source)
     publish_views(warehouse, period, [view])

@@ -10,10 +10,11 @@ from leadyield.functions.parsing import parse_money, parse_month
 from leadyield.operators.cleaning import clean_amounts, extract_currency, normalize_months
 from leadyield.operators.rows import last_per_group, union_all
 from leadyield.plans.diffs import compare_cohorts
-from leadyield.plans.fact import rebuild_months, stored_fact
-from leadyield.plans.spend import COST_LINES, current_spend, store_spend
+from leadyield.plans.fact import stored_fact
+from leadyield.plans.incremental import catch_up_fact
+from leadyield.plans.spend import COST_LINES, SPEND_TABLE, STORED_IN, current_spend, store_spend
 from leadyield.sources.tables import read_source
-from leadyield.sources.warehouse import Target, open_warehouse
+from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.terms import COHORT
 
 REJECTED_REVISIONS_TABLE = "expense_revisions_set_aside"
@@ -50,6 +51,26 @@ def revise_spend(spend: DataFrame, revisions: DataFrame) -> DataFrame:
     return union_all([rows.join(latest, pool, "left_anti"), latest])
 
 
+def apply_revisions(warehouse: Warehouse, source: str, revisions: DataFrame) -> None:
+    """Store the spend as raw revisions leave it, and set aside those that cannot be read.
+
+    Nothing is written for revisions that were applied or set aside before.
+    """
+    judged = judge_revisions(revisions)
+    rejected = judged.where(F.col("reason").isNotNull())
+    if known := warehouse.version(REJECTED_REVISIONS_TABLE):
+        rejected = rejected.subtract(warehouse.read(REJECTED_REVISIONS_TABLE))
+    if not known or not rejected.isEmpty():
+        warehouse.append(REJECTED_REVISIONS_TABLE, rejected, key="revision_id")
+    spend, offered = current_spend(warehouse, source), counting_revisions(judged)
+    if STORED_IN in spend.columns:
+        offered = offered.subtract(spend.select(*offered.columns))
+    version = warehouse.number(SPEND_TABLE) + 1
+    revised = revise_spend(spend, offered.withColumn(STORED_IN, F.lit(version)))
+    if not revised.where(F.col(STORED_IN) == version).isEmpty():
+        store_spend(warehouse, revised)
+
+
 def cost_movement(before: DataFrame, after: DataFrame) -> DataFrame:
     """The acquisition cost of each channel and month in two facts, and its change."""
     costs = compare_cohorts(before, after, rows=F.lit(1), cac=F.col("total_cac").cast(COST_TOTAL))
@@ -70,11 +91,7 @@ def restate_expenses(spark: SparkSession, source: str, target: Target = None) ->
     Gives one row per channel and month, with its cost before and after.
     """
     warehouse = open_warehouse(spark, target)
-    judged = judge_revisions(read_source(spark, source, "expense_revisions"))
+    revisions = read_source(spark, source, "expense_revisions")
     before = stored_fact(warehouse, source)
-    rejected = judged.where(F.col("reason").isNotNull())
-    warehouse.replace(REJECTED_REVISIONS_TABLE, rejected, key="revision_id")
-    revisions = counting_revisions(judged)
-    store_spend(warehouse, revise_spend(current_spend(warehouse, source), revisions))
-    months = [row.month for row in revisions.select("month").distinct().collect()]
-    return cost_movement(before, rebuild_months(warehouse, source, months))
+    apply_revisions(warehouse, source, revisions)
+    return cost_movement(before, catch_up_fact(warehouse, source))

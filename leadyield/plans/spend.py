@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from leadyield.sources.warehouse import Warehouse, source_mart
 from leadyield.terms import INBOUND, OUTBOUND
 
 SPEND_TABLE = "monthly_spend"
+# The column that holds the version of that table in which a revision first took effect.
+STORED_IN = "stored_in"
 
 
 @dataclass(frozen=True)
@@ -95,6 +98,14 @@ def store_spend(warehouse: Warehouse, spend: DataFrame) -> DataFrame:
     return warehouse.replace(SPEND_TABLE, spend, tag=_expense_versions(warehouse))
 
 
+def revised_months(warehouse: Warehouse, since: int) -> list[date]:
+    """The months whose stored spend was revised after a version of the spend table."""
+    if warehouse.number(SPEND_TABLE) <= since or not _is_revised(warehouse):
+        return []
+    revised = warehouse.read(SPEND_TABLE).where(F.col(STORED_IN) > since)
+    return [row.month for row in revised.select("month").distinct().collect()]
+
+
 def _is_revised(warehouse: Warehouse) -> bool:
     return warehouse.has_tag(SPEND_TABLE, _expense_versions(warehouse))
 

@@ -75,6 +75,7 @@ SCHEMAS: dict[str, StructType] = {
     "expense_revisions": _schema(
         revision_id=INTEGER, revised_at=MOMENT, month=TEXT, cost_line=TEXT, amount=TEXT
     ),
+    "exchange_rates": _schema(rate_id=INTEGER, month=TEXT, currency=TEXT, usd_micros=INTEGER),
 }
 
 # The raw tables from which a full refresh builds the mart.

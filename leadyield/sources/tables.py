@@ -43,12 +43,13 @@ def spread_out(rows: DataFrame) -> DataFrame:
     """Deal a table out to all cores if one task would otherwise read over a quarter of it.
 
     A Parquet row group cannot be split, and export tools often write just one. Any other table is
-    returned as it is, without a shuffle. The check reads no column.
+    returned as it is, without a shuffle. The check reads no column, and a table with a file for
+    every core is not checked at all.
     """
-    if estimated_bytes(rows) not in _SPREADABLE_BYTES:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if estimated_bytes(rows) not in _SPREADABLE_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     loads = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     if len(loads) >= cores or max(loads, default=0) * 4 <= sum(loads):
         return rows
     return rows.repartition(cores)

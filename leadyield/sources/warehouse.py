@@ -31,6 +31,8 @@ from leadyield.sources.tables import MART_PREFIX
 
 log = logging.getLogger(__name__)
 
+Marks = dict[str, int] | None
+
 
 @dataclasses.dataclass(frozen=True)
 class TableVersion:
@@ -43,6 +45,7 @@ class TableVersion:
         key: The declared key column. It is recorded, not enforced.
         month_column: The date column by which the table is split into folders, if any.
         tag: What the writer noted about the input, so that it can recognise finished work.
+        marks: Positions that the writer had reached, such as the versions of the tables it read.
     """
 
     number: int
@@ -51,6 +54,7 @@ class TableVersion:
     key: str | None = None
     month_column: str | None = None
     tag: str | None = None
+    marks: dict[str, int] = dataclasses.field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -86,6 +90,16 @@ class Warehouse:
             return None
         return TableVersion(**json.loads(self.root.read_text(_version_file(table, number))))
 
+    def number(self, table: str) -> int:
+        """The number of a table's current version, or 0 if it has none."""
+        version = self.version(table)
+        return version.number if version else 0
+
+    def marks(self, table: str) -> dict[str, int]:
+        """The marks of a table's current version; none if it has no version."""
+        version = self.version(table)
+        return version.marks if version else {}
+
     def tables(self) -> list[str]:
         """The names of the tables that can be read."""
         return [name for name in self.root.names() if self.version(name)]
@@ -108,16 +122,17 @@ class Warehouse:
         key: str | None = None,
         month_column: str | None = None,
         tag: str | None = None,
+        marks: Marks = None,
     ) -> DataFrame:
         """Replace a table in full and return it as read back. ``rows`` may read the table."""
-        number = _next_number(self.version(table))
+        number = self.number(table) + 1
         folders = self.write_files(table, rows, month_column)
-        new = TableVersion(number, rows.schema.json(), folders, key, month_column, tag)
+        new = TableVersion(number, rows.schema.json(), folders, key, month_column, tag, marks or {})
         self._commit(table, new)
         return self._scan(table, rows.schema, folders.values())
 
     def replace_months(
-        self, table: str, rows: DataFrame, months: Collection[date | None], tag: str | None = None
+        self, table: str, rows: DataFrame, months: Collection[date | None], marks: Marks = None
     ) -> DataFrame:
         """Put ``rows`` in the place of the given months, all at once, and return the whole table.
 
@@ -132,12 +147,20 @@ class Warehouse:
         if strays := sorted(written.keys() - replaced):
             raise ValueError(f"rows for {table} lie outside the months to replace: {strays}")
         kept = {part: folder for part, folder in old.folders.items() if part not in replaced}
-        new = dataclasses.replace(old, number=old.number + 1, folders=kept | written, tag=tag)
+        new = dataclasses.replace(
+            old, number=old.number + 1, folders=kept | written, tag=None, marks=marks or {}
+        )
         self._commit(table, new)
         return self._scan(table, new.schema, new.folders.values())
 
     def append(
-        self, table: str, rows: DataFrame, *, batch: str | None = None, key: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        *,
+        batch: str | None = None,
+        key: str | None = None,
+        marks: Marks = None,
     ) -> DataFrame:
         """Add rows to a table, creating it if need be, and return them as read back.
 
@@ -151,7 +174,8 @@ class Warehouse:
             _check_columns(table, old, rows)
         (folder,) = self.write_files(table, rows, None).values()
         folders = (old.folders if old else {}) | {batch or folder: folder}
-        self._commit(table, TableVersion(_next_number(old), rows.schema.json(), folders, key))
+        new = TableVersion(_next_number(old), rows.schema.json(), folders, key, marks=marks or {})
+        self._commit(table, new)
         return self._scan(table, rows.schema, [folder])
 
     def compact(self, table: str) -> None:
@@ -174,8 +198,8 @@ class Warehouse:
         if month_column is None:
             rows.write.parquet(path)
             return {folder: folder}
-        # Every task writes its own part of each month, so the rows are not shuffled for this.
-        rows.write.partitionBy(month_column).parquet(path)
+        # Otherwise every task would write a file for every month. A large month is split again.
+        rows.hint("rebalance", month_column).write.partitionBy(month_column).parquet(path)
         return {month: f"{folder}/{month}" for month in self.root.names(f"{table}/{folder}")}
 
     def publish(self) -> None:

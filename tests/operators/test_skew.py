@@ -78,3 +78,13 @@ def test_hot_keys_get_as_many_slices_as_they_need(large_data_spark):
 def test_only_a_small_table_is_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**12))
+
+
+@pytest.mark.parametrize("key", ["0L", "CAST(NULL AS BIGINT)"])
+def test_a_hot_key_in_a_single_partition_reaches_many_tasks(spark, key):
+    many_tasks = {"spark.sql.shuffle.partitions": "16", SLICE_ROWS_SETTING: "100"}
+    session = session_with(spark, LARGE_DATA_SETTINGS | many_tasks)
+    left = session.range(9000, numPartitions=1).selectExpr(f"if(id > 0, {key}, 1) AS key", "id")
+    joined = skew_join(left, session.range(50).selectExpr("id AS key", "id AS twin"), "key", "left")
+    loads = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(load["count"] for load in loads) < 1800

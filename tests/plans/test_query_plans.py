@@ -50,6 +50,18 @@ def test_deals_too_large_to_broadcast_are_joined_by_slice(large_data_spark, samp
     assert not re.search("Window|Python|Cartesian|NestedLoop", plan)
 
 
+def test_a_report_scans_large_leads_three_times(large_data_spark, sample_source, plan_of):
+    report = channel_return(large_data_spark, sample_source)
+    report.collect()
+    final = plan_of(report).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^\]]*form_submission_date", final)) == 3
+
+
+def test_the_fact_has_a_file_per_month_however_many_tasks_read_leads(warehouse, odd_source):
+    fact = stored_fact(warehouse, odd_source)
+    assert len(fact.inputFiles()) == fact.select("sourced_month").distinct().count()
+
+
 def test_a_report_reads_only_the_lead_columns_it_needs(verbose_spark, sample_source, plan_of):
     plan = plan_of(channel_return(verbose_spark, sample_source))
     read = "".join(re.findall(r"ReadSchema: .*", plan))
