@@ -11,16 +11,10 @@ from leadyield.functions.hashing import row_digest
 from leadyield.operators.skew import slice_number
 from leadyield.plans.bridges import BRIDGES, Bridge
 from leadyield.plans.leads import with_attribution, with_segments
-from leadyield.plans.loading import LOADED_LEADS_TABLE, REJECTED_LINES_TABLE
+from leadyield.plans.loading import load_lines
 from leadyield.plans.staging import LEADS, OPPORTUNITIES, clean_leads, clean_opportunities
 from leadyield.session import run_together
-from leadyield.sources.exports import (
-    OUTCOMES,
-    accepted_leads,
-    is_rejected,
-    judge_lines,
-    rejected_lines,
-)
+from leadyield.sources.exports import OUTCOMES, is_rejected, judge_lines
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import LARGE_STATE, StreamJob
 
@@ -34,13 +28,17 @@ STATE_SLICES = 4096
 
 def lead_staging_job(warehouse: Warehouse) -> StreamJob:
     """Append arriving leads to the staged table and its three bridges."""
-    return StreamJob("lead_staging", warehouse, ("leads",), clean_leads, _append_leads)
+    tables = tuple(table.name for table in (LEADS, *BRIDGES))
+    return StreamJob(
+        "lead_staging", warehouse, ("leads",), clean_leads, _append_leads, own_tables=tables
+    )
 
 
 def stream_stage_leads(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Stage leads and build their bridges as a stream, and give the staged table.
 
-    The four tables end up as a full refresh would leave them, without waiting for one.
+    The four tables end up as a full refresh would leave them, without waiting for one. A target
+    in which another job has stored one of them is refused.
     """
     warehouse = open_warehouse(spark, target)
     lead_staging_job(warehouse).backfill(source)
@@ -67,6 +65,7 @@ def opportunity_staging_job(warehouse: Warehouse) -> StreamJob:
         lambda raw: first_copies(clean_opportunities(raw)),
         _append_opportunities,
         settings=LARGE_STATE,
+        own_tables=(OPPORTUNITIES.name,),
     )
 
 
@@ -75,7 +74,8 @@ def stream_stage_opportunities(
 ) -> DataFrame:
     """Stage opportunities as a stream, and give the staged table.
 
-    A copy of an earlier row is dropped however long after it the copy arrives.
+    A copy of an earlier row is dropped however long after it the copy arrives. A target in which
+    another job has stored the table is refused.
     """
     warehouse = open_warehouse(spark, target)
     opportunity_staging_job(warehouse).backfill(source)
@@ -133,13 +133,15 @@ def stream_lead_outcomes(spark: SparkSession, source: str, target: Target = None
 
 def export_loading_job(warehouse: Warehouse) -> StreamJob:
     """Load arriving export lines, quarantine the broken ones, and keep a log per file."""
-    return StreamJob("export_loading", warehouse, ("lead_export_lines",), judge_lines, _load_lines)
+    tables = ("lead_export_lines",)
+    return StreamJob("export_loading", warehouse, tables, lambda lines: lines, _load_lines)
 
 
 def stream_lead_exports(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Load lead exports as a stream, and give each file's count of lines by outcome.
 
     The log also names a file's first broken line, which is where to look when an export fails.
+    Lines that are in the target already, from whichever job, are not stored again.
     """
     warehouse = open_warehouse(spark, target)
     export_loading_job(warehouse).backfill(source)
@@ -163,14 +165,9 @@ def _append_outcomes(warehouse: Warehouse, pairs: DataFrame, batch: str) -> None
     warehouse.append(OUTCOMES_TABLE, pairs, batch=batch)
 
 
-def _load_lines(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:
-    append = partial(warehouse.append, batch=batch, key="line_id")
-    writes = [
-        partial(append, LOADED_LEADS_TABLE, accepted_leads(judged)),
-        partial(append, REJECTED_LINES_TABLE, rejected_lines(judged)),
-        partial(_extend_log, warehouse, judged, batch),
-    ]
-    run_together(warehouse.spark, writes)
+def _load_lines(warehouse: Warehouse, lines: DataFrame, batch: str) -> None:
+    log = partial(_extend_log, warehouse, judge_lines(lines), batch)
+    run_together(warehouse.spark, [partial(load_lines, warehouse, lines), log])
 
 
 def _extend_log(warehouse: Warehouse, judged: DataFrame, batch: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,42 +26,48 @@ _ANY_FILE_AGE = "36500d"
 
 @dataclass(frozen=True)
 class FileInput:
-    """The files of a raw table under a folder: all of them, or only the one named ``only``."""
+    """The files of a raw table under a folder: all of them, or only those named ``only``.
+
+    In a ``partitioned`` table the names of the subfolders hold the values of some columns.
+    """
 
     table: str
     folder: str
     files_per_batch: int = DEFAULT_FILES_PER_BATCH
     only: str | None = None
+    partitioned: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream with the table's declared schema."""
         reader = spark.readStream.schema(SCHEMAS[self.table]).options(
             maxFilesPerTrigger=self.files_per_batch,
             maxFileAge=_ANY_FILE_AGE,
-            recursiveFileLookup=True,
+            recursiveFileLookup=not self.partitioned,
         )
         if self.only:
             reader = reader.option("pathGlobFilter", re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", self.only))
-        return reader.parquet(self.folder)
+        return reader.parquet(self.folder).select(*SCHEMAS[self.table].names)
 
 
-def in_several_files(spark: SparkSession, source: str, table: str, copies: Folder) -> Folder:
-    """A folder that holds a whole raw table in several files, after checking its schema.
+def in_several_files(
+    spark: SparkSession, source: str, table: str, copies: Folder
+) -> tuple[FileInput, list[str]]:
+    """A whole raw table as an input of several files, and their names, after checking its schema.
 
-    A large table is stored that way already, and is streamed from where it lies. Only a single
-    file, a partitioned folder or a catalog table is split into files, once, under ``copies``.
+    A large table is stored that way already, partitioned or not, and is streamed from where it
+    lies. Only one of too few files, or a catalog table, is split up, once, under ``copies``.
     """
     rows = read_source(spark, source, table)
     if not copies.exists(table):
-        if not source.startswith(CATALOG_PREFIX):
+        names = sorted(unquote(file.rpartition("/")[2]) for file in rows.inputFiles())
+        if len(names) >= MIN_FILES and not source.startswith(CATALOG_PREFIX):
             own = Folder(spark, table_path(source, table))
-            names = own.names()
-            if len(names) >= MIN_FILES and not any("=" in name for name in names):
-                return own
+            partitioned = any("=" in name for name in own.names())
+            return FileInput(table, own.location, partitioned=partitioned), names
         draft = f"_{uuid4().hex}"
         rows.write.option("maxRecordsPerFile", _rows_per_file(rows)).parquet(copies.path(draft))
         copies.move(draft, table)
-    return Folder(spark, copies.path(table))
+    return FileInput(table, copies.path(table)), copies.names(table)
 
 
 def _rows_per_file(rows: DataFrame) -> int:

@@ -43,6 +43,8 @@ class StreamJob:
             when Spark replays the batch after a failure, and must then change nothing.
         output_mode: ``append`` if a batch holds new rows, ``complete`` if it holds all totals.
         settings: Session settings for the query, such as ``SMALL_STATE`` or ``LARGE_STATE``.
+        own_tables: Tables to which it appends rows that another job could have stored already.
+            It refuses to run, before it writes, if anything else wrote to one of them last.
     """
 
     name: str
@@ -52,6 +54,7 @@ class StreamJob:
     store: Callable[[Warehouse, DataFrame, str], None]
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
+    own_tables: tuple[str, ...] = ()
 
     def start(
         self, landing: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH, every: str | None = None
@@ -61,6 +64,7 @@ class StreamJob:
         With an interval such as ``"1 minute"`` the query keeps looking for new files. Without one
         it stops when it has processed those that are there.
         """
+        self._refuse_foreign_tables()
         inputs = [FileInput(table, f"{landing}/{table}", files_per_batch) for table in self.tables]
         return self._start(inputs, every)
 
@@ -70,15 +74,15 @@ class StreamJob:
         The job is stopped after its first file and then resumed from its checkpoint, so a job that
         cannot restart fails at once rather than hours in. Calling this again finishes what is left.
         """
+        self._refuse_foreign_tables()
         spark = self.warehouse.spark
         copies = Folder(spark, self.warehouse.root.path(f"_inputs/{self.name}"))
         splits = (partial(in_several_files, spark, source, table, copies) for table in self.tables)
         first_files, all_files, file_count = [], [], 0
-        for table, folder in zip(self.tables, run_together(spark, splits), strict=True):
-            names = folder.names()
+        for whole, names in run_together(spark, splits):
             per_batch = min(max(len(names) // 2, 1), DEFAULT_FILES_PER_BATCH)
-            first_files.append(FileInput(table, folder.location, only=names[0]))
-            all_files.append(FileInput(table, folder.location, per_batch))
+            first_files.append(replace(whole, only=names[0]))
+            all_files.append(replace(whole, files_per_batch=per_batch))
             file_count += len(names)
         job = self._sized_for(file_count)
         # An unfinished batch of an earlier run must be replayed with all its files in view.
@@ -97,12 +101,25 @@ class StreamJob:
         partitions = {SHUFFLE_PARTITIONS: str(min(shuffle_partitions(spark), useful))}
         return replace(self, settings={**partitions, **self.settings})
 
+    def _refuse_foreign_tables(self) -> None:
+        for table in self.own_tables:
+            version = self.warehouse.version(table)
+            if version and not next(reversed(version.folders), "").startswith(f"{self.name}-"):
+                raise ValueError(
+                    f"{table} was written by another job, and the stream {self.name} would repeat "
+                    "its rows; give the stream a target of its own"
+                )
+
+    def _store_batch(self, rows: DataFrame, number: int) -> None:
+        self._refuse_foreign_tables()
+        self.store(self.warehouse, rows, f"{self.name}-{number}")
+
     def _start(self, inputs: Sequence[FileInput], every: str | None = None) -> StreamingQuery:
         spark = self.warehouse.spark
         writer = (
             self.transform(*(files.read(spark) for files in inputs))
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, no: self.store(self.warehouse, rows, f"{self.name}-{no}"))
+            .foreachBatch(self._store_batch)
             .option("checkpointLocation", self.warehouse.root.path(self._checkpoint))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )

@@ -2,7 +2,7 @@
 
 An append-only *ledger* records what each version of a lead adds to the counts. For a batch of
 changes the job looks up the versions they replace, takes those off the stored counts, adds the new
-ones, and appends them to the ledger. It writes in proportion to the batch, not to the leads.
+ones, and appends them to the ledger. It reads and writes for the batch, not for all leads.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from leadyield.functions.measures import is_converted
 from leadyield.operators.changes import CHANGE_ORDER, change_position, is_delete, latest_changes
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import skew_join
 from leadyield.plans.leads import with_attribution
 from leadyield.plans.staging import LEADS, clean_leads
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
+from leadyield.streaming.keyed_log import KeyedLog
 from leadyield.terms import COHORT
 
 FUNNEL_TABLE = "live_funnel"
@@ -45,7 +45,7 @@ def post_changes(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
     if warehouse.has_tag(FUNNEL_TABLE, batch):
         return
     new = _record(warehouse, latest_changes(_contributions(changes), ["lead_id"]), batch)
-    entries = skew_join(warehouse.read(LEDGER_TABLE), new.select("lead_id"), "lead_id", "left_semi")
+    entries = _ledger(warehouse).rows_of(new)
     counts = _sum_counts(union_all([warehouse.read(FUNNEL_TABLE), _moves(entries, batch)]), *COHORT)
     warehouse.replace(FUNNEL_TABLE, counts.where(F.col("lead_count") > 0), tag=batch)
 
@@ -96,8 +96,12 @@ def _moves(entries: DataFrame, batch: str) -> DataFrame:
     )
 
 
+def _ledger(warehouse: Warehouse) -> KeyedLog:
+    return KeyedLog(warehouse, LEDGER_TABLE, "lead_id")
+
+
 def _record(warehouse: Warehouse, entries: DataFrame, batch: str) -> DataFrame:
-    return warehouse.append(LEDGER_TABLE, entries.withColumn("batch", F.lit(batch)), batch=batch)
+    return _ledger(warehouse).append(entries.withColumn("batch", F.lit(batch)), batch)
 
 
 def _sum_counts(rows: DataFrame, *keys: str) -> DataFrame:

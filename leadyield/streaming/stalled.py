@@ -2,34 +2,35 @@
 
 The job does not keep the changes. It keeps each deal's *bursts*: stretches of changes without a
 long silence between them. A late change can extend or merge bursts but never split one, so the
-bursts are all it needs. Each stored burst has the flag ``stalled``. They are stored by month, and
-a batch rewrites only the months in which something moved.
+bursts are all it needs. Each stored burst has the flag ``stalled``. A batch appends a new edition
+of the bursts of its own deals, and of those whose time ran out as it moved the clock, which is the
+latest change so far. No other deal is read or written.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadyield.functions.calendar import day_of, in_months
+from leadyield.functions.calendar import day_of, midnight, seconds_between
 from leadyield.functions.measures import is_closed
-from leadyield.operators.changes import CHANGE_ORDER, is_delete, replace_records
+from leadyield.operators.changes import CHANGE_ORDER, is_delete
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import skew_join
 from leadyield.plans.staging import clean_opportunities
 from leadyield.sources.scratch import materialize
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 from leadyield.streaming.job import StreamJob
+from leadyield.streaming.keyed_log import KeyedLog
 
 BURSTS_TABLE = "deal_bursts"
 # A deal is stalled after a silence longer than this. It must be a day or more.
 MAX_SILENCE = timedelta(days=14)
 
 _KEY = "opportunity_id"
-_MONTH = "quiet_month"
 _ENDED = "last.changed_at"
+_BEFORE_ALL_TIME = -(1 << 62)
 
 
 def daily_bursts(changes: DataFrame) -> DataFrame:
@@ -52,47 +53,43 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
         .withColumn("burst_no", F.count_if("after_silence").over(in_order))
         .groupBy(_KEY, "burst_no")
         .agg(F.min("began").alias("began"), F.max("last").alias("last"))
-        .select(
-            _KEY,
-            "began",
-            "last",
-            F.lead("began").over(in_order).alias("resumed_at"),
-            F.trunc(day_of(_ENDED), "month").alias(_MONTH),
-        )
+        .select(_KEY, "began", "last", F.lead("began").over(in_order).alias("resumed_at"))
     )
 
 
-def flag_bursts(bursts: DataFrame, clock: Column) -> DataFrame:
-    """Set ``stalled`` on bursts that left a deal open, and after which it was silent too long."""
-    silent = F.col("resumed_at").isNotNull() | _is_long(F.col(_ENDED), clock)
-    return bursts.withColumn("stalled", F.col("last.is_open") & silent)
+def flag_bursts(bursts: DataFrame, clock: int) -> DataFrame:
+    """Set ``stalled`` on bursts that left a deal open, and after which it was silent too long.
+
+    A burst that may yet stall gets the ``deadline`` that the clock must pass for that.
+    """
+    deadline = _microseconds(F.col(_ENDED)) + MAX_SILENCE // timedelta(microseconds=1)
+    is_open, silent = F.col("last.is_open"), F.col("resumed_at").isNotNull() | (deadline < clock)
+    return bursts.withColumns(
+        {"stalled": is_open & silent, "deadline": F.when(is_open & ~silent, deadline)}
+    )
 
 
 def update_flags(warehouse: Warehouse, changes: DataFrame, batch: str) -> None:
     """Add, correct and withdraw the stored flags after a batch of cleaned changes."""
-    if warehouse.has_tag(BURSTS_TABLE, batch):
+    log, stored = KeyedLog(warehouse, BURSTS_TABLE, _KEY), warehouse.version(BURSTS_TABLE)
+    if stored and batch in stored.folders:
         return
-    arrived = daily_bursts(changes)
-    if not warehouse.version(BURSTS_TABLE):
-        flagged = flag_bursts(merge_bursts(arrived), _latest(changes, "changed_at"))
-        warehouse.replace(BURSTS_TABLE, flagged, month_column=_MONTH, tag=batch)
-        return
-    stored = warehouse.read(BURSTS_TABLE)
-    old = skew_join(stored, changes.select(_KEY), _KEY, "left_semi")
-    new = materialize(merge_bursts(union_all([old, arrived])))
-    # As the clock moves on, open deals can stall without being in the batch.
-    active = stored.where(F.col("last.is_open") & ~F.col("stalled"))
-    moved = union_all(rows.select(_MONTH) for rows in (old, new, active))
-    months = [row[_MONTH] for row in moved.distinct().collect()]
-    rewritten = stored.where(in_months(_MONTH, months)).drop("stalled")
-    bursts = replace_records(rewritten, new, new, _KEY)
-    clock = _latest(union_all([stored, new]), _ENDED)
-    warehouse.replace_months(BURSTS_TABLE, flag_bursts(bursts, clock), months, tag=batch)
+    bursts = materialize(daily_bursts(changes))
+    before = stored.marks["clock"] if stored else _BEFORE_ALL_TIME
+    (clock,) = bursts.agg(F.greatest(_microseconds(F.max(_ENDED)), F.lit(before))).first()
+    if stored:
+        # The deadlines of one batch lie close together, so Parquet skips all but recent batches.
+        due = warehouse.read(BURSTS_TABLE).where(F.col("deadline").between(before, clock - 1))
+        deals = union_all(rows.select(_KEY) for rows in (bursts, due))
+        bursts = union_all([_latest_editions(log.rows_of(deals)), bursts])
+    edition = F.lit(warehouse.number(BURSTS_TABLE) + 1)
+    flagged = flag_bursts(merge_bursts(bursts), clock).withColumn("edition", edition)
+    log.append(flagged, batch, marks={"clock": clock})
 
 
 def stalled_deals(warehouse: Warehouse) -> DataFrame:
     """The stored flags: each change after which an open deal was silent for too long."""
-    flagged = warehouse.read(BURSTS_TABLE).where("stalled")
+    flagged = _latest_editions(warehouse.read(BURSTS_TABLE)).where("stalled")
     quiet_since = F.col(_ENDED).alias("quiet_since")
     return flagged.select("last.change_id", _KEY, "last.stage_name", quiet_since, "resumed_at")
 
@@ -113,9 +110,14 @@ def stream_stalled_deals(spark: SparkSession, source: str, target: Target = None
     return stalled_deals(warehouse)
 
 
-def _latest(rows: DataFrame, time: str) -> Column:
-    """The latest of the times in a table. The feed's latest change serves as its clock."""
-    return rows.agg(F.max(time)).scalar()
+def _latest_editions(bursts: DataFrame) -> DataFrame:
+    """The window sees one edition per batch at most, however often a deal changes."""
+    is_latest = F.col("edition") == F.max("edition").over(Window.partitionBy(_KEY))
+    return bursts.withColumn("is_latest", is_latest).where("is_latest")
+
+
+def _microseconds(moment: Column) -> Column:
+    return (seconds_between(midnight(date(1970, 1, 1)), moment) * 1_000_000).cast("long")
 
 
 def _is_long(since: Column, until: Column) -> Column:

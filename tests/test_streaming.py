@@ -9,9 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from leadyield.plans.loading import LOADED_LEADS_TABLE
+from leadyield.sources.warehouse import Warehouse
 from leadyield.streaming import ingest, live_funnel, stalled, totals
+from leadyield.streaming.keyed_log import KeyedLog
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.odd_source import odd_tables
+from tests.support.sessions import session_with
 from tests.support.tables import at, change, lead, opportunity, write_file, write_source
 
 JANUARY, MARCH = date(2024, 1, 1), date(2024, 3, 1)
@@ -120,6 +123,35 @@ def test_an_interrupted_backfill_loses_no_row(warehouse, odd_source, fatal_batch
     assert_matches_sql(warehouse.read("leads_stg"), odd_source, "stage_leads")
 
 
+def test_a_partitioned_table_is_streamed_in_place(spark, warehouse, example_source, tmp_path):
+    leads = spark.read.parquet(f"{example_source}/leads.parquet").repartition(3)
+    leads.write.partitionBy("converted_opportunity_id").parquet(f"{tmp_path}/raw/leads.parquet")
+    staged = ingest.stream_stage_leads(spark, f"{tmp_path}/raw", warehouse)
+    assert_matches_sql(staged, example_source, "stage_leads")
+    assert warehouse.root.names("_inputs/lead_staging") == []
+
+
+def test_a_lookup_reads_only_the_history_near_its_keys(spark, tmp_path):
+    settings = {"spark.sql.files.maxRecordsPerFile": "1000", "spark.sql.adaptive.enabled": "false"}
+    session = session_with(spark, settings)
+    log = KeyedLog(Warehouse(session, str(tmp_path)), "history", "id")
+    log.append(session.range(30_000), "first")
+    found = log.rows_of(session.range(2))
+    assert sorted(found.collect()) == [(0,), (1,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 6000
+
+
+def test_a_batch_writes_only_its_own_deals_and_those_that_fall_due(warehouse, deliver):
+    job = stalled.stalled_deals_job(warehouse)
+    days = {"due": "2024-01-01", "waiting": "2024-01-10", "changed": "2024-01-10"}
+    first = [change(n, days[deal], opportunity(deal, "Proposal")) for n, deal in enumerate(days)]
+    deliver(job, opportunity_changes=first)
+    deliver(job, opportunity_changes=[change(9, "2024-01-20", opportunity("changed", "On Hold"))])
+    written = warehouse.read(stalled.BURSTS_TABLE).where("edition = 2")
+    assert_same_rows(written["opportunity_id", "stalled"], [("due", True), ("changed", False)])
+
+
 def test_a_file_counts_however_old_it_is(warehouse, deliver):
     job = ingest.lead_staging_job(warehouse)
     deliver(job, leads=[lead("fresh")])
