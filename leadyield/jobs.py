@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from leadyield.analytics import (
     accounts,
     audiences,
+    backtest,
     cohorts,
     comparisons,
     durations,
@@ -30,6 +31,7 @@ from leadyield.plans import (
     bridges,
     conflicts,
     costs,
+    currency,
     diffs,
     fact,
     history,
@@ -43,6 +45,7 @@ from leadyield.plans import (
     reports,
     restatement,
     staging,
+    update,
 )
 from leadyield.quality import corrections, feeds, integrity, reconciliation, values
 from leadyield.streaming import ingest, live_funnel, stalled, totals
@@ -66,6 +69,8 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         loading.load_lead_exports,
     ),
     "Keeping it current": (
+        update.apply_feeds,
+        update.update_mart,
         merges.merge_lead_changes,
         merges.merge_opportunity_changes,
         incremental.refresh_changed_months,
@@ -87,6 +92,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         costs.allocate_outbound_salary,
         ledger.allocate_to_the_cent,
         ledger.allocate_salary_by_days_worked,
+        currency.convert_spend_currency,
         touches.touch_attribution,
     ),
     "Reports": (
@@ -144,6 +150,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         stages.stage_transitions,
         stages.open_deals_by_day,
         forecast.stage_win_probability,
+        backtest.backtest_deal_forecast,
         losses.lost_reason_ranking,
         losses.lost_note_terms,
     ),

@@ -7,7 +7,9 @@ import pytest
 from pytest import approx
 
 from leadyield.analytics import accounts, cohorts, comparisons, durations, sketches, touches, trends
-from leadyield.quality.feeds import snapshot_feed_drift
+from leadyield.analytics.backtest import backtest_deal_forecast
+from leadyield.analytics.forecast import open_deal_forecast
+from leadyield.quality.feeds import feed_freshness, snapshot_feed_drift
 from leadyield.quality.values import UnreadableValueError, quarantine_bad_values
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows
@@ -70,6 +72,88 @@ def test_each_rule_of_credit_hands_out_the_whole_won_value(spark, example_source
     )
 
 
+def test_the_last_call_before_closing_takes_the_last_touch(spark, tmp_path):
+    def won(deal, last_call, meeting=None):
+        calls = {"first_sales_call_date": at("2024-01-06"), "last_sales_call_date": at(last_call)}
+        others = {"first_text_sent_date": at("2024-01-07"), "first_meeting_booked_date": meeting}
+        return lead(deal, "2024-01-05", deal, predicted_sales="0", **calls, **others)
+
+    leads = [
+        won("on the day", "2024-01-20 18:00"),
+        won("too late", "2024-01-21", meeting=at("2024-01-22")),
+        won("before all", "2024-01-08"),
+    ]
+    closed = {"on the day": "2024-01-20", "too late": "2024-01-20", "before all": "2024-01-01"}
+    deals = [opportunity(deal, "Closed Won", close_date=day) for deal, day in closed.items()]
+    source = write_source(tmp_path, leads=leads, opportunities=deals)
+    assert_same_rows(
+        touches.touch_attribution(spark, source).drop("sales_channel"),
+        [
+            ("form", 2, 12000, 0, 4000.0),
+            ("call", 2, 0, 6000, 4000.0),
+            ("text", 2, 0, 6000, 4000.0),
+            ("none", 1, 6000, 6000, 6000.0),
+        ],
+    )
+
+
+def test_a_thousand_leads_on_one_open_deal_forecast_one_deal(spark, tmp_path):
+    leads = [lead(f"L{n}", f"2024-0{1 + n % 2}-05", "O1", predicted_sales="0") for n in range(1000)]
+    leads[0]["predicted_sales"] = "10 000"
+    stages = [("A", "Proposal"), ("A", "Closed Won"), ("B", "Proposal"), ("B", "Closed Lost")]
+    feed = [change(n, "2024-01-01", opportunity(*stage)) for n, stage in enumerate(stages)]
+    deals = [opportunity("O1", "Proposal")]
+    source = write_source(tmp_path, leads=leads, opportunities=deals, opportunity_changes=feed)
+    months = open_deal_forecast(spark, source).orderBy("sourced_month")
+    assert months["open_count", "expected_wins", "expected_ltv"].collect() == [
+        (1, 0.5, 6000),
+        (0, 0, 0),
+    ]
+
+
+def test_a_forecast_uses_only_what_was_published_before_its_cutoff(spark, tmp_path):
+    feed = [
+        *(change(n, "2024-01-02", opportunity(deal, "Proposal")) for n, deal in enumerate("ABC")),
+        change(3, "2024-01-09", opportunity("A", "Closed Won")),
+        change(4, "2024-01-09", opportunity("B", "Closed Lost"), published="2024-02-01"),
+        change(5, "2024-04-09", opportunity("C"), "delete"),
+    ]
+    assert_same_rows(
+        backtest_deal_forecast(spark, write_source(tmp_path, opportunity_changes=feed * 2)),
+        [
+            (date(2024, 2, 1), "Proposal", 2, 1.0, 2.0, 0, 1, 1, 0),
+            (date(2024, 4, 1), "Proposal", 1, 0.5, 0.5, 0, 0, 1, 0),
+        ],
+    )
+
+
+def test_a_lucky_hour_is_less_assured_than_a_busy_one(spark, tmp_path):
+    def called(moment, reached):
+        return lead("L", first_sales_call_date=at(moment), connected_with_decision_maker=reached)
+
+    busy = [called("2024-01-01 09:30", n < 50) for n in range(100)]
+    source = write_source(tmp_path, leads=[*busy, called("2024-01-07 23:59", True)])
+    monday, sunday = sorted(touches.best_call_times(spark, source).drop("sales_channel").collect())
+    assert monday == approx((1, 9, 100, 50, 50, 40.38), abs=0.01)
+    assert sunday == approx((7, 23, 1, 1, 100, 20.65), abs=0.01)
+
+
+def test_a_change_delivered_twice_is_late_once(spark, tmp_path):
+    prompt = change(1, "2024-10-02 08:00", lead("L1"), published="2024-10-02 09:00")
+    late = change(2, "2024-10-01 23:00", lead("L1"), "delete", published="2024-10-02 02:00")
+    days = feed_freshness(spark, write_source(tmp_path, lead_changes=[prompt, late, late]))
+    assert days.collect() == [("lead_changes", date(2024, 10, 2), 2, 3, 1, 1, 120, 180)]
+
+
+def test_a_month_of_small_leads_stands_out_from_the_usual_mix(spark, tmp_path):
+    sizes = {"2024-01-05": [1, 1], "2024-02-05": [1, 1, 3, 3, 3, 3]}
+    leads = [lead("L", day, location_count=size) for day in sizes for size in sizes[day]]
+    shifts = trends.segment_mix_drift(spark, write_source(tmp_path, leads=leads))
+    by_size = shifts.where("dimension = 'location_count_segment'")
+    expected = [(2, 0.5, "1", 0.5), (6, 1 / 6, "1-5", 1 / 6)]
+    assert_same_rows(by_size.select(by_size.columns[-4:]), expected)
+
+
 def test_intervals_have_the_width_that_theory_gives_them(spark, larger_source):
     intervals = comparisons.return_rate_intervals(spark, larger_source)
     brute_force.return_rate_intervals(intervals, larger_source)

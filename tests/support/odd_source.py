@@ -37,7 +37,7 @@ LINE_DAMAGE = [
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """The rows of all eight raw tables."""
+    """The rows of all nine raw tables."""
     draw = Random(seed)
     leads = [_lead(draw, _key(draw, "L", 300)) for _ in range(450)]
     deals = [_deal(draw, _key(draw, "O", 70, hot_share=0.05)) for _ in range(110)]
@@ -54,6 +54,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "opportunity_changes": _feed(draw, deal_images),
         "lead_export_lines": [_export_line(draw, no, row) for no, row in enumerate(leads[:90])],
         "expense_revisions": [_revision(draw, number) for number in range(25)],
+        "exchange_rates": [_rate(draw, number) for number in range(40)],
     }
 
 
@@ -157,6 +158,15 @@ def _revision(draw: Random, revision_id: int) -> dict:
     }
 
 
+def _rate(draw: Random, rate_id: int) -> dict:
+    return {
+        "rate_id": rate_id,
+        "month": draw.choice([*MONTHS[1:], draw.choice(BAD_MONTHS)]),
+        "currency": draw.choice(["EUR", "EUR", "eur", "US$", "", None]),
+        "usd_micros": draw.choice([draw.randrange(2_000_000)] * 4 + [0, -1, None]),
+    }
+
+
 def _with_copies(draw: Random, rows: list[dict]) -> list[dict]:
     repeated = rows + draw.choices(rows, k=len(rows) // 10)
     draw.shuffle(repeated)
