@@ -1,8 +1,8 @@
 """A small convolutional text classifier in NumPy.
 
 The network follows Kim, "Convolutional neural networks for sentence classification" (2014). A
-word's vector is the sum of three rows of a hashed table: two for the word, so that one collision
-cannot pass for it, and one for its stem, so that unseen inflections are still known.
+word's vector is the sum of several rows of a hashed table: two for the word, so that one collision
+cannot pass for it, and one for each of its stems, so that unseen inflections are still known.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ import pyarrow as pa
 
 from leadyield.llm.corpus import text_slices
 from leadyield.llm.training import Sample, sigmoid
-from leadyield.llm.words import Ragged, Words
+from leadyield.llm.words import Ragged, Words, mix
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 7)
 _PADDING_ROW = 0
 _WINDOWS_AT_ONCE = 1 << 13
-_PRIOR_OCCURRENCES = 2.0
+_PRIOR_OCCURRENCES = 4.0
 
 
 @dataclasses.dataclass(frozen=True)
@@ -143,13 +143,14 @@ class _Adam:
 
 
 def _encode(texts: pa.Array, table_rows: int, width: int) -> Ragged:
-    """The three table rows of each word. Every text starts with one window of padding."""
+    """The table rows of each word. Every text starts with one window of padding."""
     words = Words.normalized(texts)
-    whole, stems = words.hashes(), words.hashes(_STEM_BYTES)
-    rows = np.full((len(whole.values) + width * len(whole), 3), _PADDING_ROW, np.int32)
+    whole = words.hashes()
+    stems = (mix(words.hashes(size).values + size) >> 32 for size in _STEM_BYTES)
+    hashes = [whole.values >> 32, whole.values & 0xFFFFFFFF, *stems]
+    rows = np.full((len(whole.values) + width * len(whole), len(hashes)), _PADDING_ROW, np.int32)
     places = np.arange(len(whole.values)) + width * (whole.rows + 1)
-    halves = (whole.values >> 32, whole.values & 0xFFFFFFFF, stems.values >> 16 & 0xFFFFFFFF)
-    for column, bits in enumerate(halves):
+    for column, bits in enumerate(hashes):
         rows[places, column] = 1 + (bits * (table_rows - 1) >> 32)
     return Ragged.of(rows, whole.lengths + width)
 
@@ -163,15 +164,20 @@ def _initial_network(
     """Random weights, except that filters start out by looking for words that go with label 1.
 
     Max pooling passes a gradient to one window per filter. From a blind start that is seldom the
-    one insult among thousands of words, and the network learns the texts by heart instead.
+    one insult among thousands of words, and the network learns the texts by heart instead. So the
+    first dimension starts as each row's evidence. Each other dimension gets that of some rows, and
+    since filters watch different dimensions, several insults count for more than one.
     """
     widths = np.repeat(settings.widths, settings.filters_per_width)
     taps = np.arange(widths.max() * settings.dimensions) < widths[:, None] * settings.dimensions
     filters = 0.1 * random.standard_normal(taps.shape, np.float32) * taps
-    filters[np.arange(len(widths)), random.integers(widths) * settings.dimensions] = 0.5
+    watched = np.arange(len(widths)) % settings.dimensions
+    filters[np.arange(len(widths)), random.integers(widths) * settings.dimensions + watched] = 0.5
     shape = (settings.table_rows, settings.dimensions)
     embeddings = 0.01 * random.standard_normal(shape, np.float32)
-    embeddings[:, 0] = _log_count_ratios(texts, labels, settings.table_rows)
+    rows = np.arange(settings.table_rows)
+    evidence = _log_count_ratios(texts, labels, settings.table_rows)
+    embeddings[rows, 0] = embeddings[rows, rows % settings.dimensions] = evidence
     embeddings[_PADDING_ROW] = 0
     output = np.full(len(widths), 1 / len(widths), np.float32)
     return ConvNet(embeddings, filters, np.zeros_like(output), output, np.float32([-2]))
