@@ -3,10 +3,9 @@
 1. Documents with the same shingle set become one row of the matrix, a *node*.
 2. Bounds that follow from the sizes of the sets put the nodes into *blocks*, outside which every
    entry of the product is too small for a link (see ``Similarity.stripe_keys``).
-3. A block is cut into *tiles* of bounded size, and each pair of its tiles is multiplied in one
-   task. Overlap counts below the bound for the two sizes are discarded there.
-4. A task reports only how many links each node has and which nodes hang together, so a large
-   group of near copies costs arithmetic, spread over the cluster, but never a row per pair.
+3. The blocks are multiplied, tile by tile, and overlap counts below the bound for the two sizes are
+   discarded (see ``block_product``).
+4. The nodes that hang together are named after their first document.
 """
 
 from __future__ import annotations
@@ -18,33 +17,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadyield.llm.block_product import BlockProduct
 from leadyield.llm.bloom import BloomFilter
-from leadyield.llm.corpus import keyed, row_key, store, text_function, text_slices
-from leadyield.llm.incidence import Similarity, overlaps, set_digests
-from leadyield.llm.words import Ragged
-from leadyield.operators.components import connected_components, local_roots
+from leadyield.llm.corpus import keyed, row_key, store, text_function, text_slices, whole_text
+from leadyield.llm.incidence import Similarity, set_digests
 from leadyield.operators.skew import skew_join
 
 TILE_ROWS = 1024
 
-_TILE_BYTES = 2 << 20
 _MAX_COMMON_SHINGLES = 1 << 20
 _COMMON_IN_SLICE = 3
 
 
 def jaccard_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    count_links: bool = False,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Each row's ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    The component is named after the smallest id that links lead to, the row's own included.
+    ``count_links`` adds ``n_links``, the other rows that it links to directly. That takes every
+    product within a large group of near copies, most of which the components can do without.
 
-    The component is named after the smallest id that links lead to, the row's own included, and
-    ``n_links`` counts the other rows that it links to directly. A text without words, null too,
-    links to nothing. Repeated rows link to each other like any copies. A row without id links like
-    the others but names no component. Other columns are ignored; no rows give no result.
+    A text without words, null too, links to nothing. Repeated rows link to each other like any
+    copies. A row without id links like the others but names no component. Other columns are
+    ignored, and no rows give no result.
     """
-    return _classify(docs, similarity, tile_rows).selectExpr(
-        "key.id AS doc_id", "n_shingles", "first.key.id AS component_id", "n_links"
-    )
+    classified = _classify(docs, BlockProduct(similarity, tile_rows, count_links))
+    named = ("key.id AS doc_id", "n_shingles", "first.key.id AS component_id")
+    return classified.selectExpr(*named, *["n_links"] * count_links)
 
 
 def drop_near_duplicates(
@@ -54,31 +57,28 @@ def drop_near_duplicates(
 
     Rows without id come last, and of rows with the same id and text one stays, even if it is empty.
     """
-    firsts = _classify(docs, similarity, tile_rows).where(F.col("key") == F.col("first.key"))
-    kept = store(firsts.select("key").distinct())
-    return keyed(docs).dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
+    classified = _classify(docs, BlockProduct(similarity, tile_rows))
+    kept = store(classified.where(F.col("key") == F.col("first.key")).select("key").distinct())
+    return keyed(docs).dropDuplicates(["key"]).join(kept, "key").select("row.*")
 
 
-def _classify(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+def _classify(docs: DataFrame, product: BlockProduct) -> DataFrame:
     """Each row's ``key``, ``n_shingles``, ``n_links`` and the ``first`` row of its component."""
-    rows = store(_describe(docs, similarity))
+    rows = store(_describe(docs, product.similarity))
     own = F.struct(F.isnull("key.id").alias("nameless"), "key")
     nodes = store(
-        rows.where(F.col("n_shingles") > 0)
+        rows.where(F.col("node").isNotNull())
         .groupBy("node")
-        .agg(F.count("*").alias("copies"), F.min(own).alias("first"), F.max("bytes").alias("bytes"))
+        .agg(F.count("*").alias("copies"), F.min(own).alias("first"))
     )
-    tiles = _tile_pairs(docs, nodes, _blocks(rows), tile_rows)
-    products = store(_multiply(tiles, similarity))
-    linked = store(_join_components(products, nodes))
-    copied = nodes.where(F.col("copies") > 1).select("node", "copies", F.col("first").alias("twin"))
-    related = store(copied.join(linked, "node", "full"))
-    counts = copied.select("node", "copies")
-    rows = rows.withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node"))).drop("stripes")
-    first = F.coalesce("first", "twin", own).alias("first")
-    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    linked = _name_components(product.components(_members(docs, nodes, _blocks(rows))), nodes)
+    copied = nodes.where(F.col("copies") > 1).withColumnRenamed("first", "twin")
+    related, counts = store(copied.join(linked, "node", "full")), copied.drop("twin")
+    rows = rows.select("node", "key", "n_shingles")
     joined = skew_join(rows, related, "node", "left", unique_right=True, left_counts=counts)
-    return joined.select("key", "n_shingles", n_links.alias("n_links"), first)
+    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
+    first = F.coalesce("first", "twin", own)
+    return joined.select("key", "n_shingles", n_links.alias("n_links"), first.alias("first"))
 
 
 def _common_shingles(docs: DataFrame, similarity: Similarity) -> BloomFilter:
@@ -95,14 +95,14 @@ def _common_shingles(docs: DataFrame, similarity: Similarity) -> BloomFilter:
                 often = counts >= _COMMON_IN_SLICE
                 yield pa.record_batch({"shingle": names[often], "texts": counts[often]})
 
-    seen = docs.select("text").mapInArrow(recurring, "shingle long, texts long")
+    seen = docs.select(whole_text()).mapInArrow(recurring, "shingle long, texts long")
     counts = store(seen.groupBy("shingle").agg(F.sum("texts").alias("texts")))
     total = counts.agg(F.sum("texts")).first()[0] or 0
     return BloomFilter.of(counts.where(F.col("texts") >= total / _MAX_COMMON_SHINGLES), "shingle")
 
 
 def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's ``key``, its size in ``bytes`` and shingles, its ``node`` and its ``stripes``."""
+    """Each row's ``key``, ``n_shingles`` and ``stripes``, and its ``node`` if it has shingles."""
     common = _common_shingles(docs, similarity)
 
     def describe(texts: pa.Array) -> pa.Array:
@@ -111,21 +111,21 @@ def _describe(docs: DataFrame, similarity: Similarity) -> DataFrame:
         columns = [set_digests(sets), pa.array(sets.lengths), stripes.to_arrow()]
         return pa.StructArray.from_arrays(columns, ["node", "n_shingles", "stripes"])
 
-    facts = text_function(describe, "node binary, n_shingles long, stripes array<long>")("text")
-    size = F.octet_length("text").alias("bytes")
+    facts = text_function(describe, "node binary, n_shingles long, stripes array<long>")
     return (
-        docs.select(row_key().alias("key"), size, facts.alias("set"))
-        .select("key", "bytes", "set.*")
-        .withColumn("node", F.hex("node"))
+        docs.select(row_key().alias("key"), facts(whole_text()).alias("set"))
+        .select("key", "set.*")
+        .withColumn("node", F.when(F.col("n_shingles") > 0, F.hex("node")))
     )
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
-    """Each ``block`` of each ``member``, such that nodes with a common stripe share a block.
+    """The ``blocks`` of each ``member``, such that nodes with a common stripe share a block.
 
     A member is a short hash of a node; a collision only makes a block larger. A stripe goes to the
     block of its least member, and that block joins the least one that this member is in. Near
-    copies thus end up in one or two blocks, rather than in one per stripe.
+    copies thus end up in one or two blocks, rather than in one per stripe. The more rows share a
+    member's stripes, the greater its ``centrality``.
     """
     entries = rows.select(F.xxhash64("node").alias("member"), "stripes")
     entries = entries.select("member", F.explode("stripes").alias("stripe"))
@@ -136,71 +136,27 @@ def _blocks(rows: DataFrame) -> DataFrame:
         .where(F.col("leader") != F.col("last"))
         .drop("last")
     )
-    leaders, counts = shared.drop("rows"), shared.drop("leader")
-    led = skew_join(entries, leaders, "stripe", unique_right=True, left_counts=counts)
-    led = store(led.select("member", "leader").distinct())
+    led = skew_join(entries, shared, "stripe", unique_right=True, left_counts=shared.drop("leader"))
+    led = store(led.groupBy("member", "leader").agg(F.sum(F.log("rows")).alias("centrality")))
     merged = led.groupBy("member").agg(F.min("leader")).toDF("leader", "block")
-    return store(skew_join(led, merged, "leader", unique_right=True).drop("leader").distinct())
-
-
-def _tile_pairs(docs: DataFrame, nodes: DataFrame, blocks: DataFrame, tile_rows: int) -> DataFrame:
-    """A text of each node, for every pair of tiles (``low``, ``high``) with its own ``tile``."""
-    members = store(nodes.withColumn("member", F.xxhash64("node")).join(blocks, "member"))
-    load = F.greatest(F.least(F.col("bytes") / _TILE_BYTES, F.lit(1.0)), F.lit(1 / tile_rows))
-    large = store(
-        members.groupBy("block")
-        .agg(F.count("*").alias("rows"), F.ceil(F.sum(load)).alias("tiles"))
-        .where(F.col("tiles") > 1)
-    )
-    tiles, counts = large.drop("rows"), large.drop("tiles")
-    places = F.collect_list(F.struct("block", F.coalesce("tiles", F.lit(1)).alias("tiles")))
-    placed = store(
-        skew_join(members, tiles, "block", "left", unique_right=True, left_counts=counts)
-        .groupBy(F.col("first.key").alias("key"), "node", "copies")
-        .agg(places.alias("places"))
-    )
-    texts = docs.select(row_key().alias("key"), F.col("text").alias("text")).dropDuplicates(["key"])
     return (
-        store(texts.join(placed, "key"))
-        .select("node", "copies", "text", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("tile", F.pmod(F.xxhash64("block", "node"), "tiles"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .drop("tiles", "other")
+        skew_join(led, merged, "leader", unique_right=True)
+        .groupBy("member")
+        .agg(F.collect_set("block").alias("blocks"), F.sum("centrality").alias("centrality"))
     )
 
 
-def _multiply(tile_pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per pair of tiles, each linked ``node`` with its local ``root`` and its ``links`` to rows."""
-
-    def multiply(place: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        block, low, high = (part.as_py() for part in place)
-        lefts, rights = (np.flatnonzero(table["tile"].to_numpy() == tile) for tile in (low, high))
-        sets = similarity.shingles(table["text"].combine_chunks())
-        linked = similarity.links(sets.take(lefts), sets.take(rights))
-        if low == high:
-            linked = np.triu(linked, 1)
-        # A pair that meets in several blocks is counted in the least of them.
-        blocks = Ragged.from_arrow(table["blocks"].combine_chunks())
-        earlier = blocks.where(blocks.values.view(np.int64) < block)
-        if len(earlier.values) and linked.any():
-            linked &= overlaps(earlier.take(lefts), earlier.take(rights)) == 0
-        across, down = np.nonzero(linked)
-        ends, copies = (lefts[across], rights[down]), table["copies"].to_numpy()
-        links = np.zeros(len(sets), np.int64)
-        np.add.at(links, np.concatenate(ends), copies[np.concatenate(ends[::-1])])
-        roots = table["node"].take(local_roots(len(sets), *ends))
-        return pa.table({"node": table["node"], "root": roots, "links": links}).filter(links > 0)
-
-    by_pair = tile_pairs.groupBy("block", "low", "high")
-    return by_pair.applyInArrow(multiply, "node string, root string, links long")
-
-
-def _join_components(products: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each linked ``node`` with all its ``links`` and the ``first`` row of its component."""
-    components = connected_components(products.select("node", "root").toDF("a", "b"))
-    links = products.groupBy("node").agg(F.sum("links").alias("links"))
-    members = store(components.join(links, "node").join(nodes.select("node", "first"), "node"))
+def _members(docs: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The nodes that are in any block, each with one of its texts."""
+    named = nodes.select(F.xxhash64("node").alias("member"), "node", "copies", "first.key")
+    placed = store(named.join(blocks, "member").drop("member"))
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text")).dropDuplicates(["key"])
+    return store(texts.join(placed, "key").withColumn("bytes", F.octet_length("text")).drop("key"))
+
+
+def _name_components(components: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its ``links`` and the ``first`` row of its component."""
+    members = store(components.join(nodes.select("node", "first"), "node"))
     firsts = members.groupBy("component").agg(F.min("first").alias("first"))
     named = skew_join(members.drop("first"), firsts, "component", unique_right=True)
     return named.drop("component")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from leadyield.llm.block_product import BlockProduct
 from leadyield.llm.incidence import Similarity, overlaps
 from leadyield.llm.near_duplicates import drop_near_duplicates, jaccard_components
 from leadyield.llm.words import Ragged, mix
@@ -77,17 +78,38 @@ def test_sets_at_the_threshold_share_a_stripe(shared, split, percent, seed):
 
 
 @pytest.mark.parametrize(
-    ("session", "similarity", "tile_rows"),
-    [("spark", Similarity(), 1024), ("large_data_spark", Similarity(3, 90), 6)],
+    ("session", "similarity", "count_links", "tile_rows"),
+    [
+        ("spark", Similarity(), True, 1024),
+        ("spark", Similarity(), False, 5),
+        ("large_data_spark", Similarity(3, 90), True, 6),
+        ("large_data_spark", Similarity(3, 90), False, 6),
+    ],
 )
 def test_components_and_links_are_those_of_comparing_all_pairs(
-    request, session, similarity, tile_rows
+    request, session, similarity, count_links, tile_rows
 ):
     rows = [*families(), *odd_rows(), (None, prose(9010, 60)), (9002, "")]
     docs = with_clashes(documents(request.getfixturevalue(session), rows))
     expected = list(all_pairs_components(rows, similarity))
     assert 40 < len({component for _, _, component, _ in expected}) < len(rows) - 80
-    assert_same_rows(jaccard_components(docs, similarity, tile_rows), expected)
+    found = jaccard_components(docs, similarity, count_links, tile_rows)
+    assert_same_rows(found, (row if count_links else row[:3] for row in expected))
+
+
+def test_a_crowd_of_near_copies_is_not_multiplied_pair_by_pair(spark, monkeypatch):
+    def counted(product, tile_pairs):
+        shipped.append(tile_pairs.count())
+        return multiply(product, tile_pairs)
+
+    shipped, multiply = [], BlockProduct._multiply
+    monkeypatch.setattr(BlockProduct, "_multiply", counted)
+    words = prose(1, 100).split()
+    edited = (" ".join([*words[: n % 100], f"edit{n}", *words[n % 100 + 1 :]]) for n in range(3000))
+    docs = documents(spark, enumerate([*edited, " ".join(words)]))
+    found = jaccard_components(docs, Similarity(3, 90), tile_rows=64)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert sum(shipped) < 5 * 3000
 
 
 def test_one_row_of_each_group_stays(spark):

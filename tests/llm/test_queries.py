@@ -71,7 +71,8 @@ def test_counts_and_components_of_the_sample_are_exact(spark, sample_source):
     verdicts = queries.quality_verdicts(spark, sample_source).drop("kept", "quality_probability")
     assert_same_rows(verdicts, ((i, *test_quality_rules.plain_counts(text)) for i, text in rows))
     components = test_near_duplicates.all_pairs_components(rows, Similarity(3, 90))
-    assert_same_rows(queries.near_duplicate_components(spark, sample_source), components)
+    found = queries.near_duplicate_components(spark, sample_source)
+    assert_same_rows(found, (row[:3] for row in components))
 
 
 def test_verbatim_quotes_and_copies_in_the_sample_are_found(spark, larger_source):
