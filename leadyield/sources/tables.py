@@ -23,7 +23,7 @@ CATALOG_PREFIX = "catalog:"
 MART_PREFIX = "mart:"
 
 # A smaller table is not worth a shuffle, and a larger one has row groups enough.
-_SPREADABLE_BYTES = range(16 << 20, 4 << 30)
+_LEAST_BYTES, _MOST_BYTES = 16 << 20, 4 << 30
 
 
 class SchemaError(ValueError):
@@ -39,7 +39,7 @@ def read_source(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spread_out(check_schema(rows, table))
 
 
-def spread_out(rows: DataFrame) -> DataFrame:
+def spread_out(rows: DataFrame, least_bytes: int = _LEAST_BYTES) -> DataFrame:
     """Deal a table out to all cores if one task would otherwise read over a quarter of it.
 
     A Parquet row group cannot be split, and export tools often write just one. Any other table is
@@ -47,7 +47,7 @@ def spread_out(rows: DataFrame) -> DataFrame:
     every core is not checked at all.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) not in _SPREADABLE_BYTES or len(rows.inputFiles()) >= cores:
+    if not least_bytes <= estimated_bytes(rows) < _MOST_BYTES or len(rows.inputFiles()) >= cores:
         return rows
     loads = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
     if len(loads) >= cores or max(loads, default=0) * 4 <= sum(loads):
