@@ -15,7 +15,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadyield.llm.bloom import BloomFilter
-from leadyield.llm.corpus import arrow_type, keyed, row_key, store, text_function, with_fields
+from leadyield.llm.corpus import (
+    arrow_type,
+    keyed,
+    row_key,
+    store,
+    text_function,
+    whole_text,
+    with_fields,
+)
 from leadyield.llm.tiling import greedy_tiles
 from leadyield.llm.words import Ragged, Words, counting, ngrams
 from leadyield.operators.skew import skew_join
@@ -107,7 +115,7 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         columns = [tokens.to_arrow(), ngrams(tokens, matching.min_match).to_arrow()]
         return pa.StructArray.from_arrays(columns, ["pattern", "seeds"])
 
-    parsed = text_function(tokenize, "pattern array<long>, seeds array<long>")("text")
+    parsed = text_function(tokenize, "pattern array<long>, seeds array<long>")(whole_text())
     size = F.size("pattern")
     share = F.ceil(size * F.lit(matching.min_coverage).cast("decimal(10,9)"))
     return (
@@ -139,7 +147,7 @@ def _excerpts(docs: DataFrame, known_seeds: BloomFilter, width: int) -> DataFram
         return pa.ListArray.from_arrays(np.r_[0, np.cumsum(found)], rows.filter(found))
 
     at_most_one = "array<struct<seeds: array<long>, tokens: array<long>, places: array<long>>>"
-    excerpts = F.inline(text_function(excerpt, at_most_one)("text"))
+    excerpts = F.inline(text_function(excerpt, at_most_one)(whole_text()))
     return docs.select(row_key().alias("key"), excerpts).dropDuplicates(["key"])
 
 

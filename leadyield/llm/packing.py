@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadyield.llm.corpus import whole_text
 from leadyield.llm.token_ids import TokenEncoder
 from leadyield.llm.words import Ragged
 from leadyield.session import shuffle_partitions
@@ -46,7 +47,7 @@ def decompose(
                 yield _pieces(doc_ids[: len(ids)], closed, max_length)
                 doc_ids = doc_ids[len(ids) :]
 
-    columns = F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text")
+    columns = F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")
     return docs.select(*columns).mapInArrow(cut, _PIECES)
 
 

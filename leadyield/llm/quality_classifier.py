@@ -14,9 +14,8 @@ import string
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from leadyield.llm.corpus import text_function, text_slices
+from leadyield.llm.corpus import text_function, text_slices, whole_text
 from leadyield.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 from leadyield.llm.words import Ragged, Words, counting, mix, ngrams, window_hashes
 
@@ -92,7 +91,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
 
 def _score(model: QualityModel) -> Column:
     score = text_function(lambda texts: pa.array(model.probabilities(texts)), "double")
-    return score(F.col("text"))
+    return score(whole_text())
 
 
 def _features(texts: pa.Array, max_ngram: int, features: int) -> list[Ragged]:

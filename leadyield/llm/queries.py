@@ -22,18 +22,21 @@ from leadyield.llm.quality_classifier import fit_quality, score_quality
 from leadyield.llm.quality_rules import judge_by_rules
 from leadyield.llm.repeated_passages import remove_repeated_passages
 from leadyield.llm.spans import describe_spans
-from leadyield.sources.tables import table_path
+from leadyield.sources.tables import spread_out, table_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
+# Text takes far more work per byte than other data, so a few megabytes are too much for one task.
+_WORTH_SPREADING = 4 << 20
+
 # By label: into how many folds the documents fall, and which fold is held out of training.
 _FOLDS = {"toxic": (5, 0), "quality": (3, 1)}
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One table of the source folder."""
-    return spark.read.parquet(table_path(source, table))
+    """One table of the source folder, dealt out to all cores if it is a single row group."""
+    return spread_out(spark.read.parquet(table_path(source, table)), _WORTH_SPREADING)
 
 
 def training_labels(spark: SparkSession, source: str, label: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.llm.chunking import Chunks, cut_chunks
-from leadyield.llm.corpus import store, text_function, with_fields
+from leadyield.llm.corpus import store, text_function, whole_text, with_fields
 from leadyield.llm.words import Ragged, mix
 from leadyield.operators.skew import skew_join
 
@@ -44,7 +44,7 @@ def _borrowed_chunks(docs: DataFrame, radius: int) -> DataFrame:
     def digests(texts: pa.Array) -> pa.Array:
         return cut_chunks(texts, radius).digests.distinct().to_arrow()
 
-    listed = text_function(digests, "array<long>")("text").alias("digests")
+    listed = text_function(digests, "array<long>")(whole_text()).alias("digests")
     chunks = store(docs.where(F.col("doc_id").isNotNull()).select("doc_id", listed))
     chunks = chunks.select("doc_id", F.explode("digests").alias("digest"))
     shared = store(
@@ -74,7 +74,7 @@ def _without_repeats(radius: int, min_words: int) -> Column:
         columns = pa.array(kept, pa.string()), removed, pa.array(ranges, _RANGES)
         return pa.StructArray.from_arrays(columns, ["text", "removed_chars", "removed"])
 
-    return text_function(remove, _RESULT)("row.text", "digests")
+    return text_function(remove, _RESULT)(F.col("row.text").cast("string"), "digests")
 
 
 def _long_runs(chunks: Chunks, repeated: np.ndarray, min_words: int) -> dict[int, list[slice]]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadyield.llm.corpus import arrow_type, text_function
+from leadyield.llm.corpus import arrow_type, text_function, whole_text
 
 # The base kinds. A match counts if the group with this number has at least this many characters.
 BASE_PATTERNS = {
@@ -127,12 +127,11 @@ def find_secrets(
 
     def scan(texts: pa.Array) -> pa.Array:
         # Arrow's matcher gives no places, but it quickly rules out most kinds for most texts.
-        texts = texts.fill_null("")
         occurs = [pc.match_substring_regex(texts, p[0]).to_pylist() for p in patterns.values()]
         kinds = (list(compress(patterns, flags)) for flags in zip(*occurs, strict=True))
         return pa.array(list(map(spans_of, texts.to_pylist(), kinds)), span_list)
 
-    return docs.withColumn("spans", text_function(scan, _SPANS)("text"))
+    return docs.withColumn("spans", text_function(scan, _SPANS)(whole_text()))
 
 
 def _is_new(match: re.Match, taken: bytearray) -> bool:

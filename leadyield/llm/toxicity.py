@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadyield.llm.convnet import ConvNet, NetworkSettings
-from leadyield.llm.corpus import store, text_function, with_fields
+from leadyield.llm.corpus import store, text_function, whole_text, with_fields
 from leadyield.llm.training import SampleBound, labelled_sample, with_labels
 from leadyield.operators.skew import skew_join
 
@@ -38,7 +38,7 @@ def score_toxicity(docs: DataFrame, network: ConvNet) -> DataFrame:
     text scores like an empty one, whose windows hold only padding.
     """
     score = text_function(lambda texts: pa.array(network.probabilities(texts)), "double")
-    return docs.withColumn("score", score("text"))
+    return docs.withColumn("score", score(whole_text()))
 
 
 def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int = 5) -> DataFrame:
