@@ -48,7 +48,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
         (9004, "x"),
         (9005, prose(9005, 30_000)),
         (9006, "z" * 100_000),
-        (9007, "İstanbul ΟΔΟΣ straße nbsp 😀 \x00 漢字かな   é"),
+        (9007, "İstanbul ΟΔΟΣ straße\u00a0nbsp 😀 \x00 漢字かな \u2028 e\u0301"),
         (9008, prose(9008, 60)),
         (9008, prose(9008, 60)),
         (9008, prose(9009, 60)),

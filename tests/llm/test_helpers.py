@@ -29,7 +29,7 @@ def test_ngram_hashes_are_equal_just_when_the_words_are(texts, width):
 
 
 def test_normalized_words_ignore_case_and_punctuation_in_any_script():
-    words = Words.normalized(pa.array(["“Élan”—VITAL, x2", "élan vital x2"])).hashes()
+    words = Words.normalized(pa.array(["“Élan”—VITAL,\u00a0x2", "élan vital x2"])).hashes()
     assert words[0].tolist() == words[1].tolist()
 
 

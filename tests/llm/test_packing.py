@@ -15,8 +15,8 @@ from leadyield.llm.queries import default_tokenizer
 from leadyield.llm.token_ids import TokenEncoder
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
-PARTS = [*" \n\t.,!'#<|İΣςé́ \x1c\x85漢😀1", "it's", "'LL", "Word", "<|endoftext|>"]
-PARTS += ["<|ENDOFTEXT|>", "가", "क़", "Å", "ǅ"]
+PARTS = [*" \n\t.,!'#<|İΣςé\u0301\u00a0\x1c\x85漢😀1", "it's", "'LL", "Word", "<|endoftext|>"]
+PARTS += ["<|ENDOFTEXT|>", "\u1100\u1161", "\u0958", "\u212b", "ǅ"]
 PIECES = st.lists(st.sampled_from(PARTS) | st.characters(codec="utf-8"), max_size=25)
 
 
@@ -62,7 +62,8 @@ def test_a_document_is_cut_by_the_binary_digits_of_its_length(spark):
 
 def test_the_pieces_hold_every_id_once(spark, tokenizer):
     rows = [*odd_rows(), *((i, prose(i, 7 * i)) for i in range(300))]
-    pieces = pack_documents(with_clashes(documents(spark, rows)), default_tokenizer(), 2, 64).collect()
+    docs = with_clashes(documents(spark, rows))
+    pieces = pack_documents(docs, default_tokenizer(), 2, 64).collect()
     expected = Counter()
     for doc_id, text in rows:
         ids, start = [*plain_ids(tokenizer, text), 2], 0
@@ -82,7 +83,8 @@ def test_batches_are_full_of_one_length_whatever_the_layout(spark):
     batches = defaultdict(list)
     for piece in pieces:
         batches[piece.batch_id].append((piece.shard, piece.length))
-    assert all(len(set(batch)) == 1 and len(batch) * batch[0][1] <= 16 for batch in batches.values())
+    assert all(len(set(batch)) == 1 for batch in batches.values())
+    assert all(len(batch) * batch[0][1] <= 16 for batch in batches.values())
     short = Counter(batch[0] for batch in batches.values() if len(batch) * batch[0][1] < 16)
     assert set(short.values()) == {1}
     again = pack_documents(docs.repartition(11), default_tokenizer(), 2, 16).collect()

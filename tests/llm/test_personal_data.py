@@ -94,7 +94,8 @@ def test_masks_replace_spans_and_merge_overlaps(spark):
 
 
 def test_long_runs_neither_overflow_the_stack_nor_take_long(spark):
-    runs = ["1" * 100_000, "1 " * 50_000, "1." * 50_000, "+1" + "(" * 100_000, "a@b" + ".c" * 50_000]
+    runs = ["1" * 100_000, "1 " * 50_000, "1." * 50_000, "+1" + "(" * 100_000]
+    runs.append("a@b" + ".c" * 50_000)
     counts = [len(spans) for spans in map(spans_by_text(spark, runs).get, runs)]
     assert counts == [0, 0, 12_500, 0, 1]
 

@@ -17,7 +17,8 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:], strict=False))
     often = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if often[window] > 1 for k in range(3)})
+    starts = (at for at, window in enumerate(windows) if often[window] > 1)
+    repeats = len({at + step for at in starts for step in range(3)})
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeats > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -25,7 +26,7 @@ def plain_counts(text):
 
 def test_the_counts_are_those_of_plain_python(spark):
     draw = random.Random(0)
-    parts = ["a", "b", "é😀", "#", "<|", " ", " ", " ", "\n", "\r\n", "\t", " ", "\x0b"]
+    parts = ["a", "b", "é😀", "#", "<|", " ", " ", " ", "\n", "\r\n", "\t", "\u00a0", "\x0b"]
     rows = [(i, "".join(draw.choices(parts, k=draw.randint(0, 300)))) for i in range(200)]
     rows += [*odd_rows(), (1001, "a a a"), (1002, "a a a a"), (1003, "go " * 50_000)]
     docs = with_clashes(documents(spark, rows))

@@ -10,8 +10,9 @@ from leadyield.llm.secret_scan import corpus_samples, find_secrets, fit_characte
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 from tests.support.tables import frame
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_FORMS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    "assign": (ASSIGNMENT, 12),
     "access": ("()(AKIA[A-Z0-9]+)", 18),
     "hex": ("()([0-9a-f]+)", 16),
 }
@@ -39,7 +40,7 @@ def models(spark):
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, models):
     draw = random.Random(0)
-    parts = [*"==: \"'😀\n", "Token", "API_KEY", "passwd", "ſecret", "toKen", "AKIA", "akia"]
+    parts = [*"==: \"'😀\n", "Token", "API_KEY", "passwd", "ſecret", "to\u212aen", "AKIA", "akia"]
     parts += ["ABCDEFG", "0123456", "deadbeef", "x/y+z.", "apikey = '"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(2000)]
     kinds = set()
@@ -52,8 +53,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, models):
 def test_unseen_keys_are_told_from_unseen_identifiers(spark, models):
     alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase]
     keys = [random_key(i, alphabets[i % 2]) for i in range(100)]
-    names = [prose(i + 500, 4).strip(".") for i in range(50)]
-    names = [n.lower().replace(" ", "_") for n in names] + [n.title().replace(" ", "") for n in names]
+    phrases = [prose(i + 500, 4).strip(".") for i in range(50)]
+    names = [phrase.lower().replace(" ", "_") for phrase in phrases]
+    names += [phrase.title().replace(" ", "") for phrase in phrases]
     texts = [f"😀 use {token} here" for token in [*keys, *names, "1-2-3-4-5-6-7-8-9-0"]]
     found = find_secrets(documents(spark, enumerate(texts)), models).orderBy("doc_id").collect()
     spans = [[(s.start, s.end, s.kind) for s in row.spans] for row in found]
@@ -61,7 +63,8 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, models):
 
 
 def test_the_models_follow_the_labels_they_are_given(spark):
-    rows = [("abababab", True), ("aaaabbbb", False)] * 50 + [(None, True), ("é", False), ("x", None)]
+    rows = [("abababab", True), ("aaaabbbb", False)] * 50
+    rows += [(None, True), ("é", False), ("x", None)]
     fitted = fit_character_models(frame(spark, "token string, secret boolean", rows))
     assert fitted.log_likelihood_ratio("ababab") > 0 > fitted.log_likelihood_ratio("aaabbb")
 
@@ -84,5 +87,5 @@ def test_models_from_an_empty_table_add_nothing(spark):
     empty = documents(spark, [])
     untrained = fit_character_models(corpus_samples(empty))
     assert find_secrets(empty, untrained).collect() == []
-    texts = [(1, random_key(1)), (2, "z" * 100_000)]
-    assert [row.spans for row in find_secrets(documents(spark, texts), untrained).collect()] == [[], []]
+    docs = documents(spark, [(1, random_key(1)), (2, "z" * 100_000)])
+    assert [row.spans for row in find_secrets(docs, untrained).collect()] == [[], []]
