@@ -21,7 +21,7 @@ UNCONVERTED_TABLE = "converted_spend_set_aside"
 DOLLAR_SIGNS = ("", "$", "US$")
 
 # What staging leaves in a currency of the signs and separators of its number.
-_NUMBER_REMAINS = "[.+\\-   ]"
+_NUMBER_REMAINS = "[.+\\- \u00a0\u202f]"
 _MICROS = 1_000_000
 _MAX_CENT_DIGITS = 18
 

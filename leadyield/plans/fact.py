@@ -15,13 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import in_months
+from leadyield.functions.hashing import row_hash
 from leadyield.operators.keys import duplicate_keys
 from leadyield.operators.skew import skew_join
 from leadyield.plans.costs import COST_COLUMNS, with_costs
 from leadyield.plans.leads import STANDARD_RULES, LeadRules, with_attribution, with_segments
 from leadyield.plans.spend import EXPENSE_TABLES, SPEND_TABLE, current_spend, load_spend
-from leadyield.plans.staging import LEADS, OPPORTUNITIES, STAGED_TABLES, StagedTable, stage_tables
+from leadyield.plans.staging import (
+    LEADS,
+    OPPORTUNITIES,
+    STAGED_TABLES,
+    StagedTable,
+    clean_opportunities,
+    stage_tables,
+)
 from leadyield.session import run_together
+from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
 from leadyield.terms import DEAL_LINK, FACT_TABLE, Period
 
@@ -106,11 +115,24 @@ def build_fact(
     return with_deals(with_segments(described, rules), opportunities)
 
 
+def load_deals(spark: SparkSession, source: str) -> DataFrame:
+    """The staged opportunities, for readers that need only some of their columns.
+
+    Copies within an id are known by a hash of the row, so the other columns, long notes among them,
+    stay out of the shuffle.
+    """
+    if source_mart(spark, source):
+        return OPPORTUNITIES.load(spark, source)
+    deals = clean_opportunities(read_source(spark, source, OPPORTUNITIES.raw_name))
+    keys = ["opportunity_id", "stage_name", "how_did_you_hear_about_us_c", "_hash"]
+    return deals.withColumn("_hash", row_hash(deals.columns)).dropDuplicates(keys).drop("_hash")
+
+
 def load_inputs(
     spark: SparkSession, source: str, expenses: Sequence[StagedTable] = EXPENSE_TABLES
 ) -> list[DataFrame]:
     """The staged leads, staged opportunities and spend rows of a source, listed side by side."""
-    loads = (LEADS.load, OPPORTUNITIES.load, partial(load_spend, expenses=expenses))
+    loads = (LEADS.load, load_deals, partial(load_spend, expenses=expenses))
     return run_together(spark, (partial(load, spark, source) for load in loads))
 
 
@@ -142,7 +164,7 @@ def load_journeys(
     spark: SparkSession, source: str, period: Period | None = None, *, channel: str | None = None
 ) -> DataFrame:
     """The outcomes with the times of all touches and of the demo, which the stored fact lacks."""
-    loads = (partial(table.load, spark, source) for table in (LEADS, OPPORTUNITIES))
+    loads = (partial(load, spark, source) for load in (LEADS.load, load_deals))
     return build_fact(*run_together(spark, loads), None, period, channel=channel)
 
 
