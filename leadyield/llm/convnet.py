@@ -122,7 +122,7 @@ class ConvNet:
             highest = responses.max(axis=1)
             places = np.where(highest > peaks, start + responses.argmax(axis=1), places)
             peaks = np.maximum(peaks, highest)
-        # A window that passes the end wraps round to the padding at the start.
+        # A window that passes the end wraps to the padding at the start.
         return text.take(places[:, None] + np.arange(self.width), axis=0, mode="wrap")
 
 

@@ -1,7 +1,7 @@
 """Substring deduplication by content-defined chunks.
 
 Only pairs of a digest and an id are shuffled to find the first document with each chunk. Each text
-then meets the list of its chunks that an earlier document has, and is cut again to remove them.
+then meets the list of its chunks that other documents have, and is cut again to remove them.
 """
 
 from __future__ import annotations
@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.llm.chunking import Chunks, cut_chunks
-from leadyield.llm.corpus import store, text_function, whole_text, with_fields
+from leadyield.llm.corpus import arrow_type, store, text_function, whole_text, with_fields
 from leadyield.llm.words import Ragged, mix
 from leadyield.operators.skew import skew_join
 
-_RESULT = "text string, removed_chars long, removed array<struct<start: long, `end`: long>>"
-_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_RANGES = "array<struct<start: long, `end`: long>>"
+_RESULT = f"text string, removed_chars long, removed {_RANGES}, repeated_passages long"
 
 
 def remove_repeated_passages(docs: DataFrame, radius: int = 3, min_words: int = 20) -> DataFrame:
@@ -25,21 +25,24 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 3, min_words: int =
 
     Chunks have about ``2 * radius + 1`` words. A run of repeated chunks goes if it has
     ``min_words`` words, so stock phrases stay, while a repeat of 50 words is all but sure to be
-    found. Up to a chunk may remain at either end of a passage. Adds or replaces ``removed_chars``
-    and ``removed``, the ranges of code points in the original text, end exclusive.
+    found. Up to a chunk may remain at either end of a passage.
+
+    Adds or replaces ``removed_chars``; ``removed``, the ranges of code points in the original text,
+    end exclusive; and ``repeated_passages``, which also counts the runs that stay because this
+    document is the first to have them.
 
     Every row is returned, and null and empty texts stay as they are. Rows that share an id count as
     one document, and take nothing from each other. A row without id is compared only with itself.
     """
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    borrowed = store(_borrowed_chunks(docs, radius))
+    shared = store(_shared_chunks(docs, radius))
     ids = docs.groupBy("doc_id").count()
-    joined = skew_join(rows, borrowed, "doc_id", "left", unique_right=True, left_counts=ids)
+    joined = skew_join(rows, shared, "doc_id", "left", unique_right=True, left_counts=ids)
     return with_fields(joined, _without_repeats(radius, min_words), "row.*")
 
 
-def _borrowed_chunks(docs: DataFrame, radius: int) -> DataFrame:
-    """Each document with the ``digests`` of its chunks that a smaller id has too."""
+def _shared_chunks(docs: DataFrame, radius: int) -> DataFrame:
+    """Per document, the digests ``borrowed`` from a smaller id, and those ``lent`` to others."""
 
     def digests(texts: pa.Array) -> pa.Array:
         return cut_chunks(texts, radius).digests.distinct().to_arrow()
@@ -53,28 +56,39 @@ def _borrowed_chunks(docs: DataFrame, radius: int) -> DataFrame:
         .where(F.col("rows") > 1)
     )
     owners, counts = shared.drop("rows"), shared.drop("owner")
+    is_owner = F.col("doc_id") == F.col("owner")
     return (
         skew_join(chunks, owners, "digest", unique_right=True, left_counts=counts)
-        .where(F.col("doc_id") > F.col("owner"))
         .groupBy("doc_id")
-        .agg(F.collect_set("digest").alias("digests"))
+        .agg(
+            F.collect_set(F.when(~is_owner, F.col("digest"))).alias("borrowed"),
+            F.collect_set(F.when(is_owner, F.col("digest"))).alias("lent"),
+        )
     )
 
 
 def _without_repeats(radius: int, min_words: int) -> Column:
-    def remove(texts: pa.Array, borrowed: pa.Array) -> pa.Array:
+    result_type = arrow_type(_RESULT)
+
+    def remove(texts: pa.Array, borrowed: pa.Array, lent: pa.Array) -> pa.Array:
         chunks = cut_chunks(texts, radius)
-        own, known = chunks.digests, Ragged.from_arrow(borrowed)
-        is_borrowed = np.isin(own.values + mix(own.rows), known.values + mix(known.rows))
-        runs = _long_runs(chunks, is_borrowed | own.repeats(), min_words)
-        kept, ranges = texts.to_pylist(), [[] for _ in range(len(texts))]
-        for row, cuts in runs.items():
-            kept[row], ranges[row] = _cut_out(kept[row].encode(), cuts)
-        removed = pa.array([sum(end - start for start, end in cuts) for cuts in ranges], pa.int64())
-        columns = pa.array(kept, pa.string()), removed, pa.array(ranges, _RANGES)
-        return pa.StructArray.from_arrays(columns, ["text", "removed_chars", "removed"])
-
-    return text_function(remove, _RESULT)(F.col("row.text").cast("string"), "digests")
+        said_before = _is_listed(chunks.digests, borrowed) | chunks.digests.repeats()
+        removed = _long_runs(chunks, said_before, min_words)
+        repeated = _long_runs(chunks, said_before | _is_listed(chunks.digests, lent), min_words)
+        results = []
+        for row, text in enumerate(texts.to_pylist()):
+            kept, ranges = _cut_out(text.encode(), removed[row]) if row in removed else (text, [])
+            removed_chars = sum(end - start for start, end in ranges)
+            results.append((kept, removed_chars, ranges, len(repeated.get(row, ()))))
+        return pa.array(results, result_type)
+
+    return text_function(remove, _RESULT)(F.col("row.text").cast("string"), "borrowed", "lent")
+
+
+def _is_listed(digests: Ragged, lists: pa.Array) -> np.ndarray:
+    """Whether each digest is in the list for its own row."""
+    listed = Ragged.from_arrow(lists)
+    return np.isin(digests.values + mix(digests.rows), listed.values + mix(listed.rows))
 
 
 def _long_runs(chunks: Chunks, repeated: np.ndarray, min_words: int) -> dict[int, list[slice]]:

@@ -72,7 +72,7 @@ class Ragged:
         return Ragged.of(self.values[shifts + np.arange(len(shifts))], lengths)
 
     def sums(self) -> np.ndarray:
-        """The sum of each row of hashes, which wraps round at 64 bits."""
+        """The sum of each row of hashes, which wraps at 64 bits."""
         return np.diff(np.append(np.uint64(0), np.cumsum(self.values))[self.offsets])
 
     def where(self, kept: np.ndarray) -> Ragged:

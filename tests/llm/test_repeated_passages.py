@@ -52,6 +52,7 @@ def test_later_copies_of_a_passage_go_and_all_else_stays(request, session):
     result = {row.doc_id: row for row in remove_repeated_passages(docs).collect()}
     changed = {i for i, row in result.items() if row.text != texts[i]}
     assert changed == {*range(100, 300), *range(401, 420)}
+    assert {i for i, row in result.items() if not row.repeated_passages} == set(range(300, 340))
     assert result[419].text == ""
     for i in range(100, 300):
         ((start, end),) = result[i].removed
