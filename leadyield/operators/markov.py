@@ -2,7 +2,7 @@
 
 States are eliminated block by block. A task works out through which of a block's states a walk
 leaves it, however long it circles there, and joins then replace every move into the block with the
-moves out of it. The number of rounds follows from the number of states alone. Nothing is ever
+moves out of it. The number of passes follows from the number of states alone. Nothing is ever
 subtracted (Grassmann, Taksar and Heyman, 1985), so long loops cost no precision, and an end that
 cannot be reached gets exactly 0.
 """

@@ -60,7 +60,7 @@ def test_a_loop_that_is_hardly_ever_left_is_left_in_the_end(spark):
     assert sorted(chances(spark, moves).collect()) == [("a", 1, 0), ("b", 1, 0), ("won", 1, 0)]
 
 
-def test_a_long_looping_chain_takes_a_few_rounds(spark, monkeypatch):
+def test_a_long_looping_chain_takes_a_few_passes(spark, monkeypatch):
     stored, materialize = [], markov.materialize
     monkeypatch.setattr(markov, "materialize", lambda rows: stored.append(1) or materialize(rows))
     line = ["lost", *map(str, range(1199)), "won"]

@@ -132,14 +132,13 @@ def test_a_partitioned_table_is_streamed_in_place(spark, warehouse, example_sour
 
 
 def test_a_lookup_reads_only_the_history_near_its_keys(spark, tmp_path):
-    settings = {"spark.sql.files.maxRecordsPerFile": "1000", "spark.sql.adaptive.enabled": "false"}
-    session = session_with(spark, settings)
-    log = KeyedLog(Warehouse(session, str(tmp_path)), "history", "id")
-    log.append(session.range(30_000), "first")
-    found = log.rows_of(session.range(2))
+    writer = session_with(spark, {"spark.sql.files.maxRecordsPerFile": "1000"})
+    KeyedLog(Warehouse(writer, str(tmp_path)), "history", "id").append(writer.range(30_000), "all")
+    reader = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    found = KeyedLog(Warehouse(reader, str(tmp_path)), "history", "id").rows_of(reader.range(2))
     assert sorted(found.collect()) == [(0,), (1,)]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 6000
+    assert scan.metrics().apply("numOutputRows").value() <= 2000
 
 
 def test_a_batch_writes_only_its_own_deals_and_those_that_fall_due(warehouse, deliver):
