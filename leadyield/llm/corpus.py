@@ -28,7 +28,8 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It is never null itself."""
-    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    # Its fields are nullable, like those of a stored key, so that a join needs no further shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<id: long, hash: long>")
 
 
 def keyed(docs: DataFrame) -> DataFrame:
