@@ -76,9 +76,9 @@ def expand_replies(
     """One example per assistant row of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Gives ``conv_id``, the example's ``n_turns``, its formatted ``text``, and the loss mask from
-    ``loss_start`` to before ``loss_end``, in code points from 0. With ``keep_unanswered``, a
-    conversation that does not end in a reply also gives its whole text with an empty mask and
-    ``trainable`` false, so that no turn is lost.
+    ``loss_start`` to before ``loss_end``, in code points from 0. An example is ``complete`` if it
+    holds every turn. With ``keep_unanswered``, a conversation that does not end in a reply also
+    gives its whole text with an empty mask and ``trainable`` false, so that no turn is lost.
 
     Null roles and texts are empty. Turns without a number come last, ties go by role and text, and
     a repeated row is a repeated turn. Rows without ``conv_id`` form one conversation. Other
@@ -108,6 +108,7 @@ def expand_replies(
         F.col("n_turns").cast("long"),
         F.array_join(F.slice("rendered", 1, F.col("n_turns")), "").alias("text"),
         (F.element_at("roles", F.col("n_turns")) == ASSISTANT).alias("trainable"),
+        (F.col("n_turns") == F.size("roles")).alias("complete"),
         F.length(F.substring_index(last, template.separator, -1)).alias("tail"),
     )
     length = F.length("text").cast("long")
@@ -120,7 +121,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     """Read each conversation back from its examples, to show that formatting changed nothing.
 
     Gives ``n_turns`` and ``turns_sha256`` (of role, line break, text and line break per turn) from
-    the longest example; ``loss_chars`` and ``loss_sha256`` of all masked text, unescaped and in
+    the complete example; ``loss_chars`` and ``loss_sha256`` of all masked text, unescaped and in
     order; and ``formatted_chars`` and ``n_examples`` of the examples together.
     """
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
@@ -128,11 +129,13 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     parsed = examples.select(
         "conv_id",
         F.length("text").alias("chars"),
-        template.parse(F.col("text")).alias("turns"),
+        "n_turns",
+        F.when(F.col("complete"), template.parse(F.col("text"))).alias("turns"),
         template.unescape(masked).alias("target"),
     )
     reading = F.struct(
-        F.size("turns").cast("long").alias("n_turns"),
+        "n_turns",
+        F.array_size("turns").cast("long").alias("turns_read"),
         F.sha2(F.array_join(lines, ""), 256).alias("digest"),
         "target",
     )
@@ -143,7 +146,7 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     longest, loss = F.element_at("readings", -1), F.array_join("readings.target", "")
     return gathered.select(
         "conv_id",
-        longest["n_turns"].alias("n_turns"),
+        longest["turns_read"].alias("n_turns"),
         longest["digest"].alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),

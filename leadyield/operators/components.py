@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.operators.skew import skew_join
+from leadyield.session import estimated_bytes
 from leadyield.sources.scratch import materialize
 
 # Tasks carry the code that they run, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ONE_TASK_BYTES = 4 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the undirected edges between texts ``a`` and ``b`` a ``component``.
@@ -31,18 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Nodes that link only to themselves are left out.
     Each pass is stored, so a lost executor costs at most that pass.
     """
-    edges = materialize(_proper_edges(edges))
+    edges = _stored(_proper_edges(edges))
     passes: list[DataFrame] = []
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        leaders = _stored(_choose_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_proper_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
+        edges = _stored(_proper_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
     if not passes:
         return edges.toDF("node", "component")
     # Going backwards, each pass is looked up in the smaller one that came after it.
     final = passes.pop()
     while passes:
-        final = materialize(_follow(passes.pop(), "leader", final))
+        final = _stored(_follow(passes.pop(), "leader", final))
     return final.select("node", F.col("leader").alias("component"))
 
 
@@ -56,6 +59,12 @@ def local_roots(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Store a pass. Once the graph has shrunk to a few megabytes, it needs no more shuffles."""
+    stored = materialize(rows)
+    return stored.coalesce(1) if estimated_bytes(stored) <= _ONE_TASK_BYTES else stored
+
+
 def _proper_edges(edges: DataFrame) -> DataFrame:
     ordered = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     return edges.where(F.col("a") != F.col("b")).select(*ordered).distinct()
