@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadyield.functions.measures import sum_or_zero
-from leadyield.operators.rows import union_all
+from leadyield.operators.rows import small_table, union_all
 
 
 def count_by_key(rows: DataFrame, *keys: str) -> DataFrame:
@@ -21,21 +21,32 @@ def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     return count_by_key(rows, key).where(F.col("row_count") > 1)
 
 
-def audit_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """One row per table with its null and repeated keys. ``tables`` maps names to (rows, key)."""
-    return union_all(_audit_key(name, rows, key) for name, (rows, key) in tables.items())
+def key_values(rows: DataFrame, table: str, key: str) -> DataFrame:
+    """Each row's ``table_name`` and its ``key`` as text, as :func:`audit_keys` takes them."""
+    return rows.select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key"))
 
 
-def _audit_key(table: str, rows: DataFrame, key: str) -> DataFrame:
+def audit_keys(values: DataFrame, declared: Mapping[str, str]) -> DataFrame:
+    """One row per table, even an empty one, with its null and repeated keys.
+
+    ``values`` holds the keys of all tables, which are counted in one shuffle. ``declared`` maps the
+    name of each table to that of its key column.
+    """
     copies = F.col("row_count")
-    missing = F.col(key).isNull()
-    repeated = ~missing & (copies > 1)
-    return count_by_key(rows, key).agg(
-        F.lit(table).alias("table_name"),
-        F.lit(key).alias("key_column"),
-        sum_or_zero(copies).alias("row_count"),
-        sum_or_zero(F.when(missing, copies)).alias("null_key_rows"),
-        F.count_if(repeated).alias("repeated_keys"),
-        sum_or_zero(F.when(repeated, copies)).alias("repeated_key_rows"),
-        (F.count_if(missing | repeated) == 0).alias("passed"),
+    missing = F.col("key").isNull() & (copies > 0)
+    repeated = F.col("key").isNotNull() & (copies > 1)
+    figures = {
+        "row_count": sum_or_zero(copies),
+        "null_key_rows": sum_or_zero(F.when(missing, copies)),
+        "repeated_keys": F.count_if(repeated),
+        "repeated_key_rows": sum_or_zero(F.when(repeated, copies)),
+        "passed": F.count_if(missing | repeated) == 0,
+    }
+    tables = small_table(values.sparkSession, {"table_name": list(declared)}, "table_name string")
+    key_columns = F.map_from_arrays(F.lit(list(declared)), F.lit(list(declared.values())))
+    return (
+        union_all([tables, count_by_key(values, "table_name", "key")])
+        .groupBy("table_name")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("table_name", key_columns[F.col("table_name")].alias("key_column"), *figures)
     )

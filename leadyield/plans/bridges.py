@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.functions.lists import distinct_items, tagged_items
+from leadyield.functions.lists import distinct_items, list_pieces, tagged_items
 from leadyield.operators.lists import add_surrogate_key, explode_list, natural_key
+from leadyield.operators.rows import fan_out
 from leadyield.plans.staging import LEADS
 from leadyield.sources.warehouse import Target, Warehouse, open_warehouse
 
@@ -40,11 +41,6 @@ class Bridge:
         keyed = add_surrogate_key(pieces, "lead_id", "piece", self.key)
         return keyed.select(self.key, "lead_id", self.kind)
 
-    def unhashed_keys(self, leads: DataFrame) -> DataFrame:
-        """The texts behind the keys. They repeat just when the keys do, and are far shorter."""
-        pieces = explode_list(leads, "lead_id", self.list_column, self.kind)
-        return pieces.select(natural_key("lead_id", "piece").alias(self.key))
-
     def store(self, warehouse: Warehouse, leads: DataFrame, tag: str | None = None) -> DataFrame:
         """Replace the stored bridge with that of ``leads``, and return it as read back."""
         return self.store_rows(warehouse, self.build(leads), tag)
@@ -72,6 +68,21 @@ def lead_tags() -> Column:
     return tagged_items({bridge.kind: F.col(bridge.list_column) for bridge in BRIDGES})
 
 
+def lead_and_bridge_keys(leads: DataFrame) -> DataFrame:
+    """The ``table_name`` and ``key`` of each staged lead and each of its bridge rows, in one pass.
+
+    A bridge's key is left unhashed. That text repeats just when its hash does, and is far shorter.
+    """
+    pieces = {LEADS.name: F.lit([""])}
+    pieces |= {bridge.name: list_pieces(F.col(bridge.list_column)) for bridge in BRIDGES}
+    lists = fan_out({"table_name": F.lit(name), "pieces": own} for name, own in pieces.items())
+    return (
+        leads.select("lead_id", lists)
+        .withColumn("piece", F.explode("pieces"))
+        .select("table_name", natural_key("lead_id", "piece").alias("key"))
+    )
+
+
 def lead_cuisines(spark: SparkSession, source: str, target: Target = None) -> DataFrame:
     """Rebuild the bridge from leads to their cuisines, so that reports can filter by cuisine.
 

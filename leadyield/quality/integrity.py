@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import day_of
 from leadyield.functions.measures import is_converted
-from leadyield.operators.keys import audit_keys, count_by_key, duplicate_keys
+from leadyield.operators.keys import audit_keys, count_by_key, duplicate_keys, key_values
 from leadyield.operators.rows import fan_out, union_all
 from leadyield.operators.skew import skew_join
-from leadyield.plans.bridges import BRIDGES
+from leadyield.plans.bridges import BRIDGES, lead_and_bridge_keys
 from leadyield.plans.fact import load_outcomes
 from leadyield.plans.staging import LEADS, OPPORTUNITIES, STAGED_TABLES
 from leadyield.terms import DEAL_LINK
@@ -44,10 +44,11 @@ def audit_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     The keys are recorded but not enforced, so this is the only place where a broken one shows.
     Gives one row per table.
     """
-    tables = {table.name: (table.load(spark, source), table.key) for table in STAGED_TABLES}
-    leads, _ = tables[LEADS.name]
-    bridges = {bridge.name: (bridge.unhashed_keys(leads), bridge.key) for bridge in BRIDGES}
-    return audit_keys(tables | bridges)
+    others = [table for table in STAGED_TABLES if table is not LEADS]
+    values = [lead_and_bridge_keys(LEADS.load(spark, source))]
+    values += [key_values(table.load(spark, source), table.name, table.key) for table in others]
+    declared = {table.name: table.key for table in (*STAGED_TABLES, *BRIDGES)}
+    return audit_keys(union_all(values), declared)
 
 
 def link_issues(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
