@@ -3,6 +3,7 @@
 import zlib
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from leadyield.crosscheck import statement
 from leadyield.llm import queries
 from leadyield.llm.corpus import store
 from leadyield.llm.incidence import Similarity
@@ -75,6 +77,14 @@ def test_counts_and_components_of_the_sample_are_exact(spark, sample_source):
     assert_same_rows(found, (row[:3] for row in components))
 
 
+def test_components_of_the_larger_sample_equal_their_statement(spark, larger_source):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{larger_source}/documents.parquet").create_view("documents")
+        expected = connection.execute(statement("near_duplicate_components")).fetchall()
+    assert any(doc_id != component_id for doc_id, _, component_id in expected)
+    assert_same_rows(queries.near_duplicate_components(spark, larger_source), expected)
+
+
 def test_verbatim_quotes_and_copies_in_the_sample_are_found(spark, larger_source):
     texts = column_by_id(larger_source, "documents", "text")
     items = column_by_id(larger_source, "benchmark", "text").values()
