@@ -12,6 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadyield.operators.rows import union_all
 from leadyield.session import shuffle_partitions
 
 ASSISTANT = "assistant"
@@ -85,7 +86,7 @@ def expand_replies(
     columns are ignored, and no rows give no examples.
 
     Turns are shuffled once. A conversation must fit in a row, since its last example holds all of
-    it, but the examples of a long one are built in many tasks.
+    it, but the examples of a long one are ``dealt_out`` to many tasks.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
@@ -109,6 +110,7 @@ def expand_replies(
         F.array_join(F.slice("rendered", 1, F.col("n_turns")), "").alias("text"),
         (F.element_at("roles", F.col("n_turns")) == ASSISTANT).alias("trainable"),
         (F.col("n_turns") == F.size("roles")).alias("complete"),
+        "dealt_out",
         F.length(F.substring_index(last, template.separator, -1)).alias("tail"),
     )
     length = F.length("text").cast("long")
@@ -124,6 +126,12 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     the complete example; ``loss_chars`` and ``loss_sha256`` of all masked text, unescaped and in
     order; and ``formatted_chars`` and ``n_examples`` of the examples together.
     """
+    # Examples that were not dealt out still lie together, so their replies need no second shuffle.
+    parts = (examples.where(F.col("dealt_out") == dealt_out) for dealt_out in (False, True))
+    return union_all(_read_back(part, template) for part in parts)
+
+
+def _read_back(examples: DataFrame, template: ChatTemplate) -> DataFrame:
     masked = F.substr("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
     lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
     parsed = examples.select(
@@ -165,5 +173,7 @@ def _spread_long(conversations: DataFrame) -> DataFrame:
         .withColumn("sizes", F.slice("sizes", F.col("first"), _EXAMPLES_PER_RUN))
         .withColumn("rendered", F.slice("rendered", 1, F.array_max("sizes")))
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "first")
+        .withColumn("dealt_out", F.lit(True))
     )
-    return conversations.where(~is_long).unionByName(runs.drop("first"))
+    short = conversations.where(~is_long).withColumn("dealt_out", F.lit(False))
+    return short.unionByName(runs.drop("first"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadyield.llm.chat import ChatTemplate, audit_examples, expand_replies
-from tests.llm.support import prose, uses_python, with_clashes
+from tests.llm.support import plan_of, prose, uses_python, with_clashes
 from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
@@ -68,6 +68,16 @@ def test_hostile_long_and_odd_conversations_read_back_exactly(spark):
     assert_same_rows(audit.select(audit.columns[:5]), expected_audit(rows))
 
 
+def test_only_long_conversations_are_shuffled_again(spark):
+    rows = [(1, 0, "assistant", "short"), *((2, n, "assistant", "long") for n in range(40))]
+    examples = expand_replies(conversations(spark, rows))
+    assert_same_rows(examples.select("conv_id", "dealt_out").distinct(), [(1, False), (2, True)])
+    before_union, _, branches = plan_of(audit_examples(examples)).partition("Union")
+    short_branch = [line for line in branches.splitlines() if line.lstrip().startswith(":")]
+    assert "Exchange" not in before_union
+    assert sum("Exchange" in line for line in short_branch) == 1
+
+
 def test_no_turns_give_no_examples(spark):
     assert audit_examples(expand_replies(conversations(spark, []))).collect() == []
 
