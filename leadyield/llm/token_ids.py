@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from itertools import batched, chain
 
@@ -15,9 +16,11 @@ from leadyield.llm.words import Ragged
 
 _WORDS_PER_CALL = 256
 
-# A word of letters and closing signs; any other word is all ``rest``. The last letter must be from
-# Latin-1, since others can be normalized into a letter and a mark, which then joins the signs.
-_PLAIN_WORD = r"(?s)^(?:(?P<letters>\pL*[A-Za-zÀ-ÖØ-öø-ÿ])(?P<signs>[!#$%&)*,.:;?]*)|(?P<rest>.*))$"
+# Letters that can be parted from the closing signs after them. The last one must be from Latin-1,
+# since others can be normalized into a letter and a mark, which then joins the signs.
+_PLAIN_LETTERS = r"^\pL*[A-Za-zÀ-ÖØ-öø-ÿ]$"
+_CLOSING_SIGNS = "!#$%&)*,.:;?"
+_LETTER_BYTES = string.ascii_letters.encode() + bytes(range(128, 256))
 
 # Shows whether case, white space or the sign after a word changes how a tokenizer cuts it.
 _PROBE = "The  Quick,\tbrown\nFOX's (den): 12,5!? Été... a#b c$% d&* e); f.\r\n ünï;"
@@ -66,10 +69,11 @@ class TokenEncoder:
             yield Ragged(spelled.values, spelled.offsets[bounds - bounds[0]])
 
     def _words(self, words: pa.Array) -> Ragged:
-        """The ids of each word: those of its letters, then those of what follows them."""
-        letters, signs, rest = pc.extract_regex(words, _PLAIN_WORD).flatten()
-        heads = pc.ascii_lower(letters).dictionary_encode()
-        tails = pc.binary_join_element_wise(signs, rest, "").dictionary_encode()
+        """The ids of each word: of its letters and then its closing signs, or else of all of it."""
+        letters, signs = pc.ascii_rtrim(words, _CLOSING_SIGNS), pc.ascii_ltrim(words, _LETTER_BYTES)
+        is_plain = pc.match_substring_regex(letters, _PLAIN_LETTERS)
+        heads = pc.if_else(is_plain, pc.ascii_lower(letters), "").dictionary_encode()
+        tails = pc.if_else(is_plain, signs, words).dictionary_encode()
         parts = [*self._letter_runs(heads.dictionary), self._whole(tails.dictionary.to_pylist())]
         pairs = np.c_[heads.indices.to_numpy(), tails.indices.to_numpy() + len(heads.dictionary)]
         halves = Ragged.stack(parts).take(pairs.ravel())
