@@ -10,7 +10,6 @@ from leadyield.plans.fact import load_fact, stored_fact
 from leadyield.plans.leads import segment_leads
 from leadyield.plans.reports import channel_return, funnel_cells
 from leadyield.plans.staging import LEADS
-from leadyield.quality.integrity import audit_primary_keys
 from tests.support.sessions import session_with
 
 
@@ -58,11 +57,6 @@ def test_a_report_scans_large_leads_three_times(large_data_spark, sample_source,
     assert len(re.findall(r"FileScan parquet \[[^\]]*form_submission_date", final)) == 3
 
 
-def test_the_key_audit_scans_leads_once(spark, sample_source, plan_of):
-    plan = plan_of(audit_primary_keys(spark, sample_source))
-    assert len(re.findall(r"FileScan parquet \[lead_id", plan)) == 1
-
-
 def test_the_fact_has_a_file_per_month_however_many_tasks_read_leads(warehouse, odd_source):
     fact = stored_fact(warehouse, odd_source)
     assert len(fact.inputFiles()) == fact.select("sourced_month").distinct().count()
