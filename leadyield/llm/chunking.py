@@ -3,7 +3,8 @@
 A text is cut where the hash is lower than at the neighbouring places on either side. Whether a
 place is a cut depends only on the few words around it, so an insertion moves no other cut, and
 equal passages give equal chunks wherever they stand. Local minima give more even chunks than a bit
-mask does, so that a short passage is not missed for lack of a cut.
+mask does, so that a short passage is not missed for lack of a cut. Any run of white space is read
+as one space, so a passage keeps its chunks when it is wrapped or indented anew.
 
 See Xia et al., "FastCDC" (2016), for the hash, and Bjørner, Blass and Gurevich, "Content-dependent
 chunking for differential compression, the local maximum approach" (2010), for the rule.
@@ -19,6 +20,7 @@ import pyarrow as pa
 from leadyield.llm.words import NOT_SPACE, Ragged, hash_ranges, mix, utf8
 
 _GEAR = mix(np.arange(256)).astype(np.uint16)
+_SPACE = np.uint8(ord(" "))
 
 # The first byte of characters from U+3000 on, in scripts that put no spaces between words.
 _IDEOGRAPH_BYTE = 0xE3
@@ -29,7 +31,7 @@ class Chunks:
     """The chunks of some texts. They begin at words and together hold all of them.
 
     Attributes:
-        digests: A 64-bit digest of each chunk without its trailing white space, a row per text.
+        digests: A 64-bit digest of the words of each chunk, a row per text.
         starts: The byte in its text at which each chunk starts.
         words: The number of words in each chunk; an ideograph counts as one.
     """
@@ -55,8 +57,9 @@ def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
 
     Chunks have ``2 * radius + 1`` words on average.
     """
-    text = utf8(texts)
-    solid = NOT_SPACE.take(text.values)
+    written = utf8(texts)
+    text, origins = _single_spaced(written)
+    solid = text.values != _SPACE
     begins = text.values >= _IDEOGRAPH_BYTE
     begins |= solid & np.diff(solid, prepend=False)
     starts = np.flatnonzero(begins)
@@ -65,8 +68,7 @@ def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
     owners = words.rows
 
     # Near the start of a text the window still holds the text before it, so no cut is made there.
-    own_starts = starts - text.offsets[owners]
-    settled = own_starts >= _GEAR.itemsize * 8
+    settled = starts - text.offsets[owners] >= _GEAR.itemsize * 8
     hashes = np.where(settled, gear_hashes(text.values)[starts - 1].astype(np.int32), 1 << 16)
     least = settled
     for step in range(1, radius + 1):
@@ -78,4 +80,13 @@ def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
     firsts = Ragged(np.arange(len(starts)), words.offsets).where(least)
     sizes = np.diff(firsts.values, append=len(starts))
     digests = hash_ranges(text.values, starts[firsts.values], ends[firsts.values + sizes - 1])
-    return Chunks(Ragged(digests, firsts.offsets), own_starts[firsts.values], sizes)
+    written_starts = origins[starts[firsts.values]] - written.offsets[firsts.rows]
+    return Chunks(Ragged(digests, firsts.offsets), written_starts, sizes)
+
+
+def _single_spaced(text: Ragged) -> tuple[Ragged, np.ndarray]:
+    """The words of each text with one space after each, and where each of these bytes came from."""
+    solid = NOT_SPACE.take(text.values)
+    origins = Ragged(np.arange(len(solid)), text.offsets).where(solid | np.roll(solid, 1))
+    spaced = np.where(solid, text.values, _SPACE).take(origins.values)
+    return Ragged(spaced, origins.offsets), origins.values

@@ -25,7 +25,7 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 3, min_words: int =
 
     Chunks have about ``2 * radius + 1`` words. A run of repeated chunks goes if it has
     ``min_words`` words, so stock phrases stay, while a repeat of 50 words is all but sure to be
-    found. Up to a chunk may remain at either end of a passage.
+    found, however it is wrapped or indented. Up to a chunk may remain at either end of a passage.
 
     Adds or replaces ``removed_chars``; ``removed``, the ranges of code points in the original text,
     end exclusive; and ``repeated_passages``, which also counts the runs that stay because this

@@ -1,4 +1,5 @@
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,26 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(set(before) - set(after)) <= 5
 
 
+@given(st.lists(st.text(" \t\r\n", min_size=1, max_size=20), min_size=81, max_size=81))
+@settings(max_examples=30)
+def test_chunks_do_not_depend_on_white_space(gaps):
+    text = prose(1, 80)
+    respaced = "".join(gap + word for gap, word in zip(gaps, [*text.split(), ""], strict=True))
+    assert digests(respaced) == digests(text)
+
+
+def test_a_passage_goes_though_it_is_wrapped_and_indented_anew(spark):
+    passage, before, after = prose(1, 60), f"\n é😀\t{prose(2, 30)}\n\n", f"\n\n{prose(3, 30)}\n"
+    quoted = textwrap.indent(textwrap.fill(passage, 40), "    ").replace("\n", "\r\n")
+    rows = [(1, f"{prose(4, 30)} {passage} {prose(5, 30)}"), (2, before + quoted + after)]
+    first, second = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    ((start, end),), text = second.removed, rows[1][1]
+    assert first.text == rows[0][1]
+    assert second.text == text[:start] + text[end:]
+    assert " ".join(text[start:end].split()) in passage
+    assert len(text[start:end].split()) >= 40
+
+
 @pytest.mark.parametrize("session", ["spark", "large_data_spark"])
 def test_later_copies_of_a_passage_go_and_all_else_stays(request, session):
     draw = random.Random(0)
