@@ -39,6 +39,7 @@ class Matching:
         min_match: The shortest tile, in tokens. A shorter item is never found.
         min_coverage: The share of an item's tokens that the tiles must cover.
         min_covered: They must also cover this many tokens, or all of a shorter item.
+        long_tile: One tile of this many tokens is a quote, however little of its item it covers.
         template_items: A seed of more items than this, such as a stock question, is kept out of
             the join wherever that can lose no match. It changes only the cost.
     """
@@ -46,6 +47,7 @@ class Matching:
     min_match: int = 4
     min_coverage: float = 0.5
     min_covered: int = 10
+    long_tile: int = 50
     template_items: int = 8
 
 
@@ -67,7 +69,7 @@ def benchmark_matches(
     covered = F.aggregate("tiles.length", F.lit(0).cast("long"), lambda done, more: done + more)
     return (
         pairs.withColumn("tiles", _tiles(matching.min_match))
-        .where(covered >= F.col("needed"))
+        .where((covered >= F.col("enough")) | (F.array_max("tiles.length") >= matching.long_tile))
         .withColumns({"doc_id": F.col("key.id"), "coverage": covered / F.size("pattern")})
         .select("key", "doc_id", "item_id", "coverage", "tiles")
     )
@@ -108,7 +110,10 @@ def drop_contaminated(
 
 
 def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each distinct text with its tokens, its seeds and the number of tokens ``needed``."""
+    """Each distinct text with its tokens and its seeds.
+
+    Tiles that cover ``enough`` tokens are always a quote, and fewer than ``needed`` never are.
+    """
 
     def tokenize(texts: pa.Array) -> pa.Array:
         tokens = Words.normalized(texts).hashes()
@@ -123,7 +128,8 @@ def _items(benchmark: DataFrame, matching: Matching) -> DataFrame:
         .agg(F.min("item_id").alias("item_id"))
         .select(F.unhex(F.md5("text")).alias("item"), "item_id", parsed.alias("parsed"))
         .select("item", "item_id", "parsed.*")
-        .withColumn("needed", F.greatest(share, F.least(size, F.lit(matching.min_covered))))
+        .withColumn("enough", F.greatest(share, F.least(size, F.lit(matching.min_covered))))
+        .withColumn("needed", F.least("enough", F.lit(matching.long_tile)))
     )
 
 

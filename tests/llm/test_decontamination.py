@@ -66,6 +66,15 @@ def test_reordered_and_restyled_quotes_are_found_and_short_ones_are_not(spark):
     assert (found[5].contaminated, found[5].item_id, found[5].n_items) == (False, None, 0)
 
 
+def test_one_long_passage_of_a_long_item_is_a_quote_and_scraps_are_not(spark):
+    item = prose(1, 400).split()
+    scraps = (" ".join(item[at : at + 5]) for at in range(0, 400, 20))
+    quotes = [" ".join(item[100:150]), " ".join(item[100:149]), " x ".join(scraps)]
+    docs = documents(spark, enumerate(f"x {quote} x" for quote in quotes))
+    found = benchmark_matches(docs, benchmark(spark, [(7, " ".join(item))]))
+    assert found.select("doc_id", "coverage", "tiles").collect() == [(0, 0.125, [(1, 100, 50)])]
+
+
 @pytest.mark.parametrize("session", ["spark", "large_data_spark"])
 def test_the_join_loses_no_pair_even_with_stock_phrases(request, session):
     spark, draw = request.getfixturevalue(session), random.Random(0)
