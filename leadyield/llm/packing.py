@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from leadyield.llm.corpus import whole_text
 from leadyield.llm.token_ids import TokenEncoder
 from leadyield.llm.words import Ragged
+from leadyield.operators.skew import hot_keys
 from leadyield.session import shuffle_partitions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -52,7 +53,7 @@ def decompose(
 
 
 def bucket_pieces(
-    pieces: DataFrame, batch_tokens: int = 4096, shards: int | None = None
+    pieces: DataFrame, hot_ids: DataFrame, batch_tokens: int = 4096, shards: int | None = None
 ) -> DataFrame:
     """Make each piece a sequence, and gather sequences of equal length into batches.
 
@@ -61,17 +62,24 @@ def bucket_pieces(
     each bucket in each shard. Pieces are dealt to shards and ordered by a hash of their content.
     That mixes the documents, splits every bucket over all tasks, and gives the same ids in every
     run with the same number of shards, which is by default that of the shuffle partitions.
+
+    No hash parts rows that repeat both id and text. So the pieces of ``hot_ids``, the bounded list
+    that ``hot_keys`` gives for ``doc_id``, are dealt out by their input partition as well.
     """
     shards = shards or shuffle_partitions(pieces.sparkSession)
+    hot = F.broadcast(hot_ids.select(F.struct("doc_id").alias("_hot")))
     draw = F.xxhash64("doc_id", "start", "ids")
+    salt = F.when(F.isnull("_hot"), 0).otherwise(F.spark_partition_id())
     in_bucket = Window.partitionBy("shard", "bucket").orderBy(draw, "doc_id", "start")
     rank = F.col("sequence_id")
     per_batch = F.greatest(F.floor(batch_tokens / F.col("length")), F.lit(1))
     # Each bucket of each shard counts in a lane of its own, so no task needs another's total.
     lane, lanes = F.col("bucket") * shards + F.col("shard"), _MAX_BUCKETS * shards
     return (
-        pieces.withColumn("bucket", F.bit_count(F.col("length") - 1))
-        .withColumn("shard", F.pmod(draw, F.lit(shards)))
+        pieces.join(hot, F.col("doc_id").eqNullSafe(F.col("_hot.doc_id")), "left")
+        .withColumn("bucket", F.bit_count(F.col("length") - 1))
+        .withColumn("shard", (F.pmod(draw, F.lit(shards)) + salt) % shards)
+        .drop("_hot")
         .withColumn("sequence_id", F.row_number().over(in_bucket).cast("long") - 1)
         .withColumn("batch_id", F.floor(rank / per_batch) * lanes + lane)
         .withColumn("sequence_id", rank * lanes + lane)
@@ -82,7 +90,8 @@ def pack_documents(
     docs: DataFrame, tokenizer_file: str, end_id: int, max_length: int = 4096
 ) -> DataFrame:
     """The pieces of ``decompose`` in batches of ``max_length`` tokens; store them by ``bucket``."""
-    return bucket_pieces(decompose(docs, tokenizer_file, end_id, max_length), max_length)
+    pieces = decompose(docs, tokenizer_file, end_id, max_length)
+    return bucket_pieces(pieces, hot_keys(docs, ["doc_id"]), max_length)
 
 
 def _pieces(doc_ids: pa.Array, ids: Ragged, max_length: int) -> pa.RecordBatch:

@@ -8,11 +8,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadyield.llm.packing import pack_documents
 from leadyield.llm.queries import default_tokenizer
 from leadyield.llm.token_ids import TokenEncoder
+from leadyield.session import shuffle_partitions
 from tests.llm.support import documents, odd_rows, prose, with_clashes
 
 PARTS = [*" \n\t.,!'#<|İΣςé\u0301\u00a0\x1c\x85漢😀1", "it's", "'LL", "Word", "<|endoftext|>"]
@@ -91,6 +93,16 @@ def test_batches_are_full_of_one_length_whatever_the_layout(spark):
     assert sorted(again) == sorted(pieces)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_repeats_very_often_reaches_every_shard(large_data_spark, doc_id):
+    shards = shuffle_partitions(large_data_spark)
+    row = {"doc_id": F.lit(doc_id).cast("long"), "text": F.lit("a b c")}
+    docs = large_data_spark.range(0, 100 * shards, 1, shards).withColumns(row)
+    pieces = pack_documents(docs, default_tokenizer(), 2).collect()
+    assert Counter(piece.shard for piece in pieces) == dict.fromkeys(range(shards), 100)
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces) > 100
+
+
 def test_an_empty_table_and_a_wrong_length(spark):
     assert pack_documents(documents(spark, []), default_tokenizer(), 2).collect() == []
     with pytest.raises(ValueError, match="power of two"):
