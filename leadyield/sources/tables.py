@@ -25,6 +25,9 @@ MART_PREFIX = "mart:"
 # A smaller table is not worth a shuffle, and a larger one has row groups enough.
 _LEAST_BYTES, _MOST_BYTES = 16 << 20, 4 << 30
 
+# Whether a table needs spreading, by its files, their size and the cores. It affects no result.
+_needs_spreading: dict[tuple[frozenset[str], int, int], bool] = {}
+
 
 class SchemaError(ValueError):
     """A raw table lacks a declared column or holds it with another type."""
@@ -43,16 +46,17 @@ def spread_out(rows: DataFrame, least_bytes: int = _LEAST_BYTES) -> DataFrame:
     """Deal a table out to all cores if one task would otherwise read over a quarter of it.
 
     A Parquet row group cannot be split, and export tools often write just one. Any other table is
-    returned as it is, without a shuffle. The check reads no column, and a table with a file for
-    every core is not checked at all.
+    returned as it is, without a shuffle. The check reads no column and is made once for the same
+    files, and a table with a file for every core is not checked at all.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if not least_bytes <= estimated_bytes(rows) < _MOST_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    loads = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
-    if len(loads) >= cores or max(loads, default=0) * 4 <= sum(loads):
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    if not least_bytes <= size < _MOST_BYTES or len(files := rows.inputFiles()) >= cores:
         return rows
-    return rows.repartition(cores)
+    layout = frozenset(files), size, cores
+    if layout not in _needs_spreading:
+        loads = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+        _needs_spreading[layout] = len(loads) < cores and max(loads, default=0) * 4 > sum(loads)
+    return rows.repartition(cores) if _needs_spreading[layout] else rows
 
 
 def check_schema(rows: DataFrame, table: str) -> DataFrame:

@@ -49,6 +49,17 @@ def test_only_a_file_that_cannot_be_split_is_dealt_out(spark, tmp_path, row_grou
     assert sum(loads) == len(noise) > 3 * max(loads)
 
 
+def test_the_same_files_are_checked_only_once(spark, tmp_path):
+    pq.write_table(pa.table({"value": range(100)}), tmp_path / "values")
+    jobs = [set(spark.sparkContext.statusTracker().getJobIdsForGroup())]
+    for _ in range(2):
+        rows = spark.read.schema("value long").parquet(str(tmp_path / "values"))
+        assert spread_out(rows, least_bytes=0) is not rows
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(set(spark.sparkContext.statusTracker().getJobIdsForGroup()))
+    assert jobs[1] - jobs[0] and not jobs[2] - jobs[1]
+
+
 def test_a_catalog_database_serves_as_a_source(spark, sample_source):
     database = f"raw_{uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database}")
