@@ -72,7 +72,7 @@ RECOGNIZERS = (
     Recognizer(
         "phone", r"\+[0-9][ ().0-9-]+[0-9]", checksums.phone_number, 0.7, _PHONE_WORDS, base=True
     ),
-    # The base form takes in any number next to a card, such as its expiry date, and then fails.
+    # The base forms take in any number next to them, such as an expiry date, and then fail.
     Recognizer(
         "adjoined_card",
         r"[2-6](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3})(?![0-9])",
@@ -80,6 +80,13 @@ RECOGNIZERS = (
         0.6,
         _CARD_WORDS,
     ),
+    Recognizer(
+        "adjoined_phone",
+        r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?![.-]?[0-9])",
+        checksums.phone_number,
+        0.6,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<!\w{2})[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)\b",

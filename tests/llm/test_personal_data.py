@@ -59,6 +59,10 @@ def test_checksums_confirm_and_context_decides(spark):
         "4111 1111 1111 1111": ["card"],
         "4111 1111 1111 1112": [],
         "4111111111111111 12/27": ["adjoined_card"],
+        "+1 (212) 555-0142": ["phone"],
+        "+1 (212) 555-0142 192.0.2.17": ["adjoined_phone", "ip"],
+        "+1 (212) 555-0142 4111111111111111": ["adjoined_phone", "adjoined_card"],
+        "+10000000000000000": [],
         "078-05-1120": ["ssn"],
         "order 078-05-1120": [],
         "SSN 666-05-1120": [],
@@ -86,6 +90,7 @@ def test_masks_replace_spans_and_merge_overlaps(spark):
         "a@example.com, 😀 10.0.0.1": "[EMAIL], 😀 [IP]",
         "see x@10.0.0.1.example.org!": "see [EMAIL]!",
         "+1 555 010 0000a@example.com.": "[PHONE].",
+        "+44 20 7946 0958 2024-03-09": "[ADJOINED_PHONE] 2024-03-09",
         f"{filler} a@b.c " * 5: f"{filler} [EMAIL] " * 5,
         "10.0.0.1, " * 20_000: "[IP], " * 20_000,
     }
