@@ -17,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadyield.llm.corpus import arrow_type, text_function, whole_text
+from leadyield.llm.corpus import arrow_type, text_function, whole_text, with_fields
+from leadyield.llm.spans import mask_spans
 
 # The base kinds. A match counts if the group with this number has at least this many characters.
 BASE_PATTERNS = {
@@ -134,6 +135,16 @@ def find_secrets(
     return docs.withColumn("spans", text_function(scan, _SPANS)(whole_text()))
 
 
+def mask_secrets(docs: DataFrame, models: CharacterModels) -> DataFrame:
+    """Replace the spans of ``find_secrets`` in each ``text`` with placeholders.
+
+    A text without any, or null, stays as it is, and so do all rows and other columns.
+    """
+    found = find_secrets(docs.select("text", F.struct("*").alias("row")), models)
+    masked = mask_spans(F.col("text"), F.col("spans")).alias("text")
+    return with_fields(found, F.struct(masked), "row.*")
+
+
 def _is_new(match: re.Match, taken: bytearray) -> bool:
     """Whether a token is more than a number and touches no base span."""
     return any(map(str.isalpha, match[0])) and taken.find(1, *match.span()) < 0

@@ -6,8 +6,14 @@ import string
 
 import pytest
 
-from leadyield.llm.secret_scan import corpus_samples, find_secrets, fit_character_models
+from leadyield.llm.secret_scan import (
+    corpus_samples,
+    find_secrets,
+    fit_character_models,
+    mask_secrets,
+)
 from tests.llm.support import documents, odd_rows, prose, with_clashes
+from tests.support.compare import assert_same_rows
 from tests.support.tables import frame
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -83,6 +89,16 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, models):
     assert [(row.doc_id, s.end) for row in found for s in row.spans] == [(1, len(rows[-1][1]))]
 
 
+def test_masks_replace_secrets_and_nothing_else(spark, models):
+    odd = [row for row in odd_rows() if row[0] != 9006]
+    text = f"😀 {random_key(1)} and token={'ab12' * 5}, done"
+    docs = with_clashes(documents(spark, [*odd, (1, text)]))
+    masked = mask_secrets(docs, models)
+    assert masked.dtypes == docs.dtypes
+    assert_same_rows(masked.select("doc_id", "text"), [*odd, (1, "😀 [RANDOM] and [ASSIGN], done")])
+    assert mask_secrets(documents(spark, []), models).collect() == []
+
+
 def test_models_from_an_empty_table_add_nothing(spark):
     empty = documents(spark, [])
     untrained = fit_character_models(corpus_samples(empty))
