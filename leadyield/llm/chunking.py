@@ -1,6 +1,6 @@
 """Content-defined chunks of texts, cut by a gear rolling hash.
 
-A text is cut where the hash is lower than at the neighbouring places on either side. Whether a
+A text is cut where the hash is no higher than at the neighbouring places on either side. Whether a
 place is a cut depends only on the few words around it, so an insertion moves no other cut, and
 equal passages give equal chunks wherever they stand. Local minima give more even chunks than a bit
 mask does, so that a short passage is not missed for lack of a cut. Any run of white space is read
@@ -53,9 +53,10 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
-    """Cut before each word whose hash is the least within ``radius`` words, the first of equals.
+    """Cut before each word whose hash is the least within ``radius`` words, or ties with it.
 
-    Chunks have ``2 * radius + 1`` words on average.
+    Chunks have ``2 * radius + 1`` words on average. A stretch that repeats every ``radius`` words
+    or fewer has only ties. It is cut at each repetition, so its chunks are the same at any length.
     """
     written = utf8(texts)
     text, origins = _single_spaced(written)
@@ -72,9 +73,9 @@ def cut_chunks(texts: pa.Array, radius: int) -> Chunks:
     hashes = np.where(settled, gear_hashes(text.values)[starts - 1].astype(np.int32), 1 << 16)
     least = settled
     for step in range(1, radius + 1):
-        apart, rising = owners[step:] != owners[:-step], hashes[:-step] <= hashes[step:]
-        least[:-step] &= apart | rising
-        least[step:] &= apart | ~rising
+        apart = owners[step:] != owners[:-step]
+        least[:-step] &= apart | (hashes[:-step] <= hashes[step:])
+        least[step:] &= apart | (hashes[step:] <= hashes[:-step])
     least[words.offsets[:-1][words.lengths > 0]] = True
 
     firsts = Ragged(np.arange(len(starts)), words.offsets).where(least)

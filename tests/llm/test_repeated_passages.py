@@ -94,6 +94,18 @@ def test_repeats_within_a_text_and_in_unspaced_scripts_go(spark):
     assert result[2].removed_chars > 60
 
 
+@pytest.mark.parametrize("phrase", ["Of", "buy now", "on and off"])
+def test_a_run_of_one_short_phrase_goes_whatever_its_length(spark, phrase):
+    # Made-up junk: the same phrase over and over, for 300 words and for 54.
+    longer, shorter = (" ".join((phrase.split() * size)[:size]) for size in (300, 54))
+    before, after = prose(3, 30), prose(4, 30)
+    rows = [(1, f"{prose(1, 30)} {longer} {prose(2, 30)}"), (2, f"{before} {shorter} {after}")]
+    first, second = remove_repeated_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert len(rows[1][1].split()) - len(second.text.split()) >= 40
+    assert second.text.startswith(before) and second.text.endswith(after)
+    assert first.text.startswith(f"{prose(1, 30)} {phrase}") and first.text.endswith(prose(2, 30))
+
+
 def test_odd_rows_stay_as_they_are(large_data_spark):
     rows = [*odd_rows(), (None, prose(9010, 60))]
     result = remove_repeated_passages(with_clashes(documents(large_data_spark, rows))).collect()
