@@ -78,8 +78,9 @@ def deduplicated_passages(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group, where documents link if nine tenths of their trigrams are shared."""
-    return jaccard_components(_texts(spark, source), Similarity(width=3, percent=90))
+    """Each document's group and number of links, a link being nine tenths of trigrams shared."""
+    similarity = Similarity(width=3, percent=90)
+    return jaccard_components(_texts(spark, source), similarity, count_links=True)
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

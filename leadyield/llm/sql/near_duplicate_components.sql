@@ -32,7 +32,12 @@ reached AS (
     SELECT doc_id, doc_id AS other FROM sizes
     UNION
     SELECT doc_id, destination FROM reached JOIN links ON other = origin
+),
+degrees AS (
+    SELECT doc_id, count(*) FILTER (destination <> doc_id) AS n_links
+    FROM sizes LEFT JOIN links ON doc_id = origin
+    GROUP BY doc_id
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(other) AS component_id, n_links
+FROM sizes JOIN reached USING (doc_id) JOIN degrees USING (doc_id)
 GROUP BY ALL

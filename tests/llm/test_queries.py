@@ -74,14 +74,22 @@ def test_counts_and_components_of_the_sample_are_exact(spark, sample_source):
     assert_same_rows(verdicts, ((i, *test_quality_rules.plain_counts(text)) for i, text in rows))
     components = test_near_duplicates.all_pairs_components(rows, Similarity(3, 90))
     found = queries.near_duplicate_components(spark, sample_source)
-    assert_same_rows(found, (row[:3] for row in components))
+    assert_same_rows(found, components)
+
+
+def test_components_come_with_the_number_of_links(spark, tmp_path):
+    text = prose(1, 90)
+    rows = [(1, text), (2, text), (3, f"{text} More."), (4, prose(2, 90)), (5, None)]
+    found = queries.near_duplicate_components(spark, write_corpus(spark, tmp_path, rows, [], []))
+    expected = [(1, 1, 2), (2, 1, 2), (3, 1, 2), (4, 4, 0), (5, 5, 0)]
+    assert_same_rows(found.select("doc_id", "component_id", "n_links"), expected)
 
 
 def test_components_of_the_larger_sample_equal_their_statement(spark, larger_source):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{larger_source}/documents.parquet").create_view("documents")
         expected = connection.execute(statement("near_duplicate_components")).fetchall()
-    assert any(doc_id != component_id for doc_id, _, component_id in expected)
+    assert any(doc_id != component_id for doc_id, _, component_id, _ in expected)
     assert_same_rows(queries.near_duplicate_components(spark, larger_source), expected)
 
 
