@@ -29,7 +29,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote half of a benchmark item in any order, or 50 words in a row."""
+    """Drop the documents that quote half of a benchmark item in any order, or 20 words in a row."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

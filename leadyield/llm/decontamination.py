@@ -47,7 +47,7 @@ class Matching:
     min_match: int = 4
     min_coverage: float = 0.5
     min_covered: int = 10
-    long_tile: int = 50
+    long_tile: int = 20
     template_items: int = 8
 
 

@@ -70,9 +70,24 @@ def test_one_long_passage_of_a_long_item_is_a_quote_and_scraps_are_not(spark):
     item = prose(1, 400).split()
     scraps = (" ".join(item[at : at + 5]) for at in range(0, 400, 20))
     quotes = [" ".join(item[100:150]), " ".join(item[100:149]), " x ".join(scraps)]
+    quotes += [" ".join(item[100:120]), " ".join(item[100:119])]
     docs = documents(spark, enumerate(f"x {quote} x" for quote in quotes))
     found = benchmark_matches(docs, benchmark(spark, [(7, " ".join(item))]))
-    assert found.select("doc_id", "coverage", "tiles").collect() == [(0, 0.125, [(1, 100, 50)])]
+    assert sorted(found.select("doc_id", "coverage", "tiles").collect()) == [
+        (0, 0.125, [(1, 100, 50)]),
+        (1, 0.1225, [(1, 100, 49)]),
+        (3, 0.05, [(1, 100, 20)]),
+    ]
+
+
+def test_a_verbatim_quote_of_just_under_half_an_item_is_flagged_and_dropped(spark):
+    item = prose(1, 59)
+    quote = " ".join(item.split()[10:39])
+    docs = documents(spark, [(1, f"{prose(2, 30)} {quote} {prose(3, 30)}"), (2, prose(4, 90))])
+    items = benchmark(spark, [(7, item)])
+    flagged = flag_contaminated(docs, items).select("doc_id", "contaminated", "coverage")
+    assert sorted(flagged.collect()) == [(1, True, 29 / 59), (2, False, 0)]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [2]
 
 
 @pytest.mark.parametrize("session", ["spark", "large_data_spark"])
