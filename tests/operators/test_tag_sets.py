@@ -75,6 +75,20 @@ def test_a_long_set_finds_its_best_match_in_a_crowd_of_close_ones(spark):
     assert sum(gap <= 0.1 for gap in gaps) >= 180
 
 
+@pytest.mark.parametrize("session", SESSIONS)
+def test_sets_of_every_size_get_their_very_best_match_in_a_crowd(request, session):
+    draw, tags = Random(6), [f"tag{n}" for n in range(32)]
+    queries, library = (
+        [frozenset(draw.sample(tags, draw.randint(7, 22))) for _ in range(n)] for n in (150, 600)
+    )
+    queries += [query | {"unknown"} for query in queries[:30]]
+    found = nearest(request.getfixturevalue(session), queries, library)
+    best = {n: max(jaccard(query, other) for other in library) for n, query in enumerate(queries)}
+    reached = {n: jaccard(queries[n], library[row.match_id]) for n, row in found.items()}
+    assert reached == {n: most for n, most in best.items() if most >= 0.5}
+    assert reached == {n: row.similarity for n, row in found.items()}
+
+
 def test_twice_the_long_sets_give_about_twice_the_candidates(spark):
     draw, tags = Random(4), [f"tag{n}" for n in range(214)]
 
