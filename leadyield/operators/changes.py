@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadyield.operators.membership import KeySet
 from leadyield.operators.rows import last_per_group
-from leadyield.operators.skew import skew_join
 from leadyield.terms import DELETE
 
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -33,15 +33,9 @@ def latest_changes(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return last_per_group(changes, keys, CHANGE_ORDER)
 
 
-def replace_records(
-    rows: DataFrame, keys: DataFrame, new_rows: DataFrame, key: str, *, unique_keys: bool = False
-) -> DataFrame:
-    """Drop all rows whose ``key`` occurs in ``keys``, and add ``new_rows``.
-
-    Pass ``unique_keys`` if no key occurs twice in ``keys``, which saves them a shuffle.
-    """
-    kept = skew_join(rows, keys.select(key), key, "left_anti", unique_right=unique_keys)
-    return new_rows.select(*rows.columns).unionByName(kept)
+def replace_records(rows: DataFrame, keys: KeySet, new_rows: DataFrame) -> DataFrame:
+    """Drop all rows that have one of the ``keys``, and add ``new_rows``."""
+    return new_rows.select(*rows.columns).unionByName(keys.others(rows))
 
 
 def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
@@ -49,4 +43,4 @@ def apply_changes(rows: DataFrame, latest: DataFrame, key: str) -> DataFrame:
 
     A change removes every row of its key and, unless it is a delete, stands in their place.
     """
-    return replace_records(rows, latest, latest.where(~is_delete()), key, unique_keys=True)
+    return replace_records(rows, KeySet.of(latest, key, unique=True), latest.where(~is_delete()))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadyield.functions.measures import VALUE_TOTAL, is_won, won_value
 from leadyield.operators.changes import replace_records
+from leadyield.operators.membership import KeySet
 from leadyield.operators.rows import union_all
 from leadyield.operators.skew import skew_join
 from leadyield.plans.applied import AppliedChanges
@@ -131,9 +132,9 @@ def sync_bridge(warehouse: Warehouse, bridge: Bridge) -> DataFrame:
         old, new = stored, bridge.store(warehouse, warehouse.read(LEADS.name))
     elif (ids := applied.keys_since(built_from)) is not None:
         lists = warehouse.read(LEADS.name).select("lead_id", bridge.list_column)
-        old = skew_join(stored, ids, "lead_id", "left_semi", unique_right=True)
-        new = bridge.build(skew_join(lists, ids, "lead_id", "left_semi", unique_right=True))
-        bridge.store_rows(warehouse, replace_records(stored, ids, new, "lead_id", unique_keys=True))
+        changed = KeySet.of(ids, "lead_id", unique=True)
+        old, new = changed.matching(stored), bridge.build(changed.matching(lists))
+        bridge.store_rows(warehouse, replace_records(stored, changed, new))
     return (
         union_all([new.withColumn("sign", F.lit(1)), old.withColumn("sign", F.lit(-1))])
         .groupBy(F.col(bridge.key).alias("bridge_id"), "lead_id", F.col(bridge.kind).alias("item"))
