@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from leadyield.functions import measures
 from leadyield.functions.calendar import midnight
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import skew_join
 from leadyield.plans.bridges import BRIDGES
 from leadyield.plans.fact import REPEATED_LEADS_TABLE, report_repeated_leads
 from leadyield.plans.incremental import catch_up_bridges, catch_up_fact
@@ -71,7 +70,8 @@ def mart_totals(warehouse: Warehouse) -> DataFrame:
     )
     listed = union_all(warehouse.read(bridge.name).select("lead_id") for bridge in BRIDGES)
     items = listed.groupBy("lead_id").agg(F.count("*").alias("bridge_rows"))
-    joined = skew_join(per_lead, items, "lead_id", "left", unique_right=True)
+    # Both sides have a row for nearly every lead, and no id has more than one per cohort.
+    joined = per_lead.join(items.hint("merge"), "lead_id", "left")
     summed = joined.drop(*COHORT, "lead_id").columns
     return joined.groupBy(*COHORT).agg(*(measures.sum_or_zero(name).alias(name) for name in summed))
 

@@ -3,6 +3,9 @@
 import pytest
 
 from leadyield.plans import incremental
+from leadyield.plans.refresh import build_mart
+from leadyield.plans.update import mart_totals
+from leadyield.sources.warehouse import open_warehouse
 from tests.support.compare import assert_matches_sql
 from tests.support.exchanges import broadcast_rows, shuffled_rows
 from tests.support.sessions import session_with
@@ -27,9 +30,21 @@ def source(tmp_path_factory):
     return write_source(folder, leads=leads, opportunities=deals, lead_changes=changes)
 
 
+@pytest.fixture(scope="module")
+def mart(spark, source):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = open_warehouse(session, None)
+    build_mart(warehouse, source)
+    return warehouse
+
+
 def test_changed_ids_that_are_small_only_on_disk_are_not_broadcast(spark, source):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"})
     delta = incremental.sync_lead_bridges(session, source)
     assert max(broadcast_rows(delta)) < CHANGE_COUNT / 10
     assert max(shuffled_rows(delta)) < LEAD_COUNT / 2
     assert_matches_sql(delta, source, "sync_lead_bridges")
+
+
+def test_the_totals_of_a_mart_shuffle_each_lead_three_times(mart):
+    assert sum(shuffled_rows(mart_totals(mart))) < 3.1 * LEAD_COUNT
