@@ -7,9 +7,10 @@ from random import Random
 import pytest
 
 from leadyield.operators.itemsets import frequent_sets
-from leadyield.operators.similarity import SHORT_SET, banded_candidates, nearest_sets
+from leadyield.operators.similarity import SHORT_SET, _by_subsets, banded_candidates, nearest_sets
 from tests.support.brute_force import jaccard
 from tests.support.compare import assert_same_rows
+from tests.support.exchanges import shuffled_rows
 from tests.support.tables import frame
 
 SESSIONS = ["spark", "large_data_spark"]
@@ -97,3 +98,14 @@ def test_twice_the_long_sets_give_about_twice_the_candidates(spark):
         return banded_candidates(*sides).count()
 
     assert candidates(4000) < 2.6 * candidates(2000)
+
+
+def test_subsets_that_lead_to_no_close_set_are_not_shuffled(large_data_spark):
+    draw, tags = Random(2), [f"tag{n}" for n in range(90)]
+    queries, library = ([draw.sample(tags, 8) for _ in range(200)] for _ in range(2))
+    sides = (table(large_data_spark, sets) for sets in (queries, [*library, queries[7][:6]]))
+    offers = _by_subsets(*(side.selectExpr("*", "array_size(tags) AS size") for side in sides))
+    moved = sorted(shuffled_rows(offers))
+    # A set of eight tags has 163 subsets of four or more. Only those of the library all move.
+    assert moved[-2] < 163 * len(queries) / 10
+    assert offers.collect() == [(7, 200, 0.75)]
