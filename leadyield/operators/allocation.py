@@ -45,17 +45,26 @@ class Split:
         return value if self.eligible is None else F.when(self.eligible, value)
 
 
-def allocate(rows: DataFrame, costs: DataFrame, on: str, splits: Sequence[Split]) -> DataFrame:
+def allocate(
+    rows: DataFrame,
+    costs: DataFrame,
+    on: str,
+    splits: Sequence[Split],
+    among: DataFrame | None = None,
+) -> DataFrame:
     """Add each row's share of several costs, and the divisor behind each share.
 
     ``on`` is the date column that names the month in both tables. Cost rows of one month add up.
     A share is multiplied first and rounded once, half away from zero, to six decimals. It is 0
     for a row that is not eligible, has no month, or whose month has no cost or no weight.
+
+    If a join has repeated some of the rows, ``among`` gives them as they were before it.
     """
     if dict(rows.dtypes)[on] != "date":
         raise TypeError(f"{on} must be a date column, which is what bounds the broadcast")
+    totals = _month_totals(rows if among is None else among, costs, on, splits)
     return (
-        rows.join(F.broadcast(_month_totals(rows, costs, on, splits)), on, "left")
+        rows.join(F.broadcast(totals), on, "left")
         .withColumns({split.out: _share(split) for split in splits})
         .drop(*(_pool(split) for split in splits))
     )

@@ -11,7 +11,7 @@ from leadyield.operators.changes import apply_changes, latest_changes
 from leadyield.operators.rows import union_all
 from leadyield.operators.skew import fits_broadcast
 from leadyield.plans.costs import COST_COLUMNS
-from leadyield.plans.fact import FACT_COLUMNS, build_fact, load_inputs
+from leadyield.plans.fact import FACT_COLUMNS, load_inputs, whole_fact
 from leadyield.plans.staging import load_lead_changes
 from leadyield.sources.scratch import materialize
 from leadyield.terms import COHORT
@@ -77,4 +77,4 @@ def fact_refresh_diff(spark: SparkSession, source: str) -> DataFrame:
     if not fits_broadcast(latest.select("lead_id")):
         # The fact reads its leads several times, and should not repeat a shuffled merge.
         merged = materialize(merged)
-    return compare_facts(*(build_fact(rows, opportunities, spend) for rows in (leads, merged)))
+    return compare_facts(*(whole_fact(rows, opportunities, spend) for rows in (leads, merged)))

@@ -85,14 +85,14 @@ FACT_COLUMNS = (
 )
 
 
-def with_deals(leads: DataFrame, opportunities: DataFrame) -> DataFrame:
+def with_deals(leads: DataFrame, opportunities: DataFrame, nulls_stay: bool = False) -> DataFrame:
     """Add the columns of each staged opportunity that a lead links to; null if there is none.
 
     Most leads have no link and a franchise-wide deal can have a great many, so both need the care
     that :func:`skew_join` takes.
     """
     deals = opportunities.select(F.col("opportunity_id").alias(DEAL_LINK), *DEAL_COLUMNS, "demo_ts")
-    return skew_join(leads, deals, DEAL_LINK, "left", spread_by=_SALT)
+    return skew_join(leads, deals, DEAL_LINK, "left", spread_by=_SALT, nulls_stay=nulls_stay)
 
 
 def build_fact(
@@ -115,6 +115,17 @@ def build_fact(
     return with_deals(with_segments(described, rules), opportunities)
 
 
+def whole_fact(leads: DataFrame, opportunities: DataFrame, spend: DataFrame) -> DataFrame:
+    """The rows of :func:`build_fact`, for callers that need all of ``FACT_COLUMNS``.
+
+    Whole rows are costly to move. So only leads with a link are shuffled to meet their deals, and
+    segments and costs are added after the last shuffle.
+    """
+    described = with_attribution(leads)
+    rows = with_deals(described, opportunities, nulls_stay=True)
+    return with_segments(with_costs(rows, spend, among=described)).selectExpr(*FACT_COLUMNS)
+
+
 def load_deals(spark: SparkSession, source: str) -> DataFrame:
     """The staged opportunities, for readers that need only some of their columns.
 

@@ -3,6 +3,7 @@
 import pytest
 
 from leadyield.plans import incremental
+from leadyield.plans.diffs import fact_refresh_diff
 from leadyield.plans.refresh import build_mart
 from leadyield.plans.update import mart_totals
 from leadyield.sources.warehouse import open_warehouse
@@ -48,3 +49,9 @@ def test_changed_ids_that_are_small_only_on_disk_are_not_broadcast(spark, source
 
 def test_the_totals_of_a_mart_shuffle_each_lead_three_times(mart):
     assert sum(shuffled_rows(mart_totals(mart))) < 3.1 * LEAD_COUNT
+
+
+def test_a_diff_shuffles_all_leads_only_to_compare_them(mart, source):
+    diff = fact_refresh_diff(mart.spark, source)
+    assert sum(rows > LEAD_COUNT / 2 for rows in shuffled_rows(diff)) == 1
+    assert_matches_sql(diff, source, "fact_refresh_diff")
