@@ -31,7 +31,13 @@ from leadyield.plans.staging import (
 )
 from leadyield.session import run_together
 from leadyield.sources.tables import read_source
-from leadyield.sources.warehouse import Target, Warehouse, open_warehouse, source_mart
+from leadyield.sources.warehouse import (
+    Target,
+    Warehouse,
+    gather_months,
+    open_warehouse,
+    source_mart,
+)
 from leadyield.terms import DEAL_LINK, FACT_TABLE, Period
 
 log = logging.getLogger(__name__)
@@ -115,14 +121,19 @@ def build_fact(
     return with_deals(with_segments(described, rules), opportunities)
 
 
-def whole_fact(leads: DataFrame, opportunities: DataFrame, spend: DataFrame) -> DataFrame:
+def whole_fact(
+    leads: DataFrame, opportunities: DataFrame, spend: DataFrame, gathered: bool = False
+) -> DataFrame:
     """The rows of :func:`build_fact`, for callers that need all of ``FACT_COLUMNS``.
 
     Whole rows are costly to move. So only leads with a link are shuffled to meet their deals, and
-    segments and costs are added after the last shuffle.
+    segments and costs are added after the last shuffle. With ``gathered`` that is the one which
+    brings the rows of each month together, to be stored.
     """
     described = with_attribution(leads)
     rows = with_deals(described, opportunities, nulls_stay=True)
+    if gathered:
+        rows = gather_months(rows, "sourced_month")
     return with_segments(with_costs(rows, spend, among=described)).selectExpr(*FACT_COLUMNS)
 
 
@@ -184,7 +195,7 @@ def current_fact(
 ) -> DataFrame:
     """The fact of all months, or of some, from the warehouse's staged tables as they are now.
 
-    Tables that the warehouse lacks are staged from the source.
+    Tables that the warehouse lacks are staged from the source. The rows come gathered by month.
     """
     reads = (LEADS.current, OPPORTUNITIES.current, current_spend)
     leads, opportunities, spend = run_together(
@@ -193,13 +204,15 @@ def current_fact(
     if months is not None:
         chosen = with_attribution(leads).where(in_months("sourced_month", months))
         leads = chosen.selectExpr(*leads.columns)
-    return build_fact(leads, opportunities, spend).selectExpr(*FACT_COLUMNS)
+    return whole_fact(leads, opportunities, spend, gathered=True)
 
 
 def store_fact(warehouse: Warehouse, fact: DataFrame, tag: str | None = None) -> DataFrame:
-    """Replace the stored fact, one folder per month, and return it as read back."""
+    """Store a :func:`current_fact`, one folder per month, and return it as read back."""
     marks = _input_versions(warehouse)
-    return warehouse.replace(FACT_TABLE, fact, month_column="sourced_month", tag=tag, marks=marks)
+    return warehouse.replace(
+        FACT_TABLE, fact, month_column="sourced_month", gathered=True, tag=tag, marks=marks
+    )
 
 
 def stored_fact(warehouse: Warehouse, source: str) -> DataFrame:
@@ -217,8 +230,8 @@ def rebuild_months(warehouse: Warehouse, source: str, months: Collection[date |
     """
     if not months:
         return warehouse.read(FACT_TABLE)
-    rows = current_fact(warehouse, source, months)
-    return warehouse.replace_months(FACT_TABLE, rows, months, _input_versions(warehouse))
+    rows, marks = current_fact(warehouse, source, months), _input_versions(warehouse)
+    return warehouse.replace_months(FACT_TABLE, rows, months, marks, gathered=True)
 
 
 def report_repeated_leads(warehouse: Warehouse) -> None:

@@ -1,12 +1,15 @@
 """How much the jobs shuffle, broadcast and write once tables outgrow the broadcast threshold."""
 
+import re
+
 import pytest
 
 from leadyield.plans import incremental
 from leadyield.plans.diffs import fact_refresh_diff
+from leadyield.plans.fact import stored_fact
 from leadyield.plans.refresh import build_mart
 from leadyield.plans.update import mart_totals
-from leadyield.sources.warehouse import open_warehouse
+from leadyield.sources.warehouse import Warehouse, open_warehouse
 from tests.support.compare import assert_matches_sql
 from tests.support.exchanges import broadcast_rows, shuffled_rows
 from tests.support.sessions import session_with
@@ -15,6 +18,14 @@ from tests.support.tables import change, lead, opportunity, write_source
 LEAD_COUNT, CHANGE_COUNT = 8000, 1000
 
 
+class Watched(Warehouse):
+    """A warehouse that keeps the query behind its latest write."""
+
+    def write_files(self, table, rows, month_column):
+        self.written = rows
+        return super().write_files(table, rows, month_column)
+
+
 @pytest.fixture(scope="module")
 def source(tmp_path_factory):
     """One lead in ten has a deal, and one in eight a change."""
@@ -55,3 +66,12 @@ def test_a_diff_shuffles_all_leads_only_to_compare_them(mart, source):
     diff = fact_refresh_diff(mart.spark, source)
     assert sum(rows > LEAD_COUNT / 2 for rows in shuffled_rows(diff)) == 1
     assert_matches_sql(diff, source, "fact_refresh_diff")
+
+
+def test_storing_the_fact_moves_all_leads_once_and_without_costs(mart, source, tmp_path, capsys):
+    warehouse = Watched(mart.spark, str(tmp_path))
+    assert_matches_sql(stored_fact(warehouse, source), source, "lead_opportunity_fact")
+    warehouse.written.explain("formatted")
+    moved = "".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
+    assert "lead_id" in moved and not re.search("total_cac|_segment", moved)
+    assert sum(shuffled_rows(warehouse.written)) < 1.5 * LEAD_COUNT
