@@ -1,10 +1,13 @@
 """How much the jobs shuffle, broadcast and write once tables outgrow the broadcast threshold."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from leadyield.plans import incremental
+from leadyield.plans.bridges import CUISINES
 from leadyield.plans.diffs import fact_refresh_diff
 from leadyield.plans.fact import stored_fact
 from leadyield.plans.refresh import build_mart
@@ -75,3 +78,8 @@ def test_storing_the_fact_moves_all_leads_once_and_without_costs(mart, source, t
     moved = "".join(re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out))
     assert "lead_id" in moved and not re.search("total_cac|_segment", moved)
     assert sum(shuffled_rows(warehouse.written)) < 1.5 * LEAD_COUNT
+
+
+def test_a_stored_bridge_row_takes_less_room_than_the_text_of_its_key(mart):
+    files = (Path(urlparse(file).path) for file in mart.read(CUISINES.name).inputFiles())
+    assert sum(file.stat().st_size for file in files) < 48 * LEAD_COUNT
