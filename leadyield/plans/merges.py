@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadyield.functions.calendar import midnight
 from leadyield.operators.changes import CHANGE_ORDER, apply_changes, latest_changes
+from leadyield.operators.membership import KeySet
 from leadyield.operators.rows import last_per_group, union_all
 from leadyield.operators.skew import skew_join, without_keys
 from leadyield.plans.applied import AppliedChanges
@@ -58,6 +59,7 @@ def add_unknown_leads(warehouse: Warehouse, source: str, exported: DataFrame) ->
     key, staged = LEADS.key, LEADS.stored(warehouse, source)
     applied = AppliedChanges(warehouse, LEADS)
     seen = union_all(rows.select(key) for rows in (staged, applied.latest()))
+    seen = KeySet.of(exported, key).matching(seen)
     offered = last_per_group(exported.where(F.col(key) != ""), [key], ["line_id"])
     unknown = materialize(without_keys(offered, seen, key).select(*staged.columns))
     if not unknown.isEmpty():

@@ -6,11 +6,12 @@ from urllib.parse import urlparse
 
 import pytest
 
-from leadyield.plans import incremental
+from leadyield.plans import incremental, merges
 from leadyield.plans.bridges import CUISINES
 from leadyield.plans.diffs import fact_refresh_diff
 from leadyield.plans.fact import stored_fact
 from leadyield.plans.refresh import build_mart
+from leadyield.plans.staging import LEADS
 from leadyield.plans.update import mart_totals
 from leadyield.sources.warehouse import Warehouse, open_warehouse
 from tests.support.compare import assert_matches_sql
@@ -83,3 +84,12 @@ def test_storing_the_fact_moves_all_leads_once_and_without_costs(mart, source, t
 def test_a_stored_bridge_row_takes_less_room_than_the_text_of_its_key(mart):
     files = (Path(urlparse(file).path) for file in mart.read(CUISINES.name).inputFiles())
     assert sum(file.stat().st_size for file in files) < 48 * LEAD_COUNT
+
+
+def test_admitting_a_few_leads_does_not_shuffle_all_known_ids(mart, source, tmp_path, monkeypatch):
+    warehouse, steps = Warehouse(mart.spark, str(tmp_path)), []
+    monkeypatch.setattr(merges, "materialize", lambda rows: steps.append(rows) or rows)
+    exported = mart.read(LEADS.name).where("lead_id IN ('L1', 'L2')").replace("L2", "new")
+    merges.add_unknown_leads(warehouse, source, exported.selectExpr("*", "1 AS line_id"))
+    assert max(shuffled_rows(*steps)) < LEAD_COUNT / 10
+    assert warehouse.read(LEADS.name).count() == LEAD_COUNT + 1
