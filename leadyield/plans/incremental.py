@@ -18,7 +18,6 @@ from leadyield.functions.measures import VALUE_TOTAL, is_won, won_value
 from leadyield.operators.changes import replace_records
 from leadyield.operators.membership import KeySet
 from leadyield.operators.rows import union_all
-from leadyield.operators.skew import skew_join
 from leadyield.plans.applied import AppliedChanges
 from leadyield.plans.bridges import BRIDGES, Bridge
 from leadyield.plans.diffs import compare_cohorts
@@ -41,7 +40,7 @@ from leadyield.terms import DEAL_LINK, FACT_TABLE
 
 def months_holding(rows: DataFrame, keys: DataFrame, key: str) -> list[date | None]:
     """The sourced months of those rows whose ``key`` occurs in ``keys``. Null is a month."""
-    holding = skew_join(rows.select(key, "sourced_month"), keys.select(key), key, "left_semi")
+    holding = KeySet.of(keys, key).matching(rows.select(key, "sourced_month"))
     return [row.sourced_month for row in holding.select("sourced_month").distinct().collect()]
 
 

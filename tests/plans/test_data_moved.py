@@ -1,6 +1,7 @@
 """How much the jobs shuffle, broadcast and write once tables outgrow the broadcast threshold."""
 
 import re
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,6 +15,7 @@ from leadyield.plans.refresh import build_mart
 from leadyield.plans.staging import LEADS
 from leadyield.plans.update import mart_totals
 from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.terms import DEAL_LINK, FACT_TABLE
 from tests.support.compare import assert_matches_sql
 from tests.support.exchanges import broadcast_rows, shuffled_rows
 from tests.support.sessions import session_with
@@ -93,3 +95,13 @@ def test_admitting_a_few_leads_does_not_shuffle_all_known_ids(mart, source, tmp_
     merges.add_unknown_leads(warehouse, source, exported.selectExpr("*", "1 AS line_id"))
     assert max(shuffled_rows(*steps)) < LEAD_COUNT / 10
     assert warehouse.read(LEADS.name).count() == LEAD_COUNT + 1
+
+
+def test_the_months_of_changed_deals_are_found_without_shuffling_the_fact(mart, monkeypatch):
+    fact, asked = mart.read(FACT_TABLE), []
+    deals = mart.spark.range(20).selectExpr(f"concat('O', 30 * id) AS {DEAL_LINK}")
+    collect = type(fact).collect
+    with monkeypatch.context() as patch:
+        patch.setattr(type(fact), "collect", lambda rows: asked.append(rows) or collect(rows))
+        assert incremental.months_holding(fact, deals, DEAL_LINK) == [date(2024, 1, 1)]
+    assert max(shuffled_rows(asked[-1])) < LEAD_COUNT / 20
