@@ -105,3 +105,11 @@ def test_the_months_of_changed_deals_are_found_without_shuffling_the_fact(mart,
         patch.setattr(type(fact), "collect", lambda rows: asked.append(rows) or collect(rows))
         assert incremental.months_holding(fact, deals, DEAL_LINK) == [date(2024, 1, 1)]
     assert max(shuffled_rows(asked[-1])) < LEAD_COUNT / 20
+
+
+def test_rebuilding_a_changed_month_moves_its_leads_once(mart, source, tmp_path):
+    warehouse = Watched(mart.spark, str(tmp_path))
+    fact = incremental.refresh_changed_months(mart.spark, source, warehouse)
+    assert_matches_sql(fact, source, "refresh_changed_months")
+    january = fact.where("sourced_month = '2024-01-01'").count()
+    assert sum(rows >= january for rows in shuffled_rows(warehouse.written)) == 1
