@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the source folder
 with the labels and the benchmark. All but the last return documents with their columns unchanged.
+Those that pass texts to Python bound the size of the session's batches; ``run`` puts it back.
 """
 
 from __future__ import annotations
@@ -9,27 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadyield.llm.corpus import store
+from leadyield.llm.corpus import BATCH_BYTES, BATCH_BYTES_SETTING, bound_batches, store
 from leadyield.llm.decontamination import drop_contaminated
 from leadyield.llm.near_duplicates import drop_near_duplicates
 from leadyield.llm.packing import pack_documents
 from leadyield.llm.personal_data import mask_personal_data
 from leadyield.llm.quality_classifier import drop_low_quality, fit_quality
 from leadyield.llm.queries import END_OF_DOCUMENT, default_tokenizer, read_table, training_labels
+from leadyield.session import configured
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the quality labels, rejects."""
+    bound_batches(spark)
     return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share four fifths of their five-word shingles."""
+    bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote half of a benchmark item in any order, or 20 words in a row."""
+    bound_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -40,6 +45,7 @@ def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and cut them into sequences whose lengths are powers of two."""
+    bound_batches(spark)
     return pack_documents(docs, default_tokenizer(), END_OF_DOCUMENT)
 
 
@@ -59,6 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     states. If a stage keeps nothing, the result is empty.
     """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+    with configured(spark, {BATCH_BYTES_SETTING: str(BATCH_BYTES)}):
+        for _, stage in STAGES:
+            docs = store(stage(spark, docs, sf_dir))
     return docs

@@ -47,6 +47,8 @@ def decompose(
                 closed = Ragged.of(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
                 yield _pieces(doc_ids[: len(ids)], closed, max_length)
                 doc_ids = doc_ids[len(ids) :]
+            # Spark keeps its workers, and Arrow would keep their freed memory for as long.
+            pa.default_memory_pool().release_unused()
 
     columns = F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text")
     return docs.select(*columns).mapInArrow(cut, _PIECES)
