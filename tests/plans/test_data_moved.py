@@ -25,10 +25,12 @@ LEAD_COUNT, CHANGE_COUNT = 8000, 1000
 
 
 class Watched(Warehouse):
-    """A warehouse that keeps the query behind its latest write."""
+    """A warehouse that keeps the query behind its latest write, and that of the staged leads."""
 
     def write_files(self, table, rows, month_column):
         self.written = rows
+        if table == LEADS.name:
+            self.merged = rows
         return super().write_files(table, rows, month_column)
 
 
@@ -113,3 +115,4 @@ def test_rebuilding_a_changed_month_moves_its_leads_once(mart, source, tmp_path)
     assert_matches_sql(fact, source, "refresh_changed_months")
     january = fact.where("sourced_month = '2024-01-01'").count()
     assert sum(rows >= january for rows in shuffled_rows(warehouse.written)) == 1
+    assert max(shuffled_rows(warehouse.merged)) < LEAD_COUNT / 2
