@@ -29,12 +29,12 @@ from leadyield.plans.staging import (
     clean_opportunities,
     stage_tables,
 )
-from leadyield.session import run_together
+from leadyield.session import estimated_bytes, run_together
 from leadyield.sources.tables import read_source
 from leadyield.sources.warehouse import (
     Target,
     Warehouse,
-    gather_months,
+    arrange_months,
     open_warehouse,
     source_mart,
 )
@@ -127,13 +127,13 @@ def whole_fact(
     """The rows of :func:`build_fact`, for callers that need all of ``FACT_COLUMNS``.
 
     Whole rows are costly to move. So only leads with a link are shuffled to meet their deals, and
-    segments and costs are added after the last shuffle. With ``gathered`` that is the one which
-    brings the rows of each month together, to be stored.
+    segments and costs are added after the last shuffle. With ``gathered`` the rows are arranged to
+    be stored by month, which takes a further shuffle only if the leads are few.
     """
     described = with_attribution(leads)
     rows = with_deals(described, opportunities, nulls_stay=True)
     if gathered:
-        rows = gather_months(rows, "sourced_month")
+        rows = arrange_months(rows, "sourced_month", estimated_bytes(leads))
     return with_segments(with_costs(rows, spend, among=described)).selectExpr(*FACT_COLUMNS)
 
 
@@ -195,7 +195,7 @@ def current_fact(
 ) -> DataFrame:
     """The fact of all months, or of some, from the warehouse's staged tables as they are now.
 
-    Tables that the warehouse lacks are staged from the source. The rows come gathered by month.
+    Tables that the warehouse lacks are staged from the source. The rows come ready to be stored.
     """
     reads = (LEADS.current, OPPORTUNITIES.current, current_spend)
     leads, opportunities, spend = run_together(

@@ -6,6 +6,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadyield.plans import incremental, merges
 from leadyield.plans.bridges import CUISINES
@@ -14,15 +15,23 @@ from leadyield.plans.fact import stored_fact
 from leadyield.plans.refresh import build_mart
 from leadyield.plans.staging import LEADS
 from leadyield.plans.update import mart_totals
-from leadyield.sources.warehouse import Warehouse, open_warehouse
+from leadyield.sources.warehouse import (
+    OPEN_FILES_SETTING,
+    Warehouse,
+    arrange_months,
+    open_warehouse,
+)
 from leadyield.terms import DEAL_LINK, FACT_TABLE
 from tests.support.compare import assert_matches_sql
 from tests.support.exchanges import broadcast_rows, shuffled_rows
-from tests.support.sessions import session_with
+from tests.support.sessions import LARGE_DATA_SETTINGS, session_with
 from tests.support.tables import change, lead, opportunity, write_source
 
 LEAD_COUNT, CHANGE_COUNT = 8000, 1000
 
+# With this, the leads are more than one task reads.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8k"}
+
 
 class Watched(Warehouse):
     """A warehouse that keeps the query behind its latest write, and that of the staged leads."""
@@ -116,3 +125,45 @@ def test_rebuilding_a_changed_month_moves_its_leads_once(mart, source, tmp_path)
     january = fact.where("sourced_month = '2024-01-01'").count()
     assert sum(rows >= january for rows in shuffled_rows(warehouse.written)) == 1
     assert max(shuffled_rows(warehouse.merged)) < LEAD_COUNT / 2
+
+
+def test_a_large_fact_is_refreshed_without_moving_leads_that_have_no_deal(spark, source, tmp_path):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **SMALL_SPLITS})
+    warehouse = Watched(session, str(tmp_path))
+    stored_fact(warehouse, source)
+    assert max(shuffled_rows(warehouse.written)) <= LEAD_COUNT / 10
+    fact = incremental.refresh_changed_months(session, source, warehouse)
+    assert max(shuffled_rows(warehouse.written)) <= LEAD_COUNT / 10
+    assert_matches_sql(fact, source, "refresh_changed_months")
+
+
+def test_odd_leads_and_hot_deals_give_the_same_fact_when_written_in_place(spark, odd_source):
+    session = session_with(spark, LARGE_DATA_SETTINGS | SMALL_SPLITS)
+    fact = incremental.refresh_changed_months(session, odd_source)
+    files = fact.inputFiles()
+    assert len(files) > len({file.split("/")[-2] for file in files})
+    assert_matches_sql(fact, odd_source, "refresh_changed_months")
+
+
+@pytest.mark.parametrize(("size", "tasks"), [(4 << 30, 128), (2**63 - 1, 500)])
+def test_small_tasks_are_merged_before_each_writes_to_every_month(spark, size, tasks):
+    rows = spark.range(0, 500, 1, 500).selectExpr("id", "DATE'2024-01-01' AS month")
+    assert arrange_months(rows, "month", size).rdd.getNumPartitions() == tasks
+
+
+@pytest.mark.parametrize(("own", "used"), [(None, "48"), ("2", "2")])
+def test_months_are_written_side_by_side_up_to_a_limit(spark, tmp_path, monkeypatch, own, used):
+    session = session_with(spark, {OPEN_FILES_SETTING: own} if own else {})
+    parquet, limits = DataFrameWriter.parquet, []
+
+    def watched(writer, path, **options):
+        limits.append(session.conf.get(OPEN_FILES_SETTING))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    month = "add_months(DATE'2020-01-01', int(id % 60)) AS month"
+    rows = session.range(0, 120, 1, 1).selectExpr("id", month)
+    stored = Warehouse(session, str(tmp_path)).replace("t", rows, month_column="month")
+    assert sorted(stored.collect()) == rows.collect()
+    assert limits == [used]
+    assert session.conf.get(OPEN_FILES_SETTING, None) == own
